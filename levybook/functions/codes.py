@@ -11,25 +11,16 @@ BRANCH_PAYMENT = 2
 ELECTRONIC_PAYMENT = 3
 
 
-def channel(posted_by: str, narrative: str, rules: Rules) -> Column:
-    """How a leg reached the bank: 'WEB', 'POS', other 'ELECTRONIC', or through a 'BRANCH'."""
-    text = F.col(narrative)
-    electronic = (
-        F.when(text.rlike(r"(?iu)\Aweb"), "WEB")
-        .when(text.rlike(r"(?iu)\Apos"), "POS")
-        .otherwise("ELECTRONIC")
-    )
-    return F.when(F.col(posted_by) == rules.channel_user, electronic).otherwise("BRANCH")
+def opens_with(narrative: str, *words: str) -> Column:
+    """Whether a narrative starts with one of the words, in any case."""
+    return F.col(narrative).rlike(rf"(?iu)\A(?:{'|'.join(words)})")
 
 
-def payment_type(channel_name: str) -> Column:
-    """The regulatory payment type of a channel."""
-    column = F.col(channel_name)
-    return (
-        F.when(column == "BRANCH", BRANCH_PAYMENT)
-        .when(column == "ELECTRONIC", ELECTRONIC_PAYMENT)
-        .otherwise(CARD_PAYMENT)
-    )
+def payment_type(posted_by: str, narrative: str, rules: Rules) -> Column:
+    """How a leg reached the bank: by card, by another electronic way, or through a branch."""
+    by_card = opens_with(narrative, "WEB", "POS")
+    electronic = F.when(by_card, CARD_PAYMENT).otherwise(ELECTRONIC_PAYMENT)
+    return F.when(F.col(posted_by) == rules.channel_user, electronic).otherwise(BRANCH_PAYMENT)
 
 
 def account_type_code(account_type: str, currency: str, rules: Rules) -> Column:
@@ -41,13 +32,12 @@ def account_type_code(account_type: str, currency: str, rules: Rules) -> Column:
     return code
 
 
-def category(tran_type: str, channel_name: str, interbank: str, rules: Rules) -> Column:
+def category(cash: str, payment: str, pos: str, interbank: str, rules: Rules) -> Column:
     """The first category that fits a receipt: cash, card, from another bank, or internal."""
-    column = F.col(channel_name)
+    card_category = F.when(F.col(pos), rules.pos_category).otherwise("WEB")
     return (
-        F.when(F.col(tran_type) == "C", "CASH")
-        .when(column == "WEB", "WEB")
-        .when(column == "POS", rules.pos_category)
+        F.when(F.col(cash), "CASH")
+        .when(F.col(payment) == CARD_PAYMENT, card_category)
         .when(F.col(interbank), "INTERBANK")
         .otherwise("INTRABANK")
     )

@@ -1,5 +1,6 @@
 """Business dates, and arithmetic on local times that ignores the session's time zone."""
 
+from collections.abc import Iterable
 from contextlib import suppress
 from datetime import date, datetime, timedelta
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 # Accepted spellings of a business date: 2023-11-19, 19-NOV-2023 and 19nov2023.
 RUN_DATE_FORMATS = ("%Y-%m-%d", "%d-%b-%Y", "%d%b%Y")
 
+ONE_DAY = timedelta(days=1)
+
 
 def parse_run_date(value: date | str | None = None) -> date:
     """The business date that a run is given; yesterday if it is given none."""
     if value is None:
-        return date.today() - timedelta(days=1)
+        return date.today() - ONE_DAY
     if isinstance(value, date):
         return date(value.year, value.month, value.day)
     for spelling in RUN_DATE_FORMATS:
@@ -22,6 +25,25 @@ def parse_run_date(value: date | str | None = None) -> date:
     raise ValueError(f"{value!r} is not a date such as 2023-11-19 or 19-NOV-2023")
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """The days from one through another."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def dated_on(day: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days."""
+    listed = ", ".join(f"DATE '{each}'" for each in sorted(days))
+    return F.expr(f"{day} IN ({listed})" if listed else "false")
+
+
+def timed_on(time: str, days: Iterable[date]) -> Column:
+    """Whether a local time falls on one of the days. Their span is a filter that a scan can use."""
+    if not (days := sorted(days)):
+        return F.lit(False)
+    span = f"TIMESTAMP_NTZ '{days[0]}' AND TIMESTAMP_NTZ '{days[-1]} 23:59:59.999999'"
+    return F.expr(f"{time} BETWEEN {span}") & dated_on(f"CAST({time} AS DATE)", days)
+
+
 def day_of(time: str) -> Column:
     """The calendar day of a local time."""
     return F.col(time).cast("date")

@@ -35,11 +35,14 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and a plain
     ``groupBy(keys)`` would hand its own partitioning to the join. Grouping by the keys packed in a
-    struct makes the join shuffle this, its smaller side, afresh.
+    struct makes the join shuffle this, its smaller side, afresh. The hash before it lets Spark
+    compare numbers where an aggregate over text makes it sort.
     """
     packed = F.struct(*keys).alias("_key")
-    grouped = rows.groupBy(packed).agg(*aggregates) if aggregates else rows.select(packed).distinct()
-    return grouped.selectExpr("_key.*", "* EXCEPT (_key)")
+    if not aggregates:
+        return rows.select(packed).distinct().select("_key.*")
+    grouped = rows.groupBy(F.hash(*keys).alias("_hash"), packed).agg(*aggregates)
+    return grouped.selectExpr("_key.*", "* EXCEPT (_hash, _key)")
 
 
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -93,11 +93,15 @@ class Backfill:
         summary = summaries.summary_total(self._charged, self.receipts, run_dates)
         self.warehouse.summary_total.replace(summary, self._dates())
 
+    def summarize(self) -> None:
+        """Export the state reports and load both summaries."""
+        self.export_state_reports()
+        self.load_summary_by_date()
+        self.load_summary_total()
+
     def run(self) -> None:
         """Load everything that is filed: detail, state reports and both summaries."""
         self.bank.check_schemas()
         self.stage_receipts()
         self.load_detail()
-        self.export_state_reports()
-        self.load_summary_by_date()
-        self.load_summary_total()
+        self.summarize()

@@ -1,14 +1,18 @@
 """Bringing a loaded detail table up to date after late ledger and log rows have arrived."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from levybook.functions.dates import dated_on
 from levybook.functions.money import DEBIT
 from levybook.operators.joins import distinct_values, lookup_table
+from levybook.plans.backfill import Backfill
+from levybook.plans.warehouse import Warehouse
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_TRANSACTION_KEY
+from levybook.sources.schemas import SAME_LOCAL_TRANSACTION
 from levybook.stages.links import by_day
 from levybook.stages.receipts import DETAIL_SCHEMA, detail_rows, receipts_charged_on
 from levybook.storage.scratch import WorkingTable, materialize
@@ -23,8 +27,8 @@ def affected_run_dates(bank: Bank, late: Bank) -> list[date]:
     affects the date of the charge it names.
     """
     charge = ["chrg_tran_id", "coll_day"]
-    changed_receipts = lookup_table(late.local_legs, LOCAL_TRANSACTION_KEY)
-    revisited = by_day(bank.collections).join(changed_receipts, LOCAL_TRANSACTION_KEY, "left_semi")
+    changed = lookup_table(late.local_legs, SAME_LOCAL_TRANSACTION)
+    revisited = by_day(bank.collections).join(changed, SAME_LOCAL_TRANSACTION, "left_semi")
     named = lookup_table(revisited.unionByName(by_day(late.collections)), charge)
     debits = bank.posted_legs.where(DEBIT).selectExpr(
         "tran_date", "tran_id AS chrg_tran_id", "CAST(pstd_date AS DATE) AS coll_day"
@@ -48,24 +52,20 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def reload_late_rows(
-    bank: Bank, detail: PartitionedTable, late_ledger: DataFrame, late_log: DataFrame
-) -> DataFrame:
-    """Update ``detail`` for late rows, and report per date what it held, gained and lost.
+def reload_detail(bank: Bank, detail: PartitionedTable, dates: Sequence[date]) -> DataFrame:
+    """Rebuild some dates of ``detail``, and report for every date what it held, gained and lost.
 
-    ``bank`` holds all rows, the late ones included. Only the dates that these can affect are
-    rebuilt, and only those that then differ are rewritten, so a repeat changes nothing.
+    Only the dates that differ are rewritten, so a repeat changes nothing.
     """
-    dates = affected_run_dates(bank, bank.replacing(htd=late_ledger, stamp_duty=late_log))
     with WorkingTable() as working:
         rebuilt = working.store(detail_rows(bank, receipts_charged_on(bank, dates)))
         stored = detail.read()
-        changes = count_changes(stored.where(F.col("week_date").isin(dates)), rebuilt)
+        changes = count_changes(stored.where(dated_on("week_date", dates)), rebuilt)
         held = stored.groupBy("week_date").agg(F.count("*").alias("rows_before"))
         report = materialize(held.join(changes, "week_date", "full").fillna(0))
         changed = distinct_values(report.where("rows_added + rows_removed > 0"), "week_date")
         if changed:
-            detail.replace(rebuilt.where(F.col("week_date").isin(changed)), changed)
+            detail.replace(rebuilt.where(dated_on("week_date", changed)), changed)
     return report.selectExpr(
         "week_date",
         "rows_before",
@@ -73,3 +73,21 @@ def reload_late_rows(
         "rows_added",
         "rows_removed",
     )
+
+
+def reload_late_rows(bank: Bank, detail: PartitionedTable, late: Bank) -> DataFrame:
+    """`reload_detail` for the dates that the ledger and log rows of ``late`` can affect.
+
+    ``bank`` holds all rows, the late ones included.
+    """
+    return reload_detail(bank, detail, affected_run_dates(bank, late))
+
+
+def refile_late_rows(bank: Bank, warehouse: Warehouse, late: Bank) -> DataFrame:
+    """`reload_late_rows`, followed by new state reports and summaries for the affected dates."""
+    dates = affected_run_dates(bank, late)
+    changes = reload_detail(bank, warehouse.detail, dates)
+    backfill = Backfill(bank, warehouse, dates)
+    backfill.stage_receipts()
+    backfill.summarize()
+    return changes

@@ -10,27 +10,42 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# What the jobs ask of any session that has no value of its own.
+JOB_SETTINGS = {
+    # A few accounts hold much of any ledger. Splitting them is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ledger keys compress so well that Spark's least task, a megabyte, would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+# What only the one who starts a session can set.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # The jobs run the same plans for date after date; let them share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Sizing is left to ``spark-submit`` and to ``settings``."""
-    builder = SparkSession.builder.appName("levybook").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("levybook")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def prefer_skew_splitting(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even where the next step then has to shuffle again.
-
-    A few accounts hold much of any ledger, so that shuffle is cheaper than the one long task it
-    prevents. A session that has its own value for the setting keeps it.
-    """
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+def apply_job_settings(spark: SparkSession) -> None:
+    """Give the session those of the `JOB_SETTINGS` that nobody has set yet."""
+    for name, value in JOB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_together(

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.accounts import branch_code, fits_patterns
+from levybook.functions.dates import dated_on
 from levybook.rules import DEFAULT_RULES, AccountPatterns, Rules
-from levybook.session import prefer_skew_splitting, run_together
+from levybook.session import apply_job_settings, run_together
 from levybook.sources.schemas import SOURCE_SCHEMAS, blanks_to_null, conform
 
 
@@ -26,12 +27,14 @@ class Bank:
     ``load`` returns a source by name, so the tables may be files, catalog tables
     (``Bank(spark, spark.table)``) or anything else Spark reads. A source is opened and checked
     against its schema on first use. In every view, empty text has become null.
+
+    Opening a bank gives the session the `JOB_SETTINGS` that it has no value for.
     """
 
     def __init__(
         self, spark: SparkSession, load: Callable[[str], DataFrame], rules: Rules = DEFAULT_RULES
     ):
-        prefer_skew_splitting(spark)
+        apply_job_settings(spark)
         self.spark = spark
         self.rules = rules
         self._load = load
@@ -52,7 +55,7 @@ class Bank:
 
     def on_dates(self, dates: Iterable[date]) -> Bank:
         """The same bank with the ledger of some business dates only; prunes its partitions."""
-        return self.replacing(htd=self.raw("htd").where(F.col("tran_date").isin(list(dates))))
+        return self.replacing(htd=self.raw("htd").where(dated_on("tran_date", dates)))
 
     def check_schemas(self, *sources: str) -> None:
         """Open the named sources, or all, at once; raises `SchemaError` if one does not fit."""

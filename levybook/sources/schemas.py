@@ -94,6 +94,11 @@ LOCAL_LEG_KEY = [*LOCAL_TRANSACTION_KEY, "part_tran_srl_num"]
 TRANSACTION_KEY = ["bank_id", *LOCAL_TRANSACTION_KEY]
 LEG_KEY = ["bank_id", *LOCAL_LEG_KEY]
 
+# The same keys for joins. The id leads, because Spark sorts fastest on a varied first column.
+SAME_LOCAL_TRANSACTION = ["tran_id", "tran_date"]
+SAME_LOCAL_LEG = [*SAME_LOCAL_TRANSACTION, "part_tran_srl_num"]
+SAME_TRANSACTION = [*SAME_LOCAL_TRANSACTION, "bank_id"]
+
 
 def conform(rows: DataFrame, source: str) -> DataFrame:
     """The columns of a source in schema order; raises `SchemaError` naming every mismatch."""

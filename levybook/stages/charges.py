@@ -9,7 +9,7 @@ from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 
 # Legs that are equal in these columns belong to one charge or one batch of charges.
-BATCH_KEY = ["tran_date", "tran_id", "tran_amt"]
+BATCH_KEY = ["tran_id", "tran_date", "tran_amt"]
 
 CREDITS_PER_LANE = 256
 

@@ -7,7 +7,7 @@ from levybook.functions.accounts import fits_patterns
 from levybook.functions.money import DEBIT
 from levybook.operators.joins import lookup_table
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_TRANSACTION_KEY, SOURCE_SCHEMAS
+from levybook.sources.schemas import LOCAL_TRANSACTION_KEY, SAME_LOCAL_TRANSACTION, SOURCE_SCHEMAS
 from levybook.stages.customers import choose_bvns
 
 
@@ -21,7 +21,7 @@ def expand_legs(bank: Bank, links: DataFrame) -> DataFrame:
     accounts = bank.local_accounts.selectExpr(
         "internal_acid AS acid", "account_no AS foracid", "customer_id AS cif_id"
     )
-    legs = bank.local_legs.join(linked_transactions(links), LOCAL_TRANSACTION_KEY).distinct()
+    legs = bank.local_legs.join(linked_transactions(links), SAME_LOCAL_TRANSACTION).distinct()
     return legs.join(accounts, "acid").selectExpr(
         "run_date", *SOURCE_SCHEMAS["htd"].names, "foracid", "cif_id"
     )
@@ -44,13 +44,14 @@ def pick_senders(bank: Bank, links: DataFrame) -> DataFrame:
     accounts = bank.local_accounts.withColumnRenamed("internal_acid", "acid").withColumn(
         "interbank", fits_patterns("account_no", bank.rules.interbank_accounts)
     )
-    debits = bank.local_legs.where(DEBIT).join(links, LOCAL_TRANSACTION_KEY, "left_semi")
+    linked = lookup_table(links, SAME_LOCAL_TRANSACTION)
+    debits = bank.local_legs.where(DEBIT).join(linked, SAME_LOCAL_TRANSACTION, "left_semi")
     debited = debits.join(lookup_table(accounts, ["acid"], *greatest_account), "acid")
-    return lookup_table(debited, LOCAL_TRANSACTION_KEY, *greatest_account)
+    return lookup_table(debited, SAME_LOCAL_TRANSACTION, *greatest_account)
 
 
 def _senders_by_run_date(bank: Bank, links: DataFrame) -> DataFrame:
-    senders = linked_transactions(links).join(pick_senders(bank, links), LOCAL_TRANSACTION_KEY)
+    senders = linked_transactions(links).join(pick_senders(bank, links), SAME_LOCAL_TRANSACTION)
     return senders.withColumn("bank_id", F.lit(bank.rules.country))
 
 

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from levybook.functions import codes
-from levybook.functions.dates import day_of
+from levybook.functions.dates import day_of, timed_on
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
 from levybook.operators.joins import distinct_values
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import (
     DATE,
-    LOCAL_LEG_KEY,
     LOCAL_TIME,
-    LOCAL_TRANSACTION_KEY,
     LONG,
+    SAME_LOCAL_LEG,
+    SAME_LOCAL_TRANSACTION,
     TEXT,
     columns,
 )
@@ -27,6 +27,8 @@ from levybook.stages.legs import pick_senders
 from levybook.stages.links import NAMES_A_RECEIPT, charged_receipts
 from levybook.storage.scratch import materialize
 
+RECEIPT_SOURCES = ("htd", "gam", "stamp_duty", "accounts_dly")
+
 DETAIL_KEY = [
     "week_date",
     "receiving_bank_account_number",
@@ -86,12 +88,13 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
     rules = bank.rules
     links = links.where(NAMES_A_RECEIPT)
     credits = bank.local_legs.where(CREDIT).select(
-        *LOCAL_LEG_KEY,
+        *SAME_LOCAL_LEG,
         "acid",
-        "tran_type",
-        F.col("tran_amt").alias("amount"),
-        F.col("rcre_time").alias("entered_at"),
-        codes.channel("pstd_user_id", "tran_particular", rules).alias("channel"),
+        "tran_amt",
+        "rcre_time",
+        F.expr("tran_type = 'C' AS cash"),
+        codes.opens_with("tran_particular", "POS").alias("pos"),
+        codes.payment_type("pstd_user_id", "tran_particular", rules).alias("payment_type"),
     )
     receivers = (
         bank.local_accounts.where(F.col("account_type").isin(list(rules.account_type_codes)))
@@ -106,7 +109,7 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
         )
     )
     senders = pick_senders(bank, links).selectExpr(
-        *LOCAL_TRANSACTION_KEY,
+        *SAME_LOCAL_TRANSACTION,
         "interbank",
         "account_no AS debited_account",
         "account_name AS sender_account_name",
@@ -115,17 +118,22 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
     )
     from_customer = F.col("sender_customer") != rules.house_customer
     return (
-        credits.join(links, LOCAL_LEG_KEY)
-        .distinct()
-        .join(senders, LOCAL_TRANSACTION_KEY)
+        credits.join(links, SAME_LOCAL_LEG)
+        .dropDuplicates([*links.columns, "acid"])
+        .join(senders, SAME_LOCAL_TRANSACTION)
         .join(receivers, ["foracid", "acid"])
+        .withColumnsRenamed(
+            {
+                "run_date": "week_date",
+                "foracid": "receiving_bank_account_number",
+                "tran_date": "date_of_transaction",
+                "tran_amt": "amount",
+                "rcre_time": "entered_at",
+            }
+        )
         .withColumns(
             {
-                "week_date": F.col("run_date"),
-                "receiving_bank_account_number": F.col("foracid"),
-                "date_of_transaction": F.col("tran_date"),
-                "payment_type": codes.payment_type("channel"),
-                "category": codes.category("tran_type", "channel", "interbank", rules),
+                "category": codes.category("cash", "payment_type", "pos", "interbank", rules),
                 "sender_account_number": F.when(from_customer, F.col("debited_account")),
             }
         )
@@ -134,8 +142,9 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
 
 
 def all_links(bank: Bank) -> DataFrame:
-    """The links of every business date."""
-    return charged_receipts(charged_debits(bank), bank.collections)
+    """The links of every business date, stored because each later stage reads them twice."""
+    bank.check_schemas(*RECEIPT_SOURCES)
+    return materialize(charged_receipts(charged_debits(bank), bank.collections))
 
 
 def levied_receipts(bank: Bank) -> DataFrame:
@@ -150,7 +159,7 @@ def receipts_of_stored_links(bank: Bank, links: DataFrame) -> DataFrame:
 
 def collections_on(bank: Bank, days: Sequence[date]) -> DataFrame:
     """The collections of some days; only these can explain the charges posted on those days."""
-    return bank.collections.where(day_of("coll_date").isin(list(days)))
+    return bank.collections.where(timed_on("coll_date", days))
 
 
 def receipts_charged_on(bank: Bank, run_dates: Sequence[date]) -> DataFrame:
@@ -159,6 +168,7 @@ def receipts_charged_on(bank: Bank, run_dates: Sequence[date]) -> DataFrame:
     A receipt may be older than its charge, so the links are stored first to learn which other
     dates of the ledger are needed.
     """
+    bank.check_schemas(*RECEIPT_SOURCES)
     charged = bank.on_dates(run_dates)
     posting_days = distinct_values(charged.posted_legs.where(DEBIT), day_of("pstd_date"))
     links = charged_receipts(charged_debits(charged), collections_on(bank, posting_days))

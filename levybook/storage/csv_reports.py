@@ -1,15 +1,14 @@
 """Aggregated reports as single CSV files with a header, quoted as RFC 4180 asks."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from levybook.storage.files import OwnFolder
+from levybook.storage.files import OwnFolder, drafts_in
 
 CSV_DIALECT = {
     "header": True,
@@ -20,16 +19,6 @@ CSV_DIALECT = {
 }
 
 
-@contextmanager
-def _drafts(spark: SparkSession, folder: str) -> Iterator[OwnFolder]:
-    """A hidden folder beside the reports, so that publishing a finished file is a rename."""
-    drafts = OwnFolder(spark, folder, "_drafts")
-    try:
-        yield drafts
-    finally:
-        drafts.discard()
-
-
 def _publish_only_file(drafts: OwnFolder, folder: str, path: str) -> None:
     (name,) = drafts.names_in(folder, "part-")
     drafts.publish(f"{folder}/{name}", path)
@@ -37,7 +26,7 @@ def _publish_only_file(drafts: OwnFolder, folder: str, path: str) -> None:
 
 def write_report(report: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write an aggregated report as the file ``path``; only a header if it has no rows."""
-    with _drafts(report.sparkSession, posixpath.dirname(path) or ".") as drafts:
+    with drafts_in(report.sparkSession, posixpath.dirname(path) or ".") as drafts:
         one_file = report.repartition(1).sortWithinPartitions(*order)
         one_file.write.options(**CSV_DIALECT).csv(drafts.path)
         _publish_only_file(drafts, drafts.path, path)
@@ -52,7 +41,7 @@ def write_dated_reports(
 ) -> list[date]:
     """Write one file into ``folder`` for each day that has rows, in one job; return those days."""
     prefix = "report_day="
-    with _drafts(reports.sparkSession, folder) as drafts:
+    with drafts_in(reports.sparkSession, folder) as drafts:
         by_day = reports.withColumn("report_day", F.col(day_column)).repartition("report_day")
         writer = by_day.sortWithinPartitions("report_day", *order).write
         writer.options(**CSV_DIALECT).partitionBy("report_day").csv(drafts.path)

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,7 +47,10 @@ class Files:
         self.publish(draft, path)
 
     def publish(self, draft: str, path: str) -> None:
-        """Give a finished file its final name in one step, superseding an earlier version."""
+        """Give a finished file or folder its final name in one step.
+
+        A file supersedes its earlier version. A folder with content is never replaced.
+        """
         target = self._path(path)
         self._system.mkdirs(target.getParent())
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
@@ -69,3 +74,13 @@ class OwnFolder(Files):
     def discard_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         self._system.deleteOnExit(self._path(self.path))
+
+
+@contextmanager
+def drafts_in(spark: SparkSession, folder: str) -> Iterator[OwnFolder]:
+    """A hidden folder for unfinished output, from which publishing into ``folder`` is a rename."""
+    drafts = OwnFolder(spark, folder, "_drafts")
+    try:
+        yield drafts
+    finally:
+        drafts.discard()

@@ -12,9 +12,11 @@ from levybook.sources.bank import Bank
 from levybook.sources.schemas import SOURCE_SCHEMAS
 from levybook.storage.tables import PartitionedTable
 
+FILES_PER_BATCH = 1000
+
 
 def read_stream(
-    spark: SparkSession, data_dir: str, source: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, source: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The files of ``<data_dir>/<source>.parquet`` as a stream with the source's schema.
 
@@ -61,13 +63,19 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
-        """Process the files that have come into ``data_dir`` since last time; return `result`."""
+    def follow(
+        self, data_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """`start` on the files that come into a folder of extracts."""
         streams = {
             source: read_stream(self.bank.spark, data_dir, source, files_per_batch)
             for source in self.sources
         }
-        self.start(**streams).awaitTermination()
+        return self.start(every, **streams)
+
+    def catch_up(self, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Process the files that have come into ``data_dir`` since last time; return `result`."""
+        self.follow(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
