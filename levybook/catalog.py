@@ -1,24 +1,37 @@
-"""The reports and streaming jobs that can be started by name."""
+"""The queries and streaming jobs that can be started by name."""
 
 import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
 
 from levybook.audit import queries as audit
 from levybook.models import queries as models
 from levybook.network import queries as network
+from levybook.plans import queries as plans
 from levybook.reports import queries as reports
 from levybook.sketches import queries as sketches
+from levybook.sources import queries as sources
 from levybook.stages import queries as stages
+from levybook.streaming import queries as streaming
 from levybook.streaming.bursts import ReceiptBursts
 from levybook.streaming.charges import ChargePairs, DetailLoad, OriginLinks
 from levybook.streaming.totals import CollectionStatus, HourlyLevy, StateTotals
 
-# Each takes a session and a folder of extracts, and returns a DataFrame.
-REPORTS = {
-    name: query
-    for module in (stages, audit, reports, network, sketches, models)
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# A query takes a session and a folder of extracts. The reports are those that load no table.
+REPORTS = _public_functions(stages, audit, reports, network, sketches, models)
+QUERIES = _public_functions(sources, plans, streaming) | REPORTS
 
 STREAMS = {
     "levy_hourly": HourlyLevy,
