@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from levybook.functions.money import CREDIT, DEBIT
 from levybook.operators.joins import lookup_table
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_LEG_KEY, LOCAL_TRANSACTION_KEY
+from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_LOCAL_LEG, SAME_LOCAL_TRANSACTION
 from levybook.stages.links import RECEIPT_KEY, by_day, receipt_attempts
 from levybook.stages.receipts import DETAIL_KEY
 from levybook.storage.scratch import materialize
@@ -46,13 +46,13 @@ def find_missed_levies(bank: Bank) -> DataFrame:
         F.min("account_no").alias("account_no"),
         F.min_by("customer_id", "account_no").alias("customer_id"),
     )
-    paid_by = [*LOCAL_TRANSACTION_KEY, "customer_id"]
+    paid_by = [*SAME_LOCAL_TRANSACTION, "customer_id"]
     owners = accounts.select("acid", "customer_id").distinct()
     payers = lookup_table(bank.local_legs.where(DEBIT).join(owners, "acid"), paid_by)
     return (
         bank.local_legs.where(CREDIT)
         .where(F.col("tran_amt") >= rules.threshold)
-        .join(lookup_table(by_day(bank.log), LOCAL_LEG_KEY), LOCAL_LEG_KEY, "left_anti")
+        .join(lookup_table(by_day(bank.log), SAME_LOCAL_LEG), SAME_LOCAL_LEG, "left_anti")
         .join(receivers, "acid")
         .join(payers, paid_by, "left_anti")
         .selectExpr(*LOCAL_LEG_KEY, "account_no", "customer_id", "tran_amt AS amount")
@@ -64,7 +64,8 @@ def find_exempt_receipts(bank: Bank, receipts: DataFrame) -> DataFrame:
     """The levied receipts that lie under the threshold or came from the receiver's own account."""
     customer = F.col("receiver_customer")
     own = (customer == F.col("sender_customer")) & (customer != bank.rules.house_customer)
-    reason = F.when(F.col("amount") < bank.rules.threshold, "BELOW_THRESHOLD").when(own, "OWN_TRANSFER")
+    small = F.col("amount") < bank.rules.threshold
+    reason = F.when(small, "BELOW_THRESHOLD").when(own, "OWN_TRANSFER")
     return receipts.select(
         *DETAIL_KEY, "amount", customer.alias("customer_id"), reason.alias("reason")
     ).where("reason IS NOT NULL")
@@ -99,8 +100,11 @@ def find_branch_gaps(bank: Bank, least_expected: int = 10, shortfall: int = 4) -
     branches = bank.local_accounts.where("length(sol_id) = 4").selectExpr(
         "account_no AS foracid", "sol_id"
     )
-    receipts = receipt_attempts(bank.log).select(RECEIPT_KEY).distinct().join(branches, "foracid")
-    counts = materialize(receipts.groupBy("sol_id", "tran_date").agg(F.count("*").alias("receipts")))
+    receipts = receipt_attempts(bank.log).select(RECEIPT_KEY).distinct()
+    per_account = receipts.groupBy("foracid", "tran_date").count().join(branches, "foracid")
+    counts = materialize(
+        per_account.groupBy("sol_id", "tran_date").agg(F.sum("count").alias("receipts"))
+    )
     days = counts.groupBy("tran_date").agg(F.sum("receipts").alias("of_day"))
     # One entry per calendar day, whatever the number of receipts.
     calendar = days.selectExpr(
@@ -118,7 +122,8 @@ def find_branch_gaps(bank: Bank, least_expected: int = 10, shortfall: int = 4) -
         )
     )
     product, overall = F.col("of_branch") * F.col("of_day"), F.col("overall")
-    gap = (product >= overall * least_expected) & (overall * F.col("receipts") * shortfall < product)
+    too_few = overall * F.col("receipts") * shortfall < product
+    gap = (product >= overall * least_expected) & too_few
     return (
         grid.join(counts, ["sol_id", "tran_date"], "left")
         .fillna(0, "receipts")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, DEBIT
-from levybook.operators.joins import lookup_table
+from levybook.operators.joins import lookup_table, with_matches
 from levybook.operators.running import as_of_join
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_LEG_KEY, LOCAL_TRANSACTION_KEY
-from levybook.stages.charges import as_charges, charged_debits
+from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_LOCAL_LEG, SAME_LOCAL_TRANSACTION
+from levybook.stages.charges import as_charges, charged_debits, levy_credits, mark_paired
 from levybook.stages.legs import pick_senders
 from levybook.stages.links import CHARGE_KEY, NAMES_A_RECEIPT, RECEIPT_KEY, by_day, with_charge_key
 from levybook.storage.scratch import materialize
@@ -56,9 +56,11 @@ def suggest_origins(
         bank.local_legs.where(CREDIT)
         .where(F.col("tran_amt") >= bank.rules.threshold)
         .selectExpr("acid AS dr_acid", *(f"{name} AS origin_{name}" for name in origin))
-        .join(lookup_table(charges, ["dr_acid"]), "dr_acid", "left_semi")
     )
-    joined = as_of_join(charges, receipts, ["dr_acid"], "dr_pstd_date", "origin_pstd_date", look_back)
+    candidates = with_matches(receipts, charges, ["dr_acid"])
+    joined = as_of_join(
+        charges, candidates, ["dr_acid"], "dr_pstd_date", "origin_pstd_date", look_back
+    )
     return joined.selectExpr(*charges.columns, *(f"origin_{name}" for name in origin))
 
 
@@ -68,11 +70,12 @@ def find_orphan_collections(bank: Bank) -> DataFrame:
     The row may not name its charge in full ('INCOMPLETE'), name a debit that pairs with no levy
     credit ('UNPAIRED'), or name a debit that the ledger lacks ('NO_CHARGE').
     """
-    debits = as_charges(bank.ledger.where(DEBIT).join(bank.core_accounts, "acid"))
-    flagged = debits.withColumn("paired", F.lit(False)).union(
-        charged_debits(bank).withColumn("paired", F.lit(True))
+    debits = mark_paired(bank.ledger.where(DEBIT), levy_credits(bank))
+    known = lookup_table(
+        with_charge_key(as_charges(bank, debits, "paired", "pstd_flg")),
+        CHARGE_KEY,
+        F.expr("bool_or((paired AND pstd_flg = 'Y') IS TRUE) AS paired"),
     )
-    known = lookup_table(with_charge_key(flagged), CHARGE_KEY, F.bool_or("paired").alias("paired"))
     reason = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in CHARGE_KEY)), "INCOMPLETE")
         .when(F.col("paired").isNotNull(), "UNPAIRED")
@@ -110,7 +113,7 @@ def explain_dropped_receipts(bank: Bank, links: DataFrame) -> DataFrame:
         "internal_acid",
         F.col("account_type").isin(list(rules.account_type_codes)).alias("levied_type"),
     )
-    senders = pick_senders(bank, links).selectExpr(*LOCAL_TRANSACTION_KEY, "true AS has_sender")
+    senders = pick_senders(bank, links).selectExpr(*SAME_LOCAL_TRANSACTION, "true AS has_sender")
     reason = (
         F.when(F.expr("acid IS NULL"), "NO_LEG")
         .when(F.expr("NOT live"), "NOT_LIVE")
@@ -120,9 +123,9 @@ def explain_dropped_receipts(bank: Bank, links: DataFrame) -> DataFrame:
         .when(F.expr("has_sender IS NULL"), "NO_SENDER")
     )
     return (
-        links.join(legs.distinct(), LOCAL_LEG_KEY, "left")
+        links.join(legs.dropDuplicates(SAME_LOCAL_LEG), SAME_LOCAL_LEG, "left")
         .join(accounts, "foracid", "left")
-        .join(senders, LOCAL_TRANSACTION_KEY, "left")
+        .join(senders, SAME_LOCAL_TRANSACTION, "left")
         .select("run_date", *RECEIPT_KEY, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

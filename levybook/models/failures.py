@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from levybook.functions.money import CREDIT
 from levybook.models.classifier import learn_and_score, with_features
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_LEG_KEY
+from levybook.sources.schemas import SAME_LOCAL_LEG
 from levybook.stages.customers import with_segment
 from levybook.stages.links import RECEIPT_KEY, receipt_attempts
 from levybook.storage.scratch import materialize
@@ -55,13 +56,14 @@ def describe_receipts(bank: Bank) -> DataFrame:
             F.sum("failures").over(earlier).alias("earlier_failures"),
         )
     )
-    legs = bank.ledger.where(F.col("bank_id") == bank.rules.country)
+    credits = bank.ledger.where(CREDIT).where(F.col("bank_id") == bank.rules.country)
+    legs = credits.select(*SAME_LOCAL_LEG, "tran_amt", "rcre_time").dropDuplicates(SAME_LOCAL_LEG)
     accounts = with_segment(bank.local_accounts, bank).selectExpr(
         "account_no AS foracid", "account_type", "segment"
     )
     return (
         outcomes.join(record, ["foracid", "tran_date"])
-        .join(legs.select(*LOCAL_LEG_KEY, "tran_amt", "rcre_time").distinct(), LOCAL_LEG_KEY, "left")
+        .join(legs, SAME_LOCAL_LEG, "left")
         .join(accounts, "foracid", "left")
     )
 

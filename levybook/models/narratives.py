@@ -11,7 +11,7 @@ from levybook.functions.money import CREDIT
 from levybook.models.classifier import learn_and_score
 from levybook.network.transfers import transactions_debiting
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_LEG_KEY, TRANSACTION_KEY
+from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_TRANSACTION
 from levybook.storage.scratch import materialize
 
 HASHED_TERMS = 1 << 15
@@ -43,7 +43,7 @@ def score_interbank_narratives(bank: Bank, first_scored: date) -> DataFrame:
     credits = materialize(
         bank.local_legs.where(CREDIT)
         .join(bank.customer_accounts, "acid", "left_semi")
-        .join(interbank, TRANSACTION_KEY, "left")
+        .join(interbank, SAME_TRANSACTION, "left")
         .select(*LOCAL_LEG_KEY, "label", wording("tran_particular").alias("wording"))
         .fillna(0, "label")
     )

@@ -1,11 +1,12 @@
 """Receipts that do not look like the other receipts of their account."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levybook.operators.joins import lookup_table
+from levybook.rules import CATEGORIES
 from levybook.stages.receipts import DETAIL_KEY
-from levybook.storage.scratch import materialize
+from levybook.storage.scratch import WorkingTable, materialize
 
 ACCOUNT = "receiving_bank_account_number"
 
@@ -15,91 +16,88 @@ PRIOR_RECEIPTS = 5
 # The least variance of log amounts, so that an account with one fixed amount may vary a little.
 LEAST_VARIANCE = 0.01
 
-# The traits that are compared by how often they occur, and what tells their values apart.
-TRAITS = {
-    "hour": "CAST(hour(entered_at) div 3 AS STRING)",
-    "channel": "concat(category, payment_type)",
-    "sender": "debited_account",
+# The traits with a few fixed classes: three-hour parts of the day, and the categories or another.
+CLASSES = {"hour": 8, "channel": len(CATEGORIES) + 1}
+
+# What each receipt adds to the habits of its account.
+TALLIES = {
+    "receipts": "1",
+    "sizes": "size",
+    "squares": "size * size",
+    "strangers": "stranger",
+    **{f"{trait}_{n}": f"int({trait} = {n})" for trait in CLASSES for n in range(CLASSES[trait])},
 }
 
 
 def score_unusual_receipts(receipts: DataFrame, review_from: float = 8.0) -> DataFrame:
     """How surprising each receipt is for its account in amount, hour, channel and sender.
 
-    Each surprise is the natural log of how many times less likely the receipt is than the account's
-    most usual one, judged by its other receipts, so that an outlier does not excuse itself.
-    ``score`` adds the four, ``main_reason`` names the greatest, and ``review`` marks a score of
+    Each surprise is the natural log of how many times less likely the receipt is than a usual one,
+    judged by the account's other receipts, so that an outlier does not excuse itself. ``score``
+    adds the four, ``main_reason`` names the greatest, and ``review`` marks a score of
     ``review_from`` or more.
     """
-    facts = materialize(
-        receipts.selectExpr(
-            *DETAIL_KEY,
-            "amount",
-            "CAST(ln(1 + abs(amount)) AS DECIMAL(8,4)) AS size",
-            *(f"{sql} AS {trait}" for trait, sql in TRAITS.items()),
-        )
+    surprises = {
+        "amount": _amount_surprise(),
+        **{trait: _class_surprise(trait) for trait in CLASSES},
+        "sender": _sender_surprise(),
+    }
+    scored = _with_habits(receipts).select(
+        *DETAIL_KEY,
+        "amount",
+        *(F.round(surprise, 4).alias(f"{name}_surprise") for name, surprise in surprises.items()),
     )
-    scored = _with_amount_surprise(facts)
-    for trait in TRAITS:
-        scored = scored.join(_trait_surprises(facts, trait), [ACCOUNT, trait])
-    names = ["amount", *TRAITS]
-    surprises = [f"{name}_surprise" for name in names]
-    ranked = ", ".join(f"struct({name}_surprise AS size, '{name.upper()}' AS name)" for name in names)
-    return (
-        scored.withColumns({name: F.round(name, 4) for name in surprises})
-        .selectExpr(
-            *DETAIL_KEY,
-            "amount",
-            *surprises,
-            f"round({' + '.join(surprises)}, 4) AS score",
-            f"greatest({ranked}).name AS main_reason",
-        )
-        .withColumn("review", F.col("score") >= review_from)
+    score = F.round(sum(F.col(f"{name}_surprise") for name in surprises), 4)
+    ranked = (F.expr(f"({name}_surprise AS size, '{name.upper()}' AS name)") for name in surprises)
+    return scored.withColumns(
+        {"score": score, "main_reason": F.greatest(*ranked)["name"], "review": score >= review_from}
     )
 
 
-def _with_amount_surprise(facts: DataFrame) -> DataFrame:
-    """Half the squared z-score of the log amount among the account's other receipts."""
-    moments = [
-        F.expr("count(*) AS n"),
-        F.expr("CAST(sum(size) AS DOUBLE) AS sizes"),
-        F.expr("CAST(sum(size * size) AS DOUBLE) AS squares"),
-    ]
-    bank = facts.agg(*moments).selectExpr(
-        "struct(try_divide(sizes, n) AS mean, try_divide(squares, n) AS square)"
-    )
-    others = f"(n - 1 + {PRIOR_RECEIPTS})"
-    return (
-        facts.join(lookup_table(facts, [ACCOUNT], *moments), ACCOUNT)
-        .withColumn("bank", bank.scalar())
-        .selectExpr(
-            *facts.columns,
-            f"(sizes - size + {PRIOR_RECEIPTS} * bank.mean) / {others} AS mean",
-            f"(squares - size * size + {PRIOR_RECEIPTS} * bank.square) / {others} AS square",
-        )
-        .selectExpr(
-            *facts.columns,
-            f"pow(size - mean, 2) / greatest(square - mean * mean, {LEAST_VARIANCE}) / 2"
-            " AS amount_surprise",
-        )
+def _with_habits(receipts: DataFrame) -> DataFrame:
+    """Each receipt's traits, with the `TALLIES` of its ``account`` and of the whole ``bank``.
+
+    A ``stranger`` is a receipt whose sender has paid the account only this once.
+    """
+    traits = receipts.select(
+        *DETAIL_KEY,
+        "amount",
+        "debited_account",
+        F.expr("CAST(ln(1 + abs(amount)) AS DECIMAL(8,4)) AS size"),
+        (F.hour("entered_at") * CLASSES["hour"] / 24).cast("int").alias("hour"),
+        F.array_position(F.lit(list(CATEGORIES)), F.col("category")).cast("int").alias("channel"),
     )
+    with WorkingTable() as working:
+        traits = working.store(traits)
+        payer = [ACCOUNT, "debited_account"]
+        payers = lookup_table(traits, payer, F.expr("int(count(*) = 1) AS stranger"))
+        facts = materialize(traits.join(payers, payer).drop("debited_account"))
+    sums = (f"CAST(sum({sql}) AS DOUBLE) AS {name}" for name, sql in TALLIES.items())
+    tallies = F.expr(f"struct({', '.join(sums)})")
+    accounts = lookup_table(facts, [ACCOUNT], tallies.alias("account"))
+    return facts.join(accounts, ACCOUNT).withColumn("bank", facts.agg(tallies).scalar())
 
 
-def _trait_surprises(facts: DataFrame, trait: str) -> DataFrame:
-    """For each account and value of a trait, how much rarer it is than the account's usual one."""
-    counts = facts.groupBy(ACCOUNT, trait).agg(F.count("*").alias("n"))
-    in_bank = lookup_table(counts, [trait], F.sum("n").alias("in_bank"))
-    overall = in_bank.selectExpr("struct(sum(in_bank) AS receipts, max(in_bank) AS commonest)")
-    weighted = (
-        counts.join(in_bank, trait)
-        .withColumn("bank", overall.scalar())
-        .selectExpr(
-            ACCOUNT,
-            trait,
-            f"n - 0.5 + {PRIOR_RECEIPTS} * in_bank / bank.receipts AS weight",
-        )
-    )
-    usual = lookup_table(weighted, [ACCOUNT], F.max("weight").alias("usual"))
-    return weighted.join(usual, ACCOUNT).selectExpr(
-        ACCOUNT, trait, f"ln(usual / weight) AS {trait}_surprise"
-    )
+def _expected(tally: str) -> Column:
+    """The mean of a tally over the account's other receipts, drawn towards the bank's."""
+    others = f"account.{tally} - {TALLIES[tally]}"
+    prior = f"{PRIOR_RECEIPTS} * bank.{tally} / bank.receipts"
+    return F.expr(f"({others} + {prior}) / (account.receipts - 1 + {PRIOR_RECEIPTS})")
+
+
+def _amount_surprise() -> Column:
+    """Half the squared z-score of the log amount."""
+    mean = _expected("sizes")
+    variance = F.greatest(_expected("squares") - mean**2, F.lit(LEAST_VARIANCE))
+    return (F.col("size") - mean) ** 2 / variance / 2
+
+
+def _class_surprise(trait: str) -> Column:
+    """How much rarer the receipt's class is than the account's commonest."""
+    shares = F.array(*(_expected(f"{trait}_{n}") for n in range(CLASSES[trait])))
+    return F.ln(F.array_max(shares) / shares[F.col(trait)])
+
+
+def _sender_surprise() -> Column:
+    """A known sender is no surprise, and neither is a stranger where most senders are."""
+    return F.when(F.col("stranger") == 1, F.ln(1 / _expected("strangers"))).otherwise(0.0)

@@ -9,7 +9,7 @@ from levybook.operators.components import strong_components
 from levybook.operators.joins import lookup_table
 from levybook.operators.walks import earliest_arrivals, page_rank
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import TRANSACTION_KEY
+from levybook.sources.schemas import SAME_TRANSACTION
 from levybook.storage.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def trace_foreign_funds(bank: Bank, transfers: DataFrame) -> DataFrame:
     from_abroad = transactions_debiting(bank, bank.rules.correspondent_accounts)
     starts = (
         bank.live_legs.where(CREDIT)
-        .join(from_abroad, TRANSACTION_KEY, "left_semi")
+        .join(from_abroad, SAME_TRANSACTION, "left_semi")
         .join(bank.customer_accounts, "acid", "left_semi")
         .selectExpr("acid AS node", "rcre_time AS arrival")
     )

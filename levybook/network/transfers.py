@@ -10,28 +10,29 @@ from levybook.operators.joins import lookup_table, restrict_to
 from levybook.operators.running import trailing_totals
 from levybook.rules import AccountPatterns
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LEG_KEY, TRANSACTION_KEY
+from levybook.sources.schemas import LEG_KEY, SAME_TRANSACTION
 
 PAIR = ["payer_acid", "payee_acid"]
 
 
 def list_transfers(bank: Bank) -> DataFrame:
-    """Each live credit to a customer in a transaction that debits just one other customer account."""
-    debited = bank.live_legs.where(DEBIT).groupBy(*TRANSACTION_KEY)
+    """Each live credit to a customer whose transaction debits just one other customer account."""
+    debited = bank.live_legs.where(DEBIT).groupBy(*SAME_TRANSACTION)
     payers = (
         debited.agg(F.min("acid").alias("payer_acid"), F.max("acid").alias("last_acid"))
         .where("payer_acid = last_acid")
+        .drop("last_acid")
         .join(_owners(bank, "payer"), "payer_acid")
     )
-    credits = bank.live_legs.where(CREDIT).withColumnRenamed("acid", "payee_acid")
+    credits = bank.live_legs.where(CREDIT).selectExpr(
+        *LEG_KEY, "rcre_time", "acid AS payee_acid", "tran_amt AS amount"
+    )
     return (
-        credits.join(payers, TRANSACTION_KEY)
+        credits.join(payers, SAME_TRANSACTION)
         .where("payee_acid != payer_acid")
-        .join(_owners(bank, "payee"), "payee_acid")
-        .selectExpr(
-            *LEG_KEY, "rcre_time", *PAIR, "payer_customer", "payee_customer", "tran_amt AS amount"
-        )
         .distinct()
+        .join(_owners(bank, "payee"), "payee_acid")
+        .selectExpr(*LEG_KEY, "rcre_time", *PAIR, "payer_customer", "payee_customer", "amount")
     )
 
 
@@ -42,7 +43,7 @@ def _owners(bank: Bank, role: str) -> DataFrame:
 def transactions_debiting(bank: Bank, patterns: AccountPatterns) -> DataFrame:
     """The keys of the transactions with a live debit on an account that fits the patterns."""
     debits = restrict_to(bank.live_legs.where(DEBIT), bank.accounts_fitting(patterns), "acid")
-    return lookup_table(debits, TRANSACTION_KEY)
+    return lookup_table(debits, SAME_TRANSACTION)
 
 
 def find_split_transfers(

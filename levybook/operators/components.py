@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from levybook.operators.joins import lookup_table
 from levybook.storage.scratch import WorkingTable, materialize
 
+# How many edges a label crosses before the labels are stored and checked for changes.
+STEPS_PER_PASS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and its ``component``, the least node it is connected to in either direction.
@@ -36,13 +39,15 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its parent, at the parent's least parent."""
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    joined = links.join(above, "parent", "left")
+    return joined.selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node, and its other parents, to its least parent."""
     joined = links.join(_least_parents(links), "node")
-    return joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
+    rewired = joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    return rewired.distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -60,23 +65,25 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Members of a component always learn the same pair, so edges between different pairs are cut and
     the rest is solved again.
     """
-    with WorkingTable() as named, WorkingTable() as open_part, WorkingTable() as spread:
-        edges = named.store(edges.where("src != dst").select("src", "dst").distinct())
-        numbers = _number_inner_nodes(edges)
+    with WorkingTable() as open_part, WorkingTable() as spread:
+        edges = open_part.store(edges.where("src != dst").select("src", "dst").distinct())
+        # Hashing a single 64-bit integer permutes it, so the numbers are scattered yet unique.
+        scattered = F.xxhash64(F.monotonically_increasing_id())
+        numbers = materialize(_inner_nodes(edges).withColumn("number", scattered))
         remaining = open_part.store(
             edges.join(numbers.selectExpr("node AS src", "number AS src_number"), "src")
             .join(numbers.selectExpr("node AS dst", "number AS dst_number"), "dst")
             .selectExpr("src_number AS src", "dst_number AS dst")
         )
-        settled = remaining.selectExpr("src AS number", "dst AS label").limit(0)
-        while not remaining.isEmpty():
+        settled = numbers.selectExpr("number", "number AS label").limit(0)
+        while not _inner_nodes(remaining).isEmpty():
             labels = _least_up_and_downstream(remaining, spread)
-            found = labels.where("upstream = downstream").selectExpr("number", "upstream AS label")
-            settled = settled.unionByName(materialize(found))
+            found = labels.where("upstream = downstream").select("src", "upstream")
+            settled = settled.union(materialize(found))
             unsettled = labels.where("upstream != downstream")
             remaining = open_part.store(
-                remaining.join(unsettled.withColumnRenamed("number", "src"), "src")
-                .join(unsettled.withColumnRenamed("number", "dst"), ["dst", "upstream", "downstream"])
+                remaining.join(unsettled, "src")
+                .join(unsettled.withColumnRenamed("src", "dst"), ["dst", "upstream", "downstream"])
                 .select("src", "dst")
             )
     members = settled.join(numbers, "number")
@@ -86,40 +93,52 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return members.join(names.where("size > 1"), "label").select("node", "component")
 
 
-def _number_inner_nodes(edges: DataFrame) -> DataFrame:
-    """Number the nodes that have edges both in and out; no other node lies on a circle.
-
-    Hashing a single 64-bit integer permutes it, so the numbers are scattered yet unique.
-    """
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have edges both in and out; no other node lies on a circle."""
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, outgoing)")
-    inner = ends.groupBy("node").agg(F.expr("min(outgoing) != max(outgoing) AS both")).where("both")
-    return materialize(inner.selectExpr("node", "xxhash64(monotonically_increasing_id()) AS number"))
+    sides = ends.groupBy("node").agg(F.expr("min(outgoing) != max(outgoing) AS both"))
+    return sides.where("both").select("node")
 
 
 def _least_up_and_downstream(edges: DataFrame, working: WorkingTable) -> DataFrame:
-    """For each ``number``, the least that reaches it and the least that it reaches, itself included.
+    """For each ``src``, the least node that reaches it and that it reaches, itself included.
 
-    A node hears from its neighbours and from the node its label names. That shortcut carries a
-    label along a chain in far fewer passes than the chain has links.
+    A node hears from itself, from its neighbours, from the node that its label names and from a
+    ``distant`` one, whose own distant node it then takes over. That multiplies the distance in
+    every pass, so a label crosses a chain in a number of passes logarithmic in its length.
     """
-    both_ways = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
-    first = both_ways.selectExpr("forward", "stack(2, dst, least(src, dst), src, src) AS (src, label)")
-    labels = working.store(first.groupBy("forward", "src").agg(F.expr("min(label) AS label")))
+    neighbours = edges.selectExpr(
+        "stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)", "false AS leap"
+    )
+    ends = neighbours.selectExpr("stack(2, dst, src, src, NULL) AS (src, previous)", "forward")
+    labels = working.store(
+        ends.groupBy("src", "forward")
+        .agg(F.expr("coalesce(min(previous), src) AS distant"))
+        .withColumn("label", F.col("src"))
+    )
     while True:
-        shortcuts = labels.where("label != src").selectExpr("forward", "label AS src", "src AS dst")
-        heard = both_ways.union(shortcuts).join(labels, ["forward", "src"])
-        offers = heard.selectExpr("forward", "dst AS src", "label", "NULL AS own").union(
-            labels.selectExpr("forward", "src", "label", "label AS own")
+        shortcuts = labels.selectExpr(
+            "stack(3, src, false, label, false, distant, true) AS (src, leap)",
+            "src AS dst",
+            "forward",
         )
-        labels = working.store(
-            offers.groupBy("forward", "src").agg(
-                F.expr("min(label) AS label"), F.expr("min(label) < min(own) AS changed")
+        channels = neighbours.unionByName(shortcuts)
+        for _ in range(STEPS_PER_PASS):
+            heard = channels.join(labels, ["src", "forward"]).selectExpr(
+                "dst AS src", "forward", "label", "distant", "leap", "src = dst AS own"
             )
-        )
+            labels = lookup_table(
+                heard,
+                ["src", "forward"],
+                F.expr("min(label) AS label"),
+                F.expr("min(distant) FILTER (WHERE leap) AS distant"),
+                F.expr("min(label) < min(label) FILTER (WHERE own) AS changed"),
+            )
+        labels = working.store(labels)
         if labels.where("changed").isEmpty():
             return lookup_table(
-                labels.withColumnRenamed("src", "number"),
-                ["number"],
+                labels,
+                ["src"],
                 F.expr("min(label) FILTER (WHERE forward) AS upstream"),
                 F.expr("min(label) FILTER (WHERE NOT forward) AS downstream"),
             )

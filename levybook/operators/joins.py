@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levybook.storage.scratch import materialize
+
 MAX_LISTED_KEYS = 500
 
 
@@ -45,6 +47,11 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return grouped.selectExpr("_key.*", "* EXCEPT (_hash, _key)")
 
 
+def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, where a key may be hot on either side."""
+    return rows.join(lookup_table(others, keys), list(keys), "left_semi")
+
+
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``, with nulls counting as equal."""
     known = others.select(F.struct(*keys).alias("_known"))
@@ -66,7 +73,7 @@ class SaltedSide:
         self._keys = list(keys)
         lanes = F.ceil(F.count("*") / lane_rows).alias("_lanes")
         crowded = lookup_table(rows, keys, lanes).where("_lanes > 1")
-        self._crowded = None if crowded.isEmpty() else crowded
+        self._crowded = None if crowded.isEmpty() else materialize(crowded)
         self._join_keys = self._keys if self._crowded is None else [*keys, "_lane"]
         self._rows = self._in_lanes(rows, F.pmod(F.xxhash64(*spread_by), "_lanes"))
 

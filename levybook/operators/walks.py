@@ -1,10 +1,10 @@
 """Walks along the directed edges of a graph given as ``src``, ``dst`` rows.
 
 The edges are stored, partitioned once and kept in place, with the edges of a hub spread over
-several tasks. Each step moves only the per-node state, and stores it in the shared folder.
+several tasks. Each step moves only the per-node state, which is saved in the shared folder.
 """
 
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,43 +14,63 @@ from levybook.storage.scratch import WorkingTable, materialize
 
 EDGES_PER_LANE = 100_000
 
+# The state is saved after this many steps, which is then the most that a lost executor costs.
+STEPS_PER_TABLE = 5
+
+# The number of the extra node through which a PageRank shares scores among all nodes.
+POOL = -1
+
 
 def page_rank(
     edges: DataFrame, iterations: int, damping: float, lane_rows: int = EDGES_PER_LANE
 ) -> DataFrame:
     """``node``, ``in_degree``, ``out_degree`` and PageRank ``score``, from a uniform start.
 
-    Repeated edges add weight; degrees count distinct neighbours. A node without outgoing edges
-    shares its score among all nodes. The scores add up to 1, so whatever does not arrive along an
-    edge is that even share, and only the arrivals need to be stored.
+    Repeated edges add weight; degrees count distinct neighbours. Whatever does not travel along an
+    edge, such as the score of a node without any, goes into a pool of which all nodes own an even
+    share. The pool is one more node, so an iteration is one join and one sum, and needs no total.
     """
-    with WorkingTable() as weighted:
-        weights = weighted.store(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-        ends = weights.selectExpr("stack(2, src, weight, dst, NULL) AS (node, sent)")
-        nodes = materialize(
-            ends.groupBy("node").agg(
-                F.expr("count_if(sent IS NULL) AS in_degree"),
-                F.expr("count(sent) AS out_degree"),
-                F.expr("sum(sent) AS out_weight"),
-            )
-        )
+    state = WorkingTable()
+    with WorkingTable() as graph:
+        weights = graph.store(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+        nodes = _describe_nodes(weights)
         size = max(nodes.count(), 1)
-        shares = weights.join(nodes.selectExpr("node AS src", "out_weight"), "src").select(
-            "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-        )
-        nothing = nodes.selectExpr("node AS src", "0D AS arrived")
-        state, arrivals, even_share = WorkingTable(), nothing, 1 / size
-        with SaltedSide(shares, ["src"], ["dst"], lane_rows).pinned() as outgoing:
-            for _ in range(iterations):
-                sent = outgoing.join(arrivals).selectExpr(
-                    "dst AS src", f"share * (arrived + {even_share!r}D) AS arrived"
-                )
-                summed = sent.union(nothing).groupBy("src").agg(F.expr("sum(arrived) AS arrived"))
-                arrivals = state.store(summed)
-                along_edges = arrivals.selectExpr("coalesce(sum(arrived), 0D)").collect()[0][0]
-                even_share = (1 - along_edges) / size
-    scores = arrivals.selectExpr("src AS node", f"arrived + {even_share!r}D AS score")
-    return nodes.join(scores, "node").drop("out_weight")
+        direct = graph.store(_shares(weights, nodes, damping))
+        pooled = direct.groupBy(F.lit(POOL).alias("src"), "dst").agg(F.sum("share") / size)
+        held = edges.sparkSession.range(0, 1, 1, 1).selectExpr(f"{POOL}L AS src", "1D AS held")
+        with SaltedSide(direct.union(pooled), ["src"], ["dst"], lane_rows).pinned() as outgoing:
+            for iteration in range(1, iterations + 1):
+                arriving = outgoing.join(held.hint("merge")).groupBy(F.col("dst").alias("src"))
+                held = arriving.agg(F.expr("sum(share * held) AS held"))
+                if iteration % STEPS_PER_TABLE == 0 or iteration == iterations:
+                    held = state.store(held)
+    in_pool = held.where(F.col("src") == POOL).select("held").scalar()
+    score = F.coalesce("held", F.lit(0.0)) + in_pool / size
+    return nodes.join(held.withColumnRenamed("src", "number"), "number", "left").select(
+        "node", "in_degree", "out_degree", score.alias("score")
+    )
+
+
+def _describe_nodes(weights: DataFrame) -> DataFrame:
+    """Each node's degrees and outgoing weight, and a ``number`` that is cheaper to join on."""
+    ends = weights.selectExpr("stack(2, src, weight, dst, NULL) AS (node, sent)")
+    nodes = ends.groupBy("node").agg(
+        F.expr("count_if(sent IS NULL) AS in_degree"),
+        F.expr("count(sent) AS out_degree"),
+        F.expr("sum(sent) AS out_weight"),
+    )
+    return materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _shares(weights: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each numbered node passes to a neighbour or to the pool."""
+    along_edges = (
+        weights.join(nodes.selectExpr("node AS src", "number AS sender", "out_weight"), "src")
+        .join(nodes.selectExpr("node AS dst", "number AS receiver"), "dst")
+        .select("sender", "receiver", damping * F.col("weight") / F.col("out_weight"))
+    )
+    rest = F.when(F.col("out_degree") > 0, 1.0 - damping).otherwise(1.0)
+    return along_edges.union(nodes.select("number", F.lit(POOL), rest)).toDF("src", "dst", "share")
 
 
 def earliest_arrivals(
@@ -63,24 +83,30 @@ def earliest_arrivals(
     within n hops, and only the nodes that just improved are followed further.
     """
     state = WorkingTable()
-    first = starts.groupBy("node").agg(F.min("arrival").alias("arrival"))
-    reached = state.store(first.selectExpr("node", "0 AS hops", "arrival", "true AS improved"))
-    with WorkingTable() as stored:
-        steps = stored.store(edges.select("src", "dst", "time"))
-        with SaltedSide(steps, ["src"], ["dst", "time"], lane_rows).pinned() as outgoing:
-            for hops in count(1):
-                frontier = reached.where("improved").selectExpr("node AS src", "arrival")
-                if frontier.isEmpty():
-                    return reached.drop("improved")
-                onward = outgoing.join(frontier).where("time > arrival")
-                offers = onward.selectExpr("dst AS node", f"{hops} AS hops", "time", "NULL AS known")
-                known = reached.selectExpr("node", "hops", "arrival AS time", "arrival AS known")
-                reached = state.store(
-                    known.union(offers)
-                    .groupBy("node")
-                    .agg(
-                        F.expr("min(hops) AS hops"),
-                        F.expr("min(time) AS arrival"),
-                        F.expr("min(time) IS DISTINCT FROM min(known) AS improved"),
-                    )
-                )
+    first = starts.groupBy(F.col("node").alias("src")).agg(F.min("arrival").alias("arrival"))
+    reached = state.store(first.selectExpr("src", "0 AS hops", "arrival", "true AS improved"))
+    with WorkingTable() as graph:
+        moves = graph.store(edges.select("src", "dst", "time").where("time IS NOT NULL"))
+        nodes = moves.select("dst").union(reached.select("src")).distinct()
+        moves = graph.store(moves.union(nodes.selectExpr("dst AS src", "dst", "NULL AS time")))
+        with SaltedSide(moves, ["src"], ["dst", "time"], lane_rows).pinned() as outgoing:
+            hops = count(1)
+            while not reached.where("improved").isEmpty():
+                for hop in islice(hops, STEPS_PER_TABLE):
+                    reached = _take_hop(outgoing.join(reached.hint("merge")), hop)
+                reached = state.store(reached)
+    return reached.selectExpr("src AS node", "hops", "arrival")
+
+
+def _take_hop(moves: DataFrame, hop: int) -> DataFrame:
+    """What each node knows after a hop. By its move without a time it keeps what it knew."""
+    return (
+        moves.where("time IS NULL OR (improved AND time > arrival)")
+        .groupBy(F.col("dst").alias("src"))
+        .agg(
+            F.expr(f"min(if(time IS NULL, hops, {hop})) AS hops"),
+            F.expr("min(coalesce(time, arrival)) AS earliest"),
+            F.expr("min(arrival) FILTER (WHERE time IS NULL) AS known"),
+        )
+        .selectExpr("src", "hops", "earliest AS arrival", "NOT earliest <=> known AS improved")
+    )

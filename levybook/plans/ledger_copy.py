@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, DEBIT, side_total
 from levybook.operators.joins import distinct_values
-from levybook.sources.schemas import LEG_KEY, SOURCE_SCHEMAS, blanks_to_null, conform
+from levybook.sources.schemas import SAME_LEG, SOURCE_SCHEMAS, blanks_to_null, conform
 from levybook.storage.tables import PartitionedTable
 
 
@@ -22,7 +22,7 @@ class LedgerCopy:
         therefore costs a look at the keys of its date, and no rewrite of that date.
         """
         legs = blanks_to_null(conform(delivery, "htd"), "htd")
-        self.table.insert_new(legs.distinct(), LEG_KEY, distinct_values(legs, "tran_date"))
+        self.table.insert_new(legs, SAME_LEG, distinct_values(legs, "tran_date"))
 
     def control_totals(self) -> DataFrame:
         """Stored legs, transactions, late entries and side totals per bank and business date."""

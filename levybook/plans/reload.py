@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.dates import dated_on
 from levybook.functions.money import DEBIT
-from levybook.operators.joins import distinct_values, lookup_table
+from levybook.operators.joins import distinct_values, with_matches
 from levybook.plans.backfill import Backfill
 from levybook.plans.warehouse import Warehouse
 from levybook.sources.bank import Bank
@@ -26,14 +26,12 @@ def affected_run_dates(bank: Bank, late: Bank) -> list[date]:
     which affects the dates of the charges that the log names for that receipt. A late log row
     affects the date of the charge it names.
     """
-    charge = ["chrg_tran_id", "coll_day"]
-    changed = lookup_table(late.local_legs, SAME_LOCAL_TRANSACTION)
-    revisited = by_day(bank.collections).join(changed, SAME_LOCAL_TRANSACTION, "left_semi")
-    named = lookup_table(revisited.unionByName(by_day(late.collections)), charge)
+    revisited = with_matches(by_day(bank.collections), late.local_legs, SAME_LOCAL_TRANSACTION)
+    named = revisited.unionByName(by_day(late.collections))
     debits = bank.posted_legs.where(DEBIT).selectExpr(
         "tran_date", "tran_id AS chrg_tran_id", "CAST(pstd_date AS DATE) AS coll_day"
     )
-    charged = debits.join(named, charge, "left_semi").select("tran_date")
+    charged = with_matches(debits, named, ["chrg_tran_id", "coll_day"]).select("tran_date")
     return distinct_values(charged.union(late.posted_legs.select("tran_date")), "tran_date")
 
 

@@ -98,6 +98,7 @@ LEG_KEY = ["bank_id", *LOCAL_LEG_KEY]
 SAME_LOCAL_TRANSACTION = ["tran_id", "tran_date"]
 SAME_LOCAL_LEG = [*SAME_LOCAL_TRANSACTION, "part_tran_srl_num"]
 SAME_TRANSACTION = [*SAME_LOCAL_TRANSACTION, "bank_id"]
+SAME_LEG = [*SAME_LOCAL_LEG, "bank_id"]
 
 
 def conform(rows: DataFrame, source: str) -> DataFrame:

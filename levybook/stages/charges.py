@@ -55,7 +55,9 @@ def levy_credits(bank: Bank) -> DataFrame:
     return restrict_to(bank.posted_legs.where(CREDIT), bank.levy_accounts, "acid")
 
 
-def pair_legs(credits: DataFrame, debits: DataFrame, lane_rows: int = CREDITS_PER_LANE) -> DataFrame:
+def pair_legs(
+    credits: DataFrame, debits: DataFrame, lane_rows: int = CREDITS_PER_LANE
+) -> DataFrame:
     """Join credits and debits on `BATCH_KEY` where their leg numbers differ.
 
     A batch of k credits and k debits has k * k pairs, so a large one is spread over many tasks.
@@ -90,28 +92,27 @@ def pair_charges(bank: Bank) -> DataFrame:
     return named.selectExpr(*PAIRS_SCHEMA.names)
 
 
-def debits_with_credit(debits: DataFrame, credits: DataFrame) -> DataFrame:
-    """The debit legs that pair with at least one of the credits, without forming the pairs.
+def mark_paired(debits: DataFrame, credits: DataFrame) -> DataFrame:
+    """Add whether each debit leg is ``paired`` with one of the credits, without forming the pairs.
 
     Some credit has another leg number than the debit unless the least and the greatest both
-    equal it, so each batch shrinks to one row before the join.
+    equal it, so each batch shrinks to one row before the join. Null stands for false.
     """
     batches = lookup_table(
         credits,
         BATCH_KEY,
-        F.min("part_tran_srl_num").alias("first_credit"),
-        F.max("part_tran_srl_num").alias("last_credit"),
+        F.expr("min(part_tran_srl_num) AS first_credit"),
+        F.expr("max(part_tran_srl_num) AS last_credit"),
     )
-    return (
-        debits.join(batches, BATCH_KEY)
-        .where("part_tran_srl_num != first_credit OR part_tran_srl_num != last_credit")
-        .drop("first_credit", "last_credit")
+    return debits.join(batches, BATCH_KEY, "left").selectExpr(
+        "* EXCEPT (first_credit, last_credit)",
+        "part_tran_srl_num != first_credit OR part_tran_srl_num != last_credit AS paired",
     )
 
 
-def as_charges(debits: DataFrame) -> DataFrame:
-    """Name the columns of debit legs, which carry their ``foracid``, as the pairs name them."""
-    return debits.selectExpr(
+def as_charges(bank: Bank, debits: DataFrame, *extra_columns: str) -> DataFrame:
+    """The debit legs on known accounts, with their columns named as the pairs name them."""
+    return debits.join(bank.core_accounts, "acid").selectExpr(
         "tran_date AS run_date",
         "tran_id AS dr_tran_id",
         "part_tran_srl_num AS dr_part_tran_srl_num",
@@ -119,10 +120,15 @@ def as_charges(debits: DataFrame) -> DataFrame:
         "foracid AS dr_account",
         "pstd_date AS dr_pstd_date",
         "tran_amt AS dr_tran_amt",
+        *extra_columns,
     )
 
 
+def charges_among(bank: Bank, debits: DataFrame, credits: DataFrame) -> DataFrame:
+    """The debits that pair with one of the credits, `as_charges`."""
+    return as_charges(bank, mark_paired(debits, credits).where("paired"))
+
+
 def charged_debits(bank: Bank) -> DataFrame:
     """The debit side of `pair_charges` with its ``run_date``, at a cost linear in the ledger."""
-    debits = debits_with_credit(bank.posted_legs.where(DEBIT), levy_credits(bank))
-    return as_charges(debits.join(bank.core_accounts, "acid"))
+    return charges_among(bank, bank.posted_legs.where(DEBIT), levy_credits(bank))

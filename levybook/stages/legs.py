@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.accounts import fits_patterns
 from levybook.functions.money import DEBIT
-from levybook.operators.joins import lookup_table
+from levybook.operators.joins import lookup_table, with_matches
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import LOCAL_TRANSACTION_KEY, SAME_LOCAL_TRANSACTION, SOURCE_SCHEMAS
 from levybook.stages.customers import choose_bvns
@@ -44,8 +44,7 @@ def pick_senders(bank: Bank, links: DataFrame) -> DataFrame:
     accounts = bank.local_accounts.withColumnRenamed("internal_acid", "acid").withColumn(
         "interbank", fits_patterns("account_no", bank.rules.interbank_accounts)
     )
-    linked = lookup_table(links, SAME_LOCAL_TRANSACTION)
-    debits = bank.local_legs.where(DEBIT).join(linked, SAME_LOCAL_TRANSACTION, "left_semi")
+    debits = with_matches(bank.local_legs.where(DEBIT), links, SAME_LOCAL_TRANSACTION)
     debited = debits.join(lookup_table(accounts, ["acid"], *greatest_account), "acid")
     return lookup_table(debited, SAME_LOCAL_TRANSACTION, *greatest_account)
 

@@ -11,7 +11,7 @@ from levybook.operators.joins import distinct_values, without_matches
 from levybook.storage.files import Files
 from levybook.storage.scratch import WorkingTable
 
-PartitionValue = date | int
+PartitionValue = date | int | str
 
 
 class PartitionedTable:
@@ -62,26 +62,31 @@ class PartitionedTable:
                 empty.write.mode("overwrite").parquet(self._folder(value))
 
     def insert_new(
-        self, rows: DataFrame, key: Sequence[str], values: Iterable[PartitionValue]
+        self, rows: DataFrame, key: Sequence[str], values: Iterable[PartitionValue] | None = None
     ) -> None:
-        """Add the rows whose key is not stored yet, and rewrite nothing.
+        """Add each row whose key is not stored yet once, and rewrite nothing.
 
-        ``rows`` holds each key once and lies within the partitions ``values``.
+        ``rows`` lies within the partitions ``values``, if those are given. Its keys hold no nulls,
+        and its rows with equal keys are copies.
         """
-        self.append(without_matches(rows, self.read(values), key))
+        new = rows.selectExpr(*self.schema.names).join(self.read(values), list(key), "left_anti")
+        self.append(new.distinct())
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], values: Iterable[PartitionValue] | None = None
+    ) -> None:
         """Insert new keys and update changed ones, rewriting only the partitions that differ.
 
-        ``rows`` holds each key once, and the key determines the partition.
+        ``rows`` holds each key once and lies within the partitions ``values``, if those are given.
+        The key determines the partition.
         """
-        if not self.partitions():
+        occupied = self.partitions() if values is None else self._stored_among(values)
+        if not occupied:
             self.append(rows)
             return
         with WorkingTable() as working:
-            changes = working.store(without_matches(rows, self.read(), self.schema.names))
-            touched = distinct_values(changes, self.partition)
-            if touched:
+            changes = working.store(without_matches(rows, self.read(occupied), self.schema.names))
+            if touched := distinct_values(changes, self.partition):
                 kept = without_matches(self.read(touched), changes, key)
                 self.replace(kept.unionByName(changes), touched)
 

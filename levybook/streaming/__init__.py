@@ -5,8 +5,8 @@ dropped, so no watermark is safe, and without one a state store would grow for e
 their state in tables partitioned by day instead:
 
 1. A micro-batch appends its relevant rows to a journal, which is never rewritten.
-2. The results of the days that it touches are derived again from those days of the journal.
+2. The results that it touches are derived again from it and from its days of the journal.
 
 Every result ignores repeated rows. A batch that is replayed after a failure thus changes nothing,
-order and batching do not matter, and a batch costs what its days hold, not what all history does.
+order and batching do not matter, and a batch reads what its days hold, not what all history does.
 """

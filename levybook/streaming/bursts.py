@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from levybook.functions.dates import day_of
+from levybook.functions.dates import ONE_DAY, dated_on, day_of
 from levybook.functions.money import AMOUNT, CREDIT, TOTAL
-from levybook.operators.joins import distinct_values
 from levybook.operators.sessions import merge_sessions, sessionize
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
-from levybook.streaming.job import StreamJob, record
+from levybook.streaming.job import StreamJob
 
 SMALL_CREDIT_SCHEMA = columns(
     bank_id=TEXT,
@@ -50,7 +49,7 @@ class ReceiptBursts(StreamJob):
         super().__init__(bank, root)
         self.gap = gap
         self.least_credits = least_credits
-        self.credits = self._table("credits", SMALL_CREDIT_SCHEMA, "day")
+        self.credits = self._journal("credits", SMALL_CREDIT_SCHEMA, "day")
         self.pieces = self._table("pieces", PIECE_SCHEMA, "day")
         self.alerts = self._table("alerts", BURST_SCHEMA, "day")
 
@@ -65,34 +64,36 @@ class ReceiptBursts(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        if days := record(self.credits, batch):
-            self.pieces.replace(self._pieces_of(days), days)
+        days, credits = self.credits.record(batch)
+        if days:
+            self.pieces.replace(self._pieces_of(credits.distinct()), days)
             self._renew_alerts(days)
 
     def result(self) -> DataFrame:
         return self.alerts.read().withColumnRenamed("events", "credits").drop("day")
 
     def _alarming(self) -> Column:
-        return (F.col("events") >= self.least_credits) & (F.col("total") >= self.bank.rules.threshold)
+        large = F.col("total") >= self.bank.rules.threshold
+        return large & (F.col("events") >= self.least_credits)
 
-    def _pieces_of(self, days: list[date]) -> DataFrame:
-        """The days' pieces that raise an alert alone or may be part of an overnight burst."""
-        credits = self.credits.read(days).distinct()
+    def _pieces_of(self, credits: DataFrame) -> DataFrame:
+        """The pieces of whole days that raise an alert alone or may belong to an overnight burst."""
         pieces = sessionize(credits, ["acid", "day"], "rcre_time", "tran_amt", self.gap)
-        gap = F.lit(self.gap)
-        overnight = (F.col("first_time") - gap).cast("date") < (F.col("last_time") + gap).cast("date")
-        return pieces.withColumn("overnight", overnight).where(F.col("overnight") | self._alarming())
+        earliest = (F.col("first_time") - F.lit(self.gap)).cast("date")
+        latest = (F.col("last_time") + F.lit(self.gap)).cast("date")
+        marked = pieces.withColumn("overnight", earliest < latest)
+        return marked.where(F.col("overnight") | self._alarming())
 
     def _renew_alerts(self, days: list[date]) -> None:
         """Replace the alerts of each day on which a changed burst begins, or began before.
 
-        A burst that a new credit has joined to an earlier one began on that credit's day or the next.
+        A burst that a new credit has joined to an earlier one began on its day or the next.
         """
         overnight = merge_sessions(self.pieces.read().where("overnight"), ["acid"], self.gap)
         overnight = overnight.withColumn("day", day_of("first_time"))
-        reached = F.exists(F.lit(days), lambda day: day.between(F.col("day"), day_of("last_time")))
-        stale = {*days, *(day + timedelta(days=1) for day in days)}
-        stale.update(distinct_values(overnight.where(reached), "day"))
+        spans = overnight.select("day", day_of("last_time")).distinct().collect()
+        stale = {*days, *(day + ONE_DAY for day in days)}
+        stale.update(first for first, last in spans if any(first <= day <= last for day in days))
         bursts = self.pieces.read(stale).where("NOT overnight").drop("overnight")
-        bursts = bursts.unionByName(overnight.where(F.col("day").isin(stale)))
+        bursts = bursts.unionByName(overnight.where(dated_on("day", stale)))
         self.alerts.replace(bursts.where(self._alarming()), stale)

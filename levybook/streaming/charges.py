@@ -1,21 +1,20 @@
 """The stages of the daily run, fed continuously."""
 
-from functools import cached_property
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.accounts import fits_patterns
-from levybook.functions.dates import day_of
+from levybook.functions.dates import day_of, timed_on
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
-from levybook.operators.joins import distinct_values, lookup_table
+from levybook.operators.joins import distinct_values, with_matches, without_matches
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 from levybook.stages.charges import (
     BATCH_KEY,
-    as_charges,
     charged_debits,
-    debits_with_credit,
+    charges_among,
+    levy_credits,
     pair_legs,
 )
 from levybook.stages.links import LINKS_SCHEMA, charged_receipts, link_origins
@@ -25,8 +24,8 @@ from levybook.stages.receipts import (
     detail_rows,
     receipts_of_stored_links,
 )
-from levybook.storage.scratch import WorkingTable, materialize
-from levybook.streaming.job import StreamJob, record
+from levybook.storage.scratch import WorkingTable
+from levybook.streaming.job import StreamJob
 
 CHARGE_LEG_SCHEMA = columns(
     tran_date=DATE,
@@ -35,11 +34,12 @@ CHARGE_LEG_SCHEMA = columns(
     part_tran_type=TEXT,
     part_tran_srl_num=LONG,
     acid=TEXT,
-    foracid=TEXT,
     pstd_date=LOCAL_TIME,
-    posting_day=DATE,
 )
 
+# The days on which the debits of a business date were posted: a few rows for each date.
+POSTING_DAYS_SCHEMA = columns(tran_date=DATE, posting_day=DATE, year=DATE)
+
 COLLECTION_SCHEMA = columns(
     foracid=TEXT,
     tran_id=TEXT,
@@ -65,13 +65,8 @@ PAIR_SCHEMA = columns(
 
 def possible_charge_legs(bank: Bank) -> DataFrame:
     """The posted legs that can be part of a charge: any debit, and credits to a levy account."""
-    levy_credit = F.expr(CREDIT) & fits_patterns("foracid", bank.rules.levy_accounts)
-    return (
-        bank.posted_legs.join(bank.core_accounts, "acid")
-        .where(F.expr(DEBIT) | levy_credit)
-        .withColumn("posting_day", day_of("pstd_date"))
-        .selectExpr(*CHARGE_LEG_SCHEMA.names)
-    )
+    legs = bank.posted_legs.where(DEBIT).unionByName(levy_credits(bank))
+    return legs.selectExpr(*CHARGE_LEG_SCHEMA.names)
 
 
 class ChargePairs(StreamJob):
@@ -81,30 +76,29 @@ class ChargePairs(StreamJob):
 
     def __init__(self, bank: Bank, root: str):
         super().__init__(bank, root)
-        self.legs = self._table("legs", CHARGE_LEG_SCHEMA, "tran_date")
+        self.legs = self._journal("legs", CHARGE_LEG_SCHEMA, "tran_date")
         self.pairs = self._table("pairs", PAIR_SCHEMA, "tran_date")
 
     def select(self, arriving: Bank) -> DataFrame:
         return possible_charge_legs(arriving)
 
     def apply(self, batch: DataFrame) -> None:
-        if not (days := record(self.legs, batch)):
+        days, legs = self.legs.record(batch, BATCH_KEY)
+        if not days:
             return
-        legs = self.legs.read(days)
-        credits = (
-            legs.where(CREDIT)
-            .join(lookup_table(batch, BATCH_KEY), BATCH_KEY, "left_semi")
-            .selectExpr(*BATCH_KEY, "part_tran_srl_num AS cr_part_tran_srl_num", "acid AS cr_acid")
+        credits = legs.where(CREDIT).selectExpr(
+            *BATCH_KEY, "part_tran_srl_num AS cr_part_tran_srl_num", "acid AS cr_acid"
         )
         debits = legs.where(DEBIT).selectExpr(
             *BATCH_KEY,
             "part_tran_srl_num AS dr_part_tran_srl_num",
             "acid AS dr_acid",
-            "foracid AS dr_account",
             "pstd_date AS dr_pstd_date",
         )
-        pairs = pair_legs(credits.distinct(), debits.distinct())
-        self.pairs.insert_new(pairs, PAIR_SCHEMA.names, days)
+        accounts = self.bank.core_accounts.selectExpr("acid AS dr_acid", "foracid AS dr_account")
+        pairs = pair_legs(credits.distinct(), debits).distinct().join(accounts, "dr_acid")
+        stored = with_matches(self.pairs.read(days), batch, BATCH_KEY)
+        self.pairs.append(without_matches(pairs, stored, PAIR_SCHEMA.names))
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -120,8 +114,9 @@ class OriginLinks(StreamJob):
 
     def __init__(self, bank: Bank, root: str):
         super().__init__(bank, root)
-        self.legs = self._table("legs", CHARGE_LEG_SCHEMA, "tran_date")
-        self.collections = self._table("collections", COLLECTION_SCHEMA, "posting_day")
+        self.legs = self._journal("legs", CHARGE_LEG_SCHEMA, "tran_date")
+        self.collections = self._journal("collections", COLLECTION_SCHEMA, "posting_day")
+        self.posting_days = self._table("posting_days", POSTING_DAYS_SCHEMA, "year")
         self.links = self._table("links", LINKS_SCHEMA, "run_date")
 
     def select(self, arriving: Bank) -> DataFrame:
@@ -134,17 +129,28 @@ class OriginLinks(StreamJob):
         return legs.unionByName(collections, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        run_dates = set(record(self.legs, batch.where("leg IS NOT NULL").select("leg.*")))
-        logged = batch.where("collection IS NOT NULL").select("collection.*")
-        if logged_days := record(self.collections, logged):
-            explained = self.legs.read().where(F.col("posting_day").isin(logged_days))
-            run_dates.update(distinct_values(explained, "tran_date"))
+        new_legs = batch.where("leg IS NOT NULL").select("leg.*")
+        new_collections = batch.where("collection IS NOT NULL").select("collection.*")
+        run_dates = set(self.legs.record(new_legs).days)
+        logged_days = self.collections.record(new_collections).days
+        postings = self._note_posting_days(new_legs)
+        run_dates.update(run_date for run_date, day in postings if day in logged_days)
         if not run_dates:
             return
         legs = self.legs.read(run_dates)
-        charges = as_charges(debits_with_credit(legs.where(DEBIT), legs.where(CREDIT)))
-        collections = self.collections.read(distinct_values(legs, "posting_day"))
-        self.links.replace(link_origins(charges, collections))
+        charges = charges_among(self.bank, legs.where(DEBIT), legs.where(CREDIT))
+        log = self.collections.read(day for run_date, day in postings if run_date in run_dates)
+        self.links.replace(link_origins(charges, log))
+
+    def _note_posting_days(self, legs: DataFrame) -> list[tuple[date, date]]:
+        """Every business date with each day on which its debits were posted, these included.
+
+        The log knows a charge only by that day, so this tells which dates a log row can affect.
+        """
+        key = ["tran_date", "posting_day"]
+        posted = legs.where(DEBIT).withColumn("posting_day", day_of("pstd_date")).dropna(subset=key)
+        self.posting_days.insert_new(posted.withColumn("year", F.trunc("tran_date", "year")), key)
+        return self.posting_days.read().select(key).collect()
 
     def result(self) -> DataFrame:
         return self.links.read()
@@ -162,22 +168,19 @@ class DetailLoad(StreamJob):
         super().__init__(bank, root)
         self.detail = self._table("detail", DETAIL_SCHEMA, "week_date")
 
-    @cached_property
-    def _charges(self) -> DataFrame:
-        """Found once for all batches, with the day by which a batch picks its own."""
-        charges = charged_debits(self.bank).withColumn("posting_day", day_of("dr_pstd_date"))
-        return materialize(charges.hint("rebalance", "posting_day"))
-
     def select(self, arriving: Bank) -> DataFrame:
         return arriving.collections
 
     def apply(self, batch: DataFrame) -> None:
         posting_days = distinct_values(batch, day_of("coll_date"))
-        charges = self._charges.where(F.col("posting_day").isin(posting_days))
+        posted = self.bank.posted_legs.where(DEBIT).where(timed_on("pstd_date", posting_days))
+        if not (run_dates := distinct_values(posted, "tran_date")):
+            return
+        charges = charged_debits(self.bank.on_dates(run_dates))
         with WorkingTable() as working:
             links = working.store(charged_receipts(charges, batch))
             rows = detail_rows(self.bank, receipts_of_stored_links(self.bank, links))
-            self.detail.insert_new(rows, DETAIL_KEY, distinct_values(links, "run_date"))
+            self.detail.insert_new(rows, DETAIL_KEY, run_dates)
 
     def result(self) -> DataFrame:
         return self.detail.read()

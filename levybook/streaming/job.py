@@ -1,16 +1,15 @@
 """What all streaming jobs share: sources, checkpoint and tables."""
 
 from abc import ABC, abstractmethod
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from levybook.operators.joins import distinct_values
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import SOURCE_SCHEMAS
 from levybook.storage.tables import PartitionedTable
+from levybook.streaming.journal import Journal
 
 FILES_PER_BATCH = 1000
 
@@ -88,10 +87,5 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType, day: str) -> PartitionedTable:
         return PartitionedTable(self.bank.spark, f"{self.root}/{name}", schema, day)
 
-
-def record(journal: PartitionedTable, rows: DataFrame) -> list[date]:
-    """Append rows to a journal, and return the days that they belong to."""
-    days = distinct_values(rows, journal.partition)
-    if days:
-        journal.append(rows)
-    return days
+    def _journal(self, name: str, schema: StructType, day: str) -> Journal:
+        return Journal(self.bank.spark, f"{self.root}/{name}", schema, day)

@@ -1,0 +1,32 @@
+"""The state of a streaming job: the rows that it has seen, by day."""
+
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from levybook.operators.joins import distinct_values, with_matches
+from levybook.storage.tables import PartitionedTable
+
+
+class Touched(NamedTuple):
+    """The days of a batch, and all rows, old and new, on which its results depend."""
+
+    days: list[date]
+    rows: DataFrame
+
+
+class Journal(PartitionedTable):
+    """A table that only grows. A replayed batch is in it twice, like any repeated row."""
+
+    def record(self, batch: DataFrame, scope: Sequence[str] = ()) -> Touched:
+        """Append a batch, and recall the earlier rows of its days that share ``scope`` with it.
+
+        The earlier files are listed before the append, so a new day has none to read.
+        """
+        days = distinct_values(batch, self.partition)
+        earlier = with_matches(self.read(days), batch, scope) if scope else self.read(days)
+        if days:
+            self.append(batch)
+        return Touched(days, batch.unionByName(earlier))

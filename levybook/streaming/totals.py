@@ -1,6 +1,7 @@
 """Live totals and statuses in which each day's rows decide that day's result alone."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from levybook.reports.states import count_collections
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 from levybook.stages.links import RECEIPT_KEY, by_day, receipt_attempts
-from levybook.streaming.job import StreamJob, record
+from levybook.streaming.job import StreamJob
 
 LOG_JOURNAL_SCHEMA = columns(
     foracid=TEXT,
@@ -29,24 +30,31 @@ LOG_JOURNAL_SCHEMA = columns(
 
 
 class DailyView(StreamJob):
-    """A journal and a view of it, both partitioned by the column ``day``."""
+    """A journal and a view of it, both partitioned by the column ``day``.
+
+    Each row of the view has its own ``key``, and depends only on journal rows that agree in
+    ``day`` and ``scope``.
+    """
 
     day: str
+    key: Sequence[str]
+    scope: Sequence[str] = ()
     journal_schema: StructType
     view_schema: StructType
 
     def __init__(self, bank: Bank, root: str):
         super().__init__(bank, root)
-        self.journal = self._table("journal", self.journal_schema, self.day)
+        self.journal = self._journal("journal", self.journal_schema, self.day)
         self.view = self._table("view", self.view_schema, self.day)
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
-        """The view's rows for the distinct journal rows of some whole days."""
+        """The view's rows for the distinct journal rows of some whole scopes."""
 
     def apply(self, batch: DataFrame) -> None:
-        if days := record(self.journal, batch):
-            self.view.replace(self.summarize(self.journal.read(days).distinct()))
+        days, rows = self.journal.record(batch, self.scope)
+        if days:
+            self.view.upsert(self.summarize(rows.distinct()), self.key, days)
 
     def result(self) -> DataFrame:
         return self.view.read()
@@ -57,6 +65,7 @@ class HourlyLevy(DailyView):
 
     sources = ("htd",)
     day = "entry_day"
+    key = scope = ("acid", "hour_start")
     journal_schema = columns(
         bank_id=TEXT,
         tran_date=DATE,
@@ -68,7 +77,12 @@ class HourlyLevy(DailyView):
         entry_day=DATE,
     )
     view_schema = columns(
-        acid=TEXT, hour_start=LOCAL_TIME, credits=LONG, amount=TOTAL, back_dated=LONG, entry_day=DATE
+        acid=TEXT,
+        hour_start=LOCAL_TIME,
+        credits=LONG,
+        amount=TOTAL,
+        back_dated=LONG,
+        entry_day=DATE,
     )
 
     def select(self, arriving: Bank) -> DataFrame:
@@ -94,6 +108,7 @@ class StateTotals(DailyView):
 
     sources = ("stamp_duty",)
     day = "coll_day"
+    key = ("coll_day", "state")
     journal_schema = LOG_JOURNAL_SCHEMA
     view_schema = columns(
         coll_day=DATE,
@@ -117,6 +132,7 @@ class CollectionStatus(DailyView):
 
     sources = ("stamp_duty",)
     day = "tran_date"
+    key = scope = RECEIPT_KEY
     journal_schema = LOG_JOURNAL_SCHEMA
     view_schema = columns(
         foracid=TEXT,
