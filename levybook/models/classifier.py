@@ -1,34 +1,55 @@
-"""The probability model that the classifiers share."""
+"""The ridge logistic regression that the classifiers share.
+
+Training rows have a ``label`` of 0 or 1 and a ``weight``. If they lack one of the labels there is
+nothing to tell apart, and every row gets the smoothed share of label 1.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tasks add up gradients in any order, which moves a score only far beyond this many decimals.
-SCORE_DECIMALS = 6
+ITERATIONS = 30
+
+# Tasks add up gradients in any order, which moves a coefficient only far beyond these decimals.
+COEFFICIENT_DECIMALS = 4
+
+
+def _numbers(features: Mapping[str, str]) -> list[str]:
+    return [f"coalesce(CAST({sql} AS DOUBLE), 0D)" for sql in features.values()]
 
 
 def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Add the vector ``features`` from named SQL expressions, in which null counts as 0."""
-    values = ", ".join(f"coalesce(CAST({sql} AS DOUBLE), 0D)" for sql in features.values())
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-
+    values = F.expr(f"array({', '.join(_numbers(features))})")
+    return rows.withColumn("features", array_to_vector(values))
 
-def learn_and_score(
-    training: DataFrame, rows: DataFrame, penalty: float, iterations: int = 30
-) -> DataFrame:
-    """Fit a ridge logistic regression and add its probability of label 1 to ``rows`` as ``score``.
 
-    ``training`` has ``features``, a ``label`` of 0 or 1 and a ``weight``. If it lacks one of the
-    labels there is nothing to tell apart, and every row gets the smoothed share of label 1.
-    """
+def _fit(training: DataFrame, penalty: float) -> LogisticRegressionModel | float:
     weights = training.selectExpr("coalesce(sum(weight * label), 0)", "coalesce(sum(weight), 0)")
     positive, overall = weights.collect()[0]
     if positive in (0, overall):
-        return rows.withColumn("score", F.lit((positive + 1) / (overall + 2)))
-    model = LogisticRegression(regParam=penalty, maxIter=iterations, weightCol="weight").fit(training)
-    score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
+        return (positive + 1) / (overall + 2)
+    regression = LogisticRegression(regParam=penalty, maxIter=ITERATIONS, weightCol="weight")
+    return regression.fit(training)
+
+
+def learn_formula(training: DataFrame, features: Mapping[str, str], penalty: float) -> Column:
+    """The probability of label 1 as a plain expression, which is the same in every run."""
+    model = _fit(with_features(training, features), penalty)
+    if isinstance(model, float):
+        return F.lit(model)
+    terms = zip([model.intercept, *model.coefficients], ["1", *_numbers(features)])
+    log_odds = " + ".join(f"{factor:.{COEFFICIENT_DECIMALS}f}D * {sql}" for factor, sql in terms)
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+
+
+def learn_and_score(training: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
+    """Add the probability of label 1 as ``score``, where both sides have a ``features`` vector."""
+    model = _fit(training, penalty)
+    if isinstance(model, float):
+        return rows.withColumn("score", F.lit(model))
+    score = vector_to_array(F.col("probability"))[1]
     return model.transform(rows).select(*rows.columns, score.alias("score"))

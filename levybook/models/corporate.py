@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, DEBIT
-from levybook.models.classifier import learn_and_score, with_features
+from levybook.models.classifier import learn_formula
 from levybook.operators.joins import lookup_table
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import LOCAL_LEG_KEY
@@ -85,6 +85,6 @@ def score_corporate_customers(bank: Bank) -> DataFrame:
             "weight": F.lit(1),
         }
     )
-    described = with_features(materialize(customers), FEATURES)
-    scored = learn_and_score(described.where("NOT held_out"), described, penalty=0.001)
-    return scored.select("customer_id", "label", "held_out", "score")
+    customers = materialize(customers)
+    score = learn_formula(customers.where("NOT held_out"), FEATURES, penalty=0.001)
+    return customers.select("customer_id", "label", "held_out", score.alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT
-from levybook.models.classifier import learn_and_score, with_features
+from levybook.models.classifier import learn_formula
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import SAME_LOCAL_LEG
 from levybook.stages.customers import with_segment
@@ -70,8 +70,8 @@ def describe_receipts(bank: Bank) -> DataFrame:
 
 def score_collection_failures(bank: Bank, first_scored: date) -> DataFrame:
     """Learn from the receipts before ``first_scored``; give the others their risk of failure."""
-    described = with_features(materialize(describe_receipts(bank)), FEATURES)
+    receipts = materialize(describe_receipts(bank))
     past = F.col("tran_date") < first_scored
-    training = described.where(past).selectExpr("features", "failed AS label", "1 AS weight")
-    scored = learn_and_score(training, described.where(~past), penalty=0.001)
-    return scored.select(*RECEIPT_KEY, "failed", "score")
+    training = receipts.where(past).selectExpr("*", "failed AS label", "1 AS weight")
+    score = learn_formula(training, FEATURES, penalty=0.001)
+    return receipts.where(~past).select(*RECEIPT_KEY, "failed", score.alias("score"))

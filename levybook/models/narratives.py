@@ -11,43 +11,58 @@ from levybook.functions.money import CREDIT
 from levybook.models.classifier import learn_and_score
 from levybook.network.transfers import transactions_debiting
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_TRANSACTION
-from levybook.storage.scratch import materialize
+from levybook.sources.schemas import LEG_KEY, LOCAL_LEG_KEY, SAME_TRANSACTION
+from levybook.storage.scratch import WorkingTable, materialize
 
 HASHED_TERMS = 1 << 15
 
 
 def wording(narrative: str) -> Column:
     """A narrative's words after a start mark, with ASCII in lower case and every number as 0."""
-    text = F.translate(F.coalesce(narrative, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.translate(narrative, string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_replace(F.regexp_replace(text, "[0-9]+", "0"), r"[^\p{L}\p{M}0]+", " ")
-    return F.concat(F.lit("^ "), F.trim(words))
+    return F.concat_ws(" ", F.lit("^"), F.trim(words))
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
     """Add ``features``: which words and adjacent pairs of words the ``wording`` holds."""
     words = rows.withColumn("words", F.split("wording", " "))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    hashed = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
-    return hashed.drop("words", "pairs", "terms")
+    terms = paired.withColumn("terms", F.concat("words", "pairs"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
+    return hashing.setBinary(True).transform(terms).drop("words", "pairs", "terms")
 
 
-def score_interbank_narratives(bank: Bank, first_scored: date) -> DataFrame:
-    """Learn from customers' credits before ``first_scored``; score the others by narrative alone.
+def label_credits(bank: Bank) -> DataFrame:
+    """Each live local credit to a customer once, with its ``wording``.
 
-    ``label`` is 1 if the credit's transaction debits a listed interbank account. Equal wordings
-    are trained on once, with their number as weight.
+    ``label`` is 1 if the credit's transaction debits a listed interbank account.
     """
-    interbank = transactions_debiting(bank, bank.rules.interbank_accounts).withColumn("label", F.lit(1))
-    credits = materialize(
+    interbank = transactions_debiting(bank, bank.rules.interbank_accounts)
+    return (
         bank.local_legs.where(CREDIT)
         .join(bank.customer_accounts, "acid", "left_semi")
-        .join(interbank, SAME_TRANSACTION, "left")
-        .select(*LOCAL_LEG_KEY, "label", wording("tran_particular").alias("wording"))
+        .select(*LEG_KEY, wording("tran_particular").alias("wording"))
+        .join(interbank.withColumn("label", F.lit(1)), SAME_TRANSACTION, "left")
         .fillna(0, "label")
+        .distinct()
     )
+
+
+def score_wordings(training: DataFrame, credits: DataFrame) -> DataFrame:
+    """Learn from some of `label_credits`, and add to ``credits`` the ``score`` of their wording.
+
+    Equal wordings are trained on once, with their number as weight.
+    """
+    weighted = training.groupBy("wording", "label").agg(F.count("*").alias("weight"))
+    with WorkingTable() as working:
+        examples = with_terms(working.store(weighted))
+        return learn_and_score(examples, with_terms(credits), penalty=0.1).drop("features")
+
+
+def score_interbank_narratives(bank: Bank, first_scored: date) -> DataFrame:
+    """Learn from customers' credits before ``first_scored``; score the rest by narrative alone."""
+    credits = materialize(label_credits(bank))
     past = F.col("tran_date") < first_scored
-    training = credits.where(past).groupBy("wording", "label").agg(F.count("*").alias("weight"))
-    scored = learn_and_score(with_terms(training), with_terms(credits.where(~past)), penalty=0.1)
+    scored = score_wordings(credits.where(past), credits.where(~past))
     return scored.select(*LOCAL_LEG_KEY, "label", "score")

@@ -3,18 +3,19 @@
 Where a model has a ``run_date``, it learns from the days up to and including that date.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from levybook.functions.dates import parse_run_date
+from levybook.functions.dates import ONE_DAY, parse_run_date
 from levybook.models.corporate import score_corporate_customers
 from levybook.models.failures import score_collection_failures
 from levybook.models.forecast import forecast_collections
 from levybook.models.narratives import score_interbank_narratives
 from levybook.models.outliers import score_unusual_receipts
 from levybook.models.segments import segment_receivers
-from levybook.reports.states import count_collections
+from levybook.reports.states import locate_collections
 from levybook.sources.bank import Bank
 from levybook.stages.links import by_day
 from levybook.stages.receipts import levied_receipts
@@ -33,7 +34,7 @@ def collection_failure_model(
     spark: SparkSession, data_dir: str, run_date: date | str | None = EXAMPLE_WEEK_BEFORE
 ) -> DataFrame:
     """Each later receipt's risk that its levy is not collected on the same day."""
-    first_scored = parse_run_date(run_date) + timedelta(days=1)
+    first_scored = parse_run_date(run_date) + ONE_DAY
     return score_collection_failures(Bank.from_parquet(spark, data_dir), first_scored)
 
 
@@ -41,7 +42,7 @@ def interbank_narrative_model(
     spark: SparkSession, data_dir: str, run_date: date | str | None = EXAMPLE_RUN_DATE
 ) -> DataFrame:
     """Each later credit's probability of coming from another bank, by its narrative."""
-    first_scored = parse_run_date(run_date) + timedelta(days=1)
+    first_scored = parse_run_date(run_date) + ONE_DAY
     return score_interbank_narratives(Bank.from_parquet(spark, data_dir), first_scored)
 
 
@@ -51,7 +52,8 @@ def state_levy_forecast(
     """The coming week's levy collections per state and day, forecast and actual."""
     bank = Bank.from_parquet(spark, data_dir)
     collections = by_day(bank.collections.where("coll_date IS NOT NULL")).distinct()
-    daily = count_collections(bank, collections).select("state", "coll_day", "collections")
+    located = locate_collections(bank, collections)
+    daily = located.groupBy("state", "coll_day").agg(F.sum("n").alias("collections"))
     return forecast_collections(materialize(daily), parse_run_date(run_date))
 
 

@@ -38,7 +38,7 @@ def segment_receivers(
     K-means can settle in a poor local optimum, so the tightest of several ``starts`` is kept.
     """
     profiles = materialize(profile_receivers(receipts))
-    if profiles.isEmpty():
+    if len(profiles.drop("account_no").distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     raw = with_features(profiles, COORDINATES)
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)

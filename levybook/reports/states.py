@@ -62,14 +62,19 @@ def sum_state_flows(bank: Bank, receipts: DataFrame) -> DataFrame:
     )
 
 
-def count_collections(bank: Bank, collections: DataFrame) -> DataFrame:
-    """Count rows with a ``foracid`` and a ``coll_day`` per day, state and customer segment.
+def locate_collections(bank: Bank, collections: DataFrame) -> DataFrame:
+    """The number ``n`` of rows per ``foracid`` and ``coll_day``, with customer and state.
 
     Unlike the filed report this counts every row exactly once, even on an unknown account.
     """
     accounts = bank.local_accounts.selectExpr("account_no AS foracid", "customer_id", "sol_id")
     per_account = collections.groupBy("coll_day", "foracid").agg(F.count("*").alias("n"))
-    described = with_state(with_segment(per_account.join(accounts, "foracid", "left"), bank), bank)
+    return with_state(per_account.join(accounts, "foracid", "left"), bank)
+
+
+def count_collections(bank: Bank, collections: DataFrame) -> DataFrame:
+    """The collections and their levy per day and state, and for each customer segment."""
+    described = with_segment(locate_collections(bank, collections), bank)
     return described.groupBy("coll_day", "state").agg(
         *(
             F.expr(f"sum(if(segment = '{segment}', n, 0))").alias(segment.lower())

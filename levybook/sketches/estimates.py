@@ -55,7 +55,8 @@ def estimate_periods(day_sketches: DataFrame) -> DataFrame:
         day_sketches.withColumns({"week": week_start("coll_day"), "day": F.col("coll_day")})
         .rollup("week", "day")
         .agg(grain.alias("grain"), F.min("coll_day").alias("first_day"), *_merged_figures())
-        .selectExpr("grain", "coalesce(day, week, first_day) AS period_start", "log_rows", "accounts")
+        .withColumn("period_start", F.coalesce("day", "week", "first_day"))
+        .select("grain", "period_start", "log_rows", "accounts")
     )
 
 
@@ -91,17 +92,22 @@ def estimate_busiest_accounts(bank: Bank, least_share: float = 0.005) -> DataFra
     sketch's greatest error, so that no account that reaches it is missed.
     """
     greatest_error = 2.7 / TRACKED_ACCOUNTS
-    groups = bank.ledger.groupBy(F.pmod(F.spark_partition_id(), MERGE_GROUPS)).agg(
+    summary = [
         F.expr(f"approx_top_k_accumulate(acid, {TRACKED_ACCOUNTS}) AS sketch"),
         F.count("*").alias("legs"),
-    )
+    ]
+    group = F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("group")
+    sketches = bank.ledger.groupBy(group).agg(*summary).drop("group")
+    # Spark fails where it combines no sketch at all, so they meet in one task, with an empty one.
+    gathered = sketches.union(bank.ledger.limit(0).agg(*summary)).repartition(1)
     frequent = (
-        groups.agg(
+        gathered.agg(
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch"),
             F.sum("legs").alias("total_legs"),
         )
         .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {TRACKED_ACCOUNTS})) AS (acid, legs)", "total_legs"
+            f"inline(approx_top_k_estimate(sketch, {TRACKED_ACCOUNTS})) AS (acid, legs)",
+            "total_legs",
         )
         .where(F.col("legs") >= F.col("total_legs") * (least_share - greatest_error))
     )
