@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.money import CREDIT, DEBIT
-from levybook.operators.joins import lookup_table
+from levybook.functions.money import CREDIT, TOTAL, total_or_zero
+from levybook.operators.joins import lookup_table, stack_rows
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_LOCAL_LEG, SAME_LOCAL_TRANSACTION
+from levybook.sources.schemas import SAME_LEG, SAME_LOCAL_LEG, SAME_TRANSACTION
+from levybook.stages.legs import transactions_debiting
+from levybook.stages.liability import credits_from, liable_receipts
 from levybook.stages.links import RECEIPT_KEY, by_day, receipt_attempts
 from levybook.stages.receipts import DETAIL_KEY
 from levybook.storage.scratch import materialize
@@ -33,31 +35,10 @@ def find_double_charges(bank: Bank) -> DataFrame:
 
 
 def find_missed_levies(bank: Bank) -> DataFrame:
-    """The leviable credits that the log never mentions and that the receiver did not pay itself."""
-    rules = bank.rules
-    accounts = bank.local_accounts.withColumnRenamed("internal_acid", "acid")
-    leviable = accounts.where(
-        F.col("account_type").isin(list(rules.account_type_codes))
-        & (F.col("account_no") != rules.merchant_account)
-    )
-    receivers = lookup_table(
-        leviable,
-        ["acid"],
-        F.min("account_no").alias("account_no"),
-        F.min_by("customer_id", "account_no").alias("customer_id"),
-    )
-    paid_by = [*SAME_LOCAL_TRANSACTION, "customer_id"]
-    owners = accounts.select("acid", "customer_id").distinct()
-    payers = lookup_table(bank.local_legs.where(DEBIT).join(owners, "acid"), paid_by)
-    return (
-        bank.local_legs.where(CREDIT)
-        .where(F.col("tran_amt") >= rules.threshold)
-        .join(lookup_table(by_day(bank.log), SAME_LOCAL_LEG), SAME_LOCAL_LEG, "left_anti")
-        .join(receivers, "acid")
-        .join(payers, paid_by, "left_anti")
-        .selectExpr(*LOCAL_LEG_KEY, "account_no", "customer_id", "tran_amt AS amount")
-        .distinct()
-    )
+    """The receipts that are liable to the levy but that the log never mentions."""
+    logged = lookup_table(by_day(bank.log), SAME_LOCAL_LEG)
+    unlogged = credits_from(bank, bank.rules.threshold).join(logged, SAME_LOCAL_LEG, "left_anti")
+    return liable_receipts(bank, unlogged)
 
 
 def find_exempt_receipts(bank: Bank, receipts: DataFrame) -> DataFrame:
@@ -71,6 +52,42 @@ def find_exempt_receipts(bank: Bank, receipts: DataFrame) -> DataFrame:
     ).where("reason IS NOT NULL")
 
 
+def find_outstanding_refunds(bank: Bank, receipts: DataFrame) -> DataFrame:
+    """Per account, the levy that was taken wrongly, against what has been paid back.
+
+    Wrong are all charges on an exempt receipt, and all but one on any other. A refund is a credit
+    to a customer in a transaction that debits a levy account. ``outstanding`` is negative where
+    more was refunded than these two reasons explain.
+    """
+    repeated = find_double_charges(bank).selectExpr("foracid", "charges - 1 AS repeats")
+    exempt = (
+        find_exempt_receipts(bank, receipts)
+        .select([name for name in DETAIL_KEY if name != "week_date"])
+        .distinct()
+        .selectExpr("receiving_bank_account_number AS foracid", "true AS exempt")
+    )
+    paying_back = transactions_debiting(bank, bank.rules.levy_accounts)
+    refunds = (
+        bank.local_legs.where(CREDIT)
+        .join(paying_back, SAME_TRANSACTION, "left_semi")
+        .dropDuplicates([*SAME_LEG, "acid"])
+        .join(bank.customer_accounts, "acid")
+        .select("foracid", "tran_amt")
+    )
+    wrong_charges = F.col("repeat_charges") + F.col("exempt_receipts")
+    return (
+        stack_rows(repeated, exempt, refunds)
+        .groupBy("foracid")
+        .agg(
+            F.expr("coalesce(sum(repeats), 0) AS repeat_charges"),
+            F.count("exempt").alias("exempt_receipts"),
+            total_or_zero("tran_amt").alias("refunded"),
+        )
+        .withColumn("refund_due", (wrong_charges * bank.rules.levy).cast(TOTAL))
+        .withColumn("outstanding", F.expr("refund_due - refunded").cast(TOTAL))
+    )
+
+
 def age_uncollected_levy(bank: Bank, as_of: date) -> DataFrame:
     """Per account, the receipts on which every attempt failed, by their age on ``as_of``."""
     return (

@@ -1,8 +1,9 @@
 """Sums that must agree: the two sides of a transaction, and the ledger with what was filed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from levybook.functions.dates import day_of
 from levybook.functions.money import (
     CREDIT,
     DEBIT,
@@ -10,11 +11,13 @@ from levybook.functions.money import (
     TOTAL,
     side_count,
     side_total,
+    total,
     total_or_zero,
 )
-from levybook.operators.joins import restrict_to
+from levybook.operators.joins import restrict_to, stack_rows
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import LEG_KEY, TRANSACTION_KEY
+from levybook.stages.customers import count_customer_records
 from levybook.stages.summaries import state_report
 
 
@@ -35,23 +38,70 @@ def find_unbalanced_transactions(bank: Bank) -> DataFrame:
     )
 
 
+def _booked_levy(bank: Bank) -> DataFrame:
+    """Each live credit to a levy account once."""
+    credits = restrict_to(bank.live_legs.where(CREDIT), bank.levy_accounts, "acid")
+    return credits.dropDuplicates(LEG_KEY)
+
+
 def reconcile_levy(bank: Bank, detail: DataFrame) -> DataFrame:
     """Per business date, the levy in the ledger, in the stored ``detail`` and in its report."""
-    credits = restrict_to(bank.live_legs.where(CREDIT), bank.levy_accounts, "acid")
-    booked = credits.select(*LEG_KEY, "tran_amt").distinct()
-    entries = bank.business_dates.toDF("run_date")
-    for amounts in (
-        booked.selectExpr("tran_date AS run_date", "tran_amt AS ledger"),
+    report = state_report(bank, detail)
+    entries = stack_rows(
+        bank.business_dates.toDF("run_date"),
+        _booked_levy(bank).selectExpr("tran_date AS run_date", "tran_amt AS ledger"),
         detail.select(F.col("week_date").alias("run_date"), F.lit(bank.rules.levy).alias("detail")),
-        state_report(bank, detail).selectExpr(
-            "datee AS run_date", "cumulative_amount_charged AS report"
-        ),
-    ):
-        entries = entries.unionByName(amounts, allowMissingColumns=True)
+        report.selectExpr("datee AS run_date", "cumulative_amount_charged AS report"),
+    )
+    totals = (total_or_zero(of).alias(f"{of}_amount") for of in ("ledger", "detail", "report"))
     return (
         entries.groupBy("run_date")
-        .agg(*(total_or_zero(name).alias(f"{name}_amount") for name in ("ledger", "detail", "report")))
+        .agg(*totals)
         .withColumn("ledger_gap", F.expr("ledger_amount - detail_amount").cast(TOTAL))
         .withColumn("report_gap", F.expr("detail_amount - report_amount").cast(TOTAL))
         .withColumn("balanced", F.expr("ledger_gap = 0 AND report_gap = 0"))
     )
+
+
+def explain_report_gaps(bank: Bank, receipts: DataFrame) -> DataFrame:
+    """Per run date, the steps from the number of ``receipts`` to the number ``reported`` by state.
+
+    The report loses the receipts ``without_record`` of their customer. It gains counts from
+    ``repeated_records`` of a customer, and then from ``repeated_branches`` in the list of states.
+    """
+    listings = bank.branches.groupBy(F.col("sol_id").alias("receiver_branch")).count()
+    records = count_customer_records(bank).selectExpr(
+        "customer_id AS receiver_customer", "corporate_records + individual_records AS records"
+    )
+    return (
+        receipts.groupBy("week_date", "receiver_customer", "receiver_branch")
+        .agg(F.count("*").alias("n"))
+        .join(records, "receiver_customer", "left")
+        .join(listings.withColumnRenamed("count", "listings"), "receiver_branch", "left")
+        .fillna({"records": 0, "listings": 1})
+        .groupBy("week_date")
+        .agg(
+            F.expr("sum(n) AS receipts"),
+            F.expr("sum(if(records = 0, n, 0)) AS without_record"),
+            F.expr("sum(n * greatest(records - 1, 0)) AS repeated_records"),
+            F.expr("sum(n * records * (listings - 1)) AS repeated_branches"),
+            F.expr("sum(n * records * listings) AS reported"),
+        )
+    )
+
+
+def profile_late_levy(bank: Bank) -> DataFrame:
+    """Each business date's levy by how many days after that date it was entered.
+
+    ``share_entered`` is the part of the date's levy credits that a run would have seen by then,
+    which tells how long a filed date has to be reloaded.
+    """
+    days_late = F.greatest(F.datediff(day_of("rcre_time"), "tran_date"), F.lit(0))
+    of_date = Window.partitionBy("tran_date")
+    so_far = F.sum("credits").over(of_date.orderBy("days_late"))
+    return (
+        _booked_levy(bank)
+        .groupBy("tran_date", days_late.alias("days_late"))
+        .agg(F.count("*").alias("credits"), total("tran_amt").alias("amount"))
+        .withColumn("share_entered", so_far / F.sum("credits").over(of_date))
+    )

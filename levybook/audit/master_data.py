@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from levybook.operators.joins import stack_rows
 from levybook.sources.bank import Bank
 
 # The facts that both account tables hold: label, core column, warehouse column.
@@ -25,12 +26,10 @@ def compare_account_masters(bank: Bank) -> DataFrame:
     core = bank.core_accounts
     warehouse = bank.table("accounts_dly", F.col("le_book") == bank.rules.book)
     same_account = F.col("acid") == F.col("internal_acid")
-    differences = F.concat_ws(
-        ",", *(F.when(F.expr(f"{one} IS DISTINCT FROM {other}"), label) for label, one, other in SHARED_FACTS)
-    )
+    labels = (F.when(~F.equal_null(one, other), label) for label, one, other in SHARED_FACTS)
     from_warehouse = (
         warehouse.join(core, same_account, "left")
-        .withColumn("differences", F.when(F.isnotnull("acid"), differences))
+        .withColumn("differences", F.when(F.isnotnull("acid"), F.concat_ws(",", *labels)))
         .where("differences IS DISTINCT FROM ''")
         .selectExpr(
             "if(acid IS NULL, 'ONLY_WAREHOUSE', 'DIFFERS') AS status",
@@ -42,21 +41,22 @@ def compare_account_masters(bank: Bank) -> DataFrame:
             "differences",
         )
     )
-    only_core = core.join(warehouse.select("internal_acid").distinct(), same_account, "left_anti")
-    return from_warehouse.unionByName(
-        only_core.selectExpr("'ONLY_CORE' AS status", "acid", "foracid"), allowMissingColumns=True
+    in_warehouse = warehouse.select("internal_acid").distinct()
+    only_core = core.join(in_warehouse, same_account, "left_anti").selectExpr(
+        "'ONLY_CORE' AS status", "acid", "foracid"
     )
+    return stack_rows(from_warehouse, only_core)
 
 
 def find_missing_keys(bank: Bank) -> DataFrame:
     """The keys that one source uses and another lacks, with the number of rows that use each."""
     local_ledger = bank.ledger.where(F.col("bank_id") == bank.rules.country)
-    accounts = bank.local_accounts
+    accounts, records = bank.local_accounts, bank.customer_records
     relations = {
         "leg_core": (bank.ledger.select("acid"), bank.core_accounts.select("acid")),
         "leg_warehouse": (local_ledger.select("acid"), accounts.select("internal_acid")),
         "log_account": (bank.log.select("foracid"), accounts.select("account_no")),
-        "account_crm": (accounts.select("customer_id"), bank.customer_records.select("customer_id")),
+        "account_crm": (accounts.select("customer_id"), records.select("customer_id")),
         "account_branch": (accounts.select("sol_id"), bank.branches.select("sol_id")),
     }
     mentions = (

@@ -12,6 +12,7 @@ from levybook.sources.bank import Bank
 from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_LOCAL_LEG, SAME_LOCAL_TRANSACTION
 from levybook.stages.charges import as_charges, charged_debits, levy_credits, mark_paired
 from levybook.stages.legs import pick_senders
+from levybook.stages.liability import credits_from
 from levybook.stages.links import CHARGE_KEY, NAMES_A_RECEIPT, RECEIPT_KEY, by_day, with_charge_key
 from levybook.storage.scratch import materialize
 
@@ -48,14 +49,10 @@ def suggest_origins(
 
     Unmatched charges are few, so they are stored first and narrow the ledger to their accounts.
     """
-    charges = materialize(
-        unmatched.select("run_date", "dr_tran_id", "dr_part_tran_srl_num", "dr_acid", "dr_pstd_date")
-    )
+    charges = materialize(unmatched.drop("dr_account", "dr_tran_amt", "reason"))
     origin = [*LOCAL_LEG_KEY, "tran_amt", "pstd_date"]
-    receipts = (
-        bank.local_legs.where(CREDIT)
-        .where(F.col("tran_amt") >= bank.rules.threshold)
-        .selectExpr("acid AS dr_acid", *(f"{name} AS origin_{name}" for name in origin))
+    receipts = credits_from(bank, bank.rules.threshold).selectExpr(
+        "acid AS dr_acid", *(f"{name} AS origin_{name}" for name in origin)
     )
     candidates = with_matches(receipts, charges, ["dr_acid"])
     joined = as_of_join(

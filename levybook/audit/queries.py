@@ -43,6 +43,17 @@ def levy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.reconcile_levy(bank, materialize(detail))
 
 
+def state_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each date's state report counts more or fewer receipts than its detail holds."""
+    bank = Bank.from_parquet(spark, data_dir)
+    return ledger.explain_report_gaps(bank, levied_receipts(bank))
+
+
+def late_levy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after its business date the levy reaches the ledger."""
+    return ledger.profile_late_levy(Bank.from_parquet(spark, data_dir))
+
+
 def unbalanced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger transactions whose debits and credits differ."""
     return ledger.find_unbalanced_transactions(Bank.from_parquet(spark, data_dir))
@@ -64,6 +75,12 @@ def exempt_receipts_levied(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.find_exempt_receipts(bank, levied_receipts(bank))
 
 
+def outstanding_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account is still owed for levies taken twice or on exempt receipts."""
+    bank = Bank.from_parquet(spark, data_dir)
+    return compliance.find_outstanding_refunds(bank, levied_receipts(bank))
+
+
 def uncollected_levy_ageing(
     spark: SparkSession, data_dir: str, run_date: date | str | None = EXAMPLE_AGEING_DATE
 ) -> DataFrame:

@@ -21,4 +21,5 @@ def draw_sample(receipts: DataFrame, seed: int, per_stratum: int = 25) -> DataFr
     drawn = top_per_group(population, STRATUM, [lot, *DETAIL_KEY], per_stratum)
     sizes = population.groupBy(*STRATUM).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
-    return drawn.join(sizes, STRATUM).select(*population.columns, "stratum_size", weight.alias("weight"))
+    sample = drawn.join(sizes, STRATUM).select(*population.columns, "stratum_size")
+    return sample.withColumn("weight", weight)

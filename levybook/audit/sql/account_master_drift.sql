@@ -2,7 +2,8 @@
 -- uses: core_accounts, warehouse_accounts
 WITH compared AS (
     SELECT
-        if(account_no IS NULL, 'ONLY_CORE', if(acid IS NULL, 'ONLY_WAREHOUSE', 'DIFFERS')) AS status,
+        if(account_no IS NULL, 'ONLY_CORE', if(acid IS NULL, 'ONLY_WAREHOUSE', 'DIFFERS'))
+            AS status,
         acid, foracid, country, account_no, internal_acid,
         concat_ws(
             ',',

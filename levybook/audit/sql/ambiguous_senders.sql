@@ -2,7 +2,7 @@
 -- uses: original_legs
 WITH payers AS (
     SELECT *,
-        CAST(sum(tran_amt) OVER (PARTITION BY run_date, tran_date, tran_id, foracid) AS DECIMAL(28, 2))
+        sum(tran_amt) OVER (PARTITION BY run_date, tran_date, tran_id, foracid)::DECIMAL(28, 2)
             AS paid
     FROM original_legs
     WHERE part_tran_type = 'D'

@@ -9,7 +9,8 @@ cells AS (
     SELECT
         sol_id,
         tran_date,
-        (SELECT count(*) FROM logged WHERE sol_id = b.sol_id AND tran_date = d.tran_date) AS receipts,
+        (SELECT count(*) FROM logged WHERE sol_id = b.sol_id AND tran_date = d.tran_date)
+            AS receipts,
         CAST(b.n AS HUGEINT) * d.n AS product,
         (SELECT count(*) FROM logged) AS overall
     FROM (SELECT sol_id, count(*) AS n FROM logged GROUP BY ALL) AS b,

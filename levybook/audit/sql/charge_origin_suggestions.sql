@@ -11,5 +11,6 @@ FROM (SELECT *, row_number() OVER () AS charge FROM unmatched_charges)
 LEFT JOIN (FROM live_legs WHERE bank_id = 'NG' AND part_tran_type = 'C' AND tran_amt >= 10000)
     ON acid = dr_acid AND pstd_date BETWEEN dr_pstd_date - INTERVAL 168 HOURS AND dr_pstd_date
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY charge ORDER BY pstd_date DESC, tran_date DESC, tran_id DESC, part_tran_srl_num DESC
+    PARTITION BY charge
+    ORDER BY pstd_date DESC, tran_date DESC, tran_id DESC, part_tran_srl_num DESC
 )

@@ -1,15 +1,7 @@
--- The leviable credits that are neither logged nor own transfers.
--- uses: live_legs, local_accounts, attempts
-WITH legs AS (FROM live_legs JOIN local_accounts ON internal_acid = acid WHERE bank_id = 'NG'),
-leviable AS (
-    SELECT tran_date, tran_id, part_tran_srl_num, account_no, customer_id, tran_amt AS amount
-    FROM legs
-    WHERE part_tran_type = 'C' AND tran_amt >= 10000
-      AND account_type IN ('CAA', 'ODA', 'SBA') AND account_no <> '1022334931'
-    QUALIFY account_no = min(account_no) OVER (PARTITION BY tran_date, tran_id, part_tran_srl_num)
-)
+-- The liable receipts from the threshold on that are not logged.
+-- uses: liable_receipts, attempts
 SELECT *
-FROM leviable
-ANTI JOIN (FROM legs WHERE part_tran_type = 'D') USING (tran_date, tran_id, customer_id)
+FROM liable_receipts
 ANTI JOIN (SELECT * REPLACE (CAST(tran_date AS DATE) AS tran_date) FROM attempts)
     USING (tran_date, tran_id, part_tran_srl_num)
+WHERE amount >= 10000

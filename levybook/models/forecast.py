@@ -18,7 +18,8 @@ def forecast_collections(
     """
     day = F.col("coll_day")
     known = daily.where(day <= last_known)
-    first_used = F.greatest(F.min(day), F.lit(last_known - timedelta(days=history_days - 1)))
+    recent_from = last_known - timedelta(days=history_days - 1)
+    first_used = F.greatest(F.min(day), F.lit(recent_from))
     calendar = known.agg(F.sequence(first_used, F.lit(last_known)).alias("days"))
     totals = (
         calendar.selectExpr("explode(days) AS coll_day")
@@ -26,9 +27,11 @@ def forecast_collections(
         .groupBy("coll_day")
         .agg(F.expr("coalesce(sum(collections), 0) AS of_day"))
     )
-    weekdays = totals.groupBy(F.weekday(day).alias("weekday")).agg(F.median("of_day").alias("usual"))
+    weekdays = totals.groupBy(F.weekday(day).alias("weekday")).agg(
+        F.median("of_day").alias("usual")
+    )
 
-    recent = F.when(day > last_known - timedelta(days=history_days), F.col("collections")).otherwise(0)
+    recent = F.when(day >= recent_from, F.col("collections")).otherwise(0)
     horizon = [last_known + timedelta(days=ahead) for ahead in range(1, days_ahead + 1)]
     share = F.try_divide("recent", F.sum("recent").over(Window.partitionBy("coll_day")))
     expected = F.coalesce("usual", totals.agg(F.avg("of_day")).scalar())

@@ -7,11 +7,12 @@ from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.money import CREDIT
+from levybook.functions.money import CREDIT, DEBIT
 from levybook.models.classifier import learn_and_score
-from levybook.network.transfers import transactions_debiting
+from levybook.operators.joins import lookup_table, restrict_to
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import LEG_KEY, LOCAL_LEG_KEY, SAME_TRANSACTION
+from levybook.stages.legs import transactions_debiting
 from levybook.storage.scratch import WorkingTable, materialize
 
 HASHED_TERMS = 1 << 15
@@ -66,3 +67,31 @@ def score_interbank_narratives(bank: Bank, first_scored: date) -> DataFrame:
     past = F.col("tran_date") < first_scored
     scored = score_wordings(credits.where(past), credits.where(~past))
     return scored.select(*LOCAL_LEG_KEY, "label", "score")
+
+
+def rate_unlisted_accounts(bank: Bank) -> DataFrame:
+    """How much each of the bank's own accounts that the rules do not list looks like clearing.
+
+    ``mean_score`` is that of the customers' credits in the transactions that debit the account.
+    Scores are summed per transaction first, so many payers and many payees never multiply.
+    """
+    credits = materialize(label_credits(bank))
+    scores = lookup_table(
+        score_wordings(credits, credits.where("label = 0")),
+        SAME_TRANSACTION,
+        F.count("*").alias("n"),
+        F.sum("score").alias("scores"),
+    )
+    own_accounts = bank.core_accounts.where(F.col("cif_id") == bank.rules.house_customer)
+    debits = restrict_to(bank.local_legs.where(DEBIT), own_accounts, "acid")
+    return (
+        debits.select("acid", *SAME_TRANSACTION)
+        .distinct()
+        .join(scores, SAME_TRANSACTION)
+        .groupBy("acid")
+        .agg(F.sum("n").alias("credits"), F.expr("sum(scores) / sum(n) AS mean_score"))
+        .join(own_accounts, "acid")
+        .selectExpr(
+            "acid", "foracid", "acct_name", "credits", "mean_score", "mean_score > 0.5 AS suspect"
+        )
+    )

@@ -12,7 +12,7 @@ from levybook.functions.dates import ONE_DAY, parse_run_date
 from levybook.models.corporate import score_corporate_customers
 from levybook.models.failures import score_collection_failures
 from levybook.models.forecast import forecast_collections
-from levybook.models.narratives import score_interbank_narratives
+from levybook.models.narratives import rate_unlisted_accounts, score_interbank_narratives
 from levybook.models.outliers import score_unusual_receipts
 from levybook.models.segments import segment_receivers
 from levybook.reports.states import locate_collections
@@ -46,6 +46,11 @@ def interbank_narrative_model(
     return score_interbank_narratives(Bank.from_parquet(spark, data_dir), first_scored)
 
 
+def unlisted_clearing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the bank's own accounts pay out what reads like money from other banks."""
+    return rate_unlisted_accounts(Bank.from_parquet(spark, data_dir))
+
+
 def state_levy_forecast(
     spark: SparkSession, data_dir: str, run_date: date | str | None = EXAMPLE_RUN_DATE
 ) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, total
-from levybook.network.transfers import transactions_debiting
 from levybook.operators.components import strong_components
 from levybook.operators.joins import lookup_table
 from levybook.operators.walks import earliest_arrivals, page_rank
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import SAME_TRANSACTION
+from levybook.stages.legs import transactions_debiting
 from levybook.storage.scratch import materialize
 
 

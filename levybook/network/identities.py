@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.accounts import is_valid_bvn
+from levybook.functions.money import total
 from levybook.operators.components import connected_components
 from levybook.operators.joins import lookup_table
 from levybook.sources.bank import Bank
@@ -29,3 +30,27 @@ def group_identities(bank: Bank) -> DataFrame:
         members, ["group_id"], F.count("*").alias("group_size"), F.sum("bvns").alias("group_bvns")
     )
     return members.join(groups, "group_id").select("customer_id", *groups.columns)
+
+
+def sum_party_levies(bank: Bank, receipts: DataFrame) -> DataFrame:
+    """The levied receipts of each real party: an identity group, or a customer that is in none.
+
+    ``from_same_party`` counts the receipts that another customer of the same party sent, which the
+    exemption for own transfers misses.
+    """
+    groups = materialize(group_identities(bank).select("customer_id", "group_id"))
+    flows = (
+        receipts.where(F.col("receiver_customer") != bank.rules.house_customer)
+        .groupBy("receiver_customer", "sender_customer")
+        .agg(F.count("*").alias("n"), total("amount").alias("amount"))
+        .join(groups.toDF("receiver_customer", "receiver_group"), "receiver_customer", "left")
+        .join(groups.toDF("sender_customer", "sender_group"), "sender_customer", "left")
+    )
+    related = "sender_group = receiver_group AND sender_customer != receiver_customer"
+    return flows.groupBy(F.coalesce("receiver_group", "receiver_customer").alias("party_id")).agg(
+        F.count_distinct("receiver_customer").alias("levied_customers"),
+        F.sum("n").alias("receipts"),
+        total("amount").alias("amount_received"),
+        (F.sum("n") * bank.rules.levy).alias("levy"),
+        F.expr(f"sum(if({related}, n, 0)) AS from_same_party"),
+    )

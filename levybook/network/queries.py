@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from levybook.network.flows import find_rings, rank_accounts, trace_foreign_funds
-from levybook.network.identities import group_identities
+from levybook.network.identities import group_identities, sum_party_levies
 from levybook.network.transfers import find_split_transfers, list_transfers
 from levybook.sources.bank import Bank
+from levybook.stages.receipts import levied_receipts
 
 
 def customer_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,9 @@ def payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bvn_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer records that share verification numbers, directly or through others."""
     return group_identities(Bank.from_parquet(spark, data_dir))
+
+
+def party_levy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levy that each real party paid, across all of its customer records."""
+    bank = Bank.from_parquet(spark, data_dir)
+    return sum_party_levies(bank, levied_receipts(bank))

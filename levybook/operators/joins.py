@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ def distinct_values(rows: DataFrame, column: Column | str) -> list:
     return sorted(value for value in values if value is not None)
 
 
+def stack_rows(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks.
+
+    Grouping these does the work of a full outer join in one shuffle that no hot key can hold up.
+    """
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
 def restrict_to(
     rows: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS
 ) -> DataFrame:

@@ -55,8 +55,8 @@ def running(
     joined = local.join(F.broadcast(carried), F.struct("_slice", *keys) == F.col("_piece"), "left")
     return joined.selectExpr(
         *rows.columns,
-        *(f"coalesce({name} + _carried.{name}, {name}, _carried.{name}) AS {name}" for name in sums),
-        *(f"greatest({name}, _carried.{name}) AS {name}" for name in maxima),
+        *(f"coalesce({own} + _carried.{own}, {own}, _carried.{own}) AS {own}" for own in sums),
+        *(f"greatest({own}, _carried.{own}) AS {own}" for own in maxima),
     )
 
 
@@ -85,8 +85,8 @@ def as_of_join(
     timeline = offers.unionByName(probes, allowMissingColumns=True)
     seen = running(timeline, keys, ["_time", "_probe"], maxima={"_latest": "_offer"})
     recent = F.col(f"_latest.{right_time}") >= F.col("_time") - F.lit(tolerance)
-    matched = seen.where("_probe IS NOT NULL").withColumn("_match", F.when(recent, F.col("_latest")))
-    return matched.select("_probe.*", "_match.*")
+    matched = seen.withColumn("_match", F.when(recent, F.col("_latest")))
+    return matched.where("_probe IS NOT NULL").select("_probe.*", "_match.*")
 
 
 def trailing_totals(

@@ -39,7 +39,9 @@ def load_detail(bank: Bank, warehouse: Warehouse, day: date) -> None:
     warehouse.detail.replace(detail_rows(bank, warehouse.receipts.read([day])), [day])
 
 
-def export_state_report(bank: Bank, warehouse: Warehouse, day: date, path: str | None = None) -> str:
+def export_state_report(
+    bank: Bank, warehouse: Warehouse, day: date, path: str | None = None
+) -> str:
     """Write the state report of the date's stored detail as one CSV file; return its path."""
     path = path or warehouse.report_path(day)
     write_report(summaries.state_report(bank, warehouse.detail.read([day])), path, ["state"])
@@ -55,7 +57,8 @@ def load_summary_by_date(bank: Bank, warehouse: Warehouse, day: date) -> None:
 def load_summary_total(bank: Bank, warehouse: Warehouse, day: date) -> None:
     """Load the overall summary of the date's stored receipts and merchant settlements."""
     run_dates = date_rows(bank.spark, [day], "tran_date")
-    summary = summaries.summary_total(bank.on_dates([day]), warehouse.receipts.read([day]), run_dates)
+    receipts = warehouse.receipts.read([day])
+    summary = summaries.summary_total(bank.on_dates([day]), receipts, run_dates)
     warehouse.summary_total.replace(summary, [day])
 
 

@@ -24,7 +24,7 @@ from levybook.storage.tables import PartitionedTable
 
 def date_rows(spark: SparkSession, days: Sequence[date], name: str) -> DataFrame:
     """A one-column DataFrame of the given days."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(days)).cast("array<date>")).alias(name))
+    return spark.tvf.explode(F.lit(list(days)).cast("array<date>")).toDF(name)
 
 
 def report_name(day: date) -> str:
@@ -55,7 +55,8 @@ class Warehouse:
 
     def state_reports(self, days: Sequence[date]) -> DataFrame:
         """The rows of some dates' state reports, read from their files."""
-        return read_reports(self.spark, [self.report_path(day) for day in days], STATE_REPORT_SCHEMA)
+        paths = [self.report_path(day) for day in days]
+        return read_reports(self.spark, paths, STATE_REPORT_SCHEMA)
 
     def progress(self, run: str) -> Progress:
         """The record of how far a run has come."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levybook.reports import statements, states, trends
+from levybook.reports import scenarios, statements, states, trends
 from levybook.sources.bank import Bank
 from levybook.stages.receipts import levied_receipts
 from levybook.stages.summaries import state_report
@@ -31,6 +31,11 @@ def levy_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.list_levy_balances(Bank.from_parquet(spark, data_dir))
 
 
+def remittance_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the bank held each day's levy before paying it out, and what it still holds."""
+    return statements.age_held_levy(Bank.from_parquet(spark, data_dir))
+
+
 def clearing_account_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that entered and left through each interbank account per day."""
     return statements.sum_clearing_flows(Bank.from_parquet(spark, data_dir))
@@ -56,3 +61,8 @@ def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of receipt, how much of the levy was collected and how long that took."""
     return trends.measure_cohorts(Bank.from_parquet(spark, data_dir))
+
+
+def threshold_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the levy would raise, and from how many accounts, at other thresholds."""
+    return scenarios.compare_thresholds(Bank.from_parquet(spark, data_dir))

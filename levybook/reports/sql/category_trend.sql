@@ -1,7 +1,8 @@
 -- The receipts of each calendar day by category, with weekly comparisons.
 -- uses: classified_receipts
 WITH calendar AS (
-    SELECT unnest(generate_series(min(week_date), max(week_date), INTERVAL 1 DAY))::DATE AS week_date
+    SELECT unnest(generate_series(min(week_date), max(week_date), INTERVAL 1 DAY))::DATE
+        AS week_date
     FROM classified_receipts
 ),
 days AS (

@@ -34,24 +34,69 @@ def list_levy_balances(bank: Bank) -> DataFrame:
     )
 
 
-def sum_clearing_flows(bank: Bank) -> DataFrame:
-    """The money that entered (debits) and left (credits) through each interbank account per day."""
-    accounts = bank.accounts_fitting(bank.rules.interbank_accounts).select("acid", "foracid")
-    flows = (
-        restrict_to(bank.live_legs.where(DEBIT_OR_CREDIT), accounts, "acid")
+def _daily_sides(legs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each of the accounts and each day, the number and the sum of its debits and credits."""
+    return (
+        restrict_to(legs.where(DEBIT_OR_CREDIT), accounts, "acid")
         .select("acid", *LEG_KEY, "part_tran_type", "tran_amt")
         .distinct()
         .groupBy("acid", "tran_date")
         .agg(
-            side_count(DEBIT).alias("inflow_legs"),
-            side_count(CREDIT).alias("outflow_legs"),
-            side_total(DEBIT).alias("inflow"),
-            side_total(CREDIT).alias("outflow"),
+            side_count(DEBIT).alias("debits"),
+            side_count(CREDIT).alias("credits"),
+            side_total(DEBIT).alias("debited"),
+            side_total(CREDIT).alias("credited"),
         )
-        .withColumn("net", F.expr("inflow - outflow").cast(TOTAL))
     )
-    return flows.join(accounts, "acid").selectExpr(
-        "acid", "tran_date", "foracid", "inflow_legs", "outflow_legs", "inflow", "outflow", "net"
+
+
+def age_held_levy(bank: Bank) -> DataFrame:
+    """How long each day's levy stayed on its account before it was remitted or refunded.
+
+    Payments out clear the oldest levy first. ``cleared_on`` is null while some is ``still_held``.
+    The windows run over the days of an account, never over its legs.
+    """
+    account = Window.partitionBy("acid")
+    so_far = account.orderBy("tran_date")
+    days = _daily_sides(bank.live_legs.where("tran_amt > 0"), bank.levy_accounts).select(
+        "acid",
+        "tran_date",
+        "credited",
+        F.sum("debited").over(account).alias("ever_paid"),
+        F.sum("credited").over(so_far).alias("owed"),
+        F.sum("debited").over(so_far).alias("paid"),
+    )
+    marks = days.unpivot(days.columns[:-2], ["owed", "paid"], "kind", "level")
+    paid_on = F.min(F.when(F.col("kind") == "paid", F.col("tran_date")))
+    still_held = F.expr("least(credited, greatest(level - ever_paid, 0))")
+    return (
+        marks.withColumn("paid_on", paid_on.over(account.orderBy(F.desc("level"))))
+        .where("kind = 'owed' AND credited > 0")
+        .withColumn("cleared_on", F.expr("if(paid_on < tran_date, tran_date, paid_on)"))
+        .select(
+            "acid",
+            "tran_date",
+            F.col("credited").alias("collected"),
+            still_held.cast(TOTAL).alias("still_held"),
+            "cleared_on",
+            F.datediff("cleared_on", "tran_date").alias("days_held"),
+        )
+    )
+
+
+def sum_clearing_flows(bank: Bank) -> DataFrame:
+    """The money that entered (debits) and left (credits) through each interbank account per day."""
+    accounts = bank.accounts_fitting(bank.rules.interbank_accounts)
+    flows = _daily_sides(bank.live_legs, accounts).join(accounts, "acid")
+    return flows.withColumn("net", F.expr("debited - credited").cast(TOTAL)).selectExpr(
+        "acid",
+        "tran_date",
+        "foracid",
+        "debits AS inflow_legs",
+        "credits AS outflow_legs",
+        "debited AS inflow",
+        "credited AS outflow",
+        "net",
     )
 
 

@@ -9,6 +9,8 @@ from levybook.rules import CATEGORIES
 from levybook.sources.bank import Bank
 from levybook.stages.links import RECEIPT_KEY, receipt_attempts
 
+DELAY_PERCENTILES = {"median_delay": 50, "p95_delay": 95}
+
 
 def trend_categories(bank: Bank, receipts: DataFrame) -> DataFrame:
     """Receipts per calendar day and category, against the week before and a seven-day mean.
@@ -60,5 +62,5 @@ def measure_cohorts(bank: Bank) -> DataFrame:
         F.expr("count_if(days <= 0) AS same_day"),
         F.expr("count_if(days <= 7) AS within_7_days"),
     )
-    delays = exact_percentiles(receipts, ["tran_date"], "delay", {"median_delay": 50, "p95_delay": 95})
+    delays = exact_percentiles(receipts, ["tran_date"], "delay", DELAY_PERCENTILES)
     return counts.join(delays, "tran_date", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.accounts import has_bvn_format
-from levybook.operators.joins import lookup_table
+from levybook.operators.joins import lookup_table, stack_rows
 from levybook.session import run_together
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import SOURCE_SCHEMAS
@@ -66,13 +66,13 @@ def validate_sources(bank: Bank, quarantine_dir: str) -> DataFrame:
         broken = broken_rows(bank, source, rules)
         broken.write.parquet(path)
         stored = bank.spark.read.schema(broken.schema).parquet(path)
-        failures = stored.selectExpr("explode(broken_rules) AS rule", "0L AS checked", "1L AS failed")
-        size = bank.raw(source).selectExpr("count(*) AS checked", "0L AS failed")
+        failures = stored.selectExpr("explode(broken_rules) AS rule", "true AS failed")
+        size = bank.raw(source).selectExpr("count(*) AS checked")
         checks = size.withColumn("rule", F.explode(F.lit(list(rules))))
-        return failures.unionByName(checks).withColumn("table_name", F.lit(source))
+        return stack_rows(failures, checks).withColumn("table_name", F.lit(source))
 
     return (
-        reduce(DataFrame.union, run_together(bank.spark, quarantine, all_rules))
+        stack_rows(*run_together(bank.spark, quarantine, all_rules))
         .groupBy("rule", "table_name")
-        .agg(F.sum("checked").alias("rows_checked"), F.sum("failed").alias("rows_failed"))
+        .agg(F.sum("checked").alias("rows_checked"), F.count("failed").alias("rows_failed"))
     )

@@ -58,7 +58,9 @@ def with_segment(rows: DataFrame, bank: Bank) -> DataFrame:
     return counted.withColumn("segment", segment).drop("corporate_records", "individual_records")
 
 
-def with_state(rows: DataFrame, bank: Bank, branch: str = "sol_id", name: str = "state") -> DataFrame:
+def with_state(
+    rows: DataFrame, bank: Bank, branch: str = "sol_id", name: str = "state"
+) -> DataFrame:
     """Add the one state of a branch column: the greatest that is listed for it, or 'NA'."""
     listed = bank.branches.withColumnRenamed("sol_id", branch)
     states = lookup_table(listed, [branch], F.max("state").alias(name))

@@ -5,12 +5,24 @@ from pyspark.sql import functions as F
 
 from levybook.functions.accounts import fits_patterns
 from levybook.functions.money import DEBIT
-from levybook.operators.joins import lookup_table, with_matches
+from levybook.operators.joins import lookup_table, restrict_to, with_matches
+from levybook.rules import AccountPatterns
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_TRANSACTION_KEY, SAME_LOCAL_TRANSACTION, SOURCE_SCHEMAS
+from levybook.sources.schemas import (
+    LOCAL_TRANSACTION_KEY,
+    SAME_LOCAL_TRANSACTION,
+    SAME_TRANSACTION,
+    SOURCE_SCHEMAS,
+)
 from levybook.stages.customers import choose_bvns
 
 
+def transactions_debiting(bank: Bank, patterns: AccountPatterns) -> DataFrame:
+    """The keys of the transactions with a live debit on an account that fits the patterns."""
+    debits = restrict_to(bank.live_legs.where(DEBIT), bank.accounts_fitting(patterns), "acid")
+    return lookup_table(debits, SAME_TRANSACTION)
+
+
 def linked_transactions(links: DataFrame) -> DataFrame:
     """The distinct ``run_date``, ``tran_date`` and ``tran_id`` of links."""
     return links.selectExpr("run_date", *LOCAL_TRANSACTION_KEY).distinct()

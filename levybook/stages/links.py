@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from levybook.operators.joins import lookup_table
+from levybook.operators.joins import lookup_table, stack_rows
 from levybook.sources.schemas import DATE, LONG, TEXT, columns
 
 # The log names a charge by the charged account, the charge's id and the day it was posted.
@@ -48,13 +48,11 @@ def link_origins(charges: DataFrame, collections: DataFrame) -> DataFrame:
     A charge that no collection explains gives a row with null receipt columns. The two halves of
     that outer join are written apart so that Spark may split a hot key on either side.
     """
-    keyed = with_charge_key(charges).selectExpr("run_date", "dr_acid AS acid", *CHARGE_KEY).distinct()
+    keyed = with_charge_key(charges).selectExpr("run_date", "dr_acid AS acid", *CHARGE_KEY)
     log = by_day(collections)
-    linked = keyed.join(log, CHARGE_KEY).selectExpr(
-        "run_date", "foracid", "tran_id", "tran_date", "part_tran_srl_num", "acid"
-    )
-    unlinked = keyed.join(lookup_table(log, CHARGE_KEY), CHARGE_KEY, "left_anti")
-    return linked.unionByName(unlinked.select("run_date", "acid"), allowMissingColumns=True).distinct()
+    linked = keyed.distinct().join(log, CHARGE_KEY).selectExpr(*LINKS_SCHEMA.names)
+    unlinked = keyed.distinct().join(lookup_table(log, CHARGE_KEY), CHARGE_KEY, "left_anti")
+    return stack_rows(linked, unlinked.select("run_date", "acid")).distinct()
 
 
 def receipt_links(origins: DataFrame) -> DataFrame:

@@ -53,5 +53,5 @@ def date_settlements(bank: Bank) -> DataFrame:
         )
         for channel in bank.rules.merchant_channels
     )
-    settled = F.coalesce(*readings).alias("settlement_date")
-    return merchant_credits(bank).select(*LEG_KEY, "category", "tran_amt", "tran_particular", settled)
+    credits = merchant_credits(bank).select(*LEG_KEY, "category", "tran_amt", "tran_particular")
+    return credits.withColumn("settlement_date", F.coalesce(*readings))

@@ -24,7 +24,8 @@ SELECT
     le_book,
     tran_id,
     part_tran_srl_num,
-    if(tran_type = 'C', 'CASH', if(by_card, 'WEB', replace(source, 'OTHERS', 'INTRABANK'))) AS category
+    if(tran_type = 'C', 'CASH', if(by_card, 'WEB', replace(source, 'OTHERS', 'INTRABANK')))
+        AS category
 FROM credits
 JOIN sender_profiles AS sender USING (run_date, tran_date, tran_id)
 JOIN transaction_source USING (run_date, tran_date, tran_id)

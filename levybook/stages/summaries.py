@@ -34,9 +34,8 @@ def state_report(bank: Bank, detail: DataFrame) -> DataFrame:
     A receipt counts once for each record of its customer and each row of its branch, and not at
     all without a customer record. Those repeats are multiplied as counts, never joined as rows.
     """
-    per_account = detail.groupBy(
-        F.col("week_date").alias("datee"), F.col("receiving_bank_account_number").alias("account_no")
-    ).agg(F.count("*").alias("receipts"))
+    counted = detail.groupBy("week_date", "receiving_bank_account_number").count()
+    per_account = counted.toDF("datee", "account_no", "receipts")
     per_branch = (
         per_account.join(bank.local_accounts, "account_no")
         .join(count_customer_records(bank), "customer_id")

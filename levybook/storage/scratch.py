@@ -16,7 +16,7 @@ def _single_machine_folder() -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a single machine may leave it unset."""
+    """The cluster's folder for checkpoints. Only a single machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:

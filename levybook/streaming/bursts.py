@@ -77,7 +77,7 @@ class ReceiptBursts(StreamJob):
         return large & (F.col("events") >= self.least_credits)
 
     def _pieces_of(self, credits: DataFrame) -> DataFrame:
-        """The pieces of whole days that raise an alert alone or may belong to an overnight burst."""
+        """Those pieces of whole days that raise an alert alone or may go on overnight."""
         pieces = sessionize(credits, ["acid", "day"], "rcre_time", "tran_amt", self.gap)
         earliest = (F.col("first_time") - F.lit(self.gap)).cast("date")
         latest = (F.col("last_time") + F.lit(self.gap)).cast("date")

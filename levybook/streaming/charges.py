@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.dates import day_of, timed_on
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
-from levybook.operators.joins import distinct_values, with_matches, without_matches
+from levybook.operators.joins import distinct_values, stack_rows, with_matches, without_matches
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 from levybook.stages.charges import (
@@ -126,7 +126,7 @@ class OriginLinks(StreamJob):
             .withColumn("posting_day", day_of("coll_date"))
             .select(F.struct(*COLLECTION_SCHEMA.names).alias("collection"))
         )
-        return legs.unionByName(collections, allowMissingColumns=True)
+        return stack_rows(legs, collections)
 
     def apply(self, batch: DataFrame) -> None:
         new_legs = batch.where("leg IS NOT NULL").select("leg.*")

@@ -22,7 +22,7 @@ def data_dir(request):
 
 def collections_in(data_dir):
     sql = "SELECT coll_date::DATE, foracid FROM stamp_duty WHERE coll_flg = 'Y'"
-    return [(day, account) for day, account in connect(data_dir).sql(sql).fetchall() if day and account]
+    return [row for row in connect(data_dir).sql(sql).fetchall() if all(row)]
 
 
 def test_levied_accounts_are_estimated_within_five_percent(spark, data_dir):
@@ -61,8 +61,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark):
     groups = {name: sorted(Decimal(each) / 100 for each in of) for name, of in hundredths.items()}
     rows = [(name, 1, amount) for name, amounts in groups.items() for amount in amounts]
     chance.shuffle(rows)
-    schema = "category string, account_type int, amount decimal(18,2)"
-    result = keyed(estimates.estimate_amount_quantiles(spark.createDataFrame(rows, schema)), "category")
+    frame = spark.createDataFrame(rows, "category string, account_type int, amount decimal(18,2)")
+    result = keyed(estimates.estimate_amount_quantiles(frame), "category")
     for name, amounts in groups.items():
         row, size = result[name], len(amounts)
         assert (row.receipts, row.min_amount, row.max_amount) == (size, amounts[0], amounts[-1])

@@ -8,9 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from levybook import Bank, Rules
 from levybook.definitions import definition
 from levybook.models import queries
+from levybook.models.narratives import rate_unlisted_accounts
 from levybook.models.outliers import score_unusual_receipts
+from levybook.rules import INTERBANK_ACCOUNTS
 from levybook.stages.receipts import RECEIPTS_SCHEMA
 from tests.support.books import CLEARING, DAY, Books, at
 from tests.support.compare import connect, keyed, listed
@@ -95,6 +98,14 @@ def test_each_credit_is_scored_once_by_its_whole_narrative_alone(spark, tmp_path
     assert rows["long, then a hint"].score > rows["long"].score
 
 
+def test_a_clearing_account_that_is_left_off_the_list_is_found_again(spark, small_dir):
+    endings = tuple(ending for ending in INTERBANK_ACCOUNTS["NGN"] if ending != "2528070")
+    rules = Rules(interbank_accounts=INTERBANK_ACCOUNTS | {"NGN": endings})
+    rated = rate_unlisted_accounts(Bank.from_parquet(spark, small_dir, rules)).collect()
+    assert len(rated) > 1
+    assert [row.foracid for row in rated if row.suspect and row.credits >= 10] == ["NGN00002528070"]
+
+
 def test_the_forecast_beats_each_states_flat_mean(spark, large_dir):
     sql = f"SELECT state, coll_day, collections FROM ({definition('stream_state_totals')})"
     counts = {(state, day): n for state, day, n in connect(large_dir).sql(sql).fetchall()}

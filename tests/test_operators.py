@@ -70,7 +70,8 @@ def test_as_of_join_takes_the_latest_offer_within_the_tolerance(frame):
     probes, offers = random_events(150, seed=1), random_events(120, seed=2)
     timeless = ("hot", None, 999, Decimal(0))
     right = frame([*offers, timeless]).selectExpr("key", "time AS offered", "id AS offer")
-    result = as_of_join(frame([*probes, timeless] * 2), right, ["key"], "time", "offered", tolerance)
+    left = frame([*probes, timeless] * 2)
+    result = as_of_join(left, right, ["key"], "time", "offered", tolerance)
     expected = [(999, None)]
     for key, time, number, _ in probes:
         near = [each for each in offers if each[0] == key and time - tolerance <= each[1] <= time]
