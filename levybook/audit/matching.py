@@ -13,7 +13,14 @@ from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_LOCAL_LEG, SAME_LOCAL_T
 from levybook.stages.charges import as_charges, charged_debits, levy_credits, mark_paired
 from levybook.stages.legs import pick_senders
 from levybook.stages.liability import credits_from
-from levybook.stages.links import CHARGE_KEY, NAMES_A_RECEIPT, RECEIPT_KEY, by_day, with_charge_key
+from levybook.stages.links import (
+    CHARGE_KEY,
+    NAMES_A_CHARGE,
+    NAMES_A_RECEIPT,
+    RECEIPT_KEY,
+    by_day,
+    with_charge_key,
+)
 from levybook.storage.scratch import materialize
 
 
@@ -74,7 +81,7 @@ def find_orphan_collections(bank: Bank) -> DataFrame:
         F.expr("bool_or((paired AND pstd_flg = 'Y') IS TRUE) AS paired"),
     )
     reason = (
-        F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in CHARGE_KEY)), "INCOMPLETE")
+        F.when(~F.expr(NAMES_A_CHARGE), "INCOMPLETE")
         .when(F.col("paired").isNotNull(), "UNPAIRED")
         .otherwise("NO_CHARGE")
     )

@@ -1,4 +1,4 @@
-"""The ridge logistic regression that the classifiers share.
+"""The penalized logistic regression that the classifiers share.
 
 Training rows have a ``label`` of 0 or 1 and a ``weight``. If they lack one of the labels there is
 nothing to tell apart, and every row gets the smoothed share of label 1.
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 ITERATIONS = 30
 
+# The part of a penalty on many sparse features that sets the useless ones, such as names, to zero.
+SPARSITY = 0.2
+
 # Tasks add up gradients in any order, which moves a coefficient only far beyond these decimals.
 COEFFICIENT_DECIMALS = 4
 
@@ -27,18 +30,18 @@ def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(values))
 
 
-def _fit(training: DataFrame, penalty: float) -> LogisticRegressionModel | float:
+def _fit(training: DataFrame, penalty: float, sparsity: float) -> LogisticRegressionModel | float:
     weights = training.selectExpr("coalesce(sum(weight * label), 0)", "coalesce(sum(weight), 0)")
     positive, overall = weights.collect()[0]
     if positive in (0, overall):
         return (positive + 1) / (overall + 2)
-    regression = LogisticRegression(regParam=penalty, maxIter=ITERATIONS, weightCol="weight")
-    return regression.fit(training)
+    regression = LogisticRegression(regParam=penalty, elasticNetParam=sparsity, maxIter=ITERATIONS)
+    return regression.setWeightCol("weight").fit(training)
 
 
 def learn_formula(training: DataFrame, features: Mapping[str, str], penalty: float) -> Column:
     """The probability of label 1 as a plain expression, which is the same in every run."""
-    model = _fit(with_features(training, features), penalty)
+    model = _fit(with_features(training, features), penalty, sparsity=0.0)
     if isinstance(model, float):
         return F.lit(model)
     terms = zip([model.intercept, *model.coefficients], ["1", *_numbers(features)])
@@ -47,8 +50,8 @@ def learn_formula(training: DataFrame, features: Mapping[str, str], penalty: flo
 
 
 def learn_and_score(training: DataFrame, rows: DataFrame, penalty: float) -> DataFrame:
-    """Add the probability of label 1 as ``score``, where both sides have a ``features`` vector."""
-    model = _fit(training, penalty)
+    """Add the probability of label 1 as ``score``, where both sides have sparse ``features``."""
+    model = _fit(training, penalty, SPARSITY)
     if isinstance(model, float):
         return rows.withColumn("score", F.lit(model))
     score = vector_to_array(F.col("probability"))[1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, DEBIT
 from levybook.models.classifier import learn_and_score
-from levybook.operators.joins import lookup_table, restrict_to
+from levybook.operators.joins import restrict_to
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import LEG_KEY, LOCAL_LEG_KEY, SAME_TRANSACTION
 from levybook.stages.legs import transactions_debiting
@@ -58,7 +58,7 @@ def score_wordings(training: DataFrame, credits: DataFrame) -> DataFrame:
     weighted = training.groupBy("wording", "label").agg(F.count("*").alias("weight"))
     with WorkingTable() as working:
         examples = with_terms(working.store(weighted))
-        return learn_and_score(examples, with_terms(credits), penalty=0.1).drop("features")
+        return learn_and_score(examples, with_terms(credits), penalty=0.02).drop("features")
 
 
 def score_interbank_narratives(bank: Bank, first_scored: date) -> DataFrame:
@@ -73,25 +73,24 @@ def rate_unlisted_accounts(bank: Bank) -> DataFrame:
     """How much each of the bank's own accounts that the rules do not list looks like clearing.
 
     ``mean_score`` is that of the customers' credits in the transactions that debit the account.
-    Scores are summed per transaction first, so many payers and many payees never multiply.
+    It is ``suspect`` if it lies nearer to the mean of the known interbank credits than to that of
+    all others. Scores are summed per transaction first, so payers and payees never multiply.
     """
-    credits = materialize(label_credits(bank))
-    scores = lookup_table(
-        score_wordings(credits, credits.where("label = 0")),
-        SAME_TRANSACTION,
-        F.count("*").alias("n"),
-        F.sum("score").alias("scores"),
-    )
+    with WorkingTable() as working:
+        credits = working.store(label_credits(bank))
+        transactions = score_wordings(credits, credits).groupBy(*SAME_TRANSACTION, "label")
+        scores = materialize(transactions.agg(F.count("*").alias("n"), F.sum("score").alias("sum")))
+    mean_score = F.expr("sum(sum) / sum(n) AS mean_score")
+    halfway = scores.groupBy("label").agg(mean_score).agg(F.avg("mean_score")).scalar()
     own_accounts = bank.core_accounts.where(F.col("cif_id") == bank.rules.house_customer)
-    debits = restrict_to(bank.local_legs.where(DEBIT), own_accounts, "acid")
     return (
-        debits.select("acid", *SAME_TRANSACTION)
+        restrict_to(bank.local_legs.where(DEBIT), own_accounts, "acid")
+        .select("acid", *SAME_TRANSACTION)
         .distinct()
-        .join(scores, SAME_TRANSACTION)
+        .join(scores.where("label = 0"), SAME_TRANSACTION)
         .groupBy("acid")
-        .agg(F.sum("n").alias("credits"), F.expr("sum(scores) / sum(n) AS mean_score"))
+        .agg(F.sum("n").alias("credits"), mean_score)
         .join(own_accounts, "acid")
-        .selectExpr(
-            "acid", "foracid", "acct_name", "credits", "mean_score", "mean_score > 0.5 AS suspect"
-        )
+        .select("acid", "foracid", "acct_name", "credits", "mean_score")
+        .withColumn("suspect", F.col("mean_score") > halfway)
     )

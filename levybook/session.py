@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 JOB_SETTINGS = {
     # A few accounts hold much of any ledger. Splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark measures skew in compressed bytes, and the rows of a hot key compress far better.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Ledger keys compress so well that Spark's least task, a megabyte, would leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }

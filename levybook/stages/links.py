@@ -7,6 +7,7 @@ from levybook.sources.schemas import DATE, LONG, TEXT, columns
 
 # The log names a charge by the charged account, the charge's id and the day it was posted.
 CHARGE_KEY = ["foracid", "chrg_tran_id", "coll_day"]
+NAMES_A_CHARGE = " AND ".join(f"{name} IS NOT NULL" for name in CHARGE_KEY)
 
 # The log names a receipt by the receiving account and the original credit leg.
 RECEIPT_KEY = ["foracid", "tran_date", "tran_id", "part_tran_srl_num"]
@@ -49,10 +50,11 @@ def link_origins(charges: DataFrame, collections: DataFrame) -> DataFrame:
     that outer join are written apart so that Spark may split a hot key on either side.
     """
     keyed = with_charge_key(charges).selectExpr("run_date", "dr_acid AS acid", *CHARGE_KEY)
+    dated, undated = keyed.where(NAMES_A_CHARGE).distinct(), keyed.where("coll_day IS NULL")
     log = by_day(collections)
-    linked = keyed.distinct().join(log, CHARGE_KEY).selectExpr(*LINKS_SCHEMA.names)
-    unlinked = keyed.distinct().join(lookup_table(log, CHARGE_KEY), CHARGE_KEY, "left_anti")
-    return stack_rows(linked, unlinked.select("run_date", "acid")).distinct()
+    linked = dated.join(log, CHARGE_KEY).selectExpr(*LINKS_SCHEMA.names)
+    unlinked = dated.join(lookup_table(log, CHARGE_KEY), CHARGE_KEY, "left_anti")
+    return stack_rows(linked, unlinked.unionByName(undated).select("run_date", "acid")).distinct()
 
 
 def receipt_links(origins: DataFrame) -> DataFrame:

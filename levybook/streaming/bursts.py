@@ -76,24 +76,41 @@ class ReceiptBursts(StreamJob):
         large = F.col("total") >= self.bank.rules.threshold
         return large & (F.col("events") >= self.least_credits)
 
+    def _days_in_reach(self) -> tuple[Column, Column]:
+        """The first and the last day on which a credit would continue a burst."""
+        before = (F.col("first_time") - F.lit(self.gap)).cast("date")
+        after = (F.col("last_time") + F.lit(self.gap)).cast("date")
+        return before.alias("before"), after.alias("after")
+
     def _pieces_of(self, credits: DataFrame) -> DataFrame:
         """Those pieces of whole days that raise an alert alone or may go on overnight."""
         pieces = sessionize(credits, ["acid", "day"], "rcre_time", "tran_amt", self.gap)
-        earliest = (F.col("first_time") - F.lit(self.gap)).cast("date")
-        latest = (F.col("last_time") + F.lit(self.gap)).cast("date")
-        marked = pieces.withColumn("overnight", earliest < latest)
+        before, after = self._days_in_reach()
+        marked = pieces.withColumn("overnight", before < after)
         return marked.where(F.col("overnight") | self._alarming())
 
     def _renew_alerts(self, days: list[date]) -> None:
-        """Replace the alerts of each day on which a changed burst begins, or began before.
-
-        A burst that a new credit has joined to an earlier one began on its day or the next.
-        """
-        overnight = merge_sessions(self.pieces.read().where("overnight"), ["acid"], self.gap)
-        overnight = overnight.withColumn("day", day_of("first_time"))
-        spans = overnight.select("day", day_of("last_time")).distinct().collect()
-        stale = {*days, *(day + ONE_DAY for day in days)}
-        stale.update(first for first, last in spans if any(first <= day <= last for day in days))
+        """Replace the alerts of each day on which a changed burst begins, or began before."""
+        overnight, stale = self._overnight_bursts_around(days)
         bursts = self.pieces.read(stale).where("NOT overnight").drop("overnight")
         bursts = bursts.unionByName(overnight.where(dated_on("day", stale)))
         self.alerts.replace(bursts.where(self._alarming()), stale)
+
+    def _overnight_bursts_around(self, days: list[date]) -> tuple[DataFrame, set[date]]:
+        """The overnight bursts near some changed days, and the days whose alerts are stale.
+
+        A burst that a new credit has joined to an earlier one began on its day or the next. The
+        days that are read widen until they hold every burst of a stale day from end to end.
+        """
+        reach = 2
+        while True:
+            near = {day + offset * ONE_DAY for day in days for offset in range(-reach, reach + 1)}
+            merged = merge_sessions(self.pieces.read(near).where("overnight"), ["acid"], self.gap)
+            bursts = merged.withColumn("day", day_of("first_time"))
+            spans = bursts.select("day", day_of("last_time").alias("last"), *self._days_in_reach())
+            spans = spans.distinct().collect()
+            stale = {*days, *(day + ONE_DAY for day in days)}
+            stale.update(span.day for span in spans for day in days if span.day <= day <= span.last)
+            if all({span.before, span.after} <= near for span in spans if span.day in stale):
+                return bursts, stale
+            reach *= 4

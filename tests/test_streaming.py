@@ -110,6 +110,13 @@ def test_a_late_credit_joins_two_bursts_across_midnight(inbox_of, bridge):
     assert listed(inbox.after(small_credits(bridge))) == [joined]
 
 
+def test_a_burst_of_many_days_grows_at_either_end(inbox_of):
+    inbox, five_days = inbox_of(ReceiptBursts), 5 * 24 * 60
+    inbox.after(small_credits(*range(0, five_days, 10)))
+    assert listed(inbox.after(small_credits(five_days)), "credits") == [(721,)]
+    assert listed(inbox.after(small_credits(-10)), "credits") == [(722,)]
+
+
 def test_a_job_can_keep_running_at_an_interval(inbox_of):
     inbox, books = inbox_of(HourlyLevy), Books()
     books.charge("L", "1", at("12:59:59"))
