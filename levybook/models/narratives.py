@@ -69,6 +69,13 @@ def score_interbank_narratives(bank: Bank, first_scored: date) -> DataFrame:
     return scored.select(*LOCAL_LEG_KEY, "label", "score")
 
 
+def _score_crosswise(credits: DataFrame) -> DataFrame:
+    """Score each half of the credits by the other, so that no wrong label is learned by heart."""
+    even = F.pmod(F.xxhash64(*SAME_TRANSACTION), 2) == 0
+    one, other = credits.where(even), credits.where(~even)
+    return score_wordings(one, other).union(score_wordings(other, one))
+
+
 def rate_unlisted_accounts(bank: Bank) -> DataFrame:
     """How much each of the bank's own accounts that the rules do not list looks like clearing.
 
@@ -78,7 +85,7 @@ def rate_unlisted_accounts(bank: Bank) -> DataFrame:
     """
     with WorkingTable() as working:
         credits = working.store(label_credits(bank))
-        transactions = score_wordings(credits, credits).groupBy(*SAME_TRANSACTION, "label")
+        transactions = _score_crosswise(credits).groupBy(*SAME_TRANSACTION, "label")
         scores = materialize(transactions.agg(F.count("*").alias("n"), F.sum("score").alias("sum")))
     mean_score = F.expr("sum(sum) / sum(n) AS mean_score")
     halfway = scores.groupBy("label").agg(mean_score).agg(F.avg("mean_score")).scalar()
