@@ -1,9 +1,11 @@
 """Walks along the directed edges of a graph given as ``src``, ``dst`` rows.
 
-The edges are stored, partitioned once and kept in place, with the edges of a hub spread over
-several tasks. Each step moves only the per-node state, which is saved in the shared folder.
+The edges are stored and then stay in place. Each step moves only the per-node state, which is saved
+in the shared folder every few steps.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from levybook.operators.joins import SaltedSide
 from levybook.storage.scratch import WorkingTable, materialize
 
-EDGES_PER_LANE = 100_000
+EDGES_PER_LANE = 200_000
 
 # The state is saved after this many steps, which is then the most that a lost executor costs.
 STEPS_PER_TABLE = 5
@@ -21,6 +23,20 @@ STEPS_PER_TABLE = 5
 POOL = -1
 
 
+@contextmanager
+def _joiner(edges: DataFrame, lane_rows: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the state of each ``src`` to its stored edges, for use in every step.
+
+    At most ``lane_rows`` edges are broadcast. More are partitioned once, with a hub's edges spread
+    over several tasks.
+    """
+    if edges.count() <= lane_rows:
+        yield lambda state: state.join(F.broadcast(edges), "src")
+        return
+    with SaltedSide(edges, ["src"], edges.columns, lane_rows).pinned() as outgoing:
+        yield lambda state: outgoing.join(state.hint("merge"))
+
+
 def page_rank(
     edges: DataFrame, iterations: int, damping: float, lane_rows: int = EDGES_PER_LANE
 ) -> DataFrame:
@@ -35,12 +51,12 @@ def page_rank(
         weights = graph.store(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
         nodes = _describe_nodes(weights)
         size = max(nodes.count(), 1)
-        direct = graph.store(_shares(weights, nodes, damping))
+        direct = _shares(weights, nodes, damping)
         pooled = direct.groupBy(F.lit(POOL).alias("src"), "dst").agg(F.sum("share") / size)
         held = edges.sparkSession.range(0, 1, 1, 1).selectExpr(f"{POOL}L AS src", "1D AS held")
-        with SaltedSide(direct.union(pooled), ["src"], ["dst"], lane_rows).pinned() as outgoing:
+        with _joiner(graph.store(direct.union(pooled)), lane_rows) as with_edges:
             for iteration in range(1, iterations + 1):
-                arriving = outgoing.join(held.hint("merge")).groupBy(F.col("dst").alias("src"))
+                arriving = with_edges(held).groupBy(F.col("dst").alias("src"))
                 held = arriving.agg(F.expr("sum(share * held) AS held"))
                 if iteration % STEPS_PER_TABLE == 0 or iteration == iterations:
                     held = state.store(held)
@@ -89,11 +105,11 @@ def earliest_arrivals(
         moves = graph.store(edges.select("src", "dst", "time").where("time IS NOT NULL"))
         nodes = moves.select("dst").union(reached.select("src")).distinct()
         moves = graph.store(moves.union(nodes.selectExpr("dst AS src", "dst", "NULL AS time")))
-        with SaltedSide(moves, ["src"], ["dst", "time"], lane_rows).pinned() as outgoing:
+        with _joiner(moves, lane_rows) as with_edges:
             hops = count(1)
             while not reached.where("improved").isEmpty():
                 for hop in islice(hops, STEPS_PER_TABLE):
-                    reached = _take_hop(outgoing.join(reached.hint("merge")), hop)
+                    reached = _take_hop(with_edges(reached), hop)
                 reached = state.store(reached)
     return reached.selectExpr("src AS node", "hops", "arrival")
 

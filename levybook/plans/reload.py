@@ -50,19 +50,17 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def reload_detail(bank: Bank, detail: PartitionedTable, dates: Sequence[date]) -> DataFrame:
-    """Rebuild some dates of ``detail``, and report for every date what it held, gained and lost.
+def apply_changes(detail: PartitionedTable, rebuilt: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Make ``rebuilt`` the detail of some dates; report what every date held, gained and lost.
 
     Only the dates that differ are rewritten, so a repeat changes nothing.
     """
     with WorkingTable() as working:
-        rebuilt = working.store(detail_rows(bank, receipts_charged_on(bank, dates)))
-        stored = detail.read()
+        rebuilt, stored = working.store(rebuilt), detail.read()
         changes = count_changes(stored.where(dated_on("week_date", dates)), rebuilt)
         held = stored.groupBy("week_date").agg(F.count("*").alias("rows_before"))
         report = materialize(held.join(changes, "week_date", "full").fillna(0))
-        changed = distinct_values(report.where("rows_added + rows_removed > 0"), "week_date")
-        if changed:
+        if changed := distinct_values(report.where("rows_added + rows_removed > 0"), "week_date"):
             detail.replace(rebuilt.where(dated_on("week_date", changed)), changed)
     return report.selectExpr(
         "week_date",
@@ -74,18 +72,19 @@ def reload_detail(bank: Bank, detail: PartitionedTable, dates: Sequence[date]) -
 
 
 def reload_late_rows(bank: Bank, detail: PartitionedTable, late: Bank) -> DataFrame:
-    """`reload_detail` for the dates that the ledger and log rows of ``late`` can affect.
+    """Rebuild the dates that the ledger and log rows of ``late`` can affect, and `apply_changes`.
 
     ``bank`` holds all rows, the late ones included.
     """
-    return reload_detail(bank, detail, affected_run_dates(bank, late))
+    dates = affected_run_dates(bank, late)
+    return apply_changes(detail, detail_rows(bank, receipts_charged_on(bank, dates)), dates)
 
 
 def refile_late_rows(bank: Bank, warehouse: Warehouse, late: Bank) -> DataFrame:
-    """`reload_late_rows`, followed by new state reports and summaries for the affected dates."""
+    """Like `reload_late_rows`, with new state reports and summaries for the affected dates too."""
     dates = affected_run_dates(bank, late)
-    changes = reload_detail(bank, warehouse.detail, dates)
     backfill = Backfill(bank, warehouse, dates)
     backfill.stage_receipts()
+    changes = apply_changes(warehouse.detail, detail_rows(bank, backfill.receipts), dates)
     backfill.summarize()
     return changes

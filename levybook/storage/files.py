@@ -21,6 +21,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a single file at the path."""
+        return self._system.isFile(self._path(path))
+
     def names_in(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if there is no folder."""
         if not self.exists(folder):

@@ -1,5 +1,6 @@
 """Partitioned Parquet tables whose loads can be repeated safely."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -13,6 +14,8 @@ from levybook.storage.scratch import WorkingTable
 
 PartitionValue = date | int | str
 
+ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 class PartitionedTable:
     """A Parquet folder with one subfolder per value of a date or bucket column.
@@ -44,8 +47,13 @@ class PartitionedTable:
         return reader.parquet(*sorted(folders)).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at what is stored."""
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows without looking at what is stored.
+
+        A job commits whatever lies in its attempt's staging folder. With an attempt number of its
+        own, that cannot include the files of an earlier load that was killed.
+        """
+        writer = self._writer(rows).option(ATTEMPT_SETTING, secrets.randbits(31))
+        writer.mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, values: Iterable[PartitionValue] = ()) -> None:
         """Make ``rows`` the content of their partitions and of ``values``; keep all others.

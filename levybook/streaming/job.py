@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from levybook.sources.bank import Bank
-from levybook.sources.schemas import SOURCE_SCHEMAS
+from levybook.sources.bank import Bank, source_path
+from levybook.sources.schemas import SOURCE_SCHEMAS, conform
+from levybook.storage.files import Files
 from levybook.storage.tables import PartitionedTable
 from levybook.streaming.journal import Journal
 
@@ -19,12 +20,17 @@ def read_stream(
 ) -> DataFrame:
     """The files of ``<data_dir>/<source>.parquet`` as a stream with the source's schema.
 
-    The path is written as a glob, because only then does Spark accept a file as well as a folder.
+    A missing column would read as null, so what is there already is checked against that schema.
     """
+    path = source_path(data_dir, source)
+    files = Files(spark, path)
+    if any(not name.startswith(("_", ".")) for name in files.names_in(path)):
+        conform(spark.read.parquet(path), source)
+    if files.is_file(path):
+        # Spark follows a single file only if its path is written as a pattern.
+        path = source_path(data_dir, f"{{{source}}}")
     reader = spark.readStream.schema(SOURCE_SCHEMAS[source])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{data_dir}/{{{source}.parquet}}"
-    )
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 class StreamJob(ABC):

@@ -52,7 +52,9 @@ class DailyView(StreamJob):
         """The view's rows for the distinct journal rows of some whole scopes."""
 
     def apply(self, batch: DataFrame) -> None:
-        days, rows = self.journal.record(batch, self.scope)
+        # A failure can leave a recorded day without its view, which then has to be built whole.
+        intact = self.journal.partitions() <= self.view.partitions()
+        days, rows = self.journal.record(batch, self.scope if intact else ())
         if days:
             self.view.upsert(self.summarize(rows.distinct()), self.key, days)
 

@@ -65,6 +65,13 @@ def test_insert_new_adds_each_new_key_once_and_rewrites_nothing(table, frame):
     assert files < data_files(table.path)
 
 
+def test_what_a_killed_load_left_behind_is_not_taken_over_by_the_next(table, frame):
+    new = frame((DAY, 4, "c"))
+    new.drop("day").write.parquet(f"{table.path}/_temporary/0/task_0_0_m_0/day={DAY}")
+    table.insert_new(new, ["key"], [DAY])
+    assert listed(table.read()) == [*LOADED, (DAY, 4, "c")]
+
+
 def test_upsert_rewrites_only_the_partitions_that_differ(table, frame):
     unchanged = data_files(f"{table.path}/day={DAY_BEFORE}")
     table.upsert(frame(LOADED[0], (DAY, 2, "new"), (DAY, 4, "c")), ["key"])

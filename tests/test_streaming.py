@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from levybook import Bank
 from levybook.catalog import STREAMS
-from levybook.sources.schemas import SOURCE_SCHEMAS
+from levybook.sources.schemas import SOURCE_SCHEMAS, SchemaError
 from levybook.streaming.bursts import ReceiptBursts
 from levybook.streaming.charges import OriginLinks
 from levybook.streaming.totals import CollectionStatus, HourlyLevy
@@ -95,6 +95,28 @@ def test_a_retry_collects_and_a_later_failure_does_not_undo_it(inbox_of):
     assert listed(inbox.after(retries), *shown) == [(3, "COLLECTED", at("14:00"), at("13:00"), "L")]
 
 
+def test_a_day_of_the_view_that_was_lost_in_a_swap_is_rebuilt_whole(inbox_of):
+    inbox, first, second = inbox_of(CollectionStatus), Books(), Books()
+    first.attempt("T1", "1", "L1")
+    second.attempt("T2", "1", "L2")
+    inbox.after(first)
+    shutil.rmtree(f"{inbox.job().view.path}/tran_date={DAY}")
+    assert listed(inbox.after(second), "tran_id") == [("T1",), ("T2",)]
+
+
+def test_a_ledger_that_is_stored_by_date_can_be_followed(spark, messy_dir, tmp_path):
+    inbox, ledger = Inbox(spark, tmp_path, HourlyLevy, messy_dir), str(tmp_path / "htd.parquet")
+    Bank.from_parquet(spark, messy_dir).raw("htd").write.parquet(ledger, "append", "tran_date")
+    assert_matches_definition(inbox.catch_up(), "stream_levy_hourly", messy_dir)
+
+
+def test_a_stream_does_not_start_on_files_that_lack_a_column(spark, messy_dir, tmp_path):
+    inbox, ledger = Inbox(spark, tmp_path, HourlyLevy, messy_dir), str(tmp_path / "htd.parquet")
+    Bank.from_parquet(spark, messy_dir).raw("htd").drop("del_flg").write.parquet(ledger, "append")
+    with pytest.raises(SchemaError, match="del_flg is missing"):
+        inbox.catch_up()
+
+
 def small_credits(*minutes_from_midnight):
     books = Books()
     for minutes in minutes_from_midnight:
