@@ -13,7 +13,7 @@ from string import Template
 from levybook.catalog import REPORTS, STREAMS
 from levybook.functions.dates import days_between, parse_run_date
 from levybook.plans.account_table import AccountTable
-from levybook.plans.backfill import Backfill
+from levybook.plans.backfill import run_backfill
 from levybook.plans.daily import STEPS, run_day
 from levybook.plans.ledger_copy import LedgerCopy
 from levybook.plans.reload import refile_late_rows
@@ -38,7 +38,7 @@ def daily(bank: Bank, options: Namespace) -> None:
 def backfill(bank: Bank, options: Namespace) -> None:
     """Load the detail, state reports and summaries of many business dates in one pass."""
     run_dates = days_between(*sorted(options.dates)) if options.dates else None
-    Backfill(bank, Warehouse(bank.spark, options.output), run_dates).run()
+    run_backfill(bank, Warehouse(bank.spark, options.output), run_dates)
 
 
 def reload(bank: Bank, options: Namespace) -> None:

@@ -1,107 +1,20 @@
-"""Loading single outputs for any number of business dates in one pass."""
+"""Filing any number of business dates in one pass."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import DataFrame
-
-from levybook.operators.joins import distinct_values
-from levybook.plans.warehouse import Warehouse, date_rows, report_name
+from levybook.plans.loads import Loads
+from levybook.plans.warehouse import Warehouse
 from levybook.sources.bank import Bank
-from levybook.stages import summaries
-from levybook.stages.charges import pair_charges
-from levybook.stages.links import link_origins
-from levybook.stages.receipts import detail_rows, levied_receipts, receipts_charged_on
-from levybook.storage.csv_reports import write_dated_reports, write_report
-from levybook.storage.files import Files
 
 
-class Backfill:
-    """The loads for some ``run_dates``, by default for every business date in the ledger.
+def run_backfill(bank: Bank, warehouse: Warehouse, run_dates: Sequence[date] | None = None) -> None:
+    """Load detail, state reports and summaries of some dates, by default of all in the ledger.
 
-    The run date is a join key here and not a loop, so the ledger is read as often for a year as
-    for a day, and each date comes out as its own daily run would write it. Every load replaces
-    whole dates: after a stop, start it again.
+    Each date comes out as its own daily run would file it. After a stop, start it again.
     """
-
-    def __init__(self, bank: Bank, warehouse: Warehouse, run_dates: Sequence[date] | None = None):
-        self.bank = bank
-        self.warehouse = warehouse
-        self.run_dates = run_dates
-        self._charged = bank if run_dates is None else bank.on_dates(run_dates)
-
-    @cached_property
-    def receipts(self) -> DataFrame:
-        """The levied receipts of the dates."""
-        if self.run_dates is None:
-            return levied_receipts(self.bank)
-        return receipts_charged_on(self.bank, self.run_dates)
-
-    def _dates(self) -> Iterator[date]:
-        """A generator, so that the ledger is only asked when a table has something to replace."""
-        if self.run_dates is None:
-            yield from distinct_values(self.bank.ledger, "tran_date")
-        else:
-            yield from self.run_dates
-
-    def stage_pairs(self) -> None:
-        """Store the levy charges as pairs of legs."""
-        self.warehouse.pairs.replace(pair_charges(self._charged), self._dates())
-
-    def stage_links(self) -> None:
-        """Store the links from the stored pairs to their receipts."""
-        pairs = self.warehouse.pairs.read(self.run_dates)
-        charges = pairs.withColumnRenamed("cr_tran_date", "run_date")
-        self.warehouse.links.replace(link_origins(charges, self.bank.collections), self._dates())
-
-    def stage_receipts(self) -> None:
-        """Store the receipts, so that the loads that follow share one pass over the ledger."""
-        self.warehouse.receipts.replace(self.receipts, self._dates())
-        self.receipts = self.warehouse.receipts.read(self._dates())
-
-    def load_detail(self) -> None:
-        """Load the detail table."""
-        self.warehouse.detail.replace(detail_rows(self.bank, self.receipts), self._dates())
-
-    def export_state_reports(self) -> list[date]:
-        """Write the state report of each date that has rows, and return those dates.
-
-        A date that has lost all its rows since an earlier export gets a report without any.
-        """
-        folder = self.warehouse.report_folder
-        earlier = set(Files(self.bank.spark, folder).names_in(folder))
-        reports = summaries.state_report(self.bank, self.receipts)
-        days = write_dated_reports(reports, "datee", folder, report_name, ["state"])
-        untouched = earlier.difference(map(report_name, days))
-        for day in self._dates() if untouched else ():
-            if report_name(day) in untouched:
-                write_report(reports.limit(0), self.warehouse.report_path(day), ["state"])
-        return days
-
-    def load_summary_by_date(self) -> None:
-        """Load the summary by category and original date."""
-        summary = summaries.summary_by_date(self.bank, self.receipts)
-        self.warehouse.summary_by_date.replace(summary, self._dates())
-
-    def load_summary_total(self) -> None:
-        """Load the overall summary, whose category and merchant rows are committed together."""
-        if self.run_dates is None:
-            run_dates = self.bank.business_dates
-        else:
-            run_dates = date_rows(self.bank.spark, self.run_dates, "tran_date")
-        summary = summaries.summary_total(self._charged, self.receipts, run_dates)
-        self.warehouse.summary_total.replace(summary, self._dates())
-
-    def summarize(self) -> None:
-        """Export the state reports and load both summaries."""
-        self.export_state_reports()
-        self.load_summary_by_date()
-        self.load_summary_total()
-
-    def run(self) -> None:
-        """Load everything that is filed: detail, state reports and both summaries."""
-        self.bank.check_schemas()
-        self.stage_receipts()
-        self.load_detail()
-        self.summarize()
+    bank.check_schemas()
+    loads = Loads(bank, warehouse, run_dates)
+    receipts = loads.stage_receipts(loads.receipts_from_sources())
+    loads.load_detail(receipts)
+    loads.load_all_summaries(receipts)

@@ -1,74 +1,25 @@
 """The scheduled run for one business date."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
-from levybook.functions.dates import day_of, parse_run_date
-from levybook.operators.joins import distinct_values
-from levybook.plans.warehouse import Warehouse, date_rows
+from levybook.functions.dates import parse_run_date
+from levybook.plans.loads import Loads
+from levybook.plans.warehouse import Warehouse
 from levybook.sources.bank import Bank
-from levybook.stages import summaries
-from levybook.stages.charges import pair_charges
-from levybook.stages.links import link_origins, receipt_links
-from levybook.stages.receipts import collections_on, detail_rows, receipts_of_stored_links
-from levybook.storage.csv_reports import write_report
 
 logger = logging.getLogger(__name__)
 
-
-def stage_pairs(bank: Bank, warehouse: Warehouse, day: date) -> None:
-    """Store the date's levy charges as pairs of legs."""
-    warehouse.pairs.replace(pair_charges(bank.on_dates([day])), [day])
-
-
-def stage_links(bank: Bank, warehouse: Warehouse, day: date) -> None:
-    """Store the links from the date's stored pairs to their receipts."""
-    charges = warehouse.pairs.read([day]).withColumnRenamed("cr_tran_date", "run_date")
-    collections = collections_on(bank, distinct_values(charges, day_of("dr_pstd_date")))
-    warehouse.links.replace(link_origins(charges, collections), [day])
-
-
-def load_detail(bank: Bank, warehouse: Warehouse, day: date) -> None:
-    """Store the receipts of the date's stored links, and load their detail rows.
-
-    The summaries read the same stored receipts, so they tie to the detail even if the sources
-    change before a stopped run is finished.
-    """
-    links = receipt_links(warehouse.links.read([day]))
-    warehouse.receipts.replace(receipts_of_stored_links(bank, links), [day])
-    warehouse.detail.replace(detail_rows(bank, warehouse.receipts.read([day])), [day])
-
-
-def export_state_report(
-    bank: Bank, warehouse: Warehouse, day: date, path: str | None = None
-) -> str:
-    """Write the state report of the date's stored detail as one CSV file; return its path."""
-    path = path or warehouse.report_path(day)
-    write_report(summaries.state_report(bank, warehouse.detail.read([day])), path, ["state"])
-    return path
-
-
-def load_summary_by_date(bank: Bank, warehouse: Warehouse, day: date) -> None:
-    """Load the summary of the date's stored receipts by category and original date."""
-    summary = summaries.summary_by_date(bank, warehouse.receipts.read([day]))
-    warehouse.summary_by_date.replace(summary, [day])
-
-
-def load_summary_total(bank: Bank, warehouse: Warehouse, day: date) -> None:
-    """Load the overall summary of the date's stored receipts and merchant settlements."""
-    run_dates = date_rows(bank.spark, [day], "tran_date")
-    receipts = warehouse.receipts.read([day])
-    summary = summaries.summary_total(bank.on_dates([day]), receipts, run_dates)
-    warehouse.summary_total.replace(summary, [day])
-
-
-STEPS = {
-    "pairs": stage_pairs,
-    "links": stage_links,
-    "detail": load_detail,
-    "state_report": export_state_report,
-    "summary_by_date": load_summary_by_date,
-    "summary_total": load_summary_total,
+# Each step reads what the steps before it stored. The summaries thus tie to the detail even if the
+# ledger changes before a stopped run is finished.
+STEPS: dict[str, Callable[[Loads], object]] = {
+    "pairs": Loads.stage_pairs,
+    "links": Loads.stage_links,
+    "detail": lambda loads: loads.load_detail(loads.stage_receipts(loads.receipts_from_links())),
+    "state_report": lambda loads: loads.export_state_report(*loads.run_dates),
+    "summary_by_date": lambda loads: loads.load_summary_by_date(loads.staged_receipts()),
+    "summary_total": lambda loads: loads.load_summary_total(loads.staged_receipts()),
 }
 
 
@@ -88,10 +39,10 @@ def run_day(
         raise ValueError(f"stop_after must be one of {', '.join(STEPS)}")
     day = parse_run_date(run_date)
     bank.check_schemas()
-    progress = warehouse.progress(str(day))
+    loads, progress = Loads(bank, warehouse, [day]), warehouse.progress(str(day))
     ran = []
     for step in progress.begin(list(STEPS)):
-        STEPS[step](bank, warehouse, day)
+        STEPS[step](loads)
         progress.mark(step)
         logger.info("%s: %s is stored", day, step)
         ran.append(step)

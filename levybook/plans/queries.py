@@ -4,14 +4,14 @@ Each writes below ``output_dir``, or to a new place in the cluster's shared fold
 none, and returns what it stored. A ``run_date`` of None means yesterday.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levybook.functions.dates import parse_run_date
+from levybook.functions.dates import ONE_DAY, parse_run_date
 from levybook.plans.account_table import AccountTable
-from levybook.plans.backfill import Backfill
-from levybook.plans.daily import export_state_report, run_day
+from levybook.plans.daily import run_day
+from levybook.plans.loads import Loads
 from levybook.plans.warehouse import Warehouse
 from levybook.sources.bank import Bank
 from levybook.stages.summaries import STATE_REPORT_SCHEMA
@@ -50,7 +50,7 @@ def daily_run_restart(
     """A recovery drill: stop a date's run halfway, finish it, and repeat the day before."""
     bank, warehouse = _open(spark, data_dir, output_dir)
     day = parse_run_date(run_date)
-    day_before = day - timedelta(days=1)
+    day_before = day - ONE_DAY
     run_day(bank, warehouse, day_before)
     run_day(bank, warehouse, day, stop_after="detail")
     run_day(bank, warehouse, day)
@@ -60,18 +60,17 @@ def daily_run_restart(
 
 def charge_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage every levy credit with the debit legs of its charge."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    Backfill(bank, warehouse).stage_pairs()
-    return warehouse.pairs.read()
+    loads = Loads(*_open(spark, data_dir, output_dir))
+    loads.stage_pairs()
+    return loads.warehouse.pairs.read()
 
 
 def origin_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the pairs, and from them the link of every charge to the receipt that caused it."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    backfill = Backfill(bank, warehouse)
-    backfill.stage_pairs()
-    backfill.stage_links()
-    return warehouse.links.read()
+    loads = Loads(*_open(spark, data_dir, output_dir))
+    loads.stage_pairs()
+    loads.stage_links()
+    return loads.warehouse.links.read()
 
 
 def daily_detail_load(
@@ -81,10 +80,9 @@ def daily_detail_load(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load one business date's levied receipts into the detail table."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    days = [parse_run_date(run_date)]
-    Backfill(bank, warehouse, days).load_detail()
-    return warehouse.detail.read(days)
+    loads = Loads(*_open(spark, data_dir, output_dir), [parse_run_date(run_date)])
+    loads.load_detail(loads.receipts_from_sources())
+    return loads.warehouse.detail.read(loads.run_dates)
 
 
 def daily_state_report(
@@ -95,11 +93,10 @@ def daily_state_report(
     report_path: str | None = None,
 ) -> DataFrame:
     """Load one business date's detail, and export its report per state as a CSV file."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
     day = parse_run_date(run_date)
-    Backfill(bank, warehouse, [day]).load_detail()
-    path = export_state_report(bank, warehouse, day, report_path)
-    return read_reports(spark, [path], STATE_REPORT_SCHEMA)
+    loads = Loads(*_open(spark, data_dir, output_dir), [day])
+    loads.load_detail(loads.receipts_from_sources())
+    return read_reports(spark, [loads.export_state_report(day, report_path)], STATE_REPORT_SCHEMA)
 
 
 def daily_summary_by_date(
@@ -109,10 +106,9 @@ def daily_summary_by_date(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load one business date's receipts and levy per category and original date."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    days = [parse_run_date(run_date)]
-    Backfill(bank, warehouse, days).load_summary_by_date()
-    return warehouse.summary_by_date.read(days)
+    loads = Loads(*_open(spark, data_dir, output_dir), [parse_run_date(run_date)])
+    loads.load_summary_by_date(loads.receipts_from_sources())
+    return loads.warehouse.summary_by_date.read(loads.run_dates)
 
 
 def daily_summary_total(
@@ -122,43 +118,43 @@ def daily_summary_total(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load one business date's totals per category, with the merchants' bulk settlements."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    days = [parse_run_date(run_date)]
-    Backfill(bank, warehouse, days).load_summary_total()
-    return warehouse.summary_total.read(days)
+    loads = Loads(*_open(spark, data_dir, output_dir), [parse_run_date(run_date)])
+    loads.load_summary_total(loads.receipts_from_sources())
+    return loads.warehouse.summary_total.read(loads.run_dates)
 
 
 def backfill_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the detail table for every business date."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    Backfill(bank, warehouse).load_detail()
-    return warehouse.detail.read()
+    loads = Loads(*_open(spark, data_dir, output_dir))
+    loads.load_detail(loads.receipts_from_sources())
+    return loads.warehouse.detail.read()
 
 
 def backfill_state_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export one state report for every business date that has receipts."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    return warehouse.state_reports(Backfill(bank, warehouse).export_state_reports())
+    loads = Loads(*_open(spark, data_dir, output_dir))
+    days = loads.export_state_reports(loads.receipts_from_sources())
+    return loads.warehouse.state_reports(days)
 
 
 def backfill_summary_by_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the summary by category and original date for every business date."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    Backfill(bank, warehouse).load_summary_by_date()
-    return warehouse.summary_by_date.read()
+    loads = Loads(*_open(spark, data_dir, output_dir))
+    loads.load_summary_by_date(loads.receipts_from_sources())
+    return loads.warehouse.summary_by_date.read()
 
 
 def backfill_summary_total(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the overall category and merchant summary for every business date."""
-    bank, warehouse = _open(spark, data_dir, output_dir)
-    Backfill(bank, warehouse).load_summary_total()
-    return warehouse.summary_total.read()
+    loads = Loads(*_open(spark, data_dir, output_dir))
+    loads.load_summary_total(loads.receipts_from_sources())
+    return loads.warehouse.summary_total.read()
 
 
 def account_dimension(

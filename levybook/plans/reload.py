@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from levybook.functions.dates import dated_on
 from levybook.functions.money import DEBIT
 from levybook.operators.joins import distinct_values, with_matches
-from levybook.plans.backfill import Backfill
+from levybook.plans.loads import Loads
 from levybook.plans.warehouse import Warehouse
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import SAME_LOCAL_TRANSACTION
@@ -83,8 +83,8 @@ def reload_late_rows(bank: Bank, detail: PartitionedTable, late: Bank) -> DataFr
 def refile_late_rows(bank: Bank, warehouse: Warehouse, late: Bank) -> DataFrame:
     """Like `reload_late_rows`, with new state reports and summaries for the affected dates too."""
     dates = affected_run_dates(bank, late)
-    backfill = Backfill(bank, warehouse, dates)
-    backfill.stage_receipts()
-    changes = apply_changes(warehouse.detail, detail_rows(bank, backfill.receipts), dates)
-    backfill.summarize()
+    loads = Loads(bank, warehouse, dates)
+    receipts = loads.stage_receipts(loads.receipts_from_sources())
+    changes = apply_changes(warehouse.detail, detail_rows(bank, receipts), dates)
+    loads.load_all_summaries(receipts)
     return changes

@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 
 from levybook import Bank
-from levybook.plans import daily
 from levybook.plans.account_table import AccountTable
-from levybook.plans.backfill import Backfill
+from levybook.plans.backfill import run_backfill
 from levybook.plans.daily import STEPS, run_day
 from levybook.plans.ledger_copy import LedgerCopy
+from levybook.plans.loads import Loads
 from levybook.plans.reload import affected_run_dates, refile_late_rows, reload_late_rows
 from levybook.plans.warehouse import Warehouse
 from levybook.sources.schemas import SchemaError
@@ -40,8 +40,9 @@ def filed(warehouse, day):
 def test_a_backfill_files_what_the_daily_run_files(spark, messy_dir, warehouse, tmp_path):
     bank, other = Bank.from_parquet(spark, messy_dir), Warehouse(spark, str(tmp_path / "other"))
     run_day(bank, other, DAY)
-    Backfill(bank, warehouse, [DAY_BEFORE, DAY]).load_detail()
-    Backfill(bank, warehouse).run()
+    stopped = Loads(bank, warehouse, [DAY_BEFORE, DAY])
+    stopped.load_detail(stopped.receipts_from_sources())
+    run_backfill(bank, warehouse)
     assert filed(warehouse, DAY) == filed(other, DAY)
     assert_matches_definition(warehouse.detail.read(), "backfill_detail", messy_dir)
 
@@ -55,7 +56,7 @@ def test_a_failed_run_ends_there_and_is_finished_by_the_next(
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(daily, "write_report", fail)
+        patch.setattr(Loads, "export_state_report", fail)
         run_day(bank, warehouse, "19-NOV-2023")
     assert not warehouse.summary_by_date.partitions()
     detail_files = data_files(warehouse.detail.path)
@@ -89,11 +90,14 @@ def test_a_run_checks_every_source_before_it_writes(spark, warehouse, empty_dir,
 
 
 def test_a_backfill_empties_the_report_of_a_date_that_has_lost_its_rows(spark, warehouse, tmp_path):
+    def export(books, folder):
+        loads = Loads(books.bank(spark, tmp_path / folder), warehouse)
+        return loads.export_state_reports(loads.receipts_from_sources())
+
     books = two_days()
-    first = Backfill(books.bank(spark, tmp_path / "first"), warehouse)
-    assert first.export_state_reports() == [DAY_BEFORE, DAY]
+    assert export(books, "first") == [DAY_BEFORE, DAY]
     books.tables["stamp_duty"].pop()
-    Backfill(books.bank(spark, tmp_path / "second"), warehouse).export_state_reports()
+    assert export(books, "second") == [DAY_BEFORE]
     assert listed(warehouse.state_reports([DAY_BEFORE, DAY]), "datee") == [(DAY_BEFORE,)]
 
 
@@ -127,7 +131,7 @@ def test_late_rows_affect_their_own_dates_and_those_of_their_charges(late_arriva
 
 def test_a_reload_reports_its_changes_and_can_be_repeated(late_arrival, warehouse, tmp_path):
     before, late, after = late_arrival
-    Backfill(before, warehouse).run()
+    run_backfill(before, warehouse)
     changes = refile_late_rows(after, warehouse, late)
     assert [(day.day, *counts) for day, *counts in listed(changes)] == [
         (1, 1, 1, 0, 0),
