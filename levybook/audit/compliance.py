@@ -68,7 +68,7 @@ def find_outstanding_refunds(bank: Bank, receipts: DataFrame) -> DataFrame:
     )
     paying_back = transactions_debiting(bank, bank.rules.levy_accounts)
     refunds = (
-        bank.local_legs.where(CREDIT)
+        bank.thinned.local_legs.where(CREDIT)
         .join(paying_back, SAME_TRANSACTION, "left_semi")
         .dropDuplicates([*SAME_LEG, "acid"])
         .join(bank.customer_accounts, "acid")

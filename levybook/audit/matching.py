@@ -74,7 +74,7 @@ def find_orphan_collections(bank: Bank) -> DataFrame:
     The row may not name its charge in full ('INCOMPLETE'), name a debit that pairs with no levy
     credit ('UNPAIRED'), or name a debit that the ledger lacks ('NO_CHARGE').
     """
-    debits = mark_paired(bank.ledger.where(DEBIT), levy_credits(bank))
+    debits = mark_paired(bank.thinned.ledger.where(DEBIT), levy_credits(bank))
     known = lookup_table(
         with_charge_key(as_charges(bank, debits, "paired", "pstd_flg")),
         CHARGE_KEY,
@@ -86,7 +86,7 @@ def find_orphan_collections(bank: Bank) -> DataFrame:
         .otherwise("NO_CHARGE")
     )
     return (
-        by_day(bank.collections)
+        by_day(bank.collections.distinct())
         .join(known, CHARGE_KEY, "left")
         .where("paired IS NOT TRUE")
         .select(
@@ -98,7 +98,6 @@ def find_orphan_collections(bank: Bank) -> DataFrame:
             "chrg_tran_id",
             reason.alias("reason"),
         )
-        .distinct()
     )
 
 

@@ -41,7 +41,7 @@ def label_credits(bank: Bank) -> DataFrame:
     """
     interbank = transactions_debiting(bank, bank.rules.interbank_accounts)
     return (
-        bank.local_legs.where(CREDIT)
+        bank.thinned.local_legs.where(CREDIT)
         .join(bank.customer_accounts, "acid", "left_semi")
         .select(*LEG_KEY, wording("tran_particular").alias("wording"))
         .join(interbank.withColumn("label", F.lit(1)), SAME_TRANSACTION, "left")

@@ -23,7 +23,7 @@ def list_transfers(bank: Bank) -> DataFrame:
         .drop("last_acid")
         .join(_owners(bank, "payer"), "payer_acid")
     )
-    credits = bank.live_legs.where(CREDIT).selectExpr(
+    credits = bank.thinned.live_legs.where(CREDIT).selectExpr(
         *LEG_KEY, "rcre_time", "acid AS payee_acid", "tran_amt AS amount"
     )
     return (

@@ -1,0 +1,30 @@
+"""Keeping masses of repeated rows out of joins."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The share of repeats that is not worth a shuffle: six times the error of its estimate.
+TOLERATED_REPEATS = 0.05
+SKETCH_BITS = 14
+
+
+def thin_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once if many are repeats, and otherwise the rows as they are.
+
+    This is for joins whose result ignores repeats; rows with equal ``key`` must be copies. Copies
+    all go to one task of a join, and compress too well for Spark to see them as skew. Removing them
+    takes a shuffle, so a sketch of the keys first tells whether there is any need.
+    """
+    if _fits_a_broadcast(rows):
+        return rows
+    keys = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS))
+    size, distinct = rows.agg(F.count("*"), keys).collect()[0]
+    return rows.distinct() if size - distinct > TOLERATED_REPEATS * size else rows
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would give all of the rows to every task anyway."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, DEBIT, side_total
+from levybook.operators.copies import thin_out
 from levybook.operators.joins import distinct_values
 from levybook.sources.schemas import SAME_LEG, SOURCE_SCHEMAS, blanks_to_null, conform
 from levybook.storage.tables import PartitionedTable
@@ -21,7 +22,7 @@ class LedgerCopy:
         Rows with the same key are copies, so a stored leg never has to change. A back-dated leg
         therefore costs a look at the keys of its date, and no rewrite of that date.
         """
-        legs = blanks_to_null(conform(delivery, "htd"), "htd")
+        legs = blanks_to_null(thin_out(conform(delivery, "htd"), SAME_LEG), "htd")
         self.table.insert_new(legs, SAME_LEG, distinct_values(legs, "tran_date"))
 
     def control_totals(self) -> DataFrame:

@@ -26,12 +26,14 @@ def affected_run_dates(bank: Bank, late: Bank) -> list[date]:
     which affects the dates of the charges that the log names for that receipt. A late log row
     affects the date of the charge it names.
     """
-    revisited = with_matches(by_day(bank.collections), late.local_legs, SAME_LOCAL_TRANSACTION)
-    named = revisited.unionByName(by_day(late.collections))
-    debits = bank.posted_legs.where(DEBIT).selectExpr(
+    charge = ["chrg_tran_id", "coll_day"]
+    logged = by_day(bank.collections).select(*SAME_LOCAL_TRANSACTION, *charge).distinct()
+    revisited = with_matches(logged, late.local_legs, SAME_LOCAL_TRANSACTION)
+    named = revisited.select(charge).union(by_day(late.collections).select(charge))
+    debits = bank.thinned.posted_legs.where(DEBIT).selectExpr(
         "tran_date", "tran_id AS chrg_tran_id", "CAST(pstd_date AS DATE) AS coll_day"
     )
-    charged = with_matches(debits, named, ["chrg_tran_id", "coll_day"]).select("tran_date")
+    charged = with_matches(debits, named, charge).select("tran_date")
     return distinct_values(charged.union(late.posted_legs.select("tran_date")), "tran_date")
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from levybook.functions.accounts import branch_code, fits_patterns
 from levybook.functions.dates import dated_on
+from levybook.operators.copies import thin_out
 from levybook.rules import DEFAULT_RULES, AccountPatterns, Rules
 from levybook.session import apply_job_settings, run_together
-from levybook.sources.schemas import SOURCE_SCHEMAS, blanks_to_null, conform
+from levybook.sources.schemas import LEG_KEY, SOURCE_SCHEMAS, blanks_to_null, conform
 
 
 def source_path(data_dir: str, source: str) -> str:
@@ -57,6 +58,12 @@ class Bank:
         """The same bank with the ledger of some business dates only; prunes its partitions."""
         return self.replacing(htd=self.raw("htd").where(dated_on("tran_date", dates)))
 
+    @cached_property
+    def thinned(self) -> Bank:
+        """The same bank for joins that ignore repeats: its ledger holds no masses of copies."""
+        ledger = thin_out(self.raw("htd"), LEG_KEY)
+        return self if ledger is self.raw("htd") else self.replacing(htd=ledger)
+
     def check_schemas(self, *sources: str) -> None:
         """Open the named sources, or all, at once; raises `SchemaError` if one does not fit."""
         pending = [source for source in sources or SOURCE_SCHEMAS if source not in self._opened]

@@ -131,4 +131,4 @@ def charges_among(bank: Bank, debits: DataFrame, credits: DataFrame) -> DataFram
 
 def charged_debits(bank: Bank) -> DataFrame:
     """The debit side of `pair_charges` with its ``run_date``, at a cost linear in the ledger."""
-    return charges_among(bank, bank.posted_legs.where(DEBIT), levy_credits(bank))
+    return charges_among(bank, bank.thinned.posted_legs.where(DEBIT), levy_credits(bank))

@@ -33,10 +33,9 @@ def expand_legs(bank: Bank, links: DataFrame) -> DataFrame:
     accounts = bank.local_accounts.selectExpr(
         "internal_acid AS acid", "account_no AS foracid", "customer_id AS cif_id"
     )
-    legs = bank.local_legs.join(linked_transactions(links), SAME_LOCAL_TRANSACTION).distinct()
-    return legs.join(accounts, "acid").selectExpr(
-        "run_date", *SOURCE_SCHEMAS["htd"].names, "foracid", "cif_id"
-    )
+    legs = bank.thinned.local_legs.join(linked_transactions(links), SAME_LOCAL_TRANSACTION)
+    located = legs.distinct().join(accounts, "acid")
+    return located.selectExpr("run_date", *SOURCE_SCHEMAS["htd"].names, "foracid", "cif_id")
 
 
 def pick_senders(bank: Bank, links: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def pick_senders(bank: Bank, links: DataFrame) -> DataFrame:
     accounts = bank.local_accounts.withColumnRenamed("internal_acid", "acid").withColumn(
         "interbank", fits_patterns("account_no", bank.rules.interbank_accounts)
     )
-    debits = with_matches(bank.local_legs.where(DEBIT), links, SAME_LOCAL_TRANSACTION)
+    debits = with_matches(bank.thinned.local_legs.where(DEBIT), links, SAME_LOCAL_TRANSACTION)
     debited = debits.join(lookup_table(accounts, ["acid"], *greatest_account), "acid")
     return lookup_table(debited, SAME_LOCAL_TRANSACTION, *greatest_account)
 

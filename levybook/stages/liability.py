@@ -11,7 +11,7 @@ from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_LOCAL_TRANSACTION
 
 def credits_from(bank: Bank, threshold: int) -> DataFrame:
     """The live local credit legs of ``threshold`` or more."""
-    return bank.local_legs.where(CREDIT).where(F.col("tran_amt") >= threshold)
+    return bank.thinned.local_legs.where(CREDIT).where(F.col("tran_amt") >= threshold)
 
 
 def liable_receipts(bank: Bank, credits: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def liable_receipts(bank: Bank, credits: DataFrame) -> DataFrame:
     )
     paid_by = [*SAME_LOCAL_TRANSACTION, "customer_id"]
     owners = accounts.select("acid", "customer_id").distinct()
-    payers = lookup_table(bank.local_legs.where(DEBIT).join(owners, "acid"), paid_by)
+    payers = lookup_table(bank.thinned.local_legs.where(DEBIT).join(owners, "acid"), paid_by)
     return (
         credits.join(receivers, "acid")
         .join(payers, paid_by, "left_anti")

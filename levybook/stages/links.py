@@ -43,6 +43,11 @@ def receipt_attempts(log: DataFrame) -> DataFrame:
     return by_day(log).where(NAMES_A_RECEIPT)
 
 
+def _logged_links(collections: DataFrame) -> DataFrame:
+    """Each combination of a charge and a receipt that the collections name, once."""
+    return by_day(collections).selectExpr(*dict.fromkeys([*CHARGE_KEY, *RECEIPT_KEY])).distinct()
+
+
 def link_origins(charges: DataFrame, collections: DataFrame) -> DataFrame:
     """The distinct receipts behind each run date's charges on each ``acid``.
 
@@ -51,7 +56,7 @@ def link_origins(charges: DataFrame, collections: DataFrame) -> DataFrame:
     """
     keyed = with_charge_key(charges).selectExpr("run_date", "dr_acid AS acid", *CHARGE_KEY)
     dated, undated = keyed.where(NAMES_A_CHARGE).distinct(), keyed.where("coll_day IS NULL")
-    log = by_day(collections)
+    log = _logged_links(collections)
     linked = dated.join(log, CHARGE_KEY).selectExpr(*LINKS_SCHEMA.names)
     unlinked = dated.join(lookup_table(log, CHARGE_KEY), CHARGE_KEY, "left_anti")
     return stack_rows(linked, unlinked.unionByName(undated).select("run_date", "acid")).distinct()
@@ -69,4 +74,4 @@ def receipt_links(origins: DataFrame) -> DataFrame:
 def charged_receipts(charges: DataFrame, collections: DataFrame) -> DataFrame:
     """`receipt_links` of `link_origins`, skipping the work for the charges without a link."""
     keyed = with_charge_key(charges).selectExpr("run_date", *CHARGE_KEY).distinct()
-    return receipt_links(keyed.join(by_day(collections), CHARGE_KEY))
+    return receipt_links(keyed.join(_logged_links(collections), CHARGE_KEY))

@@ -87,7 +87,7 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
     """
     rules = bank.rules
     links = links.where(NAMES_A_RECEIPT)
-    credits = bank.local_legs.where(CREDIT).select(
+    credits = bank.thinned.local_legs.where(CREDIT).select(
         *SAME_LOCAL_LEG,
         "acid",
         "tran_amt",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.dates import day_of, timed_on
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
+from levybook.operators.copies import thin_out
 from levybook.operators.joins import distinct_values, stack_rows, with_matches, without_matches
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
@@ -69,6 +70,10 @@ def possible_charge_legs(bank: Bank) -> DataFrame:
     return legs.selectExpr(*CHARGE_LEG_SCHEMA.names)
 
 
+def _debits_of(legs: DataFrame) -> DataFrame:
+    return thin_out(legs.where(DEBIT), legs.columns)
+
+
 class ChargePairs(StreamJob):
     """Each pair of a levy credit and a debit once, added when its second leg arrives."""
 
@@ -89,7 +94,7 @@ class ChargePairs(StreamJob):
         credits = legs.where(CREDIT).selectExpr(
             *BATCH_KEY, "part_tran_srl_num AS cr_part_tran_srl_num", "acid AS cr_acid"
         )
-        debits = legs.where(DEBIT).selectExpr(
+        debits = _debits_of(legs).selectExpr(
             *BATCH_KEY,
             "part_tran_srl_num AS dr_part_tran_srl_num",
             "acid AS dr_acid",
@@ -138,7 +143,7 @@ class OriginLinks(StreamJob):
         if not run_dates:
             return
         legs = self.legs.read(run_dates)
-        charges = charges_among(self.bank, legs.where(DEBIT), legs.where(CREDIT))
+        charges = charges_among(self.bank, _debits_of(legs), legs.where(CREDIT))
         log = self.collections.read(day for run_date, day in postings if run_date in run_dates)
         self.links.replace(link_origins(charges, log))
 

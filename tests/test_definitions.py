@@ -22,6 +22,14 @@ FILED = [
     "backfill_summary_total",
 ]
 
+JOINING_THE_LEDGER = [
+    "daily_run",
+    "customer_transfers",
+    "missed_levies",
+    "orphan_collections",
+    "stream_charge_pairs",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_messy_rows(spark, messy_dir, name):
@@ -32,3 +40,10 @@ def test_on_messy_rows(spark, messy_dir, name):
 @pytest.mark.parametrize("name", FILED)
 def test_on_sample_tables(spark, small_dir, name):
     assert assert_matches_definition(QUERIES[name](spark, small_dir), name, small_dir) > 0
+
+
+@pytest.mark.parametrize("name", JOINING_THE_LEDGER)
+def test_with_the_plans_of_a_large_ledger(spark, configure, messy_dir, name):
+    """Nothing is broadcast, and the many repeated rows are thinned out before the joins."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_matches_definition(QUERIES[name](spark, messy_dir), name, messy_dir)
