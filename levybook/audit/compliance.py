@@ -1,6 +1,4 @@
-"""Receipts that were levied twice, wrongly, not at all or not yet."""
-
-from datetime import date
+"""Receipts that were levied twice, wrongly or not at all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +11,6 @@ from levybook.stages.legs import transactions_debiting
 from levybook.stages.liability import credits_from, liable_receipts
 from levybook.stages.links import RECEIPT_KEY, by_day, receipt_attempts
 from levybook.stages.receipts import DETAIL_KEY
-from levybook.storage.scratch import materialize
 
 
 def find_double_charges(bank: Bank) -> DataFrame:
@@ -86,69 +83,3 @@ def find_outstanding_refunds(bank: Bank, receipts: DataFrame) -> DataFrame:
         .withColumn("refund_due", (wrong_charges * bank.rules.levy).cast(TOTAL))
         .withColumn("outstanding", F.expr("refund_due - refunded").cast(TOTAL))
     )
-
-
-def age_uncollected_levy(bank: Bank, as_of: date) -> DataFrame:
-    """Per account, the receipts on which every attempt failed, by their age on ``as_of``."""
-    return (
-        receipt_attempts(bank.log)
-        .groupBy(*RECEIPT_KEY)
-        .agg(F.expr("bool_or(coll_flg <=> 'Y') AS collected"))
-        .where("NOT collected")
-        .withColumn("age", F.datediff(F.lit(as_of), "tran_date"))
-        .groupBy("foracid")
-        .agg(
-            F.count("*").alias("open_receipts"),
-            F.expr("count_if(age <= 7) AS days_0_7"),
-            F.expr("count_if(age > 7 AND age <= 30) AS days_8_30"),
-            F.expr("count_if(age > 30) AS days_over_30"),
-            F.min("tran_date").alias("oldest_receipt"),
-        )
-        .withColumn("levy_due", F.col("open_receipts") * bank.rules.levy)
-    )
-
-
-def find_branch_gaps(bank: Bank, least_expected: int = 10, shortfall: int = 4) -> DataFrame:
-    """Each branch's logged receipts on each day, against what its size and the day suggest.
-
-    A ``gap`` is a day that should have had ``least_expected`` receipts or more, and had over
-    ``shortfall`` times fewer. A silent day is the worst gap, so each branch is given every day.
-    """
-    branches = bank.local_accounts.where("length(sol_id) = 4").selectExpr(
-        "account_no AS foracid", "sol_id"
-    )
-    receipts = receipt_attempts(bank.log).select(RECEIPT_KEY).distinct()
-    per_account = receipts.groupBy("foracid", "tran_date").count().join(branches, "foracid")
-    counts = materialize(
-        per_account.groupBy("sol_id", "tran_date").agg(F.sum("count").alias("receipts"))
-    )
-    days = counts.groupBy("tran_date").agg(F.sum("receipts").alias("of_day"))
-    # One entry per calendar day, whatever the number of receipts.
-    calendar = days.selectExpr(
-        "struct(collect_list(struct(tran_date, of_day)) AS days, sum(of_day) AS overall)"
-    )
-    grid = (
-        counts.groupBy("sol_id")
-        .agg(F.sum("receipts").cast("decimal(18,0)").alias("of_branch"))
-        .withColumn("calendar", calendar.scalar())
-        .selectExpr(
-            "sol_id",
-            "of_branch",
-            "CAST(calendar.overall AS DECIMAL(18,0)) AS overall",
-            "inline(calendar.days)",
-        )
-    )
-    product, overall = F.col("of_branch") * F.col("of_day"), F.col("overall")
-    too_few = overall * F.col("receipts") * shortfall < product
-    gap = (product >= overall * least_expected) & too_few
-    return (
-        grid.join(counts, ["sol_id", "tran_date"], "left")
-        .fillna(0, "receipts")
-        .select(
-            "sol_id",
-            "tran_date",
-            "receipts",
-            (product.cast("double") / overall).alias("expected"),
-            gap.alias("gap"),
-        )
-    )

@@ -1,15 +1,21 @@
-"""Charges without a collection, collections without a charge, and links that lead nowhere."""
+"""What falls out at each step from levy credit to charge, collection and reported receipt."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.money import CREDIT, DEBIT
+from levybook.functions.money import CREDIT, DEBIT, total
 from levybook.operators.joins import lookup_table, with_matches
 from levybook.operators.running import as_of_join
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_LOCAL_LEG, SAME_LOCAL_TRANSACTION
+from levybook.sources.schemas import (
+    LEG_KEY,
+    LOCAL_LEG_KEY,
+    SAME_LOCAL_LEG,
+    SAME_LOCAL_TRANSACTION,
+    SAME_TRANSACTION,
+)
 from levybook.stages.charges import as_charges, charged_debits, levy_credits, mark_paired
 from levybook.stages.legs import pick_senders
 from levybook.stages.liability import credits_from
@@ -24,6 +30,32 @@ from levybook.stages.links import (
 from levybook.storage.scratch import materialize
 
 
+def find_unpaired_credits(bank: Bank) -> DataFrame:
+    """The distinct posted levy credits that pair with no debit, and so are never reported.
+
+    The posted debits of the transaction may add up to the credit without any being equal to it
+    ('LUMP_SUM'), there may be none ('NO_DEBIT'), or they may not fit in another way ('MISMATCH').
+    """
+    credits = levy_credits(bank).select(*LEG_KEY, "acid", "tran_amt").distinct()
+    posted = bank.thinned.posted_legs.where(DEBIT).select(credits.columns)
+    debits = materialize(with_matches(posted, credits, SAME_LOCAL_TRANSACTION).distinct())
+    on_known_accounts = debits.join(bank.core_accounts, "acid", "left_semi")
+    totals = lookup_table(
+        debits, SAME_TRANSACTION, F.count("*").alias("debits"), total("tran_amt").alias("debited")
+    )
+    reason = (
+        F.when(F.expr("debits IS NULL"), "NO_DEBIT")
+        .when(F.expr("debits > 1 AND debited = tran_amt"), "LUMP_SUM")
+        .otherwise("MISMATCH")
+    )
+    return (
+        mark_paired(credits, on_known_accounts)
+        .where("paired IS NOT TRUE")
+        .join(totals, SAME_TRANSACTION, "left")
+        .select(*credits.columns, reason.alias("reason"))
+    )
+
+
 def find_unmatched_charges(bank: Bank) -> DataFrame:
     """The distinct charges that no collection explains, with the nearest miss as ``reason``.
 

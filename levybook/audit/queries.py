@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levybook.audit import compliance, ledger, master_data, matching, parties, sampling
+from levybook.audit import collection, compliance, ledger, master_data, matching, parties, sampling
 from levybook.functions.dates import parse_run_date
 from levybook.sources.bank import Bank
 from levybook.stages.legs import expand_legs
@@ -14,6 +14,11 @@ from levybook.storage.scratch import materialize
 EXAMPLE_AGEING_DATE = date(2023, 11, 27)
 
 
+def unpaired_levy_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credits to a levy account that pair with no debit, with the reason."""
+    return matching.find_unpaired_credits(Bank.from_parquet(spark, data_dir))
+
+
 def unmatched_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levy charges that the collection log does not explain, with the reason."""
     return matching.find_unmatched_charges(Bank.from_parquet(spark, data_dir))
@@ -86,12 +91,17 @@ def uncollected_levy_ageing(
 ) -> DataFrame:
     """The levy that each account still owes, by its age on the run date."""
     bank = Bank.from_parquet(spark, data_dir)
-    return compliance.age_uncollected_levy(bank, parse_run_date(run_date))
+    return collection.age_uncollected_levy(bank, parse_run_date(run_date))
+
+
+def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts with uncollected levy on which money has arrived since the last attempt."""
+    return collection.find_retry_candidates(Bank.from_parquet(spark, data_dir))
 
 
 def branch_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's logged receipts per day, marking the days with far too few."""
-    return compliance.find_branch_gaps(Bank.from_parquet(spark, data_dir))
+    return collection.find_branch_gaps(Bank.from_parquet(spark, data_dir))
 
 
 def ambiguous_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,21 +92,21 @@ def pair_charges(bank: Bank) -> DataFrame:
     return named.selectExpr(*PAIRS_SCHEMA.names)
 
 
-def mark_paired(debits: DataFrame, credits: DataFrame) -> DataFrame:
-    """Add whether each debit leg is ``paired`` with one of the credits, without forming the pairs.
+def mark_paired(legs: DataFrame, opposite: DataFrame) -> DataFrame:
+    """Add whether each leg is ``paired`` with one of the opposite side, without forming the pairs.
 
-    Some credit has another leg number than the debit unless the least and the greatest both
-    equal it, so each batch shrinks to one row before the join. Null stands for false.
+    Some opposite leg has another leg number unless the least and the greatest both have the same,
+    so each batch shrinks to one row before the join. Null stands for false.
     """
     batches = lookup_table(
-        credits,
+        opposite,
         BATCH_KEY,
-        F.expr("min(part_tran_srl_num) AS first_credit"),
-        F.expr("max(part_tran_srl_num) AS last_credit"),
+        F.expr("min(part_tran_srl_num) AS first_opposite"),
+        F.expr("max(part_tran_srl_num) AS last_opposite"),
     )
-    return debits.join(batches, BATCH_KEY, "left").selectExpr(
-        "* EXCEPT (first_credit, last_credit)",
-        "part_tran_srl_num != first_credit OR part_tran_srl_num != last_credit AS paired",
+    return legs.join(batches, BATCH_KEY, "left").selectExpr(
+        "* EXCEPT (first_opposite, last_opposite)",
+        "part_tran_srl_num != first_opposite OR part_tran_srl_num != last_opposite AS paired",
     )
 
 

@@ -58,6 +58,11 @@ def messy_books(seed=1):
     for narrative in SETTLEMENTS * 3:
         when = at(day=chance.choice([date(2019, 9, 17), date(2019, 9, 18), DAY_BEFORE, DAY]))
         books.settlement(new_id(when), narrative, chance.choice(["50", "125.01"]), when)
+    for number in CUSTOMERS[:6]:
+        books.payment(new_id(at()), LEVY, number, 50)
+        books.leg("LUMP", int(number), "D", number, 50)
+    books.leg("LUMP", 7, "C", LEVY, 300)
+    books.payment("REMITTANCE", LEVY, TILL, 3000)
     _corrupt(books, chance)
     return books
 
