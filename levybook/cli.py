@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from string import Template
 
+from pyspark.sql import DataFrame
+
 from levybook.catalog import REPORTS, STREAMS
 from levybook.functions.dates import days_between, parse_run_date
 from levybook.plans.account_table import AccountTable
@@ -26,13 +28,17 @@ from levybook.sources.validation import validate_sources
 SHOWN_ROWS = 100
 
 
+def _show(rows: DataFrame) -> None:
+    rows.orderBy(rows.columns).show(SHOWN_ROWS, truncate=False)
+
+
 def daily(bank: Bank, options: Namespace) -> None:
     """Produce all outputs of one business date, or finish a run that stopped."""
     warehouse = Warehouse(bank.spark, options.output)
     day = parse_run_date(options.run_date)
     run_day(bank, warehouse, day, options.stop_after)
     if options.stop_after is None:
-        warehouse.control_totals([day]).show(SHOWN_ROWS, truncate=False)
+        _show(warehouse.control_totals([day]))
 
 
 def backfill(bank: Bank, options: Namespace) -> None:
@@ -45,12 +51,12 @@ def reload(bank: Bank, options: Namespace) -> None:
     """File again the dates that late ledger and log rows have changed."""
     late = Bank.from_parquet(bank.spark, options.late)
     changes = refile_late_rows(bank, Warehouse(bank.spark, options.output), late)
-    changes.where("rows_added + rows_removed > 0").show(SHOWN_ROWS, truncate=False)
+    _show(changes.where("rows_added + rows_removed > 0"))
 
 
 def validate(bank: Bank, options: Namespace) -> None:
     """Check the sources and copy their broken rows to a quarantine."""
-    validate_sources(bank, options.output).show(SHOWN_ROWS, truncate=False)
+    _show(validate_sources(bank, options.output))
 
 
 def merge_ledger(bank: Bank, options: Namespace) -> None:
@@ -81,7 +87,7 @@ def extract(bank: Bank, options: Namespace) -> None:
     """Copy the sources from their databases into the data folder."""
     tables = read_remote_tables(options.tables)
     checks = Extract(bank.spark, tables, options.data, options.since, options.connections).run()
-    checks.show(SHOWN_ROWS, truncate=False)
+    _show(checks)
     if not checks.where("NOT complete").isEmpty():
         raise SystemExit("The copy and the database differ in their number of rows")
 

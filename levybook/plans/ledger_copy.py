@@ -23,7 +23,8 @@ class LedgerCopy:
         therefore costs a look at the keys of its date, and no rewrite of that date.
         """
         legs = blanks_to_null(thin_out(conform(delivery, "htd"), SAME_LEG), "htd")
-        self.table.insert_new(legs, SAME_LEG, distinct_values(legs, "tran_date"))
+        dates = distinct_values(legs, "tran_date")
+        self.table.insert_new(legs.repartition(*SAME_LEG), SAME_LEG, dates)
 
     def control_totals(self) -> DataFrame:
         """Stored legs, transactions, late entries and side totals per bank and business date."""

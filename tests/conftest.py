@@ -1,11 +1,14 @@
 """The Spark session and the folders of source tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from levybook import build_session
+from levybook.catalog import QUERIES
+from levybook.storage.scratch import materialize
 from tests.support.books import Books
 from tests.support.messy import messy_books
 
@@ -46,6 +49,34 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def finished_queries():
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, finished_queries):
+    """Gives the result of a query, in a test that has one case for each query ``name``.
+
+    Small inputs leave most cores idle, so the first case runs the queries of all selected cases.
+    """
+
+    def run(name, data_dir):
+        return materialize(QUERIES[name](spark, data_dir))
+
+    def result(name, data_dir):
+        if request.function not in finished_queries:
+            cases = (item for item in request.session.items if item.function is request.function)
+            with ThreadPoolExecutor(4) as pool:
+                finished_queries[request.function] = {
+                    each: pool.submit(run, each, data_dir)
+                    for each in (case.callspec.params["name"] for case in cases)
+                }
+        return finished_queries[request.function][name].result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

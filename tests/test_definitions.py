@@ -32,18 +32,18 @@ JOINING_THE_LEDGER = [
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_rows(spark, messy_dir, name):
-    rows = assert_matches_definition(QUERIES[name](spark, messy_dir), name, messy_dir)
+def test_on_messy_rows(result_of, messy_dir, name):
+    rows = assert_matches_definition(result_of(name, messy_dir), name, messy_dir)
     assert rows > 0, "the input does not exercise the query"
 
 
 @pytest.mark.parametrize("name", FILED)
-def test_on_sample_tables(spark, small_dir, name):
-    assert assert_matches_definition(QUERIES[name](spark, small_dir), name, small_dir) > 0
+def test_on_sample_tables(result_of, small_dir, name):
+    assert assert_matches_definition(result_of(name, small_dir), name, small_dir) > 0
 
 
 @pytest.mark.parametrize("name", JOINING_THE_LEDGER)
-def test_with_the_plans_of_a_large_ledger(spark, configure, messy_dir, name):
+def test_with_the_plans_of_a_large_ledger(result_of, configure, messy_dir, name):
     """Nothing is broadcast, and the many repeated rows are thinned out before the joins."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    assert_matches_definition(QUERIES[name](spark, messy_dir), name, messy_dir)
+    assert_matches_definition(result_of(name, messy_dir), name, messy_dir)

@@ -14,5 +14,5 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query(result_of, empty_dir, name):
+    assert result_of(name, empty_dir).count() == FIXED_ROWS.get(name, 0)
