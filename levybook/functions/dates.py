@@ -37,7 +37,7 @@ def dated_on(day: str, days: Iterable[date]) -> Column:
 
 
 def timed_on(time: str, days: Iterable[date]) -> Column:
-    """Whether a local time falls on one of the days. Their span is a filter that a scan can use."""
+    """Whether a local time falls on one of the days. Their span is offered to the source."""
     if not (days := sorted(days)):
         return F.lit(False)
     span = f"TIMESTAMP_NTZ '{days[0]}' AND TIMESTAMP_NTZ '{days[-1]} 23:59:59.999999'"

@@ -163,7 +163,7 @@ def collections_on(bank: Bank, days: Sequence[date]) -> DataFrame:
 
 
 def receipts_charged_on(bank: Bank, run_dates: Sequence[date]) -> DataFrame:
-    """The levied receipts of some business dates, at a cost that follows those dates' rows.
+    """The levied receipts of some business dates, from as few dates of the ledger as possible.
 
     A receipt may be older than its charge, so the links are stored first to learn which other
     dates of the ledger are needed.

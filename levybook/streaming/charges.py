@@ -1,11 +1,12 @@
 """The stages of the daily run, fed continuously."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.dates import day_of, timed_on
+from levybook.functions.dates import day_of
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
 from levybook.operators.copies import thin_out
 from levybook.operators.joins import distinct_values, stack_rows, with_matches, without_matches
@@ -38,7 +39,6 @@ CHARGE_LEG_SCHEMA = columns(
     pstd_date=LOCAL_TIME,
 )
 
-# The days on which the debits of a business date were posted: a few rows for each date.
 POSTING_DAYS_SCHEMA = columns(tran_date=DATE, posting_day=DATE, year=DATE)
 
 COLLECTION_SCHEMA = columns(
@@ -70,6 +70,15 @@ def possible_charge_legs(bank: Bank) -> DataFrame:
     return legs.selectExpr(*CHARGE_LEG_SCHEMA.names)
 
 
+def _posting_days(legs: DataFrame) -> DataFrame:
+    """Each business date with each day on which its debits were posted.
+
+    The log knows a charge only by that day, so this tells which dates a log row can affect.
+    """
+    posted = legs.where(DEBIT).select("tran_date", day_of("pstd_date").alias("posting_day"))
+    return posted.dropna().distinct()
+
+
 def _debits_of(legs: DataFrame) -> DataFrame:
     return thin_out(legs.where(DEBIT), legs.columns)
 
@@ -138,7 +147,9 @@ class OriginLinks(StreamJob):
         new_collections = batch.where("collection IS NOT NULL").select("collection.*")
         run_dates = set(self.legs.record(new_legs).days)
         logged_days = self.collections.record(new_collections).days
-        postings = self._note_posting_days(new_legs)
+        posted = _posting_days(new_legs).withColumn("year", F.trunc("tran_date", "year"))
+        self.posting_days.insert_new(posted, posted.columns)
+        postings = self.posting_days.read().drop("year").collect()
         run_dates.update(run_date for run_date, day in postings if day in logged_days)
         if not run_dates:
             return
@@ -147,16 +158,6 @@ class OriginLinks(StreamJob):
         log = self.collections.read(day for run_date, day in postings if run_date in run_dates)
         self.links.replace(link_origins(charges, log))
 
-    def _note_posting_days(self, legs: DataFrame) -> list[tuple[date, date]]:
-        """Every business date with each day on which its debits were posted, these included.
-
-        The log knows a charge only by that day, so this tells which dates a log row can affect.
-        """
-        key = ["tran_date", "posting_day"]
-        posted = legs.where(DEBIT).withColumn("posting_day", day_of("pstd_date")).dropna(subset=key)
-        self.posting_days.insert_new(posted.withColumn("year", F.trunc("tran_date", "year")), key)
-        return self.posting_days.read().select(key).collect()
-
     def result(self) -> DataFrame:
         return self.links.read()
 
@@ -173,13 +174,18 @@ class DetailLoad(StreamJob):
         super().__init__(bank, root)
         self.detail = self._table("detail", DETAIL_SCHEMA, "week_date")
 
+    @cached_property
+    def _postings(self) -> list[tuple[date, date]]:
+        """Found once, so that each batch reads only its own dates of the ledger."""
+        return _posting_days(self.bank.posted_legs).collect()
+
     def select(self, arriving: Bank) -> DataFrame:
         return arriving.collections
 
     def apply(self, batch: DataFrame) -> None:
-        posting_days = distinct_values(batch, day_of("coll_date"))
-        posted = self.bank.posted_legs.where(DEBIT).where(timed_on("pstd_date", posting_days))
-        if not (run_dates := distinct_values(posted, "tran_date")):
+        logged_days = distinct_values(batch, day_of("coll_date"))
+        run_dates = {run_date for run_date, day in self._postings if day in logged_days}
+        if not run_dates:
             return
         charges = charged_debits(self.bank.on_dates(run_dates))
         with WorkingTable() as working:
