@@ -9,12 +9,14 @@ from levybook.operators.joins import lookup_table
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import LOCAL_TRANSACTION_KEY
 from levybook.stages.customers import with_state
+from levybook.stages.legs import expand_legs
 from levybook.stages.receipts import detail_rows
 
 
-def find_ambiguous_senders(legs: DataFrame) -> DataFrame:
+def find_ambiguous_senders(bank: Bank, links: DataFrame) -> DataFrame:
     """The levied transactions that debit several accounts: reported sender and largest payer."""
     transaction = ["run_date", *LOCAL_TRANSACTION_KEY]
+    legs = expand_legs(bank, links, "part_tran_type", "tran_amt")
     payers = legs.where(DEBIT).groupBy(*transaction, "acid", "foracid")
     return (
         payers.agg(total("tran_amt").alias("paid"))

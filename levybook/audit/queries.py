@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from levybook.audit import collection, compliance, ledger, master_data, matching, parties, sampling
 from levybook.functions.dates import parse_run_date
 from levybook.sources.bank import Bank
-from levybook.stages.legs import expand_legs
 from levybook.stages.receipts import all_links, levied_receipts
 from levybook.storage.scratch import materialize
 
@@ -107,7 +106,7 @@ def branch_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levied transactions with several payers, and whether the reported one paid most."""
     bank = Bank.from_parquet(spark, data_dir)
-    return parties.find_ambiguous_senders(expand_legs(bank, all_links(bank)))
+    return parties.find_ambiguous_senders(bank, all_links(bank))
 
 
 def bvn_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

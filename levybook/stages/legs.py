@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from levybook.functions.accounts import fits_patterns
 from levybook.functions.money import DEBIT
+from levybook.operators.copies import thin_out
 from levybook.operators.joins import lookup_table, restrict_to, with_matches
 from levybook.rules import AccountPatterns
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import (
+    LOCAL_LEG_KEY,
     LOCAL_TRANSACTION_KEY,
     SAME_LOCAL_TRANSACTION,
     SAME_TRANSACTION,
@@ -23,19 +25,36 @@ def transactions_debiting(bank: Bank, patterns: AccountPatterns) -> DataFrame:
     return lookup_table(debits, SAME_TRANSACTION)
 
 
+def debited_accounts(bank: Bank) -> DataFrame:
+    """The ``acid`` values that each local transaction debits, with few repeats.
+
+    A payroll may debit the same account once for every payee.
+    """
+    debits = bank.local_legs.where(DEBIT).select(*SAME_LOCAL_TRANSACTION, "acid")
+    return thin_out(debits, debits.columns)
+
+
 def linked_transactions(links: DataFrame) -> DataFrame:
     """The distinct ``run_date``, ``tran_date`` and ``tran_id`` of links."""
     return links.selectExpr("run_date", *LOCAL_TRANSACTION_KEY).distinct()
 
 
-def expand_legs(bank: Bank, links: DataFrame) -> DataFrame:
-    """Each live leg of the linked transactions, once per run date and local account."""
+def expand_legs(bank: Bank, links: DataFrame, *facts: str) -> DataFrame:
+    """Each live leg of the linked transactions, once per run date and local account.
+
+    If ``facts`` names some ledger columns, a leg brings only these besides its key and ``acid``.
+    """
+    wanted = [*LOCAL_LEG_KEY, "acid", *facts] if facts else SOURCE_SCHEMAS["htd"].names
     accounts = bank.local_accounts.selectExpr(
         "internal_acid AS acid", "account_no AS foracid", "customer_id AS cif_id"
     )
-    legs = bank.thinned.local_legs.join(linked_transactions(links), SAME_LOCAL_TRANSACTION)
-    located = legs.distinct().join(accounts, "acid")
-    return located.selectExpr("run_date", *SOURCE_SCHEMAS["htd"].names, "foracid", "cif_id")
+    return (
+        bank.thinned.local_legs.selectExpr(*wanted)
+        .join(linked_transactions(links), SAME_LOCAL_TRANSACTION)
+        .distinct()
+        .join(accounts, "acid")
+        .selectExpr("run_date", *wanted, "foracid", "cif_id")
+    )
 
 
 def pick_senders(bank: Bank, links: DataFrame) -> DataFrame:
@@ -55,7 +74,7 @@ def pick_senders(bank: Bank, links: DataFrame) -> DataFrame:
     accounts = bank.local_accounts.withColumnRenamed("internal_acid", "acid").withColumn(
         "interbank", fits_patterns("account_no", bank.rules.interbank_accounts)
     )
-    debits = with_matches(bank.thinned.local_legs.where(DEBIT), links, SAME_LOCAL_TRANSACTION)
+    debits = with_matches(debited_accounts(bank), links, SAME_LOCAL_TRANSACTION)
     debited = debits.join(lookup_table(accounts, ["acid"], *greatest_account), "acid")
     return lookup_table(debited, SAME_LOCAL_TRANSACTION, *greatest_account)
 

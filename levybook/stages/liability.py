@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.functions.money import CREDIT, DEBIT
+from levybook.functions.money import CREDIT
 from levybook.operators.joins import lookup_table
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import LOCAL_LEG_KEY, SAME_LOCAL_TRANSACTION
+from levybook.stages.legs import debited_accounts
 
 
 def credits_from(bank: Bank, threshold: int) -> DataFrame:
@@ -34,7 +35,7 @@ def liable_receipts(bank: Bank, credits: DataFrame) -> DataFrame:
     )
     paid_by = [*SAME_LOCAL_TRANSACTION, "customer_id"]
     owners = accounts.select("acid", "customer_id").distinct()
-    payers = lookup_table(bank.thinned.local_legs.where(DEBIT).join(owners, "acid"), paid_by)
+    payers = lookup_table(debited_accounts(bank).join(owners, "acid"), paid_by)
     return (
         credits.join(receivers, "acid")
         .join(payers, paid_by, "left_anti")

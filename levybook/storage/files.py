@@ -27,10 +27,19 @@ class Files:
 
     def names_in(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if there is no folder."""
+        return sorted(name for name in self._visible_names(folder) if name.startswith(prefix))
+
+    def any_name_in(self, folder: str) -> str | None:
+        """One name in a folder, however many it holds; None if it holds nothing."""
+        return next(self._visible_names(folder), None)
+
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        """Like Spark's readers, this passes over names that start with a dot or an underscore."""
         if not self.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if name.startswith(prefix))
+            return
+        for entry in self._system.listStatus(self._path(folder)):
+            if not (name := entry.getPath().getName()).startswith((".", "_")):
+                yield name
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""

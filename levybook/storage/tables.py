@@ -59,15 +59,15 @@ class PartitionedTable:
         """Make ``rows`` the content of their partitions and of ``values``; keep all others.
 
         Spark stages the files and swaps them in only when the whole job has succeeded. It passes
-        over a partition that gets no rows, so such a partition is then loaded as empty.
+        over a partition that gets no rows, so one whose old file is still there is loaded as empty.
         """
-        before = {value: self._data_files(value) for value in self._stored_among(values)}
+        folders = map(self._folder, self._stored_among(values))
+        old_files = {folder: self._files.any_name_in(folder) for folder in folders}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        for value, files in before.items():
-            if self._data_files(value) == files:
-                empty = self._no_rows().drop(self.partition)
-                empty.write.mode("overwrite").parquet(self._folder(value))
+        for folder, name in old_files.items():
+            if name and self._files.exists(f"{folder}/{name}"):
+                self._no_rows().drop(self.partition).write.mode("overwrite").parquet(folder)
 
     def insert_new(
         self, rows: DataFrame, key: Sequence[str], values: Iterable[PartitionValue] | None = None
@@ -105,9 +105,6 @@ class PartitionedTable:
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition}={value}"
 
-    def _data_files(self, value: str) -> list[str]:
-        return self._files.names_in(self._folder(value), "part-")
-
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)

@@ -24,7 +24,7 @@ def read_stream(
     """
     path = source_path(data_dir, source)
     files = Files(spark, path)
-    if any(not name.startswith(("_", ".")) for name in files.names_in(path)):
+    if files.any_name_in(path):
         conform(spark.read.parquet(path), source)
     if files.is_file(path):
         # Spark follows a single file only if its path is written as a pattern.
