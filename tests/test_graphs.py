@@ -8,9 +8,24 @@ import pytest
 
 from levybook.operators.components import connected_components, strong_components
 from levybook.operators.walks import earliest_arrivals, page_rank
+from levybook.storage.scratch import WorkingTable
 from tests.support.compare import keyed, listed
 
 
+@pytest.fixture(autouse=True)
+def losing_executors(spark, monkeypatch):
+    """Drops all shuffle output and cached blocks between the passes, as a lost executor would."""
+    environment, store = spark._jsc.sc().env(), WorkingTable.store
+
+    def lose_and_store(table, rows):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        return store(table, rows)
+
+    monkeypatch.setattr(WorkingTable, "store", lose_and_store)
+
+
 def random_edges(nodes, count):
     chance = random.Random(nodes)
     return [(chance.randrange(nodes), chance.randrange(nodes)) for _ in range(count)]
