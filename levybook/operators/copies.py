@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 TOLERATED_REPEATS = 0.05
 SKETCH_BITS = 14
 
+# Large groups of copies keep their share in a sample, while rows that merely come twice do not.
+INSPECTED_SHARE = 0.02
+
 
 def thin_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each row once if many are repeats, and otherwise the rows as they are.
+    """Each row once if there are masses of copies, and otherwise the rows as they are.
 
     This is for joins whose result ignores repeats; rows with equal ``key`` must be copies. Copies
     all go to one task of a join, and compress too well for Spark to see them as skew. Removing them
-    takes a shuffle, so a sketch of the keys first tells whether there is any need.
+    takes a shuffle, so a sample first tells whether there is any need. It only chooses the plan:
+    every distinct row is kept either way.
     """
     if _fits_a_broadcast(rows):
         return rows
     keys = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), SKETCH_BITS))
-    size, distinct = rows.agg(F.count("*"), keys).collect()[0]
+    size, distinct = rows.sample(INSPECTED_SHARE, seed=0).agg(F.count("*"), keys).collect()[0]
     return rows.distinct() if size - distinct > TOLERATED_REPEATS * size else rows
 
 

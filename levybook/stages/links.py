@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from levybook.operators.copies import thin_out
 from levybook.operators.joins import lookup_table, stack_rows
 from levybook.sources.schemas import DATE, LONG, TEXT, columns
 
@@ -44,8 +45,9 @@ def receipt_attempts(log: DataFrame) -> DataFrame:
 
 
 def _logged_links(collections: DataFrame) -> DataFrame:
-    """Each combination of a charge and a receipt that the collections name, once."""
-    return by_day(collections).selectExpr(*dict.fromkeys([*CHARGE_KEY, *RECEIPT_KEY])).distinct()
+    """The charge and the receipt that each collection names, with few repeats."""
+    named = by_day(collections).selectExpr(*dict.fromkeys([*CHARGE_KEY, *RECEIPT_KEY]))
+    return thin_out(named, named.columns)
 
 
 def link_origins(charges: DataFrame, collections: DataFrame) -> DataFrame:

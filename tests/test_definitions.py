@@ -7,6 +7,7 @@ import pytest
 import levybook
 from levybook.catalog import QUERIES
 from tests.support.compare import assert_matches_definition
+from tests.support.messy import CUSTOMERS, messy_books
 
 DEFINED = {path.stem for path in Path(levybook.__file__).parent.glob("*/sql/*.sql")}
 STATED = [name for name in QUERIES if name in DEFINED]
@@ -42,8 +43,23 @@ def test_on_sample_tables(result_of, small_dir, name):
     assert assert_matches_definition(result_of(name, small_dir), name, small_dir) > 0
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(tmp_path_factory):
+    """The messy books, with one levied receipt booked hundreds of times over."""
+    books = messy_books()
+    for _ in range(300):
+        books.levied("FLOOD", CUSTOMERS[3], CUSTOMERS[4])
+    return books.write(tmp_path_factory.mktemp("flooded"))
+
+
 @pytest.mark.parametrize("name", JOINING_THE_LEDGER)
-def test_with_the_plans_of_a_large_ledger(result_of, configure, messy_dir, name):
-    """Nothing is broadcast, and the many repeated rows are thinned out before the joins."""
+def test_with_the_plans_of_a_large_ledger(result_of, configure, flooded_dir, name):
+    """Nothing is broadcast, and the masses of copies are thinned out before the joins."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_matches_definition(result_of(name, flooded_dir), name, flooded_dir)
+
+
+def test_the_flooded_ledger_is_indeed_thinned_out(spark, configure, flooded_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    assert_matches_definition(result_of(name, messy_dir), name, messy_dir)
+    bank = levybook.Bank.from_parquet(spark, flooded_dir)
+    assert bank.thinned.ledger.count() == bank.raw("htd").distinct().count()
