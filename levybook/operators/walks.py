@@ -53,7 +53,7 @@ def page_rank(
         size = max(nodes.count(), 1)
         direct = _shares(weights, nodes, damping)
         pooled = direct.groupBy(F.lit(POOL).alias("src"), "dst").agg(F.sum("share") / size)
-        held = edges.sparkSession.range(0, 1, 1, 1).selectExpr(f"{POOL}L AS src", "1D AS held")
+        held = edges.sparkSession.range(POOL, POOL + 1, 1, 1).selectExpr("id AS src", "1D AS held")
         with _joiner(graph.store(direct.union(pooled)), lane_rows) as with_edges:
             for iteration in range(1, iterations + 1):
                 arriving = with_edges(held).groupBy(F.col("dst").alias("src"))
