@@ -1,9 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from levybook.storage.files import OwnFolder
 
@@ -48,6 +50,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_scratch_table(rows)[1]
 
 
+def materialize_parts(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """`materialize` the union of any number of parts, each computed before the next is asked for."""
+    folder = OwnFolder(spark, shared_folder(spark), "levybook-scratch")
+    nothing = spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
+    nothing.select("row.*").write.parquet(folder.path)
+    folder.discard_at_exit()
+    for part in parts:
+        part.write.mode("append").parquet(folder.path)
+    return spark.read.schema(schema).parquet(folder.path)
+
+
 class WorkingTable:
     """Successive versions of one intermediate result, of which only the latest is kept.
 
