@@ -16,6 +16,9 @@ TOLERANCE = 1e-3
 REMEMBERED_STEPS = 10
 MAX_STEPS = 2000
 
+# Every feature is taken to occur in this many average rows besides its own.
+PRIOR_ROWS = 5
+
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
@@ -42,20 +45,26 @@ class OrdinalModel:
 def fit_ordinal(
     features: Ragged, ratings: np.ndarray, dimensions: int, lasso: float, ridge: float
 ) -> OrdinalModel:
-    """The model of greatest penalised likelihood. Its grades are the ratings that occur."""
+    """The model of greatest penalised likelihood. Its grades are the ratings that occur.
+
+    The lasso is adaptive (Zou, 2006): it is divided by the cube of each feature's `_relevance`. A
+    rare word that always comes with one grade thus keeps a large weight, and common words get none.
+    """
     grades, ranks = np.unique(ratings, return_inverse=True)
     weights = np.zeros(dimensions)
     if len(grades) == 1:
         return OrdinalModel(grades, np.zeros(0), weights)
+    counts = np.bincount(features.values, minlength=dimensions)
+    lassos = lasso / np.maximum(_relevance(features, ranks, counts), 1e-6) ** 3
     # No row pulls on a weight with a force above 1, so rarer features would stay at zero.
-    used = np.bincount(features.values, minlength=dimensions) > lasso
+    used = counts > np.maximum(lassos, 1)
     kept = features.where(used[features.values])
     compact = Ragged((np.cumsum(used) - 1)[kept.values], kept.offsets)
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     prior = np.log(below / (1 - below))
     cuts = len(prior)
     # Counting the rows that each parameter touches evens out the curvature.
-    scale = 1 / np.sqrt(np.r_[np.full(cuts, len(ranks)), np.bincount(compact.values)])
+    scale = 1 / np.sqrt(np.r_[np.full(cuts, len(ranks)), counts[used]])
     loss = negative_log_likelihood(compact, ranks, ridge)
 
     def scaled(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -63,12 +72,18 @@ def fit_ordinal(
         return value, gradient * scale
 
     start = np.r_[prior[0], np.log(np.diff(prior)), np.zeros(used.sum())]
-    penalties = np.r_[np.zeros(cuts), np.full(used.sum(), lasso)]
+    penalties = np.r_[np.zeros(cuts), lassos[used]]
     best = minimize_with_lasso(scaled, start / scale, penalties * scale) * scale
     weights[used] = best[cuts:]
     return OrdinalModel(grades, _thresholds(best[:cuts]), weights)
 
 
+def _relevance(features: Ragged, ranks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many standard deviations the rows with each feature lie from the mean rank."""
+    deviations = np.repeat((ranks - ranks.mean()) / ranks.std(), features.lengths())
+    return np.abs(np.bincount(features.values, deviations, len(counts))) / (counts + PRIOR_ROWS)
+
+
 def _thresholds(free: np.ndarray) -> np.ndarray:
     """The first threshold and the logarithms of the gaps: whatever they are, the order holds."""
     return np.cumsum(np.r_[free[0], np.exp(free[1:])])

@@ -65,8 +65,8 @@ def train_quality_model(
     ratings: DataFrame,
     max_examples: int = 8_000,
     max_features: int = 4_000_000,
-    lasso: float = 1.0,
-    ridge: float = 0.01,
+    lasso: float = 0.1,
+    ridge: float = 0.02,
 ) -> OrdinalModel:
     """Fit the ``grade`` of ``ratings`` to the ``text`` of the document with the same ``doc_id``.
 
