@@ -87,7 +87,9 @@ class JointEvidence:
         return (linear - root) / (2 * square)
 
     def allows(self, threshold: float, miss_rate: float) -> np.ndarray:
-        """False where the likelihood ratio rules out a similarity of ``threshold`` or more."""
+        """False where sizes or likelihood ratio rule out a similarity of ``threshold`` or more."""
+        lesser = np.minimum(self.share, 1 - self.share)
+        feasible = lesser / (1 - lesser) >= threshold - 1e-9
         estimate = self.estimate()
         ratio = self.log_likelihood(threshold) - self.log_likelihood(estimate)
-        return (estimate >= threshold) | (ratio >= math.log(miss_rate))
+        return feasible & ((estimate >= threshold) | (ratio >= math.log(miss_rate)))
