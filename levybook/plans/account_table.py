@@ -1,29 +1,53 @@
 """The stored account dimension, refreshed from each day's snapshot."""
 
+import json
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from levybook.sources.bank import Bank
 from levybook.stages.customers import ACCOUNT_SCHEMA, describe_accounts
+from levybook.storage.files import Files
 from levybook.storage.tables import PartitionedTable
 
-# Part of the stored layout: an account must stay in its bucket for the life of a table.
-BUCKETS = 16
+ACCOUNTS_PER_BUCKET = 50_000
+
+# The least number of buckets, which is also that of a table without a properties file.
+FEWEST_BUCKETS = 16
 
 
 class AccountTable:
-    """One reporting row per local account. An account that leaves the snapshot keeps its row."""
+    """One reporting row per local account. An account that leaves the snapshot keeps its row.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A changed account rewrites its bucket. The number of ``buckets`` is fixed by the first load, by
+    default from the number of accounts, and is stored with the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         schema = StructType([*ACCOUNT_SCHEMA, StructField("bucket", IntegerType())])
         self._table = PartitionedTable(spark, path, schema, "bucket")
+        self._wanted_buckets = buckets
 
     def refresh(self, bank: Bank) -> None:
         """Insert new accounts and update changed ones; an unchanged snapshot rewrites no file."""
-        rows = describe_accounts(bank).withColumn("bucket", F.pmod(F.hash("account_no"), BUCKETS))
-        self._table.upsert(rows, ["account_no"])
+        bucket = F.pmod(F.hash("account_no"), self._buckets(bank))
+        self._table.upsert(describe_accounts(bank).withColumn("bucket", bucket), ["account_no"])
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self._table.read().drop("bucket")
+
+    def _buckets(self, bank: Bank) -> int:
+        path = f"{self._table.path}/_properties.json"
+        files = Files(bank.spark, path)
+        if files.exists(path):
+            return json.loads(files.read_text(path))["buckets"]
+        if self._table.partitions():
+            return FEWEST_BUCKETS
+        buckets = self._wanted_buckets or max(
+            FEWEST_BUCKETS, math.ceil(bank.local_accounts.count() / ACCOUNTS_PER_BUCKET)
+        )
+        files.write_text(path, json.dumps({"buckets": buckets}))
+        return buckets

@@ -20,9 +20,13 @@ class Progress:
         pending = [step for step in steps if step not in self.done]
         if pending:
             return pending
-        self._save([])
+        self.reset()
         return list(steps)
 
+    def reset(self) -> None:
+        """Forget the finished steps, because what they stored is out of date."""
+        self._save([])
+
     def mark(self, step: str) -> None:
         """Record that a step's output is committed."""
         self._save([*self.done, step])

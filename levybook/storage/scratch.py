@@ -33,8 +33,7 @@ def new_location(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_folder(spark), f"levybook-{label}").path
 
 
-def _write_scratch_table(rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
-    spark = rows.sparkSession
+def _write_scratch_table(rows: DataFrame, spark: SparkSession) -> tuple[OwnFolder, DataFrame]:
     folder = OwnFolder(spark, shared_folder(spark), "levybook-scratch")
     rows.write.parquet(folder.path)
     folder.discard_at_exit()
@@ -47,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells the planner the true size of the rows, so a later join
     broadcasts them only if they really are small.
     """
-    return _write_scratch_table(rows)[1]
+    return _write_scratch_table(rows, rows.sparkSession)[1]
 
 
 def materialize_parts(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
@@ -70,9 +69,12 @@ class WorkingTable:
     def __init__(self) -> None:
         self._folder: OwnFolder | None = None
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Materialize the next version, which may be computed from the current one."""
-        folder, stored = _write_scratch_table(rows)
+    def store(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+        """Materialize the next version, which may be computed from the current one.
+
+        It is read back in the session ``reader``, by default in its own.
+        """
+        folder, stored = _write_scratch_table(rows, reader or rows.sparkSession)
         self.drop()
         self._folder = folder
         return stored

@@ -1,50 +1,72 @@
 """Partitioned Parquet tables whose loads can be repeated safely."""
 
+import json
+import posixpath
 import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from levybook.operators.joins import distinct_values, without_matches
-from levybook.storage.files import Files
+from levybook.storage.files import Files, OwnFolder, drafts_in
 from levybook.storage.scratch import WorkingTable
 
-PartitionValue = date | int | str
+PartitionValue = date | int | str | None
 
 ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
+# Spark's name for the partition of the rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Commit(NamedTuple):
+    """A replacement that counts as made: the hidden folder with its rows, and what it changes."""
+
+    drafts: str
+    loaded: list[str]
+    emptied: list[str]
+
 
 class PartitionedTable:
     """A Parquet folder with one subfolder per value of a date or bucket column.
 
-    Any Spark job can read it with ``spark.read.parquet(path)``. It takes one writer at a time.
+    It takes one writer at a time. A replacement is written in full and recorded in the file
+    ``_commit`` before any old row is touched. If it is stopped after that, `read` takes those
+    partitions from the recorded copy, and the next write finishes it. Between writes, any Spark
+    job can read the table with ``spark.read.parquet(path)``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
         self.partition = partition
         self._files = Files(spark, path)
+        self._commit_file = f"{self.path}/_commit"
 
     def partitions(self) -> set[str]:
         """The partition values that are stored, as text."""
-        prefix = f"{self.partition}="
-        return {name.removeprefix(prefix) for name in self._files.names_in(self.path, prefix)}
+        commit = self._unfinished()
+        return self._values_in(self.path).union(commit.loaded if commit else ())
 
     def read(self, values: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The rows of some partitions, or of all. Other partitions are not even listed."""
-        if values is None:
-            folders = [self.path] if self._files.exists(self.path) else []
-        else:
-            folders = [self._folder(value) for value in self._stored_among(values)]
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(folders)).selectExpr(*self.schema.names)
+        commit = self._unfinished()
+        if values is None and not commit and self._files.exists(self.path):
+            return self._scan(self.path, [self.path])
+        wanted = self.partitions() if values is None else self._stored_among(values)
+        sources = {self.path: wanted}
+        if commit:
+            drafts = f"{self.path}/{commit.drafts}"
+            waiting = wanted & self._values_in(drafts)
+            sources = {self.path: wanted.difference(waiting, commit.emptied), drafts: waiting}
+        parts = [self._scan_values(root, values) for root, values in sources.items() if values]
+        return reduce(DataFrame.union, parts) if parts else self._no_rows()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored.
@@ -52,22 +74,35 @@ class PartitionedTable:
         A job commits whatever lies in its attempt's staging folder. With an attempt number of its
         own, that cannot include the files of an earlier load that was killed.
         """
+        self.recover()
         writer = self._writer(rows).option(ATTEMPT_SETTING, secrets.randbits(31))
         writer.mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, values: Iterable[PartitionValue] = ()) -> None:
-        """Make ``rows`` the content of their partitions and of ``values``; keep all others.
-
-        Spark stages the files and swaps them in only when the whole job has succeeded. It passes
-        over a partition that gets no rows, so one whose old file is still there is loaded as empty.
-        """
-        folders = map(self._folder, self._stored_among(values))
-        old_files = {folder: self._files.any_name_in(folder) for folder in folders}
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-        for folder, name in old_files.items():
-            if name and self._files.exists(f"{folder}/{name}"):
-                self._no_rows().drop(self.partition).write.mode("overwrite").parquet(folder)
+        """Make ``rows`` the content of their partitions and of ``values``, all at once."""
+        if not self._files.exists(self.path):
+            with drafts_in(self.spark, posixpath.dirname(self.path) or ".") as drafts:
+                self._writer(rows).parquet(drafts.path)
+                drafts.publish(drafts.path, self.path)
+            return
+        drafts = OwnFolder(self.spark, self.path, "_drafts")
+        try:
+            self._writer(rows).parquet(drafts.path)
+            self.recover()
+            loaded = self._values_in(drafts.path)
+            emptied = self._stored_among(values) - loaded
+        except BaseException:
+            drafts.discard()
+            raise
+        commit = Commit(posixpath.basename(drafts.path), sorted(loaded), sorted(emptied))
+        self._files.write_text(self._commit_file, json.dumps(commit._asdict()))
+        self._finish(commit)
+        drafts.discard()
+
+    def recover(self) -> None:
+        """Finish a replacement that was stopped after it was recorded. Its hidden copy stays."""
+        if commit := self._unfinished():
+            self._finish(commit)
 
     def insert_new(
         self, rows: DataFrame, key: Sequence[str], values: Iterable[PartitionValue] | None = None
@@ -77,8 +112,9 @@ class PartitionedTable:
         ``rows`` lies within the partitions ``values``, if those are given. Its keys hold no nulls,
         and its rows with equal keys are copies.
         """
-        new = rows.selectExpr(*self.schema.names).join(self.read(values), list(key), "left_anti")
-        self.append(new.distinct())
+        self.recover()
+        once = rows.selectExpr(*self.schema.names).dropDuplicates(list(key))
+        self.append(once.join(self.read(values), list(key), "left_anti"))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], values: Iterable[PartitionValue] | None = None
@@ -90,26 +126,74 @@ class PartitionedTable:
         """
         occupied = self.partitions() if values is None else self._stored_among(values)
         if not occupied:
-            self.append(rows)
+            self.replace(rows)
             return
         with WorkingTable() as working:
             changes = working.store(without_matches(rows, self.read(occupied), self.schema.names))
+            self.recover()
             if touched := distinct_values(changes, self.partition):
                 kept = without_matches(self.read(touched), changes, key)
                 self.replace(kept.unionByName(changes), touched)
 
+    def compact(self, values: Iterable[PartitionValue] | None = None, most_loads: int = 1) -> None:
+        """Rewrite the partitions whose files come from more than ``most_loads`` loads."""
+
+        def loads(value: str) -> int:
+            # Spark names a file part-<task>-<UUID of the load>...
+            names = self._files.names_in(self._folder(self.path, value), "part-")
+            return len({name.split("-")[2] for name in names})
+
+        stored = self.partitions() if values is None else self._stored_among(values)
+        if crowded := [value for value in stored if loads(value) > most_loads]:
+            self.replace(self._worth_keeping(self.read(crowded)), crowded)
+
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _unfinished(self) -> Commit | None:
+        text = self._files.exists(self._commit_file) and self._files.read_text(self._commit_file)
+        return Commit(**json.loads(text)) if text else None
+
+    def _finish(self, commit: Commit) -> None:
+        """Bring a recorded replacement into place. This can be stopped and repeated at any point."""
+        drafts = f"{self.path}/{commit.drafts}"
+        waiting, stored = self._values_in(drafts), self._values_in(self.path)
+        for value in waiting - stored:
+            self._files.publish(self._folder(drafts, value), self._folder(self.path, value))
+        if waiting & stored:
+            writer = self._writer(self._scan_values(drafts, waiting & stored)).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for value in commit.emptied:
+            nothing = self._no_rows().drop(self.partition)
+            nothing.write.mode("overwrite").parquet(self._folder(self.path, value))
+        self._files.write_text(self._commit_file, "")
+
+    def _values_in(self, root: str) -> set[str]:
+        prefix = f"{self.partition}="
+        return {name.removeprefix(prefix) for name in self._files.names_in(root, prefix)}
+
     def _stored_among(self, values: Iterable[PartitionValue]) -> set[str]:
         stored = self.partitions()
-        return stored and stored & set(map(str, values))
+        return stored and stored & {NULL_PARTITION if v is None else str(v) for v in values}
+
+    def _folder(self, root: str, value: str) -> str:
+        return f"{root}/{self.partition}={value}"
+
+    def _scan_values(self, root: str, values: Iterable[str]) -> DataFrame:
+        return self._scan(root, [self._folder(root, value) for value in sorted(values)])
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition}={value}"
+    def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing merges small partitions and splits a busy one, so files have even sizes."""
         typed = rows.selectExpr(*self.schema.names).to(self.schema)
-        return typed.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        return self._laid_out(typed).write.partitionBy(self.partition)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing merges small partitions and splits a busy one, so files have even sizes."""
+        return rows.hint("rebalance", self.partition)

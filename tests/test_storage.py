@@ -1,6 +1,7 @@
 """Tables, reports and scratch space: what a load changes, and what it must leave alone."""
 
 import csv
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -58,6 +59,31 @@ def test_a_failed_load_changes_nothing(table, frame):
     assert listed(table.read()) == LOADED
 
 
+@pytest.mark.parametrize("lost", [[], [DAY], [DAY_BEFORE, DAY]])
+def test_a_load_killed_during_the_swap_is_seen_whole_and_finished_later(table, frame, monkeypatch, lost):
+    def killed(self, commit):
+        for day in lost:
+            shutil.rmtree(f"{table.path}/day={day}")
+        raise OSError("killed")
+
+    new = [(None, 5, "d"), (DAY, 4, "c")]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(PartitionedTable, "_finish", killed)
+        table.replace(frame(*new), [DAY_BEFORE])
+    assert listed(table.read()) == new
+    assert listed(table.read([DAY, DAY_BEFORE])) == new[1:]
+    table.upsert(frame((DAY, 6, "e")), ["key"])
+    assert listed(table.spark.read.parquet(table.path), *SCHEMA.names) == [*new, (DAY, 6, "e")]
+
+
+def test_compacting_rewrites_only_the_crowded_partitions(table, frame):
+    untouched = data_files(f"{table.path}/day={DAY_BEFORE}")
+    table.append(frame(LOADED[1]))
+    table.compact()
+    assert listed(table.read()) == [*LOADED[:2], *LOADED[1:]]
+    assert len(data_files(table.path) - untouched) == len(data_files(table.path)) - 1 == 1
+
+
 def test_insert_new_adds_each_new_key_once_and_rewrites_nothing(table, frame):
     files, new = data_files(table.path), (DAY, 4, "c")
     table.insert_new(frame(LOADED[1], new, new), ["key"], [DAY])
