@@ -16,7 +16,13 @@ from levybook.sources.schemas import (
     SAME_LOCAL_TRANSACTION,
     SAME_TRANSACTION,
 )
-from levybook.stages.charges import as_charges, charged_debits, levy_credits, mark_paired
+from levybook.stages.charges import (
+    CHARGE_LEG,
+    as_charges,
+    charged_debits,
+    levy_credits,
+    mark_paired,
+)
 from levybook.stages.legs import pick_senders
 from levybook.stages.liability import credits_from
 from levybook.stages.links import (
@@ -37,8 +43,8 @@ def find_unpaired_credits(bank: Bank) -> DataFrame:
     ('LUMP_SUM'), there may be none ('NO_DEBIT'), or they may not fit in another way ('MISMATCH').
     """
     credits = levy_credits(bank).select(*LEG_KEY, "acid", "tran_amt").distinct()
-    posted = bank.thinned.posted_legs.where(DEBIT).select(credits.columns)
-    debits = materialize(with_matches(posted, credits, SAME_LOCAL_TRANSACTION).distinct())
+    posted = bank.posted_legs.where(DEBIT).select(credits.columns).distinct()
+    debits = materialize(with_matches(posted, credits, SAME_LOCAL_TRANSACTION))
     on_known_accounts = debits.join(bank.core_accounts, "acid", "left_semi")
     totals = lookup_table(
         debits, SAME_TRANSACTION, F.count("*").alias("debits"), total("tran_amt").alias("debited")
@@ -106,7 +112,8 @@ def find_orphan_collections(bank: Bank) -> DataFrame:
     The row may not name its charge in full ('INCOMPLETE'), name a debit that pairs with no levy
     credit ('UNPAIRED'), or name a debit that the ledger lacks ('NO_CHARGE').
     """
-    debits = mark_paired(bank.thinned.ledger.where(DEBIT), levy_credits(bank))
+    legs = bank.ledger.where(DEBIT).select(*CHARGE_LEG, "pstd_flg").distinct()
+    debits = mark_paired(legs, levy_credits(bank))
     known = lookup_table(
         with_charge_key(as_charges(bank, debits, "paired", "pstd_flg")),
         CHARGE_KEY,
@@ -158,7 +165,8 @@ def explain_dropped_receipts(bank: Bank, links: DataFrame) -> DataFrame:
         .when(F.expr("has_sender IS NULL"), "NO_SENDER")
     )
     return (
-        links.join(legs.dropDuplicates(SAME_LOCAL_LEG), SAME_LOCAL_LEG, "left")
+        links.join(legs, SAME_LOCAL_LEG, "left")
+        .distinct()
         .join(accounts, "foracid", "left")
         .join(senders, SAME_LOCAL_TRANSACTION, "left")
         .select("run_date", *RECEIPT_KEY, reason.alias("reason"))

@@ -57,13 +57,14 @@ def describe_receipts(bank: Bank) -> DataFrame:
         )
     )
     credits = bank.ledger.where(CREDIT).where(F.col("bank_id") == bank.rules.country)
-    legs = credits.select(*SAME_LOCAL_LEG, "tran_amt", "rcre_time").dropDuplicates(SAME_LOCAL_LEG)
+    legs = credits.select(*SAME_LOCAL_LEG, "tran_amt", "rcre_time")
     accounts = with_segment(bank.local_accounts, bank).selectExpr(
         "account_no AS foracid", "account_type", "segment"
     )
     return (
-        outcomes.join(record, ["foracid", "tran_date"])
-        .join(legs, SAME_LOCAL_LEG, "left")
+        outcomes.join(legs, SAME_LOCAL_LEG, "left")
+        .distinct()
+        .join(record, ["foracid", "tran_date"])
         .join(accounts, "foracid", "left")
     )
 

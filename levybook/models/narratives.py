@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, DEBIT
 from levybook.models.classifier import learn_and_score
-from levybook.operators.joins import restrict_to
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import LEG_KEY, LOCAL_LEG_KEY, SAME_TRANSACTION
 from levybook.stages.legs import transactions_debiting
@@ -41,12 +40,13 @@ def label_credits(bank: Bank) -> DataFrame:
     """
     interbank = transactions_debiting(bank, bank.rules.interbank_accounts)
     return (
-        bank.thinned.local_legs.where(CREDIT)
+        bank.local_legs.where(CREDIT)
+        .select(*LEG_KEY, "acid", "tran_particular")
+        .distinct()
         .join(bank.customer_accounts, "acid", "left_semi")
         .select(*LEG_KEY, wording("tran_particular").alias("wording"))
         .join(interbank.withColumn("label", F.lit(1)), SAME_TRANSACTION, "left")
         .fillna(0, "label")
-        .distinct()
     )
 
 
@@ -91,7 +91,7 @@ def rate_unlisted_accounts(bank: Bank) -> DataFrame:
     halfway = scores.groupBy("label").agg(mean_score).agg(F.avg("mean_score")).scalar()
     own_accounts = bank.core_accounts.where(F.col("cif_id") == bank.rules.house_customer)
     return (
-        restrict_to(bank.local_legs.where(DEBIT), own_accounts, "acid")
+        bank.local_legs.where(DEBIT)
         .select("acid", *SAME_TRANSACTION)
         .distinct()
         .join(scores.where("label = 0"), SAME_TRANSACTION)

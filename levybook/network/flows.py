@@ -32,7 +32,9 @@ def trace_foreign_funds(bank: Bank, transfers: DataFrame) -> DataFrame:
     """
     from_abroad = transactions_debiting(bank, bank.rules.correspondent_accounts)
     starts = (
-        bank.thinned.live_legs.where(CREDIT)
+        bank.live_legs.where(CREDIT)
+        .groupBy(*SAME_TRANSACTION, "acid")
+        .agg(F.min("rcre_time").alias("rcre_time"))
         .join(from_abroad, SAME_TRANSACTION, "left_semi")
         .join(bank.customer_accounts, "acid", "left_semi")
         .selectExpr("acid AS node", "rcre_time AS arrival")

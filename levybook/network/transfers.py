@@ -23,13 +23,13 @@ def list_transfers(bank: Bank) -> DataFrame:
         .drop("last_acid")
         .join(_owners(bank, "payer"), "payer_acid")
     )
-    credits = bank.thinned.live_legs.where(CREDIT).selectExpr(
+    credits = bank.live_legs.where(CREDIT).selectExpr(
         *LEG_KEY, "rcre_time", "acid AS payee_acid", "tran_amt AS amount"
     )
     return (
-        credits.join(payers, SAME_TRANSACTION)
+        credits.distinct()
+        .join(payers, SAME_TRANSACTION)
         .where("payee_acid != payer_acid")
-        .distinct()
         .join(_owners(bank, "payee"), "payee_acid")
         .selectExpr(*LEG_KEY, "rcre_time", *PAIR, "payer_customer", "payee_customer", "amount")
     )

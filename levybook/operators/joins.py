@@ -81,8 +81,8 @@ class SaltedSide:
     ):
         self._keys = list(keys)
         lanes = F.ceil(F.count("*") / lane_rows).alias("_lanes")
-        crowded = lookup_table(rows, keys, lanes).where("_lanes > 1")
-        self._crowded = None if crowded.isEmpty() else materialize(crowded)
+        crowded = materialize(lookup_table(rows, keys, lanes).where("_lanes > 1"))
+        self._crowded = None if crowded.isEmpty() else crowded
         self._join_keys = self._keys if self._crowded is None else [*keys, "_lane"]
         self._rows = self._in_lanes(rows, F.pmod(F.xxhash64(*spread_by), "_lanes"))
 

@@ -6,17 +6,17 @@ in the shared folder every few steps.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count, islice
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.operators.joins import SaltedSide
+from levybook.operators.joins import SaltedSide, stack_rows
 from levybook.storage.scratch import WorkingTable, materialize
 
 EDGES_PER_LANE = 200_000
 
-# The state is saved after this many steps, which is then the most that a lost executor costs.
+# A PageRank is saved after this many steps, which is then the most that a lost executor costs.
 STEPS_PER_TABLE = 5
 
 # The number of the extra node through which a PageRank shares scores among all nodes.
@@ -103,26 +103,22 @@ def earliest_arrivals(
     reached = state.store(first.selectExpr("src", "0 AS hops", "arrival", "true AS improved"))
     with WorkingTable() as graph:
         moves = graph.store(edges.select("src", "dst", "time").where("time IS NOT NULL"))
-        nodes = moves.select("dst").union(reached.select("src")).distinct()
-        moves = graph.store(moves.union(nodes.selectExpr("dst AS src", "dst", "NULL AS time")))
         with _joiner(moves, lane_rows) as with_edges:
             hops = count(1)
-            while not reached.where("improved").isEmpty():
-                for hop in islice(hops, STEPS_PER_TABLE):
-                    reached = _take_hop(with_edges(reached), hop)
-                reached = state.store(reached)
+            while not (frontier := reached.where("improved")).isEmpty():
+                taken = with_edges(frontier.select("src", "arrival")).where("time > arrival")
+                reached = state.store(_take_hop(reached, taken, next(hops)))
     return reached.selectExpr("src AS node", "hops", "arrival")
 
 
-def _take_hop(moves: DataFrame, hop: int) -> DataFrame:
-    """What each node knows after a hop. By its move without a time it keeps what it knew."""
+def _take_hop(reached: DataFrame, taken: DataFrame, hop: int) -> DataFrame:
+    """What each node knows after the edges that were ``taken`` in a hop."""
+    arriving = taken.selectExpr("dst AS src", f"{hop} AS hops", "time")
     return (
-        moves.where("time IS NULL OR (improved AND time > arrival)")
-        .groupBy(F.col("dst").alias("src"))
-        .agg(
-            F.expr(f"min(if(time IS NULL, hops, {hop})) AS hops"),
-            F.expr("min(coalesce(time, arrival)) AS earliest"),
-            F.expr("min(arrival) FILTER (WHERE time IS NULL) AS known"),
+        stack_rows(reached.selectExpr("src", "hops", "arrival AS known"), arriving)
+        .groupBy("src")
+        .agg(*(F.min(name).alias(name) for name in ("hops", "known", "time")))
+        .selectExpr(
+            "src", "hops", "least(known, time) AS arrival", "NOT arrival <=> known AS improved"
         )
-        .selectExpr("src", "hops", "earliest AS arrival", "NOT earliest <=> known AS improved")
     )

@@ -10,18 +10,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# What the jobs ask of any session that has no value of its own.
-JOB_SETTINGS = {
+# The jobs are right in any session, but fastest with these settings. They never change a session.
+SETTINGS = {
     # A few accounts hold much of any ledger. Splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark measures skew in compressed bytes, and the rows of a hot key compress far better.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Ledger keys compress so well that Spark's least task, a megabyte, would leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-}
-
-# What only the one who starts a session can set.
-START_SETTINGS = {
+    # Streams remember every row, however late its repeat may come, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # The jobs run the same plans for date after date; let them share their compiled code.
@@ -40,14 +41,7 @@ def build_session(
     builder = SparkSession.builder.appName("levybook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def apply_job_settings(spark: SparkSession) -> None:
-    """Give the session those of the `JOB_SETTINGS` that nobody has set yet."""
-    for name, value in JOB_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(

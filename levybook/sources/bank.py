@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.accounts import branch_code, fits_patterns
 from levybook.functions.dates import dated_on
-from levybook.operators.copies import thin_out
+from levybook.operators.joins import restrict_to
 from levybook.rules import DEFAULT_RULES, AccountPatterns, Rules
-from levybook.session import apply_job_settings, run_together
-from levybook.sources.schemas import LEG_KEY, SOURCE_SCHEMAS, blanks_to_null, conform
+from levybook.session import run_together
+from levybook.sources.schemas import SOURCE_SCHEMAS, blanks_to_null, conform
+
+LIVE = "pstd_flg = 'Y' AND del_flg NOT IN ('Y', '')"
 
 
 def source_path(data_dir: str, source: str) -> str:
@@ -28,17 +30,14 @@ class Bank:
     ``load`` returns a source by name, so the tables may be files, catalog tables
     (``Bank(spark, spark.table)``) or anything else Spark reads. A source is opened and checked
     against its schema on first use. In every view, empty text has become null.
-
-    Opening a bank gives the session the `JOB_SETTINGS` that it has no value for.
     """
 
     def __init__(
         self, spark: SparkSession, load: Callable[[str], DataFrame], rules: Rules = DEFAULT_RULES
     ):
-        apply_job_settings(spark)
         self.spark = spark
         self.rules = rules
-        self._load = load
+        self._load = cache(load)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -50,7 +49,7 @@ class Bank:
         """The same bank with other rows for some sources, such as a stream or a part of them."""
         return Bank(
             self.spark,
-            lambda source: sources[source] if source in sources else self.raw(source),
+            lambda source: sources[source] if source in sources else self._load(source),
             self.rules,
         )
 
@@ -58,11 +57,18 @@ class Bank:
         """The same bank with the ledger of some business dates only; prunes its partitions."""
         return self.replacing(htd=self.raw("htd").where(dated_on("tran_date", dates)))
 
-    @cached_property
-    def thinned(self) -> Bank:
-        """The same bank for joins that ignore repeats: its ledger holds no masses of copies."""
-        ledger = thin_out(self.raw("htd"), LEG_KEY)
-        return self if ledger is self.raw("htd") else self.replacing(htd=ledger)
+    def logged_on(self, days: Iterable[date]) -> Bank:
+        """The same bank with the log of some collection days only.
+
+        Of a log that is partitioned by ``coll_day``, as an extract stores it, no other day is read.
+        """
+        log = self._load("stamp_duty")
+        day = "coll_day" if "coll_day" in log.columns else "coll_date"
+        return self.replacing(stamp_duty=log.where(dated_on(f"CAST({day} AS DATE)", days)))
+
+    def with_ids(self, source: str, wanted: DataFrame) -> Bank:
+        """The same bank with only those rows of ledger or log whose ``tran_id`` is ``wanted``."""
+        return self.replacing(**{source: restrict_to(self.raw(source), wanted, "tran_id")})
 
     def check_schemas(self, *sources: str) -> None:
         """Open the named sources, or all, at once; raises `SchemaError` if one does not fit."""
@@ -98,7 +104,7 @@ class Bank:
     @cached_property
     def live_legs(self) -> DataFrame:
         """The legs that were posted and are known not to be deleted."""
-        return self.table("htd", "pstd_flg = 'Y' AND del_flg NOT IN ('Y', '')")
+        return self.table("htd", LIVE)
 
     @cached_property
     def local_legs(self) -> DataFrame:

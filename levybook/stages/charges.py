@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
-from levybook.operators.joins import SaltedSide, lookup_table, restrict_to
-from levybook.sources.bank import Bank
+from levybook.operators.joins import SaltedSide, lookup_table, restrict_to, with_matches
+from levybook.sources.bank import LIVE, Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 
 # Legs that are equal in these columns belong to one charge or one batch of charges.
 BATCH_KEY = ["tran_id", "tran_date", "tran_amt"]
 
+# All that a charge needs of a leg.
+CHARGE_LEG = [*BATCH_KEY, "part_tran_srl_num", "acid", "pstd_date"]
+
 CREDITS_PER_LANE = 256
 
 PAIRS_SCHEMA = columns(
@@ -69,7 +72,8 @@ def pair_legs(
 def pair_charges(bank: Bank) -> DataFrame:
     """One row per levy credit and matching debit, with the facts of both legs and accounts.
 
-    Repeated ledger rows multiply. Jobs that only need the charged side use `charged_debits`.
+    Repeated ledger rows multiply, so both sides get their accounts first and are paired last. Jobs
+    that only need the charged side use `charged_debits`.
     """
 
     def side(legs: DataFrame, prefix: str) -> DataFrame:
@@ -86,10 +90,11 @@ def pair_charges(bank: Bank) -> DataFrame:
         "schm_type AS account_type",
         "cif_id AS dr_customer_id",
     )
-    pairs = pair_legs(side(levy_credits(bank), "cr"), side(bank.posted_legs.where(DEBIT), "dr"))
+    credits = side(levy_credits(bank), "cr")
+    debits = with_matches(side(bank.posted_legs.where(DEBIT), "dr"), credits, BATCH_KEY)
+    pairs = pair_legs(credits.join(credited, "cr_acid"), debits.join(debited, "dr_acid"))
     shared = (f"{name} AS {prefix}_{name}" for prefix in ("cr", "dr") for name in BATCH_KEY)
-    named = pairs.join(credited, "cr_acid").join(debited, "dr_acid").selectExpr("*", *shared)
-    return named.selectExpr(*PAIRS_SCHEMA.names)
+    return pairs.selectExpr("*", *shared).selectExpr(*PAIRS_SCHEMA.names)
 
 
 def mark_paired(legs: DataFrame, opposite: DataFrame) -> DataFrame:
@@ -130,5 +135,11 @@ def charges_among(bank: Bank, debits: DataFrame, credits: DataFrame) -> DataFram
 
 
 def charged_debits(bank: Bank) -> DataFrame:
-    """The debit side of `pair_charges` with its ``run_date``, at a cost linear in the ledger."""
-    return charges_among(bank, bank.thinned.posted_legs.where(DEBIT), levy_credits(bank))
+    """Each debit of `pair_charges` once, with its ``run_date``, at a cost linear in the ledger."""
+    debits = bank.posted_legs.where(DEBIT).select(CHARGE_LEG).distinct()
+    return charges_among(bank, debits, levy_credits(bank))
+
+
+def live_charges(bank: Bank) -> DataFrame:
+    """The `charged_debits` that really took money: neither they nor their credit were deleted."""
+    return charged_debits(bank.replacing(htd=bank.raw("htd").where(LIVE)))

@@ -29,14 +29,21 @@ def choose_bvns(bvns: DataFrame) -> DataFrame:
     ``strict_bvn``, for senders, passes over the word NULL. ``lenient_bvn``, for receivers, does
     not, so there that word beats any digits.
     """
-    return lookup_table(
-        bvns,
-        ["customer_id"],
+    return bvns.groupBy("customer_id").agg(
         F.max(F.when(~spells_null("bvn"), F.col("bvn"))).alias("strict_bvn"),
         F.max("bvn").alias("lenient_bvn"),
     )
 
 
+def verified_accounts(bank: Bank) -> DataFrame:
+    """The local accounts with the two numbers that `choose_bvns` gives their customers.
+
+    Spark drops this join from any plan that uses neither number. Rebalancing frees the join from the
+    aggregate's partitioning, so that a customer with very many accounts can be split.
+    """
+    return bank.local_accounts.join(choose_bvns(bank.bvns).hint("rebalance"), "customer_id", "left")
+
+
 def count_customer_records(bank: Bank) -> DataFrame:
     """How many of each customer's records call it a firm, and how many an individual."""
     return lookup_table(
@@ -69,6 +76,5 @@ def with_state(
 
 def describe_accounts(bank: Bank) -> DataFrame:
     """One row per local account, with branch, state, customer segment and verification number."""
-    accounts = with_state(with_segment(bank.local_accounts, bank), bank)
-    verified = accounts.join(choose_bvns(bank.bvns), "customer_id", "left")
-    return verified.withColumnRenamed("strict_bvn", "bvn").selectExpr(*ACCOUNT_SCHEMA.names)
+    accounts = with_state(with_segment(verified_accounts(bank), bank), bank)
+    return accounts.withColumnRenamed("strict_bvn", "bvn").selectExpr(*ACCOUNT_SCHEMA.names)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from levybook.functions.accounts import fits_patterns
 from levybook.functions.money import DEBIT
-from levybook.operators.copies import thin_out
 from levybook.operators.joins import lookup_table, restrict_to, with_matches
 from levybook.rules import AccountPatterns
 from levybook.sources.bank import Bank
@@ -16,7 +15,7 @@ from levybook.sources.schemas import (
     SAME_TRANSACTION,
     SOURCE_SCHEMAS,
 )
-from levybook.stages.customers import choose_bvns
+from levybook.stages.customers import verified_accounts
 
 
 def transactions_debiting(bank: Bank, patterns: AccountPatterns) -> DataFrame:
@@ -26,12 +25,8 @@ def transactions_debiting(bank: Bank, patterns: AccountPatterns) -> DataFrame:
 
 
 def debited_accounts(bank: Bank) -> DataFrame:
-    """The ``acid`` values that each local transaction debits, with few repeats.
-
-    A payroll may debit the same account once for every payee.
-    """
-    debits = bank.local_legs.where(DEBIT).select(*SAME_LOCAL_TRANSACTION, "acid")
-    return thin_out(debits, debits.columns)
+    """Each ``acid`` that a local transaction debits, once, though a payroll debits it per payee."""
+    return bank.local_legs.where(DEBIT).select(*SAME_LOCAL_TRANSACTION, "acid").distinct()
 
 
 def linked_transactions(links: DataFrame) -> DataFrame:
@@ -49,9 +44,9 @@ def expand_legs(bank: Bank, links: DataFrame, *facts: str) -> DataFrame:
         "internal_acid AS acid", "account_no AS foracid", "customer_id AS cif_id"
     )
     return (
-        bank.thinned.local_legs.selectExpr(*wanted)
-        .join(linked_transactions(links), SAME_LOCAL_TRANSACTION)
+        bank.local_legs.selectExpr(*wanted)
         .distinct()
+        .join(linked_transactions(links), SAME_LOCAL_TRANSACTION)
         .join(accounts, "acid")
         .selectExpr("run_date", *wanted, "foracid", "cif_id")
     )
@@ -61,18 +56,20 @@ def pick_senders(bank: Bank, links: DataFrame) -> DataFrame:
     """One row per linked transaction that debits a local account.
 
     The sender is the debited account with the greatest number, as ``account_no``, ``customer_id``,
-    ``account_name`` and ``sol_id``. ``interbank`` tells whether any debited account is a clearing
-    account. Neither depends on the run date, so one aggregate serves all dates and both questions.
+    ``account_name``, ``sol_id`` and ``strict_bvn``. ``interbank`` tells whether any debited account
+    is a clearing account. Neither depends on the run date, so one aggregate serves all dates.
     """
     greatest_account = [
         F.expr("max(account_no) AS account_no"),
         F.expr("max_by(customer_id, account_no) AS customer_id"),
         F.expr("max_by(account_name, account_no) AS account_name"),
         F.expr("max_by(sol_id, account_no) AS sol_id"),
+        F.expr("max_by(strict_bvn, account_no) AS strict_bvn"),
         F.expr("bool_or(interbank) AS interbank"),
     ]
-    accounts = bank.local_accounts.withColumnRenamed("internal_acid", "acid").withColumn(
-        "interbank", fits_patterns("account_no", bank.rules.interbank_accounts)
+    clearing = fits_patterns("account_no", bank.rules.interbank_accounts)
+    accounts = verified_accounts(bank).withColumns(
+        {"acid": F.col("internal_acid"), "interbank": clearing}
     )
     debits = with_matches(debited_accounts(bank), links, SAME_LOCAL_TRANSACTION)
     debited = debits.join(lookup_table(accounts, ["acid"], *greatest_account), "acid")
@@ -86,8 +83,7 @@ def _senders_by_run_date(bank: Bank, links: DataFrame) -> DataFrame:
 
 def profile_senders(bank: Bank, links: DataFrame) -> DataFrame:
     """The sender of each linked transaction, with customer, name and verification number."""
-    senders = _senders_by_run_date(bank, links).join(choose_bvns(bank.bvns), "customer_id", "left")
-    return senders.selectExpr(
+    return _senders_by_run_date(bank, links).selectExpr(
         "run_date",
         "bank_id",
         *LOCAL_TRANSACTION_KEY,

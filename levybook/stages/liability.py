@@ -11,12 +11,13 @@ from levybook.stages.legs import debited_accounts
 
 
 def credits_from(bank: Bank, threshold: int) -> DataFrame:
-    """The live local credit legs of ``threshold`` or more."""
-    return bank.thinned.local_legs.where(CREDIT).where(F.col("tran_amt") >= threshold)
+    """Each live local credit leg of ``threshold`` or more, once."""
+    credits = bank.local_legs.where(CREDIT).where(F.col("tran_amt") >= threshold)
+    return credits.select(*LOCAL_LEG_KEY, "acid", "tran_amt", "pstd_date").distinct()
 
 
 def liable_receipts(bank: Bank, credits: DataFrame) -> DataFrame:
-    """Each of the credits once that lies on a levied account and that its owner did not pay.
+    """The credits that lie on a levied account and that its owner did not pay.
 
     Merchants settle in bulk, so their account is not levied. A leg with several account numbers
     is given the least.
@@ -40,5 +41,4 @@ def liable_receipts(bank: Bank, credits: DataFrame) -> DataFrame:
         credits.join(receivers, "acid")
         .join(payers, paid_by, "left_anti")
         .selectExpr(*LOCAL_LEG_KEY, "account_no", "customer_id", "tran_amt AS amount")
-        .distinct()
     )

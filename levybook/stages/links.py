@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from levybook.operators.copies import thin_out
 from levybook.operators.joins import lookup_table, stack_rows
 from levybook.sources.schemas import DATE, LONG, TEXT, columns
 
@@ -45,13 +44,12 @@ def receipt_attempts(log: DataFrame) -> DataFrame:
 
 
 def _logged_links(collections: DataFrame) -> DataFrame:
-    """The charge and the receipt that each collection names, with few repeats."""
-    named = by_day(collections).selectExpr(*dict.fromkeys([*CHARGE_KEY, *RECEIPT_KEY]))
-    return thin_out(named, named.columns)
+    """The charge and the receipt that each collection names, once."""
+    return by_day(collections).selectExpr(*dict.fromkeys([*CHARGE_KEY, *RECEIPT_KEY])).distinct()
 
 
-def link_origins(charges: DataFrame, collections: DataFrame) -> DataFrame:
-    """The distinct receipts behind each run date's charges on each ``acid``.
+def link_origins(charges: DataFrame, collections: DataFrame, *per: str) -> DataFrame:
+    """The distinct receipts behind each run date's charges on each ``acid``, and ``per`` charge key.
 
     A charge that no collection explains gives a row with null receipt columns. The two halves of
     that outer join are written apart so that Spark may split a hot key on either side.
@@ -59,9 +57,10 @@ def link_origins(charges: DataFrame, collections: DataFrame) -> DataFrame:
     keyed = with_charge_key(charges).selectExpr("run_date", "dr_acid AS acid", *CHARGE_KEY)
     dated, undated = keyed.where(NAMES_A_CHARGE).distinct(), keyed.where("coll_day IS NULL")
     log = _logged_links(collections)
-    linked = dated.join(log, CHARGE_KEY).selectExpr(*LINKS_SCHEMA.names)
+    linked = dated.join(log, CHARGE_KEY).selectExpr(*LINKS_SCHEMA.names, *per)
     unlinked = dated.join(lookup_table(log, CHARGE_KEY), CHARGE_KEY, "left_anti")
-    return stack_rows(linked, unlinked.unionByName(undated).select("run_date", "acid")).distinct()
+    unexplained = unlinked.unionByName(undated).select("run_date", "acid", *per)
+    return stack_rows(linked, unexplained).distinct()
 
 
 def receipt_links(origins: DataFrame) -> DataFrame:

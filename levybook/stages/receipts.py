@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from levybook.functions import codes
-from levybook.functions.dates import day_of, timed_on
+from levybook.functions.dates import day_of
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
 from levybook.operators.joins import distinct_values
 from levybook.sources.bank import Bank
@@ -22,12 +22,12 @@ from levybook.sources.schemas import (
     columns,
 )
 from levybook.stages.charges import charged_debits
-from levybook.stages.customers import choose_bvns
+from levybook.stages.customers import verified_accounts
 from levybook.stages.legs import pick_senders
 from levybook.stages.links import NAMES_A_RECEIPT, charged_receipts
 from levybook.storage.scratch import materialize
 
-RECEIPT_SOURCES = ("htd", "gam", "stamp_duty", "accounts_dly")
+RECEIPT_SOURCES = ("htd", "gam", "stamp_duty", "accounts_dly", "rpt_customer_bvn")
 
 DETAIL_KEY = [
     "week_date",
@@ -68,18 +68,20 @@ RECEIPTS_SCHEMA = columns(
     category=TEXT,
     account_type=IntegerType(),
     receiving_bank_account_name=TEXT,
+    receiving_bvn=TEXT,
     receiver_customer=TEXT,
     receiver_branch=TEXT,
     debited_account=TEXT,
     sender_account_number=TEXT,
     sender_account_name=TEXT,
+    sender_bvn=TEXT,
     sender_customer=TEXT,
     sender_branch=TEXT,
 )
 
 
 def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
-    """One row of `RECEIPTS_SCHEMA` for each link that can be reported.
+    """One row of `RECEIPTS_SCHEMA` for each of the distinct ``links`` that can be reported.
 
     The link must name a live credit leg on a local account of a levied type, in a transaction
     that has a sender. ``week_date`` is the run date. ``sender_account_number`` is the
@@ -87,7 +89,7 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
     """
     rules = bank.rules
     links = links.where(NAMES_A_RECEIPT)
-    credits = bank.thinned.local_legs.where(CREDIT).select(
+    credits = bank.local_legs.where(CREDIT).select(
         *SAME_LOCAL_LEG,
         "acid",
         "tran_amt",
@@ -97,13 +99,15 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
         codes.payment_type("pstd_user_id", "tran_particular", rules).alias("payment_type"),
     )
     receivers = (
-        bank.local_accounts.where(F.col("account_type").isin(list(rules.account_type_codes)))
+        verified_accounts(bank)
+        .where(F.col("account_type").isin(list(rules.account_type_codes)))
         .withColumn("account_type", codes.account_type_code("account_type", "currency", rules))
         .selectExpr(
             "account_no AS foracid",
             "internal_acid AS acid",
             "account_type",
             "account_name AS receiving_bank_account_name",
+            "lenient_bvn AS receiving_bvn",
             "customer_id AS receiver_customer",
             "sol_id AS receiver_branch",
         )
@@ -111,6 +115,7 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
     senders = pick_senders(bank, links).selectExpr(
         *SAME_LOCAL_TRANSACTION,
         "interbank",
+        "strict_bvn",
         "account_no AS debited_account",
         "account_name AS sender_account_name",
         "customer_id AS sender_customer",
@@ -118,8 +123,8 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
     )
     from_customer = F.col("sender_customer") != rules.house_customer
     return (
-        credits.join(links, SAME_LOCAL_LEG)
-        .dropDuplicates([*links.columns, "acid"])
+        credits.dropDuplicates(SAME_LOCAL_LEG)
+        .join(links, SAME_LOCAL_LEG)
         .join(senders, SAME_LOCAL_TRANSACTION)
         .join(receivers, ["foracid", "acid"])
         .withColumnsRenamed(
@@ -135,6 +140,7 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
             {
                 "category": codes.category("cash", "payment_type", "pos", "interbank", rules),
                 "sender_account_number": F.when(from_customer, F.col("debited_account")),
+                "sender_bvn": F.when(from_customer, F.col("strict_bvn")),
             }
         )
         .selectExpr(*RECEIPTS_SCHEMA.names)
@@ -157,11 +163,6 @@ def receipts_of_stored_links(bank: Bank, links: DataFrame) -> DataFrame:
     return build_receipts(bank.on_dates(distinct_values(links, "tran_date")), links)
 
 
-def collections_on(bank: Bank, days: Sequence[date]) -> DataFrame:
-    """The collections of some days; only these can explain the charges posted on those days."""
-    return bank.collections.where(timed_on("coll_date", days))
-
-
 def receipts_charged_on(bank: Bank, run_dates: Sequence[date]) -> DataFrame:
     """The levied receipts of some business dates, from as few dates of the ledger as possible.
 
@@ -171,26 +172,13 @@ def receipts_charged_on(bank: Bank, run_dates: Sequence[date]) -> DataFrame:
     bank.check_schemas(*RECEIPT_SOURCES)
     charged = bank.on_dates(run_dates)
     posting_days = distinct_values(charged.posted_legs.where(DEBIT), day_of("pstd_date"))
-    links = charged_receipts(charged_debits(charged), collections_on(bank, posting_days))
+    links = charged_receipts(charged_debits(charged), bank.logged_on(posting_days).collections)
     return receipts_of_stored_links(bank, materialize(links))
 
 
 def detail_rows(bank: Bank, receipts: DataFrame, *extra_columns: str) -> DataFrame:
     """Receipts in the regulator's layout, `DETAIL_SCHEMA`, followed by ``extra_columns``."""
-    bvns = choose_bvns(bank.bvns)
-    of_receivers = bvns.selectExpr("customer_id AS receiver_customer", "lenient_bvn")
-    of_senders = bvns.selectExpr("customer_id AS sender_customer", "strict_bvn")
-    return (
-        receipts.join(of_receivers, "receiver_customer", "left")
-        .join(of_senders, "sender_customer", "left")
-        .withColumns(
-            {
-                "receiving_bvn": F.col("lenient_bvn"),
-                "sender_bvn": F.expr("if(sender_account_number IS NULL, NULL, strict_bvn)"),
-                "account_class": F.lit(bank.rules.account_class),
-                "country": F.lit(bank.rules.country),
-                "le_book": F.lit(bank.rules.book),
-            }
-        )
-        .selectExpr(*DETAIL_SCHEMA.names, *extra_columns)
-    )
+    rules = bank.rules
+    fixed = {"account_class": rules.account_class, "country": rules.country, "le_book": rules.book}
+    completed = receipts.withColumns({name: F.lit(value) for name, value in fixed.items()})
+    return completed.selectExpr(*DETAIL_SCHEMA.names, *extra_columns)

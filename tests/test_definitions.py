@@ -54,12 +54,6 @@ def flooded_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("name", JOINING_THE_LEDGER)
 def test_with_the_plans_of_a_large_ledger(result_of, configure, flooded_dir, name):
-    """Nothing is broadcast, and the masses of copies are thinned out before the joins."""
+    """Nothing is broadcast, and there are masses of copies."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert_matches_definition(result_of(name, flooded_dir), name, flooded_dir)
-
-
-def test_the_flooded_ledger_is_indeed_thinned_out(spark, configure, flooded_dir):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    bank = levybook.Bank.from_parquet(spark, flooded_dir)
-    assert bank.thinned.ledger.count() == bank.raw("htd").distinct().count()

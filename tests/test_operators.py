@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from levybook.operators import joins
-from levybook.operators.copies import thin_out
 from levybook.operators.ranking import top_per_group
 from levybook.operators.running import as_of_join, exact_percentiles, running, trailing_totals
 from levybook.operators.sessions import sessionize
@@ -144,14 +143,6 @@ def test_restricting_by_list_and_by_join_agree(spark, frame, max_listed):
     assert listed(result) == [event for event in events if event[0] in ("a", "hot")]
 
 
-def test_repeats_are_removed_only_when_there_are_many(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    few, many = (spark.range(3000).selectExpr(f"greatest(id, {n}) AS id") for n in (30, 1000))
-    assert thin_out(few, ["id"]) is few
-    assert listed(thin_out(many, ["id"])) == [(number,) for number in range(1000, 3000)]
-    assert thin_out(many.limit(0), ["id"]).isEmpty()
-
-
 def test_null_keys_match_nothing_but_count_as_known(spark):
     rows = spark.createDataFrame([(1, None), (1, 2), (3, 4)], "a int, b int")
     others = spark.createDataFrame([(1, None), (1, 2), (1, 2)], "a int, b int")
