@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, total
+from levybook.operators.joins import lookup_table
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import SAME_LOCAL_LEG
-from levybook.stages.links import RECEIPT_KEY, receipt_attempts
+from levybook.stages.charges import live_charges
+from levybook.stages.links import CHARGE_KEY, RECEIPT_KEY, receipt_attempts, with_charge_key
 from levybook.storage.scratch import materialize
 
 
-def open_receipts(bank: Bank) -> DataFrame:
-    """The logged receipts on which every attempt failed, with the time of the ``last_attempt``.
+def open_receipts(attempts: DataFrame, paid: str = "coll_flg <=> 'Y'") -> DataFrame:
+    """The receipts on which no attempt was ``paid``, with the time of the ``last_attempt``.
 
     An attempt without a time counts as made when the money was received.
     """
     return (
-        receipt_attempts(bank.log)
-        .groupBy(*RECEIPT_KEY)
+        attempts.groupBy(*RECEIPT_KEY)
         .agg(
-            F.expr("bool_or(coll_flg <=> 'Y') AS collected"),
+            F.expr(f"bool_or({paid}) AS collected"),
             F.expr("max(coalesce(coll_date, tran_time)) AS last_attempt"),
         )
         .where("NOT collected")
@@ -32,7 +33,7 @@ def open_receipts(bank: Bank) -> DataFrame:
 def age_uncollected_levy(bank: Bank, as_of: date) -> DataFrame:
     """Per account, the open receipts by their age on ``as_of``."""
     return (
-        open_receipts(bank)
+        open_receipts(receipt_attempts(bank.log))
         .withColumn("age", F.datediff(F.lit(as_of), "tran_date"))
         .groupBy("foracid")
         .agg(
@@ -47,18 +48,25 @@ def age_uncollected_levy(bank: Bank, as_of: date) -> DataFrame:
 
 
 def find_retry_candidates(bank: Bank) -> DataFrame:
-    """The accounts that have received at least the levy they owe since the last attempt failed."""
-    owing = open_receipts(bank).groupBy(F.col("foracid").alias("account_no"))
-    debts = owing.agg(
+    """The accounts that have received at least the levy they owe since the last attempt failed.
+
+    Nobody is to be charged twice, so an attempt counts as paid if the log says so, and also if the
+    ledger holds the live charge that it names, whatever its flag.
+    """
+    taken = lookup_table(with_charge_key(live_charges(bank)), CHARGE_KEY, F.count("*").alias("n"))
+    attempts = receipt_attempts(bank.log).join(taken, CHARGE_KEY, "left")
+    owing = open_receipts(attempts, paid="coll_flg <=> 'Y' OR n IS NOT NULL")
+    debts = owing.groupBy(F.col("foracid").alias("account_no")).agg(
         (F.count("*") * bank.rules.levy).alias("levy_due"),
         F.max("last_attempt").alias("last_attempt"),
     )
     accounts = bank.local_accounts.selectExpr("account_no", "internal_acid AS acid")
     return (
-        bank.thinned.local_legs.where(CREDIT)
+        bank.local_legs.where(CREDIT)
+        .select(*SAME_LOCAL_LEG, "acid", "tran_amt", "pstd_date")
+        .distinct()
         .join(debts.join(accounts, "account_no"), "acid")
         .where("pstd_date > last_attempt")
-        .dropDuplicates([*SAME_LOCAL_LEG, "account_no"])
         .groupBy(debts.columns)
         .agg(total("tran_amt").alias("received_since"), F.max("pstd_date").alias("last_received"))
         .where("received_since >= levy_due")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.money import CREDIT, TOTAL, total_or_zero
-from levybook.operators.joins import lookup_table, stack_rows
+from levybook.operators.joins import lookup_table, stack_rows, with_matches
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import SAME_LEG, SAME_LOCAL_LEG, SAME_TRANSACTION
+from levybook.stages.charges import live_charges
 from levybook.stages.legs import transactions_debiting
 from levybook.stages.liability import credits_from, liable_receipts
-from levybook.stages.links import RECEIPT_KEY, by_day, receipt_attempts
+from levybook.stages.links import CHARGE_KEY, RECEIPT_KEY, by_day, receipt_attempts, with_charge_key
 from levybook.stages.receipts import DETAIL_KEY
 
 
@@ -52,34 +53,43 @@ def find_exempt_receipts(bank: Bank, receipts: DataFrame) -> DataFrame:
 def find_outstanding_refunds(bank: Bank, receipts: DataFrame) -> DataFrame:
     """Per account, the levy that was taken wrongly, against what has been paid back.
 
-    Wrong are all charges on an exempt receipt, and all but one on any other. A refund is a credit
-    to a customer in a transaction that debits a levy account. ``outstanding`` is negative where
-    more was refunded than these two reasons explain.
+    Only collections whose charge is live in the ledger count as taken. Wrong are all of those on an
+    exempt receipt, and all but one on any other. A refund is a credit to a customer in a transaction
+    that debits a levy account. What was refunded beyond these two reasons is ``excess_refund``.
     """
-    repeated = find_double_charges(bank).selectExpr("foracid", "charges - 1 AS repeats")
-    exempt = (
-        find_exempt_receipts(bank, receipts)
-        .select([name for name in DETAIL_KEY if name != "week_date"])
-        .distinct()
-        .selectExpr("receiving_bank_account_number AS foracid", "true AS exempt")
+    logged = receipt_attempts(bank.collections).select(*dict.fromkeys([*RECEIPT_KEY, *CHARGE_KEY]))
+    taken = with_matches(logged.distinct(), with_charge_key(live_charges(bank)), CHARGE_KEY)
+    exempt = find_exempt_receipts(bank, receipts).selectExpr(
+        "receiving_bank_account_number AS foracid",
+        "date_of_transaction AS tran_date",
+        "tran_id",
+        "part_tran_srl_num",
+        "reason",
+    )
+    charged = (
+        stack_rows(taken, exempt)
+        .groupBy(*RECEIPT_KEY)
+        .agg(F.expr("count(chrg_tran_id) - 1 AS repeats"), F.expr("count(reason) > 0 AS exempt"))
     )
     paying_back = transactions_debiting(bank, bank.rules.levy_accounts)
     refunds = (
-        bank.thinned.local_legs.where(CREDIT)
+        bank.local_legs.where(CREDIT)
+        .select(*SAME_LEG, "acid", "tran_amt")
+        .distinct()
         .join(paying_back, SAME_TRANSACTION, "left_semi")
-        .dropDuplicates([*SAME_LEG, "acid"])
         .join(bank.customer_accounts, "acid")
         .select("foracid", "tran_amt")
     )
     wrong_charges = F.col("repeat_charges") + F.col("exempt_receipts")
     return (
-        stack_rows(repeated, exempt, refunds)
+        stack_rows(charged.where("repeats > 0 OR (exempt AND repeats = 0)"), refunds)
         .groupBy("foracid")
         .agg(
             F.expr("coalesce(sum(repeats), 0) AS repeat_charges"),
-            F.count("exempt").alias("exempt_receipts"),
+            F.count_if("exempt").alias("exempt_receipts"),
             total_or_zero("tran_amt").alias("refunded"),
         )
         .withColumn("refund_due", (wrong_charges * bank.rules.levy).cast(TOTAL))
-        .withColumn("outstanding", F.expr("refund_due - refunded").cast(TOTAL))
+        .withColumn("outstanding", F.expr("greatest(refund_due - refunded, 0)").cast(TOTAL))
+        .withColumn("excess_refund", F.expr("greatest(refunded - refund_due, 0)").cast(TOTAL))
     )

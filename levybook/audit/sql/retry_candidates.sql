@@ -1,5 +1,5 @@
 -- The accounts that have received what they owe since their last failed attempt.
--- uses: receipt_attempts, local_accounts, live_legs
+-- uses: receipt_attempts, confirmed_attempts, local_accounts, live_legs
 WITH debts AS (
     SELECT
         foracid AS account_no,
@@ -8,6 +8,7 @@ WITH debts AS (
     FROM receipt_attempts
     ANTI JOIN (FROM receipt_attempts WHERE coll_flg = 'Y')
         USING (foracid, tran_date, tran_id, part_tran_srl_num)
+    ANTI JOIN confirmed_attempts USING (foracid, tran_date, tran_id, part_tran_srl_num)
     GROUP BY ALL
 )
 SELECT
