@@ -4,6 +4,7 @@ Training rows have a ``label`` of 0 or 1 and a ``weight``. If they lack one of t
 nothing to tell apart, and every row gets the smoothed share of label 1.
 """
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,7 +12,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ITERATIONS = 30
+# A fit ends at this relative tolerance. The limit is only a safeguard, and warns when reached.
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 500
 
 # The part of a penalty on many sparse features that sets the useless ones, such as names, to zero.
 SPARSITY = 0.2
@@ -30,13 +33,21 @@ def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(values))
 
 
+def warn_at_limit(iterations: int) -> None:
+    """Warn if a fit was ended by `MAX_ITERATIONS` and not by converging."""
+    if iterations >= MAX_ITERATIONS:
+        warnings.warn(f"No convergence in {iterations} iterations", RuntimeWarning, stacklevel=2)
+
+
 def _fit(training: DataFrame, penalty: float, sparsity: float) -> LogisticRegressionModel | float:
     weights = training.selectExpr("coalesce(sum(weight * label), 0)", "coalesce(sum(weight), 0)")
     positive, overall = weights.collect()[0]
     if positive in (0, overall):
         return (positive + 1) / (overall + 2)
-    regression = LogisticRegression(regParam=penalty, elasticNetParam=sparsity, maxIter=ITERATIONS)
-    return regression.setWeightCol("weight").fit(training)
+    regression = LogisticRegression(regParam=penalty, elasticNetParam=sparsity, tol=TOLERANCE)
+    model = regression.setMaxIter(MAX_ITERATIONS).setWeightCol("weight").fit(training)
+    warn_at_limit(model.summary.totalIterations)
+    return model
 
 
 def learn_formula(training: DataFrame, features: Mapping[str, str], penalty: float) -> Column:

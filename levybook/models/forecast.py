@@ -5,39 +5,50 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The part of a day's forecast that comes from the mean of all days and not from its weekday.
+MEAN_SHARE = 0.05
+
+# However old a day is, it keeps this much weight.
+LEAST_WEIGHT = 1e-6
+
 
 def forecast_collections(
-    daily: DataFrame, last_known: date, days_ahead: int = 7, history_days: int = 28
+    daily: DataFrame, last_known: date, days_ahead: int = 7, half_life_days: float = 14
 ) -> DataFrame:
     """``forecast`` and ``actual`` for each state and each of the days after ``last_known``.
 
-    ``daily`` holds ``collections`` per ``state`` and ``coll_day``. A single state's counts are too
-    noisy to show a weekly rhythm, so the bank's total is forecast, as the median of its recent
-    days with the same weekday, and shared out by the states' recent shares. The median passes over
-    one-off peaks such as the end of a month. A weekday not seen yet gets the mean of all days.
+    ``daily`` holds ``collections`` per ``state`` and ``coll_day``. All days up to ``last_known``
+    count, each half as much as one ``half_life_days`` later. A single state's counts are too noisy
+    to show a weekly rhythm, so the bank's total is forecast and shared out by the states' shares.
+    It is mostly the weighted median of the same weekday, which passes over one-off peaks such as
+    the end of a month. A weekday not seen yet gets the mean of all days.
     """
     day = F.col("coll_day")
+    age = F.datediff(F.lit(last_known), day)
+    weight = F.greatest(F.pow(0.5, age / half_life_days), F.lit(LEAST_WEIGHT)).cast("decimal(9,8)")
     known = daily.where(day <= last_known)
-    recent_from = last_known - timedelta(days=history_days - 1)
-    first_used = F.greatest(F.min(day), F.lit(recent_from))
-    calendar = known.agg(F.sequence(first_used, F.lit(last_known)).alias("days"))
     totals = (
-        calendar.selectExpr("explode(days) AS coll_day")
+        known.agg(F.sequence(F.min(day), F.lit(last_known)).alias("days"))
+        .selectExpr("explode(days) AS coll_day")
         .join(known, "coll_day", "left")
-        .groupBy("coll_day")
+        .groupBy("coll_day", F.weekday(day).alias("weekday"), weight.alias("weight"))
         .agg(F.expr("coalesce(sum(collections), 0) AS of_day"))
     )
-    weekdays = totals.groupBy(F.weekday(day).alias("weekday")).agg(
-        F.median("of_day").alias("usual")
+    alike = Window.partitionBy("weekday")
+    upper_half = 2 * F.sum("weight").over(alike.orderBy("of_day")) >= F.sum("weight").over(alike)
+    weekdays = (
+        totals.select("weekday", F.when(upper_half, F.col("of_day")).alias("high"))
+        .groupBy("weekday")
+        .agg(F.min("high").alias("median"))
     )
 
-    recent = F.when(day >= recent_from, F.col("collections")).otherwise(0)
+    mean = totals.selectExpr("double(sum(weight * of_day)) / sum(weight)").scalar()
+    expected = MEAN_SHARE * mean + (1 - MEAN_SHARE) * F.coalesce("median", mean)
+    share = F.col("level").cast("double") / F.sum("level").over(Window.partitionBy("coll_day"))
     horizon = [last_known + timedelta(days=ahead) for ahead in range(1, days_ahead + 1)]
-    share = F.try_divide("recent", F.sum("recent").over(Window.partitionBy("coll_day")))
-    expected = F.coalesce("usual", totals.agg(F.avg("of_day")).scalar())
     return (
         known.groupBy("state")
-        .agg(F.sum(recent).alias("recent"))
+        .agg(F.sum(weight * F.col("collections")).alias("level"))
         .withColumn("coll_day", F.explode(F.lit(horizon)))
         .withColumns({"share": share, "weekday": F.weekday(day)})
         .join(weekdays, "weekday", "left")

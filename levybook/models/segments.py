@@ -5,7 +5,7 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levybook.models.classifier import with_features
+from levybook.models.classifier import MAX_ITERATIONS, warn_at_limit, with_features
 from levybook.session import run_together
 from levybook.storage.scratch import materialize
 
@@ -45,9 +45,10 @@ def segment_receivers(
     points = scaler.fit(raw).transform(raw)
 
     def fit(start: int) -> KMeansModel:
-        means = KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.005)
+        means = KMeans(k=segments, seed=seed + start, maxIter=MAX_ITERATIONS, tol=0.005)
         return means.setFeaturesCol("point").setPredictionCol("segment").fit(points)
 
     models = run_together(receipts.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    warn_at_limit(best.summary.numIter)
     return best.transform(points).select(*profiles.columns, "segment")

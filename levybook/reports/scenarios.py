@@ -15,19 +15,23 @@ def compare_thresholds(bank: Bank, thresholds: Sequence[int] = THRESHOLDS) -> Da
     """The receipts and accounts that each threshold would make liable, and the levy on them.
 
     All thresholds are counted side by side per account, so the ledger is read once for them all.
-    A threshold that no receipt reaches has no row.
+    A threshold that no receipt reaches has a row of zeros.
     """
     receipts = liable_receipts(bank, credits_from(bank, min(thresholds)))
-    counts = (
-        F.struct(F.lit(least).alias("threshold"), F.count_if(F.col("amount") >= least).alias("n"))
-        for least in thresholds
+    levels = list(enumerate(sorted(set(thresholds))))
+    per_account = receipts.groupBy("account_no").agg(
+        *(F.count_if(F.col("amount") >= least).alias(f"n{level}") for level, least in levels)
+    )
+    totals = (
+        F.struct(
+            F.lit(least).alias("threshold"),
+            F.expr(f"coalesce(sum(n{level}), 0) AS receipts"),
+            F.expr(f"count_if(n{level} > 0) AS accounts"),
+        )
+        for level, least in levels
     )
     return (
-        receipts.groupBy("account_no")
-        .agg(F.array(*counts).alias("counts"))
-        .select(F.inline("counts"))
-        .where("n > 0")
-        .groupBy("threshold")
-        .agg(F.sum("n").alias("receipts"), F.count("*").alias("accounts"))
+        per_account.agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
         .withColumn("levy", F.col("receipts") * bank.rules.levy)
     )

@@ -2,9 +2,9 @@
 -- uses: liable_receipts
 SELECT
     threshold,
-    count(*) AS receipts,
+    count(account_no) AS receipts,
     count(DISTINCT account_no) AS accounts,
-    50 * count(*) AS levy
-FROM liable_receipts
-JOIN (SELECT unnest([1000, 5000, 10000, 20000, 50000, 100000]) AS threshold) ON amount >= threshold
+    50 * count(account_no) AS levy
+FROM (SELECT unnest([1000, 5000, 10000, 20000, 50000, 100000]) AS threshold)
+LEFT JOIN liable_receipts ON amount >= threshold
 GROUP BY ALL

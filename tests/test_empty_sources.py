@@ -10,6 +10,7 @@ FIXED_ROWS = {
     "daily_run": 6,
     "daily_run_restart": 12,
     "daily_summary_total": 2,
+    "threshold_scenarios": 6,
 }
 
 
