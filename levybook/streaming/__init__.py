@@ -1,12 +1,12 @@
 """Structured Streaming jobs that keep tables current while ledger and log rows arrive.
 
 Legs are entered days after their business date and repeated days after that, and none may be
-dropped, so no watermark is safe, and without one a state store would grow for ever. The jobs keep
-their state in tables partitioned by day instead:
+dropped, so no job has a watermark. A micro-batch works only on the keys that it touches:
 
-1. A micro-batch appends its relevant rows to a journal, which is never rewritten.
-2. The results that it touches are derived again from it and from its days of the journal.
+- Totals and statuses keep their state in Spark's state store, which is best kept in RocksDB.
+- Jobs that join or order rows keep them in a `Journal`, look up the transactions or accounts of a
+  batch there, and derive the results of just those again. A hot key can be split that way.
 
-Every result ignores repeated rows. A batch that is replayed after a failure thus changes nothing,
-order and batching do not matter, and a batch reads what its days hold, not what all history does.
+Results are appended, as new rows or as new versions in a `ChangeLog`, and crowded days are compacted
+along the way. A replayed batch changes no result, and neither order nor batching matters.
 """

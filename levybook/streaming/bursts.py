@@ -8,10 +8,12 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from levybook.functions.dates import ONE_DAY, dated_on, day_of
 from levybook.functions.money import AMOUNT, CREDIT, TOTAL
+from levybook.operators.joins import distinct_values
 from levybook.operators.sessions import merge_sessions, sessionize
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 from levybook.streaming.job import StreamJob
+from levybook.streaming.tables import Keys
 
 SMALL_CREDIT_SCHEMA = columns(
     bank_id=TEXT,
@@ -36,7 +38,8 @@ class ReceiptBursts(StreamJob):
 
     A burst goes on while each credit follows the last within ``gap``, and a late credit may join
     two bursts. Each day's credits are first grouped into pieces of bursts. Only the pieces near
-    midnight can go on into another day, so only those are ever merged across days.
+    midnight can go on into another day, so only those are ever merged across days. A batch
+    does this for its own accounts alone.
     """
 
     sources = ("htd",)
@@ -49,9 +52,9 @@ class ReceiptBursts(StreamJob):
         super().__init__(bank, root)
         self.gap = gap
         self.least_credits = least_credits
-        self.credits = self._journal("credits", SMALL_CREDIT_SCHEMA, "day")
-        self.pieces = self._table("pieces", PIECE_SCHEMA, "day")
-        self.alerts = self._table("alerts", BURST_SCHEMA, "day")
+        self.credits = self._journal("credits", SMALL_CREDIT_SCHEMA, "day", "acid")
+        self.pieces = self._change_log("pieces", PIECE_SCHEMA, "day", "acid")
+        self.alerts = self._change_log("alerts", BURST_SCHEMA, "day", "acid")
 
     def select(self, arriving: Bank) -> DataFrame:
         amount = F.col("tran_amt")
@@ -63,14 +66,15 @@ class ReceiptBursts(StreamJob):
             .selectExpr(*SMALL_CREDIT_SCHEMA.names)
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        days, credits = self.credits.record(batch)
-        if days:
-            self.pieces.replace(self._pieces_of(credits.distinct()), days)
-            self._renew_alerts(days)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if days := distinct_values(batch, "day"):
+            accounts = Keys(batch, "acid")
+            self.credits.record(batch.distinct(), days)
+            self.pieces.put(self._pieces_of(self.credits.recall(accounts, days).distinct()), days)
+            self._renew_alerts(accounts, days)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().withColumnRenamed("events", "credits").drop("day")
+        return self.alerts.current().withColumnRenamed("events", "credits").drop("day")
 
     def _alarming(self) -> Column:
         large = F.col("total") >= self.bank.rules.threshold
@@ -89,14 +93,14 @@ class ReceiptBursts(StreamJob):
         marked = pieces.withColumn("overnight", before < after)
         return marked.where(F.col("overnight") | self._alarming())
 
-    def _renew_alerts(self, days: list[date]) -> None:
-        """Replace the alerts of each day on which a changed burst begins, or began before."""
-        overnight, stale = self._overnight_bursts_around(days)
-        bursts = self.pieces.read(stale).where("NOT overnight").drop("overnight")
+    def _renew_alerts(self, accounts: Keys, days: list[date]) -> None:
+        """Replace the accounts' alerts of each day on which a changed burst begins, or began."""
+        overnight, stale = self._overnight_bursts(accounts, days)
+        bursts = self.pieces.recall(accounts, stale).where("NOT overnight").drop("overnight")
         bursts = bursts.unionByName(overnight.where(dated_on("day", stale)))
-        self.alerts.replace(bursts.where(self._alarming()), stale)
+        self.alerts.put(bursts.where(self._alarming()), stale, self.alerts.recall(accounts, stale))
 
-    def _overnight_bursts_around(self, days: list[date]) -> tuple[DataFrame, set[date]]:
+    def _overnight_bursts(self, accounts: Keys, days: list[date]) -> tuple[DataFrame, set[date]]:
         """The overnight bursts near some changed days, and the days whose alerts are stale.
 
         A burst that a new credit has joined to an earlier one began on its day or the next. The
@@ -105,7 +109,8 @@ class ReceiptBursts(StreamJob):
         reach = 2
         while True:
             near = {day + offset * ONE_DAY for day in days for offset in range(-reach, reach + 1)}
-            merged = merge_sessions(self.pieces.read(near).where("overnight"), ["acid"], self.gap)
+            pieces = self.pieces.recall(accounts, near).where("overnight")
+            merged = merge_sessions(pieces, ["acid"], self.gap)
             bursts = merged.withColumn("day", day_of("first_time"))
             spans = bursts.select("day", day_of("last_time").alias("last"), *self._days_in_reach())
             spans = spans.distinct().collect()

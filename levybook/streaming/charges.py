@@ -5,11 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from levybook.functions.dates import day_of
+from levybook.functions.dates import dated_on, day_of
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
-from levybook.operators.copies import thin_out
-from levybook.operators.joins import distinct_values, stack_rows, with_matches, without_matches
+from levybook.operators.joins import distinct_values, stack_rows, without_matches
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 from levybook.stages.charges import (
@@ -28,6 +28,7 @@ from levybook.stages.receipts import (
 )
 from levybook.storage.scratch import WorkingTable
 from levybook.streaming.job import StreamJob
+from levybook.streaming.tables import LOADS_PER_DAY, Keys
 
 CHARGE_LEG_SCHEMA = columns(
     tran_date=DATE,
@@ -51,6 +52,8 @@ COLLECTION_SCHEMA = columns(
     posting_day=DATE,
 )
 
+CHARGE_LINKS_SCHEMA = StructType([*LINKS_SCHEMA, *columns(chrg_tran_id=TEXT)])
+
 PAIR_SCHEMA = columns(
     tran_date=DATE,
     tran_id=TEXT,
@@ -79,10 +82,6 @@ def _posting_days(legs: DataFrame) -> DataFrame:
     return posted.dropna().distinct()
 
 
-def _debits_of(legs: DataFrame) -> DataFrame:
-    return thin_out(legs.where(DEBIT), legs.columns)
-
-
 class ChargePairs(StreamJob):
     """Each pair of a levy credit and a debit once, added when its second leg arrives."""
 
@@ -90,48 +89,51 @@ class ChargePairs(StreamJob):
 
     def __init__(self, bank: Bank, root: str):
         super().__init__(bank, root)
-        self.legs = self._journal("legs", CHARGE_LEG_SCHEMA, "tran_date")
-        self.pairs = self._table("pairs", PAIR_SCHEMA, "tran_date")
+        self.legs = self._journal("legs", CHARGE_LEG_SCHEMA, "tran_date", "tran_id")
+        self.pairs = self._journal("pairs", PAIR_SCHEMA, "tran_date", "tran_id")
 
     def select(self, arriving: Bank) -> DataFrame:
         return possible_charge_legs(arriving)
 
-    def apply(self, batch: DataFrame) -> None:
-        days, legs = self.legs.record(batch, BATCH_KEY)
-        if not days:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not (days := distinct_values(batch, "tran_date")):
             return
+        ids = Keys(batch, "tran_id")
+        self.legs.record(batch.distinct(), days)
+        legs = self.legs.recall(ids, days)
         credits = legs.where(CREDIT).selectExpr(
             *BATCH_KEY, "part_tran_srl_num AS cr_part_tran_srl_num", "acid AS cr_acid"
         )
-        debits = _debits_of(legs).selectExpr(
+        debits = legs.where(DEBIT).selectExpr(
             *BATCH_KEY,
             "part_tran_srl_num AS dr_part_tran_srl_num",
             "acid AS dr_acid",
             "pstd_date AS dr_pstd_date",
         )
         accounts = self.bank.core_accounts.selectExpr("acid AS dr_acid", "foracid AS dr_account")
-        pairs = pair_legs(credits.distinct(), debits).distinct().join(accounts, "dr_acid")
-        stored = with_matches(self.pairs.read(days), batch, BATCH_KEY)
-        self.pairs.append(without_matches(pairs, stored, PAIR_SCHEMA.names))
+        pairs = pair_legs(credits.distinct(), debits.distinct().join(accounts, "dr_acid"))
+        stored = self.pairs.recall(ids, days)
+        self.pairs.record(without_matches(pairs, stored, PAIR_SCHEMA.names), days)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.read().select(PAIR_SCHEMA.names)
 
 
 class OriginLinks(StreamJob):
     """The links from charges to receipts, whichever of ledger and log is ahead.
 
-    Both streams feed one query, so the tables have a single writer and a single checkpoint.
+    Both streams feed one query, so the tables have a single writer and a single checkpoint. The links
+    are kept per charge transaction, and a batch derives those again whose id it mentions.
     """
 
     sources = ("htd", "stamp_duty")
 
     def __init__(self, bank: Bank, root: str):
         super().__init__(bank, root)
-        self.legs = self._journal("legs", CHARGE_LEG_SCHEMA, "tran_date")
-        self.collections = self._journal("collections", COLLECTION_SCHEMA, "posting_day")
+        self.legs = self._journal("legs", CHARGE_LEG_SCHEMA, "tran_date", "tran_id")
+        self.collections = self._journal("log", COLLECTION_SCHEMA, "posting_day", "chrg_tran_id")
         self.posting_days = self._table("posting_days", POSTING_DAYS_SCHEMA, "year")
-        self.links = self._table("links", LINKS_SCHEMA, "run_date")
+        self.links = self._change_log("links", CHARGE_LINKS_SCHEMA, "run_date", "chrg_tran_id")
 
     def select(self, arriving: Bank) -> DataFrame:
         legs = possible_charge_legs(arriving).select(F.struct("*").alias("leg"))
@@ -142,30 +144,36 @@ class OriginLinks(StreamJob):
         )
         return stack_rows(legs, collections)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_legs = batch.where("leg IS NOT NULL").select("leg.*")
         new_collections = batch.where("collection IS NOT NULL").select("collection.*")
-        run_dates = set(self.legs.record(new_legs).days)
-        logged_days = self.collections.record(new_collections).days
-        posted = _posting_days(new_legs).withColumn("year", F.trunc("tran_date", "year"))
-        self.posting_days.insert_new(posted, posted.columns)
-        postings = self.posting_days.read().drop("year").collect()
-        run_dates.update(run_date for run_date, day in postings if day in logged_days)
-        if not run_dates:
+        leg_days = distinct_values(new_legs, "tran_date")
+        logged_days = distinct_values(new_collections, "posting_day")
+        self.legs.record(new_legs.distinct(), leg_days)
+        self.collections.record(new_collections.distinct(), logged_days)
+        if leg_days:
+            posted = _posting_days(new_legs).withColumn("year", F.trunc("tran_date", "year"))
+            self.posting_days.upsert(posted, posted.columns)
+        postings = self.posting_days.read()
+        explained = postings.where(dated_on("posting_day", logged_days))
+        if not (run_dates := {*leg_days, *distinct_values(explained, "tran_date")}):
             return
-        legs = self.legs.read(run_dates)
-        charges = charges_among(self.bank, _debits_of(legs), legs.where(CREDIT))
-        log = self.collections.read(day for run_date, day in postings if run_date in run_dates)
-        self.links.replace(link_origins(charges, log))
+        ids = Keys(batch.selectExpr("coalesce(leg.tran_id, collection.chrg_tran_id) AS id"), "id")
+        legs = self.legs.recall(ids, run_dates)
+        charges = charges_among(self.bank, legs.where(DEBIT).distinct(), legs.where(CREDIT))
+        posted_on = distinct_values(postings.where(dated_on("tran_date", run_dates)), "posting_day")
+        log = self.collections.recall(ids, posted_on)
+        self.links.put(link_origins(charges, log, "chrg_tran_id"), run_dates)
 
     def result(self) -> DataFrame:
-        return self.links.read()
+        return self.links.current().select(LINKS_SCHEMA.names).distinct()
 
 
 class DetailLoad(StreamJob):
     """The detail table, growing as the log names receipts of a ledger that is already complete.
 
-    A log row can only add detail rows, so the table itself is all the state there is.
+    A log row can only add detail rows, so the table itself is all the state there is. A batch
+    narrows the ledger to the charges that it names, and then to their receipts.
     """
 
     sources = ("stamp_duty",)
@@ -182,16 +190,18 @@ class DetailLoad(StreamJob):
     def select(self, arriving: Bank) -> DataFrame:
         return arriving.collections
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         logged_days = distinct_values(batch, day_of("coll_date"))
         run_dates = {run_date for run_date, day in self._postings if day in logged_days}
         if not run_dates:
             return
-        charges = charged_debits(self.bank.on_dates(run_dates))
+        named = batch.selectExpr("chrg_tran_id AS tran_id").distinct()
+        charges = charged_debits(self.bank.on_dates(run_dates).with_ids("htd", named))
         with WorkingTable() as working:
             links = working.store(charged_receipts(charges, batch))
-            rows = detail_rows(self.bank, receipts_of_stored_links(self.bank, links))
-            self.detail.insert_new(rows, DETAIL_KEY, run_dates)
+            receipts = receipts_of_stored_links(self.bank.with_ids("htd", links), links)
+            self.detail.insert_new(detail_rows(self.bank, receipts), DETAIL_KEY, run_dates)
+        self.detail.compact(run_dates, LOADS_PER_DAY)
 
     def result(self) -> DataFrame:
         return self.detail.read()

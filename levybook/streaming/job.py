@@ -1,6 +1,7 @@
 """What all streaming jobs share: sources, checkpoint and tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +10,9 @@ from pyspark.sql.types import StructType
 from levybook.sources.bank import Bank, source_path
 from levybook.sources.schemas import SOURCE_SCHEMAS, conform
 from levybook.storage.files import Files
+from levybook.storage.scratch import WorkingTable
 from levybook.storage.tables import PartitionedTable
-from levybook.streaming.journal import Journal
+from levybook.streaming.tables import ChangeLog, Journal
 
 FILES_PER_BATCH = 1000
 
@@ -40,6 +42,7 @@ class StreamJob(ABC):
     """
 
     sources: tuple[str, ...]
+    output_mode = "append"
 
     def __init__(self, bank: Bank, root: str):
         self.bank = bank
@@ -50,7 +53,7 @@ class StreamJob(ABC):
         """The rows that matter to the job, from a bank whose `sources` are streams."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one micro-batch of selected rows. Safe to repeat."""
 
     @abstractmethod
@@ -62,7 +65,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.select(self.bank.replacing(**streams))
-            .writeStream.foreachBatch(self._apply_cached)
+            .writeStream.foreachBatch(self._apply_stored)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -83,15 +87,18 @@ class StreamJob(ABC):
         self.follow(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.apply(batch)
-        finally:
-            batch.unpersist()
+    def _apply_stored(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute a batch once, and go on in the bank's session, where Spark can split hot keys."""
+        with WorkingTable() as working:
+            self.apply(working.store(batch, self.bank.spark), batch_id)
 
     def _table(self, name: str, schema: StructType, day: str) -> PartitionedTable:
         return PartitionedTable(self.bank.spark, f"{self.root}/{name}", schema, day)
 
-    def _journal(self, name: str, schema: StructType, day: str) -> Journal:
-        return Journal(self.bank.spark, f"{self.root}/{name}", schema, day)
+    def _journal(self, name: str, schema: StructType, day: str, key: str) -> Journal:
+        return Journal(self.bank.spark, f"{self.root}/{name}", schema, day, key)
+
+    def _change_log(
+        self, name: str, schema: StructType, day: str, key: str, group: Sequence[str] = ()
+    ) -> ChangeLog:
+        return ChangeLog(self.bank.spark, f"{self.root}/{name}", schema, day, key, group)

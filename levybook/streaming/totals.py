@@ -1,4 +1,4 @@
-"""Live totals and statuses in which each day's rows decide that day's result alone."""
+"""Live totals and statuses. Spark's state store tells which rows of a batch are new."""
 
 from abc import abstractmethod
 from collections.abc import Sequence
@@ -8,76 +8,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from levybook.functions.dates import day_of, hour_start
-from levybook.functions.money import AMOUNT, CREDIT, TOTAL, total
-from levybook.operators.joins import restrict_to
+from levybook.functions.money import CREDIT, TOTAL, total
+from levybook.operators.joins import distinct_values, restrict_to, stack_rows
 from levybook.reports.states import count_collections
 from levybook.sources.bank import Bank
-from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
+from levybook.sources.schemas import DATE, LEG_KEY, LOCAL_TIME, LONG, TEXT, columns
 from levybook.stages.links import RECEIPT_KEY, by_day, receipt_attempts
 from levybook.streaming.job import StreamJob
 
-LOG_JOURNAL_SCHEMA = columns(
-    foracid=TEXT,
-    tran_id=TEXT,
-    tran_date=DATE,
-    tran_time=LOCAL_TIME,
-    part_tran_srl_num=LONG,
-    coll_day=DATE,
-    coll_date=LOCAL_TIME,
-    chrg_tran_id=TEXT,
-    coll_flg=TEXT,
-)
 
+class RunningTotals(StreamJob):
+    """A small table of sums per ``key``, by ``day``, to which each batch adds its new rows.
 
-class DailyView(StreamJob):
-    """A journal and a view of it, both partitioned by the column ``day``.
-
-    Each row of the view has its own ``key``, and depends only on journal rows that agree in
-    ``day`` and ``scope``.
+    A row remembers the last batch that it includes, so a replayed batch is not added twice.
     """
 
     day: str
     key: Sequence[str]
-    scope: Sequence[str] = ()
-    journal_schema: StructType
     view_schema: StructType
 
     def __init__(self, bank: Bank, root: str):
         super().__init__(bank, root)
-        self.journal = self._journal("journal", self.journal_schema, self.day)
-        self.view = self._table("view", self.view_schema, self.day)
+        stamped = StructType([*self.view_schema, *columns(batch_id=LONG)])
+        self.view = self._table("view", stamped, self.day)
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
-        """The view's rows for the distinct journal rows of some whole scopes."""
-
-    def apply(self, batch: DataFrame) -> None:
-        # A failure can leave a recorded day without its view, which then has to be built whole.
-        intact = self.journal.partitions() <= self.view.partitions()
-        days, rows = self.journal.record(batch, self.scope if intact else ())
-        if days:
-            self.view.upsert(self.summarize(rows.distinct()), self.key, days)
+        """The sums of some selected rows per day and key."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = distinct_values(batch, self.day)
+        stored = self.view.read(days)
+        if not days or not stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            self.view.recover()
+            return
+        group = [self.day, *self.key]
+        figures = (field for field in self.view_schema if field.name not in group)
+        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures)
+        totals = stack_rows(stored, self.summarize(batch)).groupBy(group).agg(*sums)
+        self.view.replace(totals.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return self.view.read()
+        return self.view.read().drop("batch_id")
 
 
-class HourlyLevy(DailyView):
+class HourlyLevy(RunningTotals):
     """The levy credited to each levy account per clock hour of entry."""
 
     sources = ("htd",)
     day = "entry_day"
-    key = scope = ("acid", "hour_start")
-    journal_schema = columns(
-        bank_id=TEXT,
-        tran_date=DATE,
-        tran_id=TEXT,
-        part_tran_srl_num=LONG,
-        acid=TEXT,
-        tran_amt=AMOUNT,
-        hour_start=LOCAL_TIME,
-        entry_day=DATE,
-    )
+    key = ("acid", "hour_start")
     view_schema = columns(
         acid=TEXT,
         hour_start=LOCAL_TIME,
@@ -92,7 +72,7 @@ class HourlyLevy(DailyView):
         timed = credits.withColumns(
             {"hour_start": hour_start("rcre_time"), "entry_day": day_of("rcre_time")}
         )
-        return timed.selectExpr(*self.journal_schema.names)
+        return timed.select(*LEG_KEY, *self.key, "entry_day", "tran_amt").dropDuplicates(LEG_KEY)
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("entry_day", "acid", "hour_start").agg(
@@ -105,13 +85,12 @@ class HourlyLevy(DailyView):
         return super().result().drop("entry_day")
 
 
-class StateTotals(DailyView):
+class StateTotals(RunningTotals):
     """The collections and their levy per day, state and customer segment."""
 
     sources = ("stamp_duty",)
     day = "coll_day"
-    key = ("coll_day", "state")
-    journal_schema = LOG_JOURNAL_SCHEMA
+    key = ("state",)
     view_schema = columns(
         coll_day=DATE,
         state=TEXT,
@@ -123,19 +102,17 @@ class StateTotals(DailyView):
     )
 
     def select(self, arriving: Bank) -> DataFrame:
-        return by_day(arriving.collections.where("coll_date IS NOT NULL"))
+        return by_day(arriving.collections.where("coll_date IS NOT NULL").distinct())
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         return count_collections(self.bank, rows)
 
 
-class CollectionStatus(DailyView):
+class CollectionStatus(StreamJob):
     """One current row per receipt: its attempts, and whether, when and how it was collected."""
 
     sources = ("stamp_duty",)
-    day = "tran_date"
-    key = scope = RECEIPT_KEY
-    journal_schema = LOG_JOURNAL_SCHEMA
+    output_mode = "update"
     view_schema = columns(
         foracid=TEXT,
         tran_date=DATE,
@@ -148,18 +125,26 @@ class CollectionStatus(DailyView):
         chrg_tran_id=TEXT,
     )
 
-    def select(self, arriving: Bank) -> DataFrame:
-        return receipt_attempts(arriving.log)
+    def __init__(self, bank: Bank, root: str):
+        super().__init__(bank, root)
+        self.view = self._change_log("view", self.view_schema, "tran_date", "tran_id", RECEIPT_KEY)
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def select(self, arriving: Bank) -> DataFrame:
+        attempts = receipt_attempts(arriving.log).distinct()
         first_collection = F.expr(
             "min(struct(coll_date, chrg_tran_id IS NULL AS unnamed, chrg_tran_id))"
             " FILTER (WHERE coll_flg = 'Y' AND coll_date IS NOT NULL)"
         )
-        return rows.groupBy(*RECEIPT_KEY).agg(
+        return attempts.groupBy(*RECEIPT_KEY).agg(
             F.count("*").alias("attempts"),
             F.expr("if(bool_or(coll_flg <=> 'Y'), 'COLLECTED', 'PENDING') AS status"),
             F.max("coll_date").alias("last_attempt"),
             first_collection["coll_date"].alias("collected_at"),
             first_collection["chrg_tran_id"].alias("chrg_tran_id"),
         )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.view.put(batch, distinct_values(batch, "tran_date"))
+
+    def result(self) -> DataFrame:
+        return self.view.current()

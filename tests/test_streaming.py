@@ -4,14 +4,17 @@ import shutil
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from levybook import Bank
 from levybook.catalog import STREAMS
-from levybook.sources.schemas import SOURCE_SCHEMAS, SchemaError
+from levybook.sources.schemas import DATE, LONG, SOURCE_SCHEMAS, SchemaError, columns
+from levybook.streaming import tables as stream_tables
 from levybook.streaming.bursts import ReceiptBursts
 from levybook.streaming.charges import OriginLinks
+from levybook.streaming.tables import ChangeLog, Journal, Keys
 from levybook.streaming.totals import CollectionStatus, HourlyLevy
 from tests.support.books import DAY, DAY_BEFORE, LEVY, Books, acid, at, write_rows
 from tests.support.compare import assert_matches_definition, data_files, listed
@@ -59,8 +62,8 @@ def test_shuffled_deliveries_and_a_replayed_batch(spark, messy_dir, tmp_path, mo
     job, tables = STREAMS[name], messy_books().tables
     inbox, apply = Inbox(spark, tmp_path, job, messy_dir), job.apply
 
-    def apply_but_never_commit(self, batch):
-        apply(self, batch)
+    def apply_but_never_commit(self, batch, batch_id):
+        apply(self, batch, batch_id)
         raise OSError("lost before the commit")
 
     inbox.deliver({source: rows[::2] for source, rows in tables.items()})
@@ -95,13 +98,61 @@ def test_a_retry_collects_and_a_later_failure_does_not_undo_it(inbox_of):
     assert listed(inbox.after(retries), *shown) == [(3, "COLLECTED", at("14:00"), at("13:00"), "L")]
 
 
-def test_a_day_of_the_view_that_was_lost_in_a_swap_is_rebuilt_whole(inbox_of):
-    inbox, first, second = inbox_of(CollectionStatus), Books(), Books()
-    first.attempt("T1", "1", "L1")
-    second.attempt("T2", "1", "L2")
-    inbox.after(first)
-    shutil.rmtree(f"{inbox.job().view.path}/tran_date={DAY}")
-    assert listed(inbox.after(second), "tran_id") == [("T1",), ("T2",)]
+def busy_books(numbers, days):
+    """For each account and day, a levied receipt and a burst of small credits."""
+    books = Books()
+    for number in numbers:
+        for day in days:
+            books.levied(f"T{number}", "0", number, when=at(day=day))
+            for part in range(3):
+                books.leg(f"S{number}", part, "C", number, 4000, at(day=day))
+    return books
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_writes_only_for_the_keys_that_it_touches(spark, tmp_path, name):
+    numbers = [str(number) for number in range(200)]
+    whole = Books.opened("new", *numbers)
+    history, news = busy_books(numbers, [DAY_BEFORE, DAY]), busy_books(["new"], [DAY])
+    for source, rows in whole.tables.items():
+        rows += history.tables[source] + news.tables[source]
+    inbox = Inbox(spark, tmp_path, STREAMS[name], whole.write(tmp_path / "whole"))
+    inbox.after(history)
+    before = data_files(tmp_path / "output")
+
+    assert_matches_definition(inbox.after(news), f"stream_{name}", tmp_path / "whole")
+    written = data_files(tmp_path / "output") - before
+    assert all(file.parent.name.endswith(str(DAY)) for file in written)
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 6
+
+
+KEYED = columns(day=DATE, key=LONG, value=LONG)
+
+
+def test_a_lookup_asks_parquet_for_its_own_bucket_of_sorted_files(spark, tmp_path, capsys):
+    journal = Journal(spark, str(tmp_path), KEYED, "day", "key")
+    rows = spark.range(20_000).selectExpr(f"DATE '{DAY}' AS day", "id AS key", "-id AS value")
+    journal.record(rows, [DAY])
+    for file in data_files(tmp_path):
+        buckets = pq.ParquetFile(file).read()["bucket"].to_pylist()
+        assert buckets == sorted(buckets)
+    keys = Keys(spark.range(7, 8), "id")
+    journal.recall(keys, [DAY]).explain("formatted")
+    assert f"EqualTo(bucket,{keys.buckets[0]})" in capsys.readouterr().out
+    assert listed(journal.recall(keys, [DAY]), "value") == [(-7,)]
+
+
+def test_compacting_a_change_log_keeps_only_the_latest_versions(spark, tmp_path, monkeypatch):
+    def rows(*pairs):
+        return spark.createDataFrame([(DAY, *pair) for pair in pairs], KEYED)
+
+    monkeypatch.setattr(stream_tables, "LOADS_PER_DAY", 2)
+    log = ChangeLog(spark, str(tmp_path), KEYED, "day", "key")
+    log.put(rows((1, 10), (1, 11), (2, 20), (3, 30)), [DAY])
+    log.put(rows((1, 12)), [DAY], stale=rows((1, 10), (2, 20)))
+    assert listed(log.current(), "value") == [(12,), (30,)]
+    log.put(rows((4, 40)), [DAY])
+    assert listed(log.read(), "value") == [(12,), (30,), (40,)]
 
 
 def test_a_ledger_that_is_stored_by_date_can_be_followed(spark, messy_dir, tmp_path):
