@@ -15,6 +15,7 @@ def run_backfill(bank: Bank, warehouse: Warehouse, run_dates: Sequence[date] | N
     """
     bank.check_schemas()
     loads = Loads(bank, warehouse, run_dates)
+    loads.supersede_daily_runs()
     receipts = loads.stage_receipts(loads.receipts_from_sources())
     loads.load_detail(receipts)
     loads.load_all_summaries(receipts)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,14 +14,12 @@ from levybook.stages import summaries
 from levybook.stages.charges import pair_charges
 from levybook.stages.links import link_origins, receipt_links
 from levybook.stages.receipts import (
-    collections_on,
     detail_rows,
     levied_receipts,
     receipts_charged_on,
     receipts_of_stored_links,
 )
 from levybook.storage.csv_reports import write_dated_reports, write_report
-from levybook.storage.files import Files
 
 
 class Loads:
@@ -36,6 +35,20 @@ class Loads:
         self.run_dates = run_dates
         self._charged = bank if run_dates is None else bank.on_dates(run_dates)
 
+    def supersede_daily_runs(self) -> None:
+        """Keep earlier daily runs of these dates from undoing what is about to be filed.
+
+        A run that had stopped starts afresh when it is next called, and the pairs and links that
+        daily runs have stored are brought up to date.
+        """
+        started = self.warehouse.daily_run_dates()
+        if days := started and sorted(started.intersection(self._dates())):
+            for day in days:
+                self.warehouse.progress(str(day)).reset()
+            staged = Loads(self.bank, self.warehouse, days)
+            staged.stage_pairs()
+            staged.stage_links()
+
     def stage_pairs(self) -> None:
         """Store the levy charges as pairs of legs."""
         self.warehouse.pairs.replace(pair_charges(self._charged), self._dates())
@@ -43,8 +56,8 @@ class Loads:
     def stage_links(self) -> None:
         """Store the links from the stored pairs to their receipts."""
         pairs = self.warehouse.pairs.read(self.run_dates)
-        collections = collections_on(self.bank, distinct_values(pairs, day_of("dr_pstd_date")))
-        links = link_origins(pairs.withColumnRenamed("cr_tran_date", "run_date"), collections)
+        log = self.bank.logged_on(distinct_values(pairs, day_of("dr_pstd_date"))).collections
+        links = link_origins(pairs.withColumnRenamed("cr_tran_date", "run_date"), log)
         self.warehouse.links.replace(links, self._dates())
 
     def receipts_from_links(self) -> DataFrame:
@@ -83,14 +96,12 @@ class Loads:
 
         A date that has lost all its rows since an earlier export gets a report without any.
         """
-        folder = self.warehouse.report_folder
-        earlier = set(Files(self.bank.spark, folder).names_in(folder))
+        folder, earlier = self.warehouse.report_folder, set(self.warehouse.reported_days())
         reports = summaries.state_report(self.bank, receipts)
         days = write_dated_reports(reports, "datee", folder, report_name, ["state"])
-        if untouched := earlier.difference(map(report_name, days)):
-            for day in self._dates():
-                if report_name(day) in untouched:
-                    write_report(reports.limit(0), self.warehouse.report_path(day), ["state"])
+        if untouched := earlier.difference(days):
+            for day in untouched.intersection(self._dates()):
+                write_report(reports.limit(0), self.warehouse.report_path(day), ["state"])
         return days
 
     def load_summary_by_date(self, receipts: DataFrame) -> None:
@@ -100,10 +111,7 @@ class Loads:
 
     def load_summary_total(self, receipts: DataFrame) -> None:
         """Load the overall summary, whose category and merchant rows are committed together."""
-        if self.run_dates is None:
-            run_dates = self.bank.business_dates
-        else:
-            run_dates = date_rows(self.bank.spark, self.run_dates, "tran_date")
+        run_dates = date_rows(self.bank.spark, list(self._dates()), "tran_date")
         summary = summaries.summary_total(self._charged, receipts, run_dates)
         self.warehouse.summary_total.replace(summary, self._dates())
 
@@ -115,7 +123,8 @@ class Loads:
 
     def _dates(self) -> Iterator[date]:
         """A generator, so that the ledger is only asked when a table already holds something."""
-        if self.run_dates is None:
-            yield from distinct_values(self.bank.ledger, "tran_date")
-        else:
-            yield from self.run_dates
+        yield from self._business_dates if self.run_dates is None else self.run_dates
+
+    @cached_property
+    def _business_dates(self) -> list[date]:
+        return distinct_values(self.bank.ledger, "tran_date")

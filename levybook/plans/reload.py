@@ -14,7 +14,7 @@ from levybook.plans.warehouse import Warehouse
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import SAME_LOCAL_TRANSACTION
 from levybook.stages.links import by_day
-from levybook.stages.receipts import DETAIL_SCHEMA, detail_rows, receipts_charged_on
+from levybook.stages.receipts import DETAIL_SCHEMA, detail_rows
 from levybook.storage.scratch import WorkingTable, materialize
 from levybook.storage.tables import PartitionedTable
 
@@ -24,17 +24,20 @@ def affected_run_dates(bank: Bank, late: Bank) -> list[date]:
 
     A late leg may be part of a charge, which affects its own date. It may be part of a receipt,
     which affects the dates of the charges that the log names for that receipt. A late log row
-    affects the date of the charge it names.
+    affects the date of the charge it names. Log and ledger are narrowed to those ids first.
     """
     charge = ["chrg_tran_id", "coll_day"]
-    logged = by_day(bank.collections).select(*SAME_LOCAL_TRANSACTION, *charge).distinct()
-    revisited = with_matches(logged, late.local_legs, SAME_LOCAL_TRANSACTION)
-    named = revisited.select(charge).union(by_day(late.collections).select(charge))
-    debits = bank.thinned.posted_legs.where(DEBIT).selectExpr(
-        "tran_date", "tran_id AS chrg_tran_id", "CAST(pstd_date AS DATE) AS coll_day"
-    )
-    charged = with_matches(debits, named, charge).select("tran_date")
-    return distinct_values(charged.union(late.posted_legs.select("tran_date")), "tran_date")
+    with WorkingTable() as transactions, WorkingTable() as charges:
+        touched = transactions.store(late.local_legs.select(SAME_LOCAL_TRANSACTION).distinct())
+        logged = by_day(bank.with_ids("stamp_duty", touched).collections)
+        revisited = with_matches(logged, touched, SAME_LOCAL_TRANSACTION).select(charge)
+        named = charges.store(revisited.union(by_day(late.collections).select(charge)).distinct())
+        legs = bank.with_ids("htd", named.selectExpr("chrg_tran_id AS tran_id")).posted_legs
+        debits = legs.where(DEBIT).selectExpr(
+            "tran_date", "tran_id AS chrg_tran_id", "CAST(pstd_date AS DATE) AS coll_day"
+        )
+        charged = with_matches(debits, named, charge).select("tran_date")
+        return distinct_values(charged.union(late.posted_legs.select("tran_date")), "tran_date")
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -73,20 +76,26 @@ def apply_changes(detail: PartitionedTable, rebuilt: DataFrame, dates: Sequence[
     )
 
 
-def reload_late_rows(bank: Bank, detail: PartitionedTable, late: Bank) -> DataFrame:
-    """Rebuild the dates that the ledger and log rows of ``late`` can affect, and `apply_changes`.
+def _affected_loads(bank: Bank, warehouse: Warehouse, late: Bank) -> Loads:
+    loads = Loads(bank, warehouse, affected_run_dates(bank, late))
+    loads.supersede_daily_runs()
+    return loads
+
+
+def reload_late_rows(bank: Bank, warehouse: Warehouse, late: Bank) -> DataFrame:
+    """Rebuild the detail that the ledger and log rows of ``late`` can affect, and `apply_changes`.
 
     ``bank`` holds all rows, the late ones included.
     """
-    dates = affected_run_dates(bank, late)
-    return apply_changes(detail, detail_rows(bank, receipts_charged_on(bank, dates)), dates)
+    loads = _affected_loads(bank, warehouse, late)
+    rebuilt = detail_rows(bank, loads.receipts_from_sources())
+    return apply_changes(warehouse.detail, rebuilt, loads.run_dates)
 
 
 def refile_late_rows(bank: Bank, warehouse: Warehouse, late: Bank) -> DataFrame:
     """Like `reload_late_rows`, with new state reports and summaries for the affected dates too."""
-    dates = affected_run_dates(bank, late)
-    loads = Loads(bank, warehouse, dates)
+    loads = _affected_loads(bank, warehouse, late)
     receipts = loads.stage_receipts(loads.receipts_from_sources())
-    changes = apply_changes(warehouse.detail, detail_rows(bank, receipts), dates)
+    changes = apply_changes(warehouse.detail, detail_rows(bank, receipts), loads.run_dates)
     loads.load_all_summaries(receipts)
     return changes

@@ -1,5 +1,6 @@
 """The layout of everything that the levy jobs store under one location."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -18,6 +19,7 @@ from levybook.stages.summaries import (
     SUMMARY_TOTAL_SCHEMA,
 )
 from levybook.storage.csv_reports import read_reports
+from levybook.storage.files import Files
 from levybook.storage.progress import Progress
 from levybook.storage.tables import PartitionedTable
 
@@ -58,6 +60,18 @@ class Warehouse:
         paths = [self.report_path(day) for day in days]
         return read_reports(self.spark, paths, STATE_REPORT_SCHEMA)
 
+    def reported_days(self) -> list[date]:
+        """The business dates that have a state report."""
+        return self._days_named(self.report_folder, r"state_report_([0-9-]{10})\.csv")
+
+    def daily_run_dates(self) -> set[date]:
+        """The business dates for which a daily run has been started."""
+        return set(self._days_named(f"{self.root}/_runs", r"([0-9-]{10})\.txt"))
+
+    def _days_named(self, folder: str, pattern: str) -> list[date]:
+        matches = (re.fullmatch(pattern, name) for name in Files(self.spark, folder).names_in(folder))
+        return [date.fromisoformat(match[1]) for match in matches if match]
+
     def progress(self, run: str) -> Progress:
         """The record of how far a run has come."""
         return Progress(self.spark, f"{self.root}/_runs/{run}.txt")
