@@ -7,6 +7,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 from string import Template
 
@@ -17,19 +18,25 @@ from levybook.functions.dates import days_between, parse_run_date
 from levybook.plans.account_table import AccountTable
 from levybook.plans.backfill import run_backfill
 from levybook.plans.daily import STEPS, run_day
+from levybook.plans.export import export_pseudonymised
 from levybook.plans.ledger_copy import LedgerCopy
 from levybook.plans.reload import refile_late_rows
+from levybook.plans.restatement import LINE_KEY, Filings, list_adjustments
 from levybook.plans.warehouse import Warehouse
 from levybook.session import build_session
 from levybook.sources.bank import Bank
+from levybook.sources.copy import SourceCopy
 from levybook.sources.extract import Extract, RemoteTable
 from levybook.sources.validation import validate_sources
+from levybook.stages.receipts import levied_receipts
+from levybook.storage.csv_reports import write_report
 
-SHOWN_ROWS = 100
+SECRET_VARIABLE = "LEVYBOOK_EXPORT_SECRET"
 
 
 def _show(rows: DataFrame) -> None:
-    rows.orderBy(rows.columns).show(SHOWN_ROWS, truncate=False)
+    """Print all of a result that has a row for each output, source, rule or date."""
+    rows.orderBy(rows.columns).show(rows.count(), truncate=False)
 
 
 def daily(bank: Bank, options: Namespace) -> None:
@@ -48,12 +55,33 @@ def backfill(bank: Bank, options: Namespace) -> None:
 
 
 def reload(bank: Bank, options: Namespace) -> None:
-    """File again the dates that late ledger and log rows have changed."""
+    """File again the dates that late ledger and log rows have changed, and keep a report."""
     late = Bank.from_parquet(bank.spark, options.late)
     changes = refile_late_rows(bank, Warehouse(bank.spark, options.output), late)
+    path = f"{options.output}/reloads/reload_{datetime.now():%Y-%m-%d_%H%M%S}.csv"
+    write_report(changes, path, ["week_date"])
     _show(changes.where("rows_added + rows_removed > 0"))
 
 
+def restate(bank: Bank, options: Namespace) -> None:
+    """Publish all dates' outputs as a new version, and list the adjustments to the last."""
+    filings = Filings(bank.spark, options.output)
+    if (number := filings.publish(bank)) > 1:
+        adjustments = list_adjustments(filings.figures(number - 1), filings.figures(number))
+        write_report(adjustments, f"{options.output}/adjustments_{number}.csv", LINE_KEY)
+
+
+def export(bank: Bank, options: Namespace) -> None:
+    """Export the receipts with pseudonyms, under the key in LEVYBOOK_EXPORT_SECRET."""
+    secret = os.environ.get(SECRET_VARIABLE, "").encode()
+    export_pseudonymised(bank, levied_receipts(bank), secret, options.output)
+
+
+def refresh_copy(bank: Bank, options: Namespace) -> None:
+    """Bring a copy of the sources up to date with an extract, slice by slice."""
+    _show(SourceCopy(bank.spark, options.output).refresh_all(bank).where("replaced"))
+
+
 def validate(bank: Bank, options: Namespace) -> None:
     """Check the sources and copy their broken rows to a quarantine."""
     _show(validate_sources(bank, options.output))
@@ -86,7 +114,8 @@ def report(bank: Bank, options: Namespace) -> None:
 def extract(bank: Bank, options: Namespace) -> None:
     """Copy the sources from their databases into the data folder."""
     tables = read_remote_tables(options.tables)
-    checks = Extract(bank.spark, tables, options.data, options.since, options.connections).run()
+    chosen = {name: getattr(options, name) for name in ("since", "connections", "recheck_from")}
+    checks = Extract(bank.spark, tables, options.data, **chosen).run()
     _show(checks)
     if not checks.where("NOT complete").isEmpty():
         raise SystemExit("The copy and the database differ in their number of rows")
@@ -151,6 +180,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(reload).add_argument(
         "--late", required=True, help="folder with only the late rows of htd and stamp_duty"
     )
+    command(restate)
+    command(export)
+    command(refresh_copy)
     command(validate)
     command(merge_ledger)
     command(refresh_accounts)
@@ -163,6 +195,9 @@ def build_parser() -> argparse.ArgumentParser:
     added = command(extract)
     added.add_argument("--tables", type=Path, required=True, help="JSON file of the remote tables")
     added.add_argument("--since", type=parse_run_date, help="first day of ledger and log to copy")
+    added.add_argument(
+        "--recheck-from", type=parse_run_date, help="first day to read even if its size is the same"
+    )
     added.add_argument("--connections", type=int, default=Extract.connections)
     return parser
 

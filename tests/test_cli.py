@@ -46,6 +46,18 @@ def test_backfill_of_some_dates_and_reload_of_the_rest(run, tmp_path):
     assert len(list(output.glob("state_reports/*.csv"))) == 2
     run("reload", "--late", str(tmp_path / "data"))
     assert len(list(output.glob("state_reports/*.csv"))) == 3
+    (report,) = output.glob("reloads/*.csv")
+    assert report.read_text().splitlines()[1:] == [
+        f"{DAY_BEFORE},1,1,0,0",
+        f"{DAY},1,1,0,0",
+        f"{YESTERDAY},0,1,1,0",
+    ]
+
+
+def test_restating_from_the_same_books_adjusts_nothing(run):
+    run("restate")
+    lines = (run("restate") / "adjustments_2.csv").read_text().splitlines()
+    assert {line.rpartition(",")[2] for line in lines} == {"adjustment", "0.00"}
 
 
 def test_a_report_takes_its_date_and_overwrites_nothing(spark, run):
@@ -61,10 +73,14 @@ def test_a_report_takes_its_date_and_overwrites_nothing(spark, run):
         ("merge-ledger", ".", 12),
         ("refresh-accounts", ".", 7),
         ("validate", "htd", 0),
+        ("export", ".", 3),
+        ("refresh-copy", "stamp_duty.parquet", 4),
         ("stream collection_status", "view", 4),
     ],
 )
-def test_commands_that_keep_a_table(spark, run, command, table, rows):
+def test_commands_that_keep_a_table(spark, run, monkeypatch, command, table, rows):
+    # The secret is made up for the test.
+    monkeypatch.setenv("LEVYBOOK_EXPORT_SECRET", "made-up")
     assert spark.read.parquet(str(run(*command.split()) / table)).count() == rows
 
 

@@ -1,19 +1,23 @@
 """The jobs that write: the daily run, backfills, reloads, the ledger copy and the accounts."""
 
-from datetime import date
+import shutil
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from levybook import Bank
+from levybook.plans import queries
 from levybook.plans.account_table import AccountTable
 from levybook.plans.backfill import run_backfill
 from levybook.plans.daily import STEPS, run_day
 from levybook.plans.ledger_copy import LedgerCopy
 from levybook.plans.loads import Loads
 from levybook.plans.reload import affected_run_dates, refile_late_rows, reload_late_rows
+from levybook.plans.restatement import Filings, list_adjustments
 from levybook.plans.warehouse import Warehouse
 from levybook.sources.schemas import SchemaError
+from levybook.storage.tables import PartitionedTable
 from tests.support.books import DAY, DAY_BEFORE, Books, at
 from tests.support.compare import assert_matches_definition, bag, data_files, listed
 
@@ -147,11 +151,62 @@ def test_a_reload_reports_its_changes_and_can_be_repeated(late_arrival, warehous
         assert_matches_definition(rows, name, tmp_path / "after")
 
     files = data_files(warehouse.detail.path)
-    again = reload_late_rows(after, warehouse.detail, late)
+    again = reload_late_rows(after, warehouse, late)
     assert set(listed(again, "rows_added", "rows_removed")) == {(0, 0)}
     assert data_files(warehouse.detail.path) == files
 
 
+def outputs(warehouse, day):
+    return [bag(warehouse.pairs.read([day])), bag(warehouse.links.read([day])), *filed(warehouse, day)]
+
+
+@pytest.fixture(scope="module")
+def late_receipt(spark, tmp_path_factory):
+    """The bank before a late receipt, that alone, the bank with it, and a clean run's outputs."""
+    folder, books, late = tmp_path_factory.mktemp("late"), two_days(), Books()
+    before = books.bank(spark, folder / "before")
+    for each in (books, late):
+        each.levied("T2", "3", "1")
+    after, clean = books.bank(spark, folder / "after"), Warehouse(spark, str(folder / "clean"))
+    run_day(after, clean, DAY)
+    return before, late.bank(spark, folder / "late"), after, outputs(clean, DAY)
+
+
+@pytest.mark.parametrize("step, job", [*((step, "reload") for step in STEPS), ("links", "backfill")])
+def test_a_resumed_run_does_not_undo_what_was_filed_meanwhile(late_receipt, warehouse, step, job):
+    before, late, after, expected = late_receipt
+    run_day(before, warehouse, DAY, stop_after=step)
+    if job == "reload":
+        refile_late_rows(after, warehouse, late)
+    else:
+        run_backfill(after, warehouse)
+    run_day(after, warehouse, DAY)
+    assert outputs(warehouse, DAY) == expected
+
+
+def test_a_daily_run_without_a_date_files_yesterday(spark, empty_dir):
+    yesterday = date.today() - timedelta(days=1)
+    assert set(bag(queries.daily_run(spark, empty_dir), "week_date")) == {(yesterday,)}
+
+
+def test_readers_keep_the_filed_version_until_the_next_is_whole(spark, late_receipt, tmp_path):
+    (before, _, after, expected), filings = late_receipt, Filings(spark, str(tmp_path))
+    assert filings.publish(before) == 1
+    first = filed(filings.version(), DAY)
+    assert filings.publish(after, stop_after="summary_by_date") == 1
+    assert filed(filings.version(), DAY) == first
+    with pytest.raises(LookupError):
+        filings.version(2)
+
+    assert filings.publish(after) == 2
+    assert (filed(filings.version(1), DAY), filed(filings.version(), DAY)) == (first, expected[2:])
+    adjustments = list_adjustments(filings.figures(1), filings.figures())
+    assert listed(adjustments.where("adjustment != 0")) == [
+        (DAY, "state_report", "NA", 50, 100, 50),
+        (DAY, "summary_total", "INTRABANK", 50, 100, 50),
+    ]
+
+
 def test_the_ledger_copy_holds_each_leg_once(spark, messy_dir, tmp_path):
     bank, copy = Bank.from_parquet(spark, messy_dir), LedgerCopy(spark, str(tmp_path))
     ledger = bank.raw("htd")
@@ -193,3 +248,22 @@ def test_the_account_table_gains_and_updates_accounts_but_loses_none(spark, tmp_
     files = data_files(tmp_path / "accounts")
     accounts.refresh(bank)
     assert data_files(tmp_path / "accounts") == files
+
+
+def test_a_closed_account_survives_a_refresh_killed_during_the_swap(spark, tmp_path, monkeypatch):
+    path, monday, tuesday = str(tmp_path / "accounts"), Books(), Books()
+    monday.account("closed")
+    tuesday.account("opened")
+    AccountTable(spark, path, buckets=1).refresh(monday.bank(spark, tmp_path / "monday"))
+    accounts, bank = AccountTable(spark, path, buckets=99), tuesday.bank(spark, tmp_path / "tuesday")
+
+    def killed(table, commit):
+        shutil.rmtree(f"{path}/bucket=0")
+        raise OSError("killed")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(PartitionedTable, "_finish", killed)
+        accounts.refresh(bank)
+    assert listed(accounts.read(), "account_no") == [("closed",), ("opened",)]
+    accounts.refresh(bank)
+    assert listed(spark.read.parquet(path), "account_no", "bucket") == [("closed", 0), ("opened", 0)]
