@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from levybook.audit import collection, compliance, ledger, master_data, matching, parties, sampling
+from levybook.audit.trail import trace_receipts
 from levybook.functions.dates import parse_run_date
 from levybook.sources.bank import Bank
 from levybook.stages.receipts import all_links, levied_receipts
 from levybook.storage.scratch import materialize
 
-EXAMPLE_AGEING_DATE = date(2023, 11, 27)
-
 
 def unpaired_levy_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits to a levy account that pair with no debit, with the reason."""
@@ -86,9 +85,9 @@ def outstanding_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncollected_levy_ageing(
-    spark: SparkSession, data_dir: str, run_date: date | str | None = EXAMPLE_AGEING_DATE
+    spark: SparkSession, data_dir: str, run_date: date | str | None = None
 ) -> DataFrame:
-    """The levy that each account still owes, by its age on the run date."""
+    """The levy that each account still owes, by its age on the run date, yesterday by default."""
     bank = Bank.from_parquet(spark, data_dir)
     return collection.age_uncollected_levy(bank, parse_run_date(run_date))
 
@@ -128,3 +127,8 @@ def reference_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of 25 levied receipts from each run date and category."""
     return sampling.draw_sample(levied_receipts(Bank.from_parquet(spark, data_dir)), seed)
+
+
+def receipt_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported receipt with the charge, levy accounts and log entries that put it there."""
+    return trace_receipts(Bank.from_parquet(spark, data_dir))

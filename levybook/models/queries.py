@@ -1,6 +1,7 @@
 """The models, trained and applied on a folder of source extracts.
 
-Where a model has a ``run_date``, it learns from the days up to and including that date.
+Where a model has a ``run_date``, it learns from the days up to and including that date, which is
+yesterday by default.
 """
 
 from datetime import date
@@ -21,9 +22,6 @@ from levybook.stages.links import by_day
 from levybook.stages.receipts import levied_receipts
 from levybook.storage.scratch import materialize
 
-EXAMPLE_RUN_DATE = date(2023, 11, 19)
-EXAMPLE_WEEK_BEFORE = date(2023, 11, 12)
-
 
 def corporate_customer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's probability of being a firm, learned from banking behaviour."""
@@ -31,7 +29,7 @@ def corporate_customer_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_failure_model(
-    spark: SparkSession, data_dir: str, run_date: date | str | None = EXAMPLE_WEEK_BEFORE
+    spark: SparkSession, data_dir: str, run_date: date | str | None = None
 ) -> DataFrame:
     """Each later receipt's risk that its levy is not collected on the same day."""
     first_scored = parse_run_date(run_date) + ONE_DAY
@@ -39,7 +37,7 @@ def collection_failure_model(
 
 
 def interbank_narrative_model(
-    spark: SparkSession, data_dir: str, run_date: date | str | None = EXAMPLE_RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date | str | None = None
 ) -> DataFrame:
     """Each later credit's probability of coming from another bank, by its narrative."""
     first_scored = parse_run_date(run_date) + ONE_DAY
@@ -52,7 +50,7 @@ def unlisted_clearing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_levy_forecast(
-    spark: SparkSession, data_dir: str, run_date: date | str | None = EXAMPLE_RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date | str | None = None
 ) -> DataFrame:
     """The coming week's levy collections per state and day, forecast and actual."""
     bank = Bank.from_parquet(spark, data_dir)

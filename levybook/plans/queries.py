@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from levybook.functions.dates import ONE_DAY, parse_run_date
 from levybook.plans.account_table import AccountTable
 from levybook.plans.daily import run_day
+from levybook.plans.export import export_pseudonymised
 from levybook.plans.loads import Loads
 from levybook.plans.warehouse import Warehouse
 from levybook.sources.bank import Bank
+from levybook.stages.receipts import levied_receipts
 from levybook.stages.summaries import STATE_REPORT_SCHEMA
 from levybook.storage.csv_reports import read_reports
 from levybook.storage.scratch import new_location
 
-EXAMPLE_RUN_DATE = "19-NOV-2023"
-
 RunDate = date | str | None
 
 
@@ -31,7 +31,7 @@ def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[B
 def daily_run(
     spark: SparkSession,
     data_dir: str,
-    run_date: RunDate = EXAMPLE_RUN_DATE,
+    run_date: RunDate = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Produce all six outputs of one business date, and return their control totals."""
@@ -44,7 +44,7 @@ def daily_run(
 def daily_run_restart(
     spark: SparkSession,
     data_dir: str,
-    run_date: RunDate = EXAMPLE_RUN_DATE,
+    run_date: RunDate = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """A recovery drill: stop a date's run halfway, finish it, and repeat the day before."""
@@ -76,7 +76,7 @@ def origin_links(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def daily_detail_load(
     spark: SparkSession,
     data_dir: str,
-    run_date: RunDate = EXAMPLE_RUN_DATE,
+    run_date: RunDate = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load one business date's levied receipts into the detail table."""
@@ -88,7 +88,7 @@ def daily_detail_load(
 def daily_state_report(
     spark: SparkSession,
     data_dir: str,
-    run_date: RunDate = EXAMPLE_RUN_DATE,
+    run_date: RunDate = None,
     output_dir: str | None = None,
     report_path: str | None = None,
 ) -> DataFrame:
@@ -102,7 +102,7 @@ def daily_state_report(
 def daily_summary_by_date(
     spark: SparkSession,
     data_dir: str,
-    run_date: RunDate = EXAMPLE_RUN_DATE,
+    run_date: RunDate = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load one business date's receipts and levy per category and original date."""
@@ -114,7 +114,7 @@ def daily_summary_by_date(
 def daily_summary_total(
     spark: SparkSession,
     data_dir: str,
-    run_date: RunDate = EXAMPLE_RUN_DATE,
+    run_date: RunDate = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load one business date's totals per category, with the merchants' bulk settlements."""
@@ -165,3 +165,11 @@ def account_dimension(
     accounts = AccountTable(spark, f"{warehouse.root}/accounts")
     accounts.refresh(bank)
     return accounts.read()
+
+
+def pseudonymised_detail_export(
+    spark: SparkSession, data_dir: str, secret: bytes, output_dir: str | None = None
+) -> DataFrame:
+    """Export all levied receipts with keyed tokens in place of accounts and verification numbers."""
+    bank, warehouse = _open(spark, data_dir, output_dir)
+    return export_pseudonymised(bank, levied_receipts(bank), secret, f"{warehouse.root}/export")

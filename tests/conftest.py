@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from levybook import build_session
+from levybook import build_session, examples
 from levybook.catalog import QUERIES
 from levybook.storage.scratch import materialize
 from tests.support.books import Books
@@ -62,7 +62,7 @@ def result_of(spark, request, finished_queries):
     """
 
     def run(name, data_dir):
-        return materialize(QUERIES[name](spark, data_dir))
+        return materialize(getattr(examples, name, QUERIES[name])(spark, data_dir))
 
     def result(name, data_dir):
         if request.function not in finished_queries:
@@ -77,14 +77,20 @@ def result_of(spark, request, finished_queries):
     return result
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

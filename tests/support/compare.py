@@ -16,8 +16,8 @@ def bag(rows, *columns):
 
 
 def listed(rows, *columns):
-    """`bag` as a list in ascending order, nulls first."""
-    return sorted(bag(rows, *columns).elements(), key=_order)
+    """The same as a list in ascending order, nulls first."""
+    return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_order)
 
 
 def keyed(rows, key):

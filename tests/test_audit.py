@@ -4,8 +4,9 @@ from datetime import date, timedelta
 
 import pytest
 
+from levybook import examples
 from levybook.audit import queries
-from tests.support.books import DAY, DAY_BEFORE, LEVY, MERCHANTS, Books, at
+from tests.support.books import DAY, DAY_BEFORE, LEVY, MERCHANTS, Books, acid, at
 from tests.support.compare import listed
 
 
@@ -108,16 +109,25 @@ def test_every_charge_on_an_exempt_receipt_is_owed_back(books, audit):
     books.attempt("too small, and charged twice", "1", "again")
     books.add("htd", **books.payment("refund", LEVY, "1", 50))
     books.levied("at the threshold", "1", "2", 10_000)
-    assert audit(queries.outstanding_refunds) == [("1", 1, 1, 50, 100, 50)]
+    assert audit(queries.outstanding_refunds) == [("1", 1, 1, 50, 100, 50, 0)]
+
+
+def test_nothing_is_owed_back_for_a_charge_that_the_ledger_does_not_hold(books, audit):
+    books.levied("T", "2", "1")
+    books.attempt("T", "1", "never booked")
+    books.charge("deleted", "1", del_flg="Y")
+    books.attempt("T", "1", "deleted")
+    books.payment("goodwill", LEVY, "2", 70)
+    assert audit(queries.outstanding_refunds) == [("2", 0, 0, 70, 0, 0, 70)]
 
 
 def test_age_bands_of_uncollected_levy(books, audit):
     for age in (-1, 7, 8, 30, 31, 31):
-        received = at(day=queries.EXAMPLE_AGEING_DATE - timedelta(days=age))
+        received = at(day=examples.DAY_AFTER_THE_BOOKS - timedelta(days=age))
         books.attempt("T", "1", None, received, coll_flg="N")
     books.attempt("retried", "1", None, coll_flg="N")
     books.attempt("retried", "1", "L")
-    assert audit(queries.uncollected_levy_ageing) == [("1", 5, 2, 2, 1, date(2023, 10, 27), 250)]
+    assert audit(examples.uncollected_levy_ageing) == [("1", 5, 2, 2, 1, date(2023, 10, 27), 250)]
 
 
 def test_a_retry_needs_enough_money_after_the_last_attempt(books, audit):
@@ -128,6 +138,14 @@ def test_a_retry_needs_enough_money_after_the_last_attempt(books, audit):
     assert audit(queries.retry_candidates) == [("1", 50, at(), 50, at("13:00"))]
 
 
+def test_an_attempt_whose_charge_is_live_is_not_retried_whatever_its_flag(books, audit):
+    for number, del_flg in [("1", "N"), ("2", "Y")]:
+        books.charge(f"L{number}", number, del_flg=del_flg)
+        books.attempt(f"T{number}", number, f"L{number}", coll_flg="y")
+        books.payment(f"U{number}", "404", number, 900, at("13:00"))
+    assert audit(queries.retry_candidates) == [("2", 50, at(), 900, at("13:00"))]
+
+
 def test_a_silent_branch_day_is_a_gap(books, audit):
     books.account("3", vision_ouc="NG01BR0003RT")
     for number, day in [("1", DAY_BEFORE), ("3", DAY)]:
@@ -150,3 +168,77 @@ def test_account_master_drift(books, audit):
         ("ONLY_CORE", None),
         ("ONLY_WAREHOUSE", None),
     ]
+
+
+def test_only_distinct_live_legs_count_towards_a_balance(books, audit):
+    books.add("htd", **books.payment("balanced", "1", "2", 70))
+    books.payment("credit deleted", "1", "2", 30, del_flg="Y")
+    assert audit(queries.unbalanced_transactions) == [("NG", DAY, "credit deleted", 1, 0, 30, 0, -30)]
+
+
+def test_the_reported_sender_need_not_be_the_largest_payer(books, audit):
+    books.account("3")
+    books.levied("one payer", "1", "3")
+    books.levied("two payers", "1", "3")
+    books.leg("two payers", 3, "D", "2", 5)
+    assert audit(queries.ambiguous_senders) == [(DAY, DAY, "two payers", 2, "2", 5, "1", 20_000, False)]
+
+
+def test_a_valid_number_displaced_by_the_word_null_is_repairable(books, audit):
+    # The verification number is made up for the test.
+    for bvn in ("2" * 11, "NULL"):
+        books.add("rpt_customer_bvn", customer_id="C-1", bvn=bvn)
+    books.levied("to 1", "2", "1")
+    books.levied("to 2", "1", "2")
+    assert audit(queries.bvn_coverage) == [("NA", 2, 0, 1, 1, 0, 1, 1)]
+
+
+def test_reference_gaps(books, audit):
+    for customer in ("D000", "C-1"):
+        books.add("crm_accounts", orgkey=customer, bank_id="NG")
+    books.levied("T", "1", "404")
+    assert audit(queries.reference_gaps) == [
+        ("account_branch", "0001", 7),
+        ("account_crm", "C-2", 1),
+        ("leg_core", acid("404"), 2),
+        ("leg_warehouse", acid("404"), 2),
+        ("log_account", "404", 1),
+    ]
+
+
+def test_the_steps_from_receipts_to_reported_counts(books, audit):
+    for _ in range(2):
+        books.add("crm_accounts", orgkey="C-1", bank_id="NG")
+    for state in ("East", "East", "West"):
+        books.add("pwt_wht_states", sol_id="0001", state=state)
+    books.levied("counted six times", "2", "1")
+    books.levied("without a record", "1", "2")
+    assert audit(queries.state_report_gaps) == [(DAY, 2, 1, 1, 4, 6)]
+
+
+def test_levy_by_how_late_it_was_entered(books, audit):
+    for number, days in enumerate([-1, 0, 0, 3]):
+        books.charge(f"L{number}", "1", rcre_time=at() + timedelta(days=days))
+    assert audit(queries.late_levy_profile) == [(DAY, 0, 3, 150, 0.75), (DAY, 3, 1, 50, 1)]
+
+
+def test_a_sample_takes_25_of_a_large_stratum_and_all_of_a_small_one(books, audit):
+    for number in range(50):
+        books.levied(f"T{number}", "2", "1")
+    books.levied("cash", "2", "1", tran_type="C")
+    drawn = audit(queries.audit_sample, "category", "stratum_size", "weight")
+    assert drawn == [("CASH", 1, 1), *[("INTRABANK", 50, 2)] * 25]
+
+
+def test_the_trail_of_a_receipt_that_was_charged_in_a_batch_after_failures(books, audit):
+    other_levy = "NGN00012508080"
+    books.account(other_levy, customer_id="D000", account_type="OAB")
+    books.levied("T", "2", "1", charged=at("15:00"))
+    books.leg("L-T", 3, "D", "1", 50, at("14:00"))
+    books.leg("L-T", 4, "C", other_levy, 50)
+    books.leg("L-T", 5, "D", "2", 50)
+    for flag in ("N", "N", None):
+        books.attempt("T", "1", None, coll_flg=flag)
+    assert audit(queries.receipt_audit_trail) == [
+        (DAY, "1", DAY, "T", 2, "L-T", 20_000, [1, 3], [LEVY, other_levy], at("14:00"), at("15:00"), 2)
+    ]

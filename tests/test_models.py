@@ -8,9 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from levybook import Bank, Rules
+from levybook import Bank, examples, Rules
 from levybook.definitions import definition
-from levybook.models import queries
+from levybook.models import classifier, queries
 from levybook.models.narratives import rate_unlisted_accounts
 from levybook.models.outliers import score_unusual_receipts
 from levybook.rules import INTERBANK_ACCOUNTS
@@ -57,7 +57,7 @@ def test_every_customer_is_scored_without_the_held_out_labels(spark, messy_dir,
 
 
 def test_failed_collections_are_foreseen_and_not_overstated(spark, large_dir):
-    failed, scores = labelled_scores(queries.collection_failure_model(spark, large_dir), "failed")
+    failed, scores = labelled_scores(examples.collection_failure_model(spark, large_dir), "failed")
     assert area_under_curve(failed, scores) >= 0.6
     assert np.mean(scores) == pytest.approx(np.mean(failed), abs=0.04)
 
@@ -68,7 +68,7 @@ def test_a_receipts_risk_ignores_its_own_and_later_attempts(spark, messy_dir, tm
         if attempt["tran_date"] and attempt["tran_date"].date() >= DAY:
             attempt.update(coll_flg="N", chrg_tran_id=None)
     before, after = (
-        listed(queries.collection_failure_model(spark, folder).where(f"tran_date <= '{DAY}'"))
+        listed(examples.collection_failure_model(spark, folder).where(f"tran_date <= '{DAY}'"))
         for folder in (messy_dir, books.write(tmp_path))
     )
     assert before != after
@@ -76,7 +76,7 @@ def test_a_receipts_risk_ignores_its_own_and_later_attempts(spark, messy_dir, tm
 
 
 def test_money_from_other_banks_is_recognised(spark, large_dir):
-    result = queries.interbank_narrative_model(spark, large_dir)
+    result = examples.interbank_narrative_model(spark, large_dir)
     assert area_under_curve(*labelled_scores(result, "label")) >= 0.9
 
 
@@ -90,7 +90,7 @@ def test_each_credit_is_scored_once_by_its_whole_narrative_alone(spark, tmp_path
     for name, narrative in [*narratives.items()] * 2:
         payer = CLEARING if name == "upper" else "2"
         books.payment(name, payer, "1", when=later, tran_particular=narrative)
-    rows = keyed(queries.interbank_narrative_model(spark, books.write(tmp_path)), "tran_id")
+    rows = keyed(examples.interbank_narrative_model(spark, books.write(tmp_path)), "tran_id")
 
     assert {name for name, row in rows.items() if row.label == 1} == {"upper"}
     assert rows["upper"].score == rows["lower"].score > 0.5 > rows["other"].score
@@ -113,7 +113,7 @@ def test_the_forecast_beats_each_states_flat_mean(spark, large_dir):
     for (state, day), collections in counts.items():
         if DAY - timedelta(days=28) < day <= DAY:
             flat[state] += collections / 28
-    rows = queries.state_levy_forecast(spark, large_dir).collect()
+    rows = examples.state_levy_forecast(spark, large_dir).collect()
 
     assert len(rows) == 7 * len({state for state, day in counts if day <= DAY})
     assert all(row.actual == counts.get((row.state, row.coll_day), 0) for row in rows)
@@ -126,13 +126,29 @@ def test_the_forecast_ignores_the_days_that_it_foretells(spark, messy_dir, tmp_p
     log = books.tables["stamp_duty"]
     log[:] = [row for row in log if row["coll_date"] and row["coll_date"].date() <= DAY]
     with_future, without = (
-        listed(queries.state_levy_forecast(spark, folder).drop("actual"))
+        listed(examples.state_levy_forecast(spark, folder).drop("actual"))
         for folder in (messy_dir, books.write(tmp_path))
     )
     assert with_future == without
     assert min(forecast for *_, forecast in without) >= 0
 
 
+def test_a_state_with_only_old_collections_still_has_a_forecast(spark, tmp_path):
+    books = Books.opened("1")
+    books.add("pwt_wht_states", sol_id="0001", state="Old")
+    books.attempt("T", "1", "L", at(day=DAY - timedelta(days=900)))
+    books.attempt("T", "elsewhere", "L")
+    rows = examples.state_levy_forecast(spark, books.write(tmp_path)).groupBy("state").min("forecast")
+    (_, recent), (_, old) = listed(rows)
+    assert recent > old > 0
+
+
+def test_a_fit_that_the_limit_ends_warns(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_ITERATIONS", 1)
+    with pytest.warns(RuntimeWarning, match="No convergence"):
+        examples.collection_failure_model(spark, messy_dir)
+
+
 def test_segments_are_tight_and_settled(spark, large_dir):
     accounts = queries.receiver_segments(spark, large_dir).toPandas()
     sizes = np.log1p(accounts[["receipts", "mean_amount"]])

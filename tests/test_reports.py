@@ -6,7 +6,9 @@ import pytest
 
 from levybook.network import queries as network
 from levybook.reports import queries as reports
-from tests.support.books import DAY, DAY_BEFORE, LEVY, TILL, Books, acid, at
+from levybook.sketches import queries as sketches
+from levybook.streaming import queries as streams
+from tests.support.books import CLEARING, DAY, DAY_BEFORE, LEVY, TILL, Books, acid, at
 from tests.support.compare import listed
 
 
@@ -84,3 +86,107 @@ def test_customers_who_share_a_number_are_one_party(books, report):
         ("C-1", 2, 2, 40_000, 100, 1),
         ("C-3", 1, 1, 20_000, 50, 0),
     ]
+
+
+@pytest.fixture
+def two_states(books):
+    """Accounts 1 to 3 lie in the East, account 4 in the West. Customer 1 is a firm, 4 a person."""
+    books.account("4", vision_ouc="NG01BR0004RT")
+    books.add("pwt_wht_states", sol_id="0001", state="East")
+    books.add("pwt_wht_states", sol_id="0004", state="West")
+    books.add("crm_accounts", orgkey="C-1", bank_id="NG", corp_id="F")
+    books.add("crm_accounts", orgkey="C-4", bank_id="NG")
+    return books
+
+
+def test_a_week_runs_from_monday_to_sunday(two_states, report):
+    for payee, day in [("1", 13), ("4", 19), ("4", 20)]:
+        two_states.levied("T", "2", payee, when=at(day=november(day)))
+    assert report(reports.weekly_state_return) == [
+        ("STATE", november(13), "East", 1, 0, 1, 50),
+        ("STATE", november(13), "West", 0, 1, 1, 50),
+        ("STATE", november(20), "West", 0, 1, 1, 50),
+        ("TOTAL", None, None, 1, 2, 3, 150),
+        ("WEEK", november(13), None, 1, 1, 2, 100),
+        ("WEEK", november(20), None, 0, 1, 1, 50),
+    ]
+
+
+def test_customers_rank_by_receipts_and_then_by_amount(two_states, report):
+    for number, (payee, amount) in enumerate([("1", 20), ("2", 90), ("3", 10), ("3", 10), ("4", 10)]):
+        two_states.levied(f"T{number}", TILL, payee, 1000 * amount)
+    assert report(reports.top_levy_customers_by_state) == [
+        ("East", 1, "C-3", 2, 20_000, 100),
+        ("East", 2, "C-2", 1, 90_000, 50),
+        ("East", 3, "C-1", 1, 20_000, 50),
+        ("West", 1, "C-4", 1, 10_000, 50),
+    ]
+
+
+def test_money_from_the_banks_own_accounts_is_external(two_states, report):
+    for payer in ("1", "2", "3", TILL):
+        two_states.levied(f"T{payer}", payer, "4")
+    assert report(reports.state_flow_matrix) == [
+        ("EXTERNAL", "West", 1, 20_000, 0.25),
+        ("East", "West", 3, 60_000, 0.75),
+    ]
+
+
+def test_live_state_totals_count_each_distinct_collection_once(two_states, report):
+    for number in ("1", "1", "2", "4", "404"):
+        two_states.attempt("T", number, "L")
+    two_states.attempt("failed", "4", None, coll_flg="N")
+    assert report(streams.stream_state_totals) == [
+        (DAY, "East", 1, 0, 1, 2, 100),
+        (DAY, "NA", 0, 0, 1, 1, 50),
+        (DAY, "West", 0, 1, 0, 1, 50),
+    ]
+
+
+def test_a_statement_runs_in_order_of_entry(books, report):
+    books.add("htd", **books.charge("C", "1", at("09:00")))
+    books.payment("B", LEVY, TILL, 80, at("10:00"))
+    books.charge("A", "1", at("11:00"))
+    books.charge("deleted", "1", del_flg="Y")
+    shown = ("line_no", "tran_id", "signed_amount", "balance")
+    assert report(reports.levy_account_statement, *shown) == [
+        (1, "C", 50, 50),
+        (2, "B", -80, -30),
+        (3, "A", 50, 20),
+    ]
+
+
+def test_money_enters_by_debits_of_a_clearing_account(books, report):
+    books.payment("in 1", CLEARING, "1", 70)
+    books.payment("in 2", CLEARING, "2", 30)
+    books.add("htd", **books.payment("out", "1", CLEARING, 25))
+    assert report(reports.clearing_account_flows) == [(acid(CLEARING), DAY, CLEARING, 2, 1, 100, 25, 75)]
+
+
+def test_the_lag_from_a_settled_day_to_its_booking(books, report):
+    books.settlement("S1", "STAMP DUTY POS:16-11-2023", 100)
+    books.settlement("S2", "STAMP DUTY POS:16/11/2023", 50)
+    books.settlement("S3", "STAMP DUTY WEB without a day", 200)
+    assert report(reports.merchant_settlement_lag, "settlement_date", "lag_days", "credits", "volume") == [
+        (None, None, 1, 200),
+        (november(16), 3, 2, 150),
+    ]
+
+
+def test_a_threshold_that_no_receipt_reaches_has_a_row_of_zeros(books, report):
+    for number, (payee, amount) in enumerate([("1", 999), ("1", 5000), ("1", 10_000), ("2", 9999)]):
+        books.payment(f"T{number}", "3", payee, amount)
+    assert report(reports.threshold_scenarios) == [
+        (1000, 3, 2, 150),
+        (5000, 3, 2, 150),
+        (10_000, 1, 1, 50),
+        *((threshold, 0, 0, 0) for threshold in (20_000, 50_000, 100_000)),
+    ]
+
+
+def test_the_quantiles_of_a_hundred_amounts(books, report):
+    for number in range(1, 101):
+        books.levied(f"T{number}", "2", "1", 10_000 + number)
+    assert report(sketches.approx_amount_quantiles) == [
+        ("INTRABANK", 2, 100, 10_001, 10_050, 10_090, 10_099, 10_100)
+    ]
