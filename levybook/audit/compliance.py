@@ -54,8 +54,8 @@ def find_outstanding_refunds(bank: Bank, receipts: DataFrame) -> DataFrame:
     """Per account, the levy that was taken wrongly, against what has been paid back.
 
     Only collections whose charge is live in the ledger count as taken. Wrong are all of those on an
-    exempt receipt, and all but one on any other. A refund is a credit to a customer in a transaction
-    that debits a levy account. What was refunded beyond these two reasons is ``excess_refund``.
+    exempt receipt, and all but one on any other. A refund is a credit to a customer in a
+    transaction that debits a levy account. What goes beyond these two reasons is ``excess_refund``.
     """
     logged = receipt_attempts(bank.collections).select(*dict.fromkeys([*RECEIPT_KEY, *CHARGE_KEY]))
     taken = with_matches(logged.distinct(), with_charge_key(live_charges(bank)), CHARGE_KEY)

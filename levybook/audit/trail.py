@@ -74,11 +74,12 @@ def trace_receipts(bank: Bank) -> DataFrame:
     )
     failures = receipt_attempts(bank.log).where("coll_flg IS DISTINCT FROM 'Y'").distinct()
     failed = lookup_table(failures, RECEIPT_KEY, F.count("*").alias("failed_attempts"))
-    reported, key = build_receipts(bank, evidence.select(*AS_REPORTED).distinct()), AS_REPORTED.values()
+    reported = build_receipts(bank, evidence.select(*AS_REPORTED).distinct())
+    key = list(AS_REPORTED.values())
     return (
         evidence.join(failed, RECEIPT_KEY, "left")
         .withColumnsRenamed(AS_REPORTED)
-        .join(reported.select(*key, "amount"), list(key))
+        .join(reported.select(*key, "amount"), key)
         .selectExpr(
             *key,
             "chrg_tran_id AS charge_tran_id",

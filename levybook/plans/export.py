@@ -72,7 +72,8 @@ def export_pseudonymised(
     }
     tokens = {name: pseudonyms.token(identifier) for name, identifier in identifiers.items()}
     located = with_state(receipts, bank, "receiver_branch").withColumns(tokens)
-    table, cell = PartitionedTable(bank.spark, path, EXPORT_SCHEMA, "week_date"), ["week_date", "state"]
+    table = PartitionedTable(bank.spark, path, EXPORT_SCHEMA, "week_date")
+    cell = ["week_date", "state"]
     with WorkingTable() as working:
         rows = working.store(located.select(EXPORT_SCHEMA.names))
         crowds = lookup_table(rows, cell, F.count_distinct("receiver_token").alias("accounts"))

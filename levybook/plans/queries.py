@@ -170,6 +170,6 @@ def account_dimension(
 def pseudonymised_detail_export(
     spark: SparkSession, data_dir: str, secret: bytes, output_dir: str | None = None
 ) -> DataFrame:
-    """Export all levied receipts with keyed tokens in place of accounts and verification numbers."""
+    """Export all levied receipts with keyed tokens for their account and verification numbers."""
     bank, warehouse = _open(spark, data_dir, output_dir)
     return export_pseudonymised(bank, levied_receipts(bank), secret, f"{warehouse.root}/export")

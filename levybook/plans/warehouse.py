@@ -69,7 +69,7 @@ class Warehouse:
         return set(self._days_named(f"{self.root}/_runs", r"([0-9-]{10})\.txt"))
 
     def _days_named(self, folder: str, pattern: str) -> list[date]:
-        matches = (re.fullmatch(pattern, name) for name in Files(self.spark, folder).names_in(folder))
+        matches = map(re.compile(pattern).fullmatch, Files(self.spark, folder).names_in(folder))
         return [date.fromisoformat(match[1]) for match in matches if match]
 
     def progress(self, run: str) -> Progress:

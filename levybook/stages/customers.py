@@ -38,8 +38,8 @@ def choose_bvns(bvns: DataFrame) -> DataFrame:
 def verified_accounts(bank: Bank) -> DataFrame:
     """The local accounts with the two numbers that `choose_bvns` gives their customers.
 
-    Spark drops this join from any plan that uses neither number. Rebalancing frees the join from the
-    aggregate's partitioning, so that a customer with very many accounts can be split.
+    Spark drops this join from any plan that uses neither number. Rebalancing frees the join from
+    the aggregate's partitioning, so that a customer with very many accounts can be split.
     """
     return bank.local_accounts.join(choose_bvns(bank.bvns).hint("rebalance"), "customer_id", "left")
 

@@ -49,8 +49,9 @@ def _logged_links(collections: DataFrame) -> DataFrame:
 
 
 def link_origins(charges: DataFrame, collections: DataFrame, *per: str) -> DataFrame:
-    """The distinct receipts behind each run date's charges on each ``acid``, and ``per`` charge key.
+    """The distinct receipts behind each run date's charges on each ``acid``.
 
+    ``per`` names columns of `CHARGE_KEY` by which the links are to be kept apart as well.
     A charge that no collection explains gives a row with null receipt columns. The two halves of
     that outer join are written apart so that Spark may split a hot key on either side.
     """

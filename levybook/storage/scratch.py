@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_parts(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
-    """`materialize` the union of any number of parts, each computed before the next is asked for."""
+    """`materialize` the union of any number of parts, computed one after the other."""
     folder = OwnFolder(spark, shared_folder(spark), "levybook-scratch")
     nothing = spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
     nothing.select("row.*").write.parquet(folder.path)

@@ -155,7 +155,7 @@ class PartitionedTable:
         return Commit(**json.loads(text)) if text else None
 
     def _finish(self, commit: Commit) -> None:
-        """Bring a recorded replacement into place. This can be stopped and repeated at any point."""
+        """Bring a recorded replacement into place. It can be stopped anywhere and repeated."""
         drafts = f"{self.path}/{commit.drafts}"
         waiting, stored = self._values_in(drafts), self._values_in(self.path)
         for value in waiting - stored:

@@ -7,6 +7,6 @@ dropped, so no job has a watermark. A micro-batch works only on the keys that it
 - Jobs that join or order rows keep them in a `Journal`, look up the transactions or accounts of a
   batch there, and derive the results of just those again. A hot key can be split that way.
 
-Results are appended, as new rows or as new versions in a `ChangeLog`, and crowded days are compacted
-along the way. A replayed batch changes no result, and neither order nor batching matters.
+Results are appended, as new rows or as new versions in a `ChangeLog`, and crowded days are
+compacted along the way. A replayed batch changes no result, nor do order and batching.
 """

@@ -122,8 +122,8 @@ class ChargePairs(StreamJob):
 class OriginLinks(StreamJob):
     """The links from charges to receipts, whichever of ledger and log is ahead.
 
-    Both streams feed one query, so the tables have a single writer and a single checkpoint. The links
-    are kept per charge transaction, and a batch derives those again whose id it mentions.
+    Both streams feed one query, so the tables have a single writer and a single checkpoint. The
+    links are kept per charge transaction, and a batch derives those again whose id it mentions.
     """
 
     sources = ("htd", "stamp_duty")

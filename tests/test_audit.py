@@ -173,7 +173,8 @@ def test_account_master_drift(books, audit):
 def test_only_distinct_live_legs_count_towards_a_balance(books, audit):
     books.add("htd", **books.payment("balanced", "1", "2", 70))
     books.payment("credit deleted", "1", "2", 30, del_flg="Y")
-    assert audit(queries.unbalanced_transactions) == [("NG", DAY, "credit deleted", 1, 0, 30, 0, -30)]
+    found = audit(queries.unbalanced_transactions)
+    assert found == [("NG", DAY, "credit deleted", 1, 0, 30, 0, -30)]
 
 
 def test_the_reported_sender_need_not_be_the_largest_payer(books, audit):
@@ -181,7 +182,8 @@ def test_the_reported_sender_need_not_be_the_largest_payer(books, audit):
     books.levied("one payer", "1", "3")
     books.levied("two payers", "1", "3")
     books.leg("two payers", 3, "D", "2", 5)
-    assert audit(queries.ambiguous_senders) == [(DAY, DAY, "two payers", 2, "2", 5, "1", 20_000, False)]
+    found = audit(queries.ambiguous_senders)
+    assert found == [(DAY, DAY, "two payers", 2, "2", 5, "1", 20_000, False)]
 
 
 def test_a_valid_number_displaced_by_the_word_null_is_repairable(books, audit):
@@ -239,6 +241,5 @@ def test_the_trail_of_a_receipt_that_was_charged_in_a_batch_after_failures(books
     books.leg("L-T", 5, "D", "2", 50)
     for flag in ("N", "N", None):
         books.attempt("T", "1", None, coll_flg=flag)
-    assert audit(queries.receipt_audit_trail) == [
-        (DAY, "1", DAY, "T", 2, "L-T", 20_000, [1, 3], [LEVY, other_levy], at("14:00"), at("15:00"), 2)
-    ]
+    evidence = ([1, 3], [LEVY, other_levy], at("14:00"), at("15:00"), 2)
+    assert audit(queries.receipt_audit_trail) == [(DAY, "1", DAY, "T", 2, "L-T", 20_000, *evidence)]

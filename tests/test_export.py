@@ -19,9 +19,10 @@ def token(text, secret=SECRET):
 
 @pytest.mark.parametrize("secret", [SECRET, b"k" * 64, b"k" * 65])
 def test_tokens_are_hmacs_whose_key_is_in_no_plan(spark, capsys, secret):
-    texts = spark.range(1).select(F.explode(F.lit(["", " 01", "Ọ̀dàn", None])).alias("text"))
-    rows = texts.withColumn("token", Pseudonyms(spark, secret).token(F.col("text")))
-    assert listed(rows) == [(None, None), *((text, token(text, secret)) for text in ("", " 01", "Ọ̀dàn"))]
+    texts = ["", " 01", "Ọ̀dàn"]
+    rows = spark.range(1).select(F.explode(F.lit([*texts, None])).alias("text"))
+    rows = rows.withColumn("token", Pseudonyms(spark, secret).token(F.col("text")))
+    assert listed(rows) == [(None, None), *((text, token(text, secret)) for text in texts)]
     rows.explain(extended=True)
     assert "0x" not in capsys.readouterr().out
 

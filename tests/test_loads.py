@@ -157,7 +157,8 @@ def test_a_reload_reports_its_changes_and_can_be_repeated(late_arrival, warehous
 
 
 def outputs(warehouse, day):
-    return [bag(warehouse.pairs.read([day])), bag(warehouse.links.read([day])), *filed(warehouse, day)]
+    staged = (bag(table.read([day])) for table in (warehouse.pairs, warehouse.links))
+    return [*staged, *filed(warehouse, day)]
 
 
 @pytest.fixture(scope="module")
@@ -172,7 +173,9 @@ def late_receipt(spark, tmp_path_factory):
     return before, late.bank(spark, folder / "late"), after, outputs(clean, DAY)
 
 
-@pytest.mark.parametrize("step, job", [*((step, "reload") for step in STEPS), ("links", "backfill")])
+@pytest.mark.parametrize(
+    "step, job", [*((step, "reload") for step in STEPS), ("links", "backfill")]
+)
 def test_a_resumed_run_does_not_undo_what_was_filed_meanwhile(late_receipt, warehouse, step, job):
     before, late, after, expected = late_receipt
     run_day(before, warehouse, DAY, stop_after=step)
@@ -255,7 +258,8 @@ def test_a_closed_account_survives_a_refresh_killed_during_the_swap(spark, tmp_p
     monday.account("closed")
     tuesday.account("opened")
     AccountTable(spark, path, buckets=1).refresh(monday.bank(spark, tmp_path / "monday"))
-    accounts, bank = AccountTable(spark, path, buckets=99), tuesday.bank(spark, tmp_path / "tuesday")
+    accounts = AccountTable(spark, path, buckets=99)
+    bank = tuesday.bank(spark, tmp_path / "tuesday")
 
     def killed(table, commit):
         shutil.rmtree(f"{path}/bucket=0")
@@ -266,4 +270,5 @@ def test_a_closed_account_survives_a_refresh_killed_during_the_swap(spark, tmp_p
         accounts.refresh(bank)
     assert listed(accounts.read(), "account_no") == [("closed",), ("opened",)]
     accounts.refresh(bank)
-    assert listed(spark.read.parquet(path), "account_no", "bucket") == [("closed", 0), ("opened", 0)]
+    stored = listed(spark.read.parquet(path), "account_no", "bucket")
+    assert stored == [("closed", 0), ("opened", 0)]

@@ -138,8 +138,8 @@ def test_a_state_with_only_old_collections_still_has_a_forecast(spark, tmp_path)
     books.add("pwt_wht_states", sol_id="0001", state="Old")
     books.attempt("T", "1", "L", at(day=DAY - timedelta(days=900)))
     books.attempt("T", "elsewhere", "L")
-    rows = examples.state_levy_forecast(spark, books.write(tmp_path)).groupBy("state").min("forecast")
-    (_, recent), (_, old) = listed(rows)
+    rows = examples.state_levy_forecast(spark, books.write(tmp_path))
+    (_, recent), (_, old) = listed(rows.groupBy("state").min("forecast"))
     assert recent > old > 0
 
 

@@ -113,7 +113,7 @@ def test_a_week_runs_from_monday_to_sunday(two_states, report):
 
 
 def test_customers_rank_by_receipts_and_then_by_amount(two_states, report):
-    for number, (payee, amount) in enumerate([("1", 20), ("2", 90), ("3", 10), ("3", 10), ("4", 10)]):
+    for number, (payee, amount) in enumerate(zip("12334", [20, 90, 10, 10, 10])):
         two_states.levied(f"T{number}", TILL, payee, 1000 * amount)
     assert report(reports.top_levy_customers_by_state) == [
         ("East", 1, "C-3", 2, 20_000, 100),
@@ -160,14 +160,16 @@ def test_money_enters_by_debits_of_a_clearing_account(books, report):
     books.payment("in 1", CLEARING, "1", 70)
     books.payment("in 2", CLEARING, "2", 30)
     books.add("htd", **books.payment("out", "1", CLEARING, 25))
-    assert report(reports.clearing_account_flows) == [(acid(CLEARING), DAY, CLEARING, 2, 1, 100, 25, 75)]
+    flows = report(reports.clearing_account_flows)
+    assert flows == [(acid(CLEARING), DAY, CLEARING, 2, 1, 100, 25, 75)]
 
 
 def test_the_lag_from_a_settled_day_to_its_booking(books, report):
     books.settlement("S1", "STAMP DUTY POS:16-11-2023", 100)
     books.settlement("S2", "STAMP DUTY POS:16/11/2023", 50)
     books.settlement("S3", "STAMP DUTY WEB without a day", 200)
-    assert report(reports.merchant_settlement_lag, "settlement_date", "lag_days", "credits", "volume") == [
+    shown = ("settlement_date", "lag_days", "credits", "volume")
+    assert report(reports.merchant_settlement_lag, *shown) == [
         (None, None, 1, 200),
         (november(16), 3, 2, 150),
     ]

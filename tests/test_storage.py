@@ -60,7 +60,7 @@ def test_a_failed_load_changes_nothing(table, frame):
 
 
 @pytest.mark.parametrize("lost", [[], [DAY], [DAY_BEFORE, DAY]])
-def test_a_load_killed_during_the_swap_is_seen_whole_and_finished_later(table, frame, monkeypatch, lost):
+def test_a_load_killed_in_the_swap_is_seen_whole_and_finished(table, frame, monkeypatch, lost):
     def killed(self, commit):
         for day in lost:
             shutil.rmtree(f"{table.path}/day={day}")
