@@ -16,7 +16,7 @@ from levybook.llm.token_ids import ID_TYPE, TokenEncoder, default_vocabulary
 
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 SEQUENCES_PER_BATCH = 512
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -134,11 +134,13 @@ def pack_documents(
     document, ``length``, ``doc_tokens`` and ``offset`` in the sequence.
 
     Each partition is packed online by a `SumOfSquaresPacker`, with no shuffle. Its open windows are
-    closed at the end, and whenever there are ``max_open``. With ``cut_to_fill`` the emptiest of them
-    are then cut into the gaps of the others; without it, only overlong documents are ever cut.
+    closed at the end, and whenever there are ``max_open``. With ``cut_to_fill`` the emptiest are
+    then cut into the gaps of the others; without it, only overlong documents are ever cut. The
+    sequences depend on the order of the rows, so pack a stored table for a repeatable result.
 
-    A null text is empty and takes one token. A null id is carried along. Repeated rows are each
-    packed. ``vocabulary`` is a ``tokenizers`` file on the machine that submits the job.
+    A null text is empty and takes one token, and bytes that are not UTF-8 become U+FFFD. A null id
+    is carried along. Repeated rows are each packed. ``vocabulary`` is a ``tokenizers`` file on the
+    machine that submits the job.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -160,7 +162,7 @@ def pack_documents(
             yield _sequence_batch(some)
 
     piece = ", ".join(f"`{name}` long" for name in PIECE_FIELDS)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     sequences = texts.mapInArrow(pack, f"token_ids binary, pieces array<struct<{piece}>>")
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 

@@ -1,21 +1,29 @@
 """Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from levybook.llm.arrays import Ragged, binary_column, byte_rows
+from levybook.llm.arrays import Ragged, binary_column, byte_rows, offsets_of
+from levybook.llm.text import text_slices
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The cache of a task holds at most this many chunks, each of at most this many characters.
-CACHED_CHUNKS = 300_000
-CACHED_CHUNK_LENGTH = 32
-CHUNKS_PER_CALL = 1024
+# How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
+SELF_SPELLED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+# The UTF-8 bytes of ASCII text and of Latin, Greek and Cyrillic letters, which all versions of
+# Unicode class alike.
+PLAIN_BYTES = bytes([*b"\t\n\r", *range(0x20, 0xC0), *range(0xC3, 0xC9), *range(0xCE, 0xD2)])
+LONGEST_PLAIN_CHUNK = 256
 
 
 def default_vocabulary() -> str:
@@ -23,11 +31,34 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+def merge_ranks(vocabulary: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if this is plain byte-level BPE with ids in merge order."""
+    model, splitter = vocabulary["model"], vocabulary["pre_tokenizer"] or {}
+    extras = [
+        vocabulary["normalizer"],
+        splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(" " in token["content"] or token["rstrip"] for token in vocabulary["added_tokens"]),
+    ]
+    if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
+        return None
+    respelled = dict(enumerate(sorted(set(range(256)).difference(SELF_SPELLED)), 256))
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    tokens = [*map(chr, [*SELF_SPELLED, *respelled]), *merged]
+    ids = list(map(model["vocab"].get, tokens))
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    return dict(zip((token.translate(respelled).encode("latin-1") for token in tokens), ids))
+
+
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level tokenizer never merges a visible character with the space after it. Texts are cut
-    at such spaces, and each distinct chunk is encoded once. Other tokenizers get whole texts.
+    Byte-level BPE never merges a visible character with the space after it. Texts are cut at such
+    spaces, and each distinct chunk of a batch is encoded once. Chunks of `PLAIN_BYTES` are merged
+    in a single call of ``tiktoken``, by the same ranks; all others go to the tokenizer itself. Any
+    other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -36,49 +67,61 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_spaces = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not any(" " in token.content or token.rstrip for token in added)
-        )
+        vocabulary, self._merger = json.loads(vocabulary_json), None
+        if ranks := merge_ranks(vocabulary):
+            self._merger = tiktoken.Encoding(
+                "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+            self._token_lengths[list(ranks.values())] = list(map(len, ranks))
+            openers = {token["content"].encode()[0] for token in vocabulary["added_tokens"]}
+            self._unusual = bytes(byte in openers or byte not in PLAIN_BYTES for byte in range(256))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; none for a null text."""
         raw = byte_rows(texts)
-        edges = self._chunk_edges(raw)
+        cuts = np.zeros(len(raw.values) + 1, bool)
+        if self._merger:
+            cuts[:-1] = _follows_visible(raw.values)[:-1] & (raw.values == 0x20)
+        cuts[raw.offsets] = True
+        edges = np.flatnonzero(cuts)
         chunks = binary_column(raw.values, edges).dictionary_encode()
-        distinct = [chunk.decode(errors="replace") for chunk in chunks.dictionary.to_pylist()]
-        ids = byte_rows(pa.array(self._ids_of(distinct), pa.large_binary()).take(chunks.indices))
+        ids = byte_rows(self._ids_of(chunks.dictionary).take(chunks.indices))
         offsets = ids.offsets[np.searchsorted(edges, raw.offsets)] // ID_TYPE.itemsize
         return Ragged(ids.values.view(ID_TYPE), offsets)
 
-    def _chunk_edges(self, raw: Ragged) -> np.ndarray:
-        data = raw.values
-        cuts = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            # Visible for certain: printable ASCII, and the two-byte characters from U+00C0 on.
-            cuts[1:] = (data > 0x20) & (data < 0x7F)
-            cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            cuts[:-1] &= data == 0x20
-        cuts[raw.offsets] = True
-        return np.flatnonzero(cuts)
-
-    def _ids_of(self, chunks: list[str]) -> list[bytes]:
-        found = list(map(self._cache.get, chunks))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > CACHED_CHUNKS:
-            self._cache.clear()
-        for first in range(0, len(missing), CHUNKS_PER_CALL):
-            some = missing[first : first + CHUNKS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(
-                [chunks[index] for index in some], add_special_tokens=False
-            )
-            for index, encoding in zip(some, encodings, strict=True):
-                found[index] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(chunks[index]) <= CACHED_CHUNK_LENGTH:
-                    self._cache[chunks[index]] = found[index]
-        return found
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk as one binary value."""
+        if not self._merger:
+            return self._tokenize(chunks)
+        raw = byte_rows(chunks)
+        plain = (raw.values[raw.offsets[:-1]] == 0x20) & (raw.lengths() <= LONGEST_PLAIN_CHUNK)
+        plain &= _follows_visible(raw.values)[raw.offsets[1:]]
+        unusual = np.flatnonzero(np.frombuffer(raw.values.tobytes().translate(self._unusual), bool))
+        plain[np.searchsorted(raw.offsets, unusual, "right") - 1] = False
+        parts = [self._merge(chunks.filter(plain)), self._tokenize(chunks.filter(~plain))]
+        places = np.where(plain, np.cumsum(plain), len(parts[0]) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _merge(self, chunks: pa.Array) -> pa.Array:
+        """Each of these starts with a space and ends visibly, so they stay apart when joined."""
+        raw = byte_rows(chunks)
+        ids = self._merger.encode_to_numpy(raw.values.tobytes().decode(), disallowed_special=())
+        first_ids = np.searchsorted(offsets_of(self._token_lengths[ids]), raw.offsets)
+        return binary_column(ids.astype(ID_TYPE), first_ids * ID_TYPE.itemsize)
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        found = []
+        for rows in text_slices(chunks):
+            texts = chunks[rows].cast(pa.string()).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            found.extend(np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings)
+        return pa.array(found, pa.binary())
+
+
+def _follows_visible(data: np.ndarray) -> np.ndarray:
+    """Which places, the end included, follow printable ASCII or a character of U+00C0 to U+07FF."""
+    follows = np.zeros(len(data) + 1, bool)
+    follows[1:] = (data > 0x20) & (data < 0x7F)
+    follows[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return follows

@@ -29,13 +29,22 @@ def encoders(request):
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join), min_size=1))
-def test_cached_chunks_give_the_ids_of_the_whole_text(encoders, texts):
+def test_chunks_give_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
     ids = encoder.encode(pa.array(texts, pa.string()))
     for index, text in enumerate(texts):
         assert ids.row(index).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_runs_of_any_tokens_of_the_vocabulary_give_the_ids_of_the_whole_text(encoders):
+    (encoder, tokenizer), chance = encoders, random.Random(1)
+    shuffled = chance.sample(range(tokenizer.get_vocab_size()), tokenizer.get_vocab_size())
+    texts = [tokenizer.decode(shuffled[start::100], skip_special_tokens=False) for start in range(100)]
+    encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
+    expected = [each for encoding in encodings for each in encoding.ids]
+    assert encoder.encode(pa.array(texts)).values.tolist() == expected
+
+
 def pieces(sizes):
     return [Piece(number, size, 0, np.zeros(size, ID_TYPE)) for number, size in enumerate(sizes)]
 
