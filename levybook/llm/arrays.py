@@ -90,15 +90,15 @@ class Ragged:
         """The same rows with only some of their values."""
         return Ragged(self.values[keep], offsets_of(self.sums(keep)))
 
-    def as_sets(self) -> "Ragged":
-        """Each row sorted and without repeats."""
+    def tally(self) -> tuple["Ragged", np.ndarray]:
+        """Each row sorted and without repeats, and how often each of those values came."""
         ordered = Ragged(self.values.copy(), self.offsets)
         for index in range(len(self)):
             ordered.row(index).sort()
         first = np.ones(len(self.values) + 1, bool)
         first[1:-1] = ordered.values[1:] != ordered.values[:-1]
         first[self.offsets] = True
-        return ordered.where(first[:-1])
+        return ordered.where(first[:-1]), np.diff(np.flatnonzero(first))
 
     def to_arrow(self) -> pa.Array:
         """The rows as a list column."""

@@ -1,4 +1,4 @@
-"""Cumulative-link (proportional odds) regression on sparse binary features (McCullagh, 1980)."""
+"""Cumulative-link (proportional odds) regression on sparse features (McCullagh, 1980)."""
 
 import warnings
 from collections import deque
@@ -24,26 +24,50 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """Rows of features: the ``numbers`` of those that a row has, and their ``amounts`` up to 1."""
+
+    numbers: Ragged
+    amounts: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each row."""
+        return self.numbers.sums(weights[self.numbers.values] * self.amounts)
+
+    def totals(self, per_row: np.ndarray, dimensions: int) -> np.ndarray:
+        """For each feature, the sum of its amounts weighted by their rows."""
+        terms = np.repeat(per_row, self.numbers.lengths()) * self.amounts
+        return np.bincount(self.numbers.values, terms, dimensions)
+
+    def only(self, used: np.ndarray) -> "SparseRows":
+        """The features that are marked as used, numbered afresh."""
+        keep = used[self.numbers.values]
+        kept = self.numbers.where(keep)
+        renumbered = Ragged((np.cumsum(used) - 1)[kept.values], kept.offsets)
+        return SparseRows(renumbered, self.amounts[keep])
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
     """``P(rating >= grades[k + 1]) = sigmoid(score - thresholds[k])``, thresholds ascending.
 
-    The score is the sum of the ``weights`` of a row's features, and is shared by all grades.
+    The score is a row's features times the ``weights``, and is shared by all grades.
     """
 
     grades: np.ndarray
     thresholds: np.ndarray
     weights: np.ndarray
 
-    def probabilities(self, features: Ragged) -> np.ndarray:
-        """For each row of feature numbers, the probability of each grade."""
-        scores = features.sums(self.weights[features.values])
+    def probabilities(self, features: SparseRows) -> np.ndarray:
+        """For each row, the probability of each grade."""
+        scores = features.times(self.weights)
         at_least = _sigmoid(scores[:, None] - np.r_[-np.inf, self.thresholds, np.inf])
         return at_least[:, :-1] - at_least[:, 1:]
 
 
 def fit_ordinal(
-    features: Ragged, ratings: np.ndarray, dimensions: int, lasso: float, ridge: float
+    features: SparseRows, ratings: np.ndarray, dimensions: int, lasso: float, ridge: float
 ) -> OrdinalModel:
     """The model of greatest penalised likelihood. Its grades are the ratings that occur.
 
@@ -54,18 +78,16 @@ def fit_ordinal(
     weights = np.zeros(dimensions)
     if len(grades) == 1:
         return OrdinalModel(grades, np.zeros(0), weights)
-    counts = np.bincount(features.values, minlength=dimensions)
+    counts = features.totals(np.ones(len(ranks)), dimensions)
     lassos = lasso / np.maximum(_relevance(features, ranks, counts), 1e-6) ** 3
     # No row pulls on a weight with a force above 1, so rarer features would stay at zero.
     used = counts > np.maximum(lassos, 1)
-    kept = features.where(used[features.values])
-    compact = Ragged((np.cumsum(used) - 1)[kept.values], kept.offsets)
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     prior = np.log(below / (1 - below))
     cuts = len(prior)
     # Counting the rows that each parameter touches evens out the curvature.
     scale = 1 / np.sqrt(np.r_[np.full(cuts, len(ranks)), counts[used]])
-    loss = negative_log_likelihood(compact, ranks, ridge)
+    loss = negative_log_likelihood(features.only(used), ranks, ridge)
 
     def scaled(point: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = loss(point * scale)
@@ -78,10 +100,10 @@ def fit_ordinal(
     return OrdinalModel(grades, _thresholds(best[:cuts]), weights)
 
 
-def _relevance(features: Ragged, ranks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _relevance(features: SparseRows, ranks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How many standard deviations the rows with each feature lie from the mean rank."""
-    deviations = np.repeat((ranks - ranks.mean()) / ranks.std(), features.lengths())
-    return np.abs(np.bincount(features.values, deviations, len(counts))) / (counts + PRIOR_ROWS)
+    deviations = features.totals((ranks - ranks.mean()) / ranks.std(), len(counts))
+    return np.abs(deviations) / (counts + PRIOR_ROWS)
 
 
 def _thresholds(free: np.ndarray) -> np.ndarray:
@@ -89,14 +111,14 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
     return np.cumsum(np.r_[free[0], np.exp(free[1:])])
 
 
-def negative_log_likelihood(features: Ragged, ranks: np.ndarray, ridge: float) -> Objective:
+def negative_log_likelihood(features: SparseRows, ranks: np.ndarray, ridge: float) -> Objective:
     """The loss and its gradient, as a function of the free thresholds followed by the weights."""
-    cuts, lengths = int(ranks.max()), features.lengths()
+    cuts = int(ranks.max())
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[cuts:]
         edges = np.r_[-np.inf, _thresholds(point[:cuts]), np.inf]
-        scores = features.sums(weights[features.values])
+        scores = features.times(weights)
         lower, upper = edges[ranks] - scores, edges[ranks + 1] - scores
         # sigmoid(upper) - sigmoid(lower), as a product that cannot cancel to zero.
         width = -np.expm1(lower - upper)
@@ -105,8 +127,7 @@ def negative_log_likelihood(features: Ragged, ranks: np.ndarray, ridge: float) -
         by_upper = -_sigmoid(-upper) - (1 - width) / width
         by_edge = np.bincount(ranks, by_lower)[1:] + np.bincount(ranks, by_upper)[:-1]
         by_free = np.cumsum(by_edge[::-1])[::-1] * np.r_[1, np.exp(point[1:cuts])]
-        pulls = np.repeat(-(by_lower + by_upper), lengths)
-        by_weight = np.bincount(features.values, pulls, len(weights)) + ridge * weights
+        by_weight = ridge * weights - features.totals(by_lower + by_upper, len(weights))
         return losses.sum() + ridge / 2 * weights @ weights, np.r_[by_free, by_weight]
 
     return evaluate

@@ -9,13 +9,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levybook.llm.arrays import Ragged, byte_rows, mix, offsets_of, ranges
-from levybook.llm.ordinal import OrdinalModel, fit_ordinal
+from levybook.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from levybook.llm.text import WORDS_AND_PUNCTUATION, hash_tokens, small_batches, text_slices
 
 TOXIC, JUNK, CLEAN = range(3)
 
 FEATURE_BITS = 20
 
+# A word counts in full once it is one in this many tokens of its text.
+FULL_AT_ONE_IN = 300
+
+# A text is measured as if this much plain prose followed it, so that a few words show no style.
+PLAIN_TOKENS, PLAIN_BYTES = 8, 48
+
 # A measure of style between 0 and 1 gives one feature for each of these marks that it reaches.
 STYLE_MARKS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 _CHARACTER_CLASSES = [
@@ -34,30 +40,34 @@ def ratings_from_flags(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def text_features(texts: pa.Array) -> Ragged:
+def text_features(texts: pa.Array) -> SparseRows:
     """The hashed features that each whole text has: its words, punctuation and marks of style.
 
-    A word counts once however often it occurs, so a long text does not dilute a single slur.
+    A word counts by its share of the text, up to a low ceiling. Common words thus do not drown out
+    the telling ones, and a long text is not condemned for one stray word.
     """
     raw, tokens = byte_rows(texts), hash_tokens(texts, WORDS_AND_PUNCTUATION)
-    distinct, data = tokens.as_sets(), raw.values.tobytes()
+    (distinct, counts), data = tokens.tally(), raw.values.tobytes()
     echoes = np.zeros(len(tokens.values) + 1, bool)
     echoes[1:-1] = tokens.values[1:] == tokens.values[:-1]
     echoes[tokens.offsets] = False
-    n_bytes, n_tokens = np.maximum(raw.lengths(), 1), np.maximum(tokens.lengths(), 1)
+    n_bytes, n_tokens = raw.lengths() + PLAIN_BYTES, tokens.lengths() + PLAIN_TOKENS
     in_class = (np.frombuffer(data.translate(members), bool) for members in _CHARACTER_CLASSES)
     measures = [
         *(raw.sums(found) / n_bytes for found in in_class),
         tokens.sums(echoes[:-1]) / n_tokens,
-        1 - distinct.lengths() / n_tokens,
+        # Repetition by Herdan's measure, which hardly grows with the length of ordinary prose.
+        1 - np.log(distinct.lengths() + PLAIN_TOKENS) / np.log(n_tokens),
     ]
     reached = (np.stack(measures, axis=1)[:, :, None] >= STYLE_MARKS).reshape(len(tokens), -1)
     n_words, n_marks = distinct.lengths(), reached.sum(axis=1)
     offsets = offsets_of(n_words + n_marks)
-    hashes = np.empty(offsets[-1], np.uint64)
-    hashes[ranges(offsets[:-1], n_words)] = distinct.values
+    hashes, amounts = np.empty(offsets[-1], np.uint64), np.ones(offsets[-1], np.float32)
+    words = ranges(offsets[:-1], n_words)
+    hashes[words] = distinct.values
+    amounts[words] = np.minimum(counts * np.repeat(FULL_AT_ONE_IN / n_tokens, n_words), 1)
     hashes[ranges(offsets[:-1] + n_words, n_marks)] = mix(np.nonzero(reached)[1].astype(np.uint64))
-    return Ragged((hashes >> 64 - FEATURE_BITS).astype(np.int32), offsets)
+    return SparseRows(Ragged((hashes >> 64 - FEATURE_BITS).astype(np.int32), offsets), amounts)
 
 
 def train_quality_model(
@@ -85,22 +95,27 @@ def train_quality_model(
 
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            features = text_features(batch["text"]).to_arrow()
-            yield batch.drop_columns("text").append_column("features", features)
+            features = text_features(batch["text"])
+            lists = (features.numbers, Ragged(features.amounts, features.numbers.offsets))
+            columns = [batch["draw"], batch["grade"], *map(Ragged.to_arrow, lists)]
+            yield pa.record_batch(columns, ["draw", "grade", "numbers", "amounts"])
 
-    featurized = drawn.mapInArrow(featurize, "draw long, grade double, features array<int>")
+    schema = "draw long, grade double, numbers array<int>, amounts array<float>"
     in_turn = Window.orderBy("draw")
     table = (
-        featurized.distinct()
+        drawn.distinct()
+        .mapInArrow(featurize, schema)
         .withColumn("examples", F.row_number().over(in_turn))
-        .withColumn("load", F.sum(F.size("features")).over(in_turn))
+        .withColumn("load", F.sum(F.size("numbers")).over(in_turn))
         .where((F.col("examples") <= max_examples) & (F.col("load") <= max_features))
         .toArrow()
     )
     if not table.num_rows:
         return OrdinalModel(np.array([float(CLEAN)]), np.zeros(0), np.zeros(1 << FEATURE_BITS))
-    lists = table["features"].combine_chunks()
-    features = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+    numbers, amounts = (table[name].combine_chunks() for name in ("numbers", "amounts"))
+    offsets = offsets_of(numbers.value_lengths().to_numpy())
+    listed = Ragged(numbers.flatten().to_numpy(), offsets)
+    features = SparseRows(listed, amounts.flatten().to_numpy())
     return fit_ordinal(features, table["grade"].to_numpy(), 1 << FEATURE_BITS, lasso, ridge)
 
 
@@ -124,7 +139,7 @@ def score_quality(
     """Add ``expected_grade``, ``tail_probability`` and whether that is enough to be ``kept``.
 
     Every row is scored by its own whole ``text``, with no shuffle. A null text scores like an empty
-    one, by the thresholds and marks of style alone. Columns with the added names are replaced.
+    one, by the thresholds alone. Columns with the added names are replaced.
     """
     quality = quality_of("text", model, min_grade)
     return docs.withColumns(

@@ -22,7 +22,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The kind of each byte. A token is a run of bytes of one kind, and kind 0 only separates.
 WORDS = bytes(chr(byte) not in WHITESPACE for byte in range(256))
-WORDS_AND_PUNCTUATION = bytes(WORDS[byte] + (chr(byte) in string.punctuation) for byte in range(256))
+WORDS_AND_PUNCTUATION = bytes(
+    WORDS[byte] + (chr(byte) in string.punctuation) for byte in range(256)
+)
 
 # Texts are worked on in slices of this many bytes, in which each row counts for some bytes more.
 SLICE_BYTES = 1 << 20
@@ -87,4 +89,4 @@ def shingle_sets(texts: pa.Array, size: int) -> Ragged:
     hashes = spaced[:-size]
     for step in range(1, size):
         hashes = hashes * GOLDEN_GAMMA + spaced[step : step - size]
-    return Ragged(mix(hashes[ranges(starts, counts)]), offsets_of(counts)).as_sets()
+    return Ragged(mix(hashes[ranges(starts, counts)]), offsets_of(counts)).tally()[0]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from levybook.llm import quality
 from levybook.llm.arrays import Ragged, offsets_of
-from levybook.llm.ordinal import OrdinalModel, fit_ordinal, negative_log_likelihood
+from levybook.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal, negative_log_likelihood
 from levybook.llm.quality import (
     CLEAN,
     JUNK,
@@ -26,7 +26,8 @@ TRUTH = OrdinalModel(np.array([1, 2, 4, 5]), np.array([-1, 0.5, 2]), np.array([2
 def drawn(rows):
     random = np.random.default_rng(4)
     present = random.random((rows, len(TRUTH.weights))) < 0.4
-    features = Ragged(np.nonzero(present)[1], offsets_of(present.sum(axis=1)))
+    numbers = Ragged(np.nonzero(present)[1], offsets_of(present.sum(axis=1)))
+    features = SparseRows(numbers, random.uniform(0.7, 1, present.sum()))
     below = np.cumsum(TRUTH.probabilities(features), axis=1)[:, :-1]
     return features, (random.random((rows, 1)) > below).sum(axis=1)
 
@@ -74,7 +75,8 @@ def rated(spark):
 def test_odd_rows_and_clashing_columns(spark, rated):
     model = train_quality_model(*rated)
     assert model.grades.tolist() == [JUNK, CLEAN]
-    rows = [*enumerate(ODD_TEXTS), (None, "fine"), (9, prose(9, 200_000, 10**6) + " SPAM")]
+    long = prose(9, 200_000, 10**6)
+    rows = [*enumerate(ODD_TEXTS), (None, f"{long} spam"), (9, long + " SPAM" * 1000)]
     docs = documents(spark, rows).withColumn("kept", F.lit("own"))
     scored = keyed(score_quality(docs, model), "doc_id")
     assert all(JUNK <= row.expected_grade <= CLEAN for row in scored.values())
@@ -84,7 +86,7 @@ def test_odd_rows_and_clashing_columns(spark, rated):
 
 
 def test_the_sample_keeps_to_both_bounds(rated, monkeypatch):
-    monkeypatch.setattr(quality, "fit_ordinal", lambda features, *rest: features)
+    monkeypatch.setattr(quality, "fit_ordinal", lambda features, *rest: features.numbers)
     assert len(train_quality_model(*rated)) == 60
     assert len(train_quality_model(*rated, max_examples=20)) == 20
     assert 250 < len(train_quality_model(*rated, max_features=300).values) <= 300
@@ -100,4 +102,5 @@ def test_ratings_that_tell_nothing_apart(spark, grades, kept):
 def test_a_missing_flag_leaves_the_grade_open_unless_the_text_is_toxic(spark):
     flags = [(1, 1, 0), (2, 0, 0), (3, None, 1), (4, 1, None), (5, None, 0)]
     labels = spark.createDataFrame(flags, "doc_id long, quality int, toxic int")
-    assert [row[1] for row in listed(ratings_from_flags(labels))] == [CLEAN, JUNK, TOXIC, None, None]
+    grades = [grade for _, grade in listed(ratings_from_flags(labels))]
+    assert grades == [CLEAN, JUNK, TOXIC, None, None]
