@@ -51,7 +51,7 @@ SHORT_NOTICES = Banding(width=2, stride=1, rows=4, bands=1)
 
 
 def passage_banding(min_containment: float, miss_rate: float) -> Banding:
-    """The bands with which a single window at the least containment is missed at most that often."""
+    """The bands that miss a single window at the least containment at most that often."""
     one_band = Banding(width=8, stride=4, rows=2, bands=1)
     escape = 1 - one_band.collision_probability(min_containment)
     bands = math.ceil(math.log(miss_rate, escape)) if escape else 1
@@ -69,7 +69,7 @@ def scan_licenses(
     Words are runs of letters and digits in any case, so line breaks, punctuation and comment marks
     do not matter. A template matches a passage little longer than itself that holds at least
     ``min_containment`` of its distinct shingles. Returns the ``family``, the best ``containment``,
-    and the span of the matching shingles from ``first_word`` to before ``end_word``, counted from 0.
+    and the span that matches, from ``first_word`` to before ``end_word``, counted from 0.
     Where the best spans of two licenses overlap, as those of two versions do, the better one stays.
 
     Texts that are null or hold no notice give no row. Rows that share an id, or have none, count as
@@ -119,7 +119,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     known = materialize(_with_shingles(rows.select("template", "fields.*")))
     fewest, total = known.agg(F.min(F.size("shingles")), F.sum(F.size("shingles") + 1)).first()
     if not templates or fewest < SHORT_NOTICES.shortest_template or total > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Give templates of three words or more, {MAX_TEMPLATE_WORDS} at most in all")
+        raise ValueError(f"Give templates of three words or more, {MAX_TEMPLATE_WORDS} at most")
     return known
 
 
@@ -169,7 +169,7 @@ def _band_keys(rows: DataFrame, passages: Banding, every_position: bool = False)
 
 
 def _verify(candidates: DataFrame) -> DataFrame:
-    """The exact ``containment`` of each template's ``shingles`` in its ``passage``, and the span."""
+    """The exact ``containment`` of each template's ``shingles`` in its ``passage``, and where."""
     shared = candidates.withColumn("shared", F.array_intersect("shingles", "passage"))
     positions = F.transform("shared", lambda each: F.array_position("passage", each))
     return shared.select(

@@ -13,7 +13,7 @@ from levybook.storage.scratch import materialize
 def drop_repeated_lines(
     docs: DataFrame, min_documents: int = 2, min_length: int = 10, with_counts: bool = True
 ) -> DataFrame:
-    """Remove shared lines from ``text``; ``with_counts``, add ``n_lines`` (before) and ``n_dropped``.
+    """Remove shared lines from ``text``. The counts are ``n_lines`` (before) and ``n_dropped``.
 
     A line's key is the line without ASCII white space at its ends and with A-Z lower-cased. A key
     of at least ``min_length`` code points that occurs under at least ``min_documents`` values of

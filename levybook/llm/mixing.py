@@ -110,7 +110,7 @@ def source_targets(sources: DataFrame, budget_share: float, max_copies: int) ->
     ordered = running(sharing, [], ["full_at", "stratum"], {"caps": "cap", "weights": "weight"})
     all_weights = sharing.agg(F.sum("weight")).first()[0] or 0.0
     words_left = budget_share * words - (F.col("caps") - F.col("cap"))
-    weights_left = all_weights - (F.col("weights") - F.col("weight"))
+    weights_left = F.col("weight") + F.greatest(all_weights - F.col("weights"), F.lit(0))
     level = ordered.agg(F.max(words_left / weights_left)).first()[0] or 0.0
     target = F.least(F.col("cap").cast("double"), F.col("weight") * level)
     return materialize(capped.withColumn("target", target).drop("cap"))

@@ -1,7 +1,7 @@
 """Exact top-k search by integer inner product, over an impact-ordered index in shards."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,7 @@ SHARD_COMPONENTS = 1 << 20
 BLOCK_COMPONENTS = 1 << 21
 
 
-def _quantised(
-    rows: pa.RecordBatch, scale: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _quantised(rows: pa.RecordBatch, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the ids and the whole-number vectors of rows of an id and a vector."""
     ids = rows.column(0).to_numpy()
     for positions, matrix in finite_vectors(rows.column(1)):
@@ -94,7 +92,7 @@ class ImpactIndex:
             return materialize_parts(spark, answers(working.store(asked)), RESULT_SCHEMA)
 
 
-def _searcher(block: Broadcast, scale: float, k: int, skip_own_id: bool):
+def _searcher(block: Broadcast, scale: float, k: int, skip_own_id: bool) -> Callable:
     """The task that answers a block of queries. What one shard found lets the next stop sooner."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

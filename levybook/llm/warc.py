@@ -37,6 +37,9 @@ from levybook.storage.scratch import WorkingTable
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_DELIMITERS = ":/?#[]@!$&'()*+,;=%"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 BATCH_BYTES = 8 << 20
 
 ENTRY_SCHEMA = pa.schema(
@@ -90,8 +93,8 @@ def write_archives(
     with drafts_in(pages.sparkSession, parent) as drafts, WorkingTable() as digests:
         if drafts.any_name_in(folder):
             raise FileExistsError(f"{folder} already has content")
-        lines = _with_originals(pages, min_revisit_bytes, digests).mapInArrow(serialise, "line binary")
-        writer = lines.select(F.col("line").cast("string")).write
+        rows = _with_originals(pages, min_revisit_bytes, digests)
+        writer = rows.mapInArrow(serialise, "line binary").selectExpr("string(line)").write
         writer.option("maxRecordsPerFile", records_per_archive).text(drafts.path, "none", "\0")
         for number, name in enumerate(drafts.names_in(drafts.path, "part-")):
             drafts.publish(f"{drafts.path}/{name}", f"{drafts.path}/pages-{number:06}.warc.gz")
@@ -134,22 +137,22 @@ def _page_record(
         "Content-Type": "application/http;msgtype=response",
         "Page-ID": page_id,
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+    http = HTTP_HEAD % len(payload)
     if original is None:
-        return format_record(headers, http % len(payload) + payload)
+        return format_record(headers, http + payload)
     reference = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest),
         "Refers-To-Page-ID": original,
     }
-    return format_record(headers | reference, http % len(payload))
+    return format_record(headers | reference, http)
 
 
 def _as_line(record: bytes, level: int) -> bytes:
     """A gzip member less its last byte, which the text writer puts back as its line separator.
 
-    That byte, the highest of the content's length, is zero for records under 16 MiB. A larger record
-    is followed by an empty member.
+    That byte, the highest of the content's length, is zero for records under 16 MiB. A larger
+    record is followed by an empty member.
     """
     member = zlib.compress(record, level, GZIP_FRAMING)
     if member[-1]:

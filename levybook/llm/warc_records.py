@@ -50,7 +50,7 @@ def labelled_digest(sha1: bytes) -> str:
 
 
 def parse_digest(labelled: str) -> tuple[str, bytes] | None:
-    """The algorithm and the value of a digest in base 16 or 32; None if it is of an unknown kind."""
+    """The algorithm and the value of a digest in base 16 or 32; None for an unknown kind."""
     algorithm, _, value = labelled.lower().partition(":")
     if algorithm not in CHECKED_DIGESTS:
         return None

@@ -73,7 +73,7 @@ class WindowNetwork:
         errors[np.arange(len(classes)), classes] -= 1
         inner = errors @ output_weights.T * (1 - hidden * hidden)
         by_input = (inner @ hidden_weights.T).reshape(-1, self.shape.embedding)
-        return [by_input, joined.T @ inner, inner.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)]
+        return [by_input, joined.T @ inner, inner.sum(0), hidden.T @ errors, errors.sum(0)]
 
     def train(self, windows: np.ndarray, classes: np.ndarray, learning_rate: float) -> None:
         """Take one AdaGrad step, which touches only the embeddings that the windows use."""

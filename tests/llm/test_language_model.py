@@ -23,7 +23,8 @@ def test_the_gradients_are_those_of_the_cross_entropy():
     def loss(parameters):
         return -WindowNetwork(shape, parameters).log_probabilities(windows, classes).sum()
 
-    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(len(point))]
+    steps = 1e-6 * np.eye(len(point))
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in steps]
     by_input, *by_layer = WindowNetwork(shape, point).gradients(windows, classes)
     by_embedding = np.eye(5)[windows.reshape(-1)].T @ by_input
     found = np.concatenate([part.reshape(-1) for part in (by_embedding, *by_layer)])
@@ -67,7 +68,7 @@ def conditionals(model, words, place):
 
 def test_every_token_of_the_corpus_is_counted(model):
     words = [word for _, text in CORPUS for word in text.split()]
-    assert tuple(model.counts.selectExpr("count(*)", "sum(n)").first()) == (len(set(words)), len(words))
+    assert listed(model.counts.selectExpr("count(*)", "sum(n)")) == [(len(set(words)), len(words))]
 
 
 def test_a_token_is_predicted_from_either_side_and_never_from_itself(model):

@@ -23,7 +23,7 @@ def test_every_template_is_found_at_every_alignment_and_taken_for_no_other(spark
 
 
 def test_case_line_breaks_and_comment_marks_do_not_matter(spark):
-    text = "/* Licensed UNDER the\n * Apache  License,\r\n * Version 2.0 */ code(); // all rights reserved"
+    text = "/* Licensed UNDER the\n * Apache  License,\r\n * Version 2.0 */ x # all rights reserved"
     assert found(spark, [text], "family", "first_word", "end_word") == [
         (0, "Apache-2.0", "permissive", 1, 8),
         (0, "LicenseRef-All-Rights-Reserved", "restricted", 9, 12),
@@ -52,7 +52,8 @@ def test_edited_notices_match_exactly_where_some_position_holds_enough_shingles(
     expected = [(number, "own", containment(text)) for number, text in enumerate(texts)]
     expected = [row for row in expected if row[2] >= 0.8]
     assert 100 < len(expected) < 290
-    assert found(spark, texts, "containment", templates=[Template("own", "any", notice)]) == expected
+    templates = [Template("own", "any", notice)]
+    assert found(spark, texts, "containment", templates=templates) == expected
 
 
 def test_the_bands_keep_the_promised_collision_probability():
@@ -61,7 +62,8 @@ def test_the_bands_keep_the_promised_collision_probability():
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "CC BY 4.0"), *[(9, f"{prose(9, 200_000)} CC BY-SA 3.0")] * 2]
+    long = (9, f"{prose(9, 200_000)} CC BY-SA 3.0")
+    rows = [*enumerate(ODD_TEXTS), (None, "CC BY 4.0"), long, long]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["key", "start", "license"], F.lit(0)))
     assert listed(scan_licenses(docs), "doc_id", "license", "first_word") == [
         (None, "CC-BY-4.0", 0),

@@ -17,7 +17,8 @@ def reshared(sizes, weights, cap=3):
     while True:
         left = sum(sizes.values()) - sum(cap * sizes[name] for name in full)
         share = left / sum(weight for name, weight in weights.items() if name not in full)
-        targets = {name: cap * sizes[name] if name in full else share * weights[name] for name in sizes}
+        targets = {name: share * weight for name, weight in weights.items()}
+        targets |= {name: cap * sizes[name] for name in full}
         above = {name for name in sizes if targets[name] > cap * sizes[name]}
         if not above:
             return targets
@@ -72,7 +73,7 @@ def test_a_sample_of_fixed_size_follows_unequal_probabilities(spark):
 
 
 def test_odd_and_repeated_rows_are_taken_as_planned_with_all_their_columns(spark):
-    repeated = [(None, "no id", "kept"), (50, "twice", None), (50, "twice", None), (51, "w", "other")]
+    repeated = [(None, "no id", "kept"), *[(50, "twice", None)] * 2, (51, "w", "other")]
     docs = documents(spark, [*((*row, "kept") for row in enumerate(ODD_TEXTS)), *repeated])
     docs = docs.withColumns(dict.fromkeys(["copies", "key", "row", "size", "col"], F.lit("own")))
     taken = take_mix(docs, plan_mix(docs, {"kept": 1, None: 1}, budget_share=10, max_copies=2))

@@ -28,7 +28,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert np.array_equal(merge_sketches(small, empty), sketches(range(3))[0])
 
 
-@pytest.mark.parametrize("own, shared, other", [(1, 8, 1), (0, 80, 20), (300, 2400, 300), (90, 60, 10)])
+@pytest.mark.parametrize(
+    "own, shared, other", [(1, 8, 1), (0, 80, 20), (300, 2400, 300), (90, 60, 10)]
+)
 def test_the_joint_estimate_is_unbiased_and_rules_out_no_true_similarity(own, shared, other):
     union, starts = own + shared + other, range(0, 3_000_000, 10_000)
     left = sketches(*(range(start, start + own + shared) for start in starts))

@@ -1,4 +1,4 @@
-"""The ready-made queries and the pipeline, on sample tables with odd rows added and on empty ones."""
+"""The ready-made queries and the pipeline, on samples with odd rows added and on empty tables."""
 
 import re
 from pathlib import Path
@@ -14,7 +14,7 @@ from levybook.definitions import definition
 from levybook.llm import queries
 from levybook.storage.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS
-from tests.support.compare import bag, keyed, listed
+from tests.support.compare import bag, listed
 
 QUERIES = [
     queries.quality_scores,
@@ -82,7 +82,7 @@ def test_empty_tables_give_no_rows(spark, no_corpus_dir, query):
 @pytest.mark.parametrize(
     "query", [queries.deduplicated_lines, queries.source_mix, queries.license_notices]
 )
-def test_the_queries_without_models_run_no_python_and_no_cross_join(spark, corpus_dir, capsys, query):
+def test_built_in_functions_suffice_without_a_cross_join(spark, corpus_dir, capsys, query):
     query(spark, corpus_dir).explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
@@ -95,7 +95,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
     rewrapped = docs.where(F.col("doc_id") == original.doc_id).withColumns(
         {"doc_id": F.lit(9000).cast("long"), "text": F.translate("text", " ", "\t")}
     )
-    results = [docs.union(rewrapped).withColumn("n_lines", F.lit("own"))]
+    repeated = docs.where("doc_id >= 5000")
+    unnamed = repeated.withColumn("doc_id", F.lit(None).cast("long"))
+    odd = docs.union(rewrapped).union(repeated).union(unnamed)
+    results = [odd.withColumns(dict.fromkeys(["kept", "n_lines", "copies", "row"], F.lit("own")))]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], corpus_dir)))
     given, clean, unshared, distinct, mixed, packed = results
@@ -106,6 +109,6 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
     assert bag(unshared, "doc_id") == bag(clean, "doc_id")
     assert unshared.where("n_chars != length(text)").isEmpty()
     assert unshared.agg(F.sum("n_chars")).first() < clean.agg(F.sum(F.length("text"))).first()
-    assert keyed(distinct, "doc_id").keys() & {original.doc_id, 9000} == {original.doc_id}
+    assert bag(distinct, "doc_id").keys() & {(original.doc_id,), (9000,)} == {(original.doc_id,)}
     assert set(bag(mixed)) < set(bag(distinct)) and max(bag(mixed).values()) in (2, 3)
     assert bag(packed.where("start = 0"), "doc_id") == bag(mixed, "doc_id")

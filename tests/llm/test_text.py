@@ -59,4 +59,5 @@ def test_least_connected(edges):
 
 
 def test_a_row_heavier_than_the_limit_is_a_slice_of_its_own():
-    assert list(even_slices(np.array([2, 3, 9, 0, 5]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
+    slices = even_slices(np.array([2, 3, 9, 0, 5]), 5)
+    assert list(slices) == [slice(0, 2), slice(2, 3), slice(3, 5)]

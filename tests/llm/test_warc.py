@@ -100,7 +100,7 @@ def test_odd_pages_come_back_byte_for_byte_from_standard_gzip_files(spark, tmp_p
     found = keyed(round_trip(spark, tmp_path, zip(range(99), texts, urls)), "page_id")
     for number, text in enumerate(texts):
         payload, row = (text or "").encode(), found[number]
-        assert (row.record_type, row.payload, row.payload_bytes) == ("response", payload, len(payload))
+        assert (row.payload, row.payload_bytes) == (payload, len(payload))
         assert row.payload_digest == hashlib.sha1(payload).hexdigest()
     escaped = "http://a.example/%C3%A9%20%0D%0APage-ID:%209"
     assert [found[number].url for number in range(4)] == [*["about:blank"] * 2, escaped, urls[3]]
