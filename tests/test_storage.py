@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from levybook.sources.schemas import DATE, LONG, TEXT, columns
 from levybook.storage.csv_reports import read_reports, write_dated_reports, write_report
 from levybook.storage.progress import Progress
-from levybook.storage.scratch import WorkingTable, materialize, shared_folder
+from levybook.storage.scratch import WorkingTable, materialize, materialize_parts, shared_folder
 from levybook.storage.tables import PartitionedTable
 from tests.support.books import DAY, DAY_BEFORE
 from tests.support.compare import data_files, listed
@@ -160,6 +160,12 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+@pytest.mark.parametrize("parts", [0, 3])
+def test_any_number_of_parts_make_one_table(spark, parts):
+    rows = materialize_parts(spark, (spark.range(n, n + 1) for n in range(parts)), "id long")
+    assert listed(rows) == [(number,) for number in range(parts)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
