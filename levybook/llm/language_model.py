@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.llm.arrays import Ragged, offsets_of, ranges
-from levybook.llm.text import WORDS_AND_PUNCTUATION, hash_tokens, small_batches
+from levybook.llm.text import WORDS_AND_PUNCTUATION, count_words, hash_tokens, small_batches
 from levybook.llm.window_network import NetworkShape, WindowNetwork
 from levybook.storage.scratch import materialize
 
@@ -173,9 +173,12 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity`` for each row.
 
     The likelihood is the sum, over all tokens of the whole ``text``, of the natural logarithm of
-    the token's probability given its window. A token that the model's corpus lacks scores like one
-    that it holds once. A text without tokens, or null, has likelihood 0 and no perplexity. Null ids
-    are carried along, and repeated rows are each scored.
+    the token's probability given its window. The perplexity is per word, so that predictable
+    punctuation cannot lower it; at least a third of the tokens count as words. A token that the
+    model's corpus lacks scores like one that it holds once.
+
+    A text without tokens, or null, has likelihood 0 and no perplexity. Null ids are carried along,
+    and repeated rows are each scored.
     """
     vocabulary, shape, parameters = model.vocabulary, model.shape, model.parameters
 
@@ -188,11 +191,19 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
             terms = network.log_probabilities(windows, vocabulary.classes[ranks.values])
             terms += vocabulary.log_share_of_class[ranks.values]
             rare = Ragged(tokens.values.view(np.int64), tokens.offsets).where(ranks.values < 0)
-            columns = [batch["doc_id"], tokens.lengths(), tokens.sums(terms), rare.to_arrow()]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "partial", "rare"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    scored = texts.mapInArrow(score, "doc_id long, n_tokens long, partial double, rare array<long>")
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": tokens.lengths(),
+                    "n_words": np.maximum(count_words(batch["text"]), tokens.lengths() / 3),
+                    "partial": tokens.sums(terms),
+                    "rare": rare.to_arrow(),
+                }
+            )
+
+    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        score, "doc_id long, n_tokens long, n_words double, partial double, rare array<long>"
+    )
     rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     # So far each rare token has counted as seen once, so only greater counts are looked up.
     corrections = (
@@ -205,5 +216,5 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
         "doc_id",
         "n_tokens",
         "partial + coalesce(correction, 0) AS pseudo_log_likelihood",
-        "exp(try_divide(-pseudo_log_likelihood, n_tokens)) AS pseudo_perplexity",
+        "exp(try_divide(-pseudo_log_likelihood, n_words)) AS pseudo_perplexity",
     )

@@ -62,6 +62,15 @@ def hash_tokens(texts: pa.Array, kinds: bytes = WORDS) -> Ragged:
     return Ragged(hashes, np.searchsorted(starts, raw.offsets))
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """How many of each text's tokens by `WORDS_AND_PUNCTUATION` are words."""
+    raw = byte_rows(texts)
+    in_word = np.frombuffer(raw.values.tobytes().translate(WORDS_AND_PUNCTUATION), np.uint8) == 1
+    after_word = np.r_[False, in_word]
+    after_word[raw.offsets] = False
+    return np.diff(np.searchsorted(np.flatnonzero(in_word & ~after_word[:-1]), raw.offsets))
+
+
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Spans are read eight bytes at a time, which is all that most words have."""
     eight_from = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))

@@ -6,9 +6,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from levybook.llm import language_model
 from levybook.llm.language_model import score_pseudo_likelihood, train_masked_model
+from levybook.llm.queries import pseudo_likelihoods, read_table
 from levybook.llm.text import hash_tokens
 from levybook.llm.window_network import NetworkShape, WindowNetwork
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -94,6 +96,13 @@ def test_held_out_text_scores_far_above_its_shuffled_words(spark, model):
     assert scored[1].pseudo_perplexity < 4 and scored[2].pseudo_perplexity > 40
 
 
+def test_without_seeing_labels_it_finds_junk_more_perplexing_than_prose(spark, large_dir):
+    labels = read_table(spark, large_dir, "labels")
+    rated = pseudo_likelihoods(spark, large_dir).join(labels, "doc_id")
+    (_, junk), (_, prose) = listed(rated.groupBy("quality").agg(F.median("pseudo_perplexity")))
+    assert junk > 2 * prose
+
+
 def test_odd_and_repeated_rows(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (3, "one"), (None, "w " * 700_000)])
     rows = listed(score_pseudo_likelihood(docs, train_masked_model(docs)))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from levybook.llm.arrays import even_slices, least_connected
-from levybook.llm.text import WORDS_AND_PUNCTUATION, hash_tokens, shingle_sets
+from levybook.llm.text import WORDS_AND_PUNCTUATION, count_words, hash_tokens, shingle_sets
 from tests.llm.corpus import components_of
 
 TEXTS = st.lists(st.none() | st.text("aAb \n\t\x00\x1fÉé😀.", max_size=40), min_size=1, max_size=6)
@@ -36,6 +36,7 @@ def test_long_words_differ_in_any_byte_and_in_the_order_of_their_parts():
 def test_punctuation_can_be_a_token_of_its_own():
     hashed = hash_tokens(pa.array(["So,what?!", "so , WHAT ?!"]), WORDS_AND_PUNCTUATION)
     assert hashed.row(0).tolist() == hashed.row(1).tolist()
+    assert count_words(pa.array(["So,what", "é", None, "?!"])).tolist() == [2, 1, 0, 0]
 
 
 @QUICKLY
