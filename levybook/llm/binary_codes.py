@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from levybook.llm.arrays import binary_to_matrix, matrix_to_binary
 
-CODE_SCHEMA = "signs binary, factor double, probe binary, probe_step double"
+CODE_SCHEMA = "signs binary, factor float, probe binary, probe_step float"
 
 # Vectors are padded to a multiple of this many dimensions.
 WORD_BITS = 64
@@ -29,7 +29,7 @@ def random_rotation(dimensions: int, seed: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BinaryCodes:
-    """The ``signs`` and correction ``factor`` of vectors, and a ``probe`` of each in 8 bits.
+    """The ``signs`` and correction ``factor`` of vectors, and a ``probe`` of each in 4 bits.
 
     An estimate takes the signs of one vector and the probe of the other.
     """
@@ -43,15 +43,16 @@ class BinaryCodes:
     def of(cls, rotated: np.ndarray) -> "BinaryCodes":
         """Encode unit vectors that `random_rotation` has turned."""
         magnitudes = np.abs(rotated)
-        step = magnitudes.max(axis=1) / 127
-        factor = magnitudes.sum(axis=1) / math.sqrt(rotated.shape[1])
-        probe = np.rint(rotated / step[:, None]).astype(np.int8)
-        return cls(np.packbits(rotated > 0, axis=1), factor, probe, step)
+        step = (magnitudes.max(axis=1) / 8).astype(np.float32)
+        factor = (magnitudes.sum(axis=1) / math.sqrt(rotated.shape[1])).astype(np.float32)
+        levels = np.clip(np.floor(rotated / step[:, None]) + 8, 0, 15).astype(np.uint8)
+        first, second = np.hsplit(levels, 2)
+        return cls(np.packbits(rotated > 0, axis=1), factor, first << 4 | second, step)
 
     @classmethod
     def from_arrow(cls, rows: pa.RecordBatch) -> "BinaryCodes":
         """Read the columns of `CODE_SCHEMA`."""
-        signs, probe = binary_to_matrix(rows["signs"], "u1"), binary_to_matrix(rows["probe"], "i1")
+        signs, probe = binary_to_matrix(rows["signs"], "u1"), binary_to_matrix(rows["probe"], "u1")
         return cls(signs, rows["factor"].to_numpy(), probe, rows["probe_step"].to_numpy())
 
     def to_arrow(self) -> dict[str, pa.Array]:
@@ -69,18 +70,19 @@ class BinaryCodes:
 
     def estimates(self, others: "BinaryCodes") -> np.ndarray:
         """The estimated inner product of each of these vectors with each of the others."""
-        signs = np.unpackbits(self.signs, axis=1) * 2.0 - 1
+        signs = np.unpackbits(self.signs, axis=1) * np.float32(2) - 1
         corrected = signs / (self.factor[:, None] * math.sqrt(signs.shape[1]))
-        probes = others.probe * others.probe_step[:, None]
-        return corrected.astype(np.float32) @ probes.astype(np.float32).T
+        levels = np.hstack([others.probe >> 4, others.probe & 15])
+        return corrected @ ((levels - np.float32(7.5)) * others.probe_step[:, None]).T
 
     def may_reach(self, others: "BinaryCodes", threshold: float, deviations: float) -> np.ndarray:
         """False where an estimate lies too many standard ``deviations`` below the threshold.
 
-        The error shrinks as the true product grows, so the bound at the threshold holds above it.
+        The variance is that of the signs and that of rounding the probe. It shrinks as the true
+        product grows, so the bound at the threshold holds above it.
         """
-        bits = self.probe.shape[1]
-        spread = np.sqrt(np.maximum(1 - self.factor**2, 0) * (1 - threshold**2) / (bits - 1))
-        rounding = others.probe_step.max(initial=0) * math.sqrt(bits) / 2
-        least = threshold - (deviations * spread + rounding) / self.factor
-        return self.estimates(others) >= least.astype(np.float32)[:, None]
+        bits = 8 * self.signs.shape[1]
+        of_signs = np.maximum(1 - self.factor**2, 0) * (1 - threshold**2) / (bits - 1)
+        of_probe = others.probe_step.max(initial=0) ** 2 / 12
+        least = threshold - deviations * np.sqrt(of_signs + of_probe) / self.factor
+        return self.estimates(others) >= least[:, None]

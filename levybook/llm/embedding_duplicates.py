@@ -75,8 +75,9 @@ def embedding_classes(
         counted = nodes.join(degrees, "node", "left").selectExpr(
             "embedding", "node AS label", "copies - 1 + coalesce(links, 0) AS n_links"
         )
-        labelled = rows.join(merge_labels(counted, connected_components(found)), "embedding", "left")
-        return name_classes(labelled.drop("embedding").fillna(0, "n_links"), "vec_id")
+        classes = merge_labels(counted, connected_components(found))
+        labelled = rows.join(classes, "embedding", "left").drop("embedding")
+        return name_classes(labelled.fillna(0, "n_links"), "vec_id")
 
 
 def _rescaled(matrix: np.ndarray) -> np.ndarray:

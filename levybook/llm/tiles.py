@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.llm.arrays import even_slices, ranges
-from levybook.operators.joins import lookup_table
+from levybook.storage.scratch import materialize
 
 TILE_KEY = ["bucket", "left_block", "right_block"]
 TILE_COLUMNS = [*TILE_KEY, "on_right", "node"]
@@ -24,25 +24,29 @@ def cut_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
     Members have a ``bucket``, a ``node``, a ``weight`` and a flag ``settled``. Two members of a
     bucket meet in exactly one tile, unless both are settled: those never meet. A block weighs about
-    ``block_weight``.
+    ``block_weight``. Only the few buckets that are heavier are looked up; any other is one tile.
     """
-    blocks = lookup_table(
-        members,
-        ["bucket"],
+    blocks = members.groupBy("bucket").agg(
+        F.sum("weight").alias("total"),
         F.expr(f"ceil(sum(if(settled, 0, weight)) / {block_weight}) AS open_blocks"),
         F.expr(f"ceil(sum(if(settled, weight, 0)) / {block_weight}) AS settled_blocks"),
-        F.expr("count_if(NOT settled) AS open_members"),
     )
-    placed = members.join(blocks.where("open_members > 0"), "bucket").selectExpr(
-        "*",
-        "if(settled, open_blocks + pmod(xxhash64(node), settled_blocks),"
-        " pmod(xxhash64(node), open_blocks)) AS block",
-        "explode(sequence(0, open_blocks + if(settled, 0, settled_blocks) - 1)) AS other",
+    crowded = materialize(blocks.where(F.col("total") > block_weight))
+    placed = (
+        members.join(crowded, "bucket", "left")
+        .where("open_blocks IS DISTINCT FROM 0")
+        .selectExpr(
+            "*",
+            "coalesce(if(settled, open_blocks + pmod(xxhash64(node), settled_blocks),"
+            " pmod(xxhash64(node), open_blocks)), 0) AS block",
+            "explode(sequence(0, coalesce(open_blocks + if(settled, 0, settled_blocks) - 1, 0)))"
+            " AS other",
+        )
     )
-    return placed.where("other != block OR open_members > 1").selectExpr(
+    return placed.selectExpr(
         "least(block, other) AS left_block",
         "greatest(block, other) AS right_block",
-        "block > other AS on_right",
+        "block > other OR settled AS on_right",
         *(name for name in members.columns if name not in ("settled", "weight")),
     )
 
@@ -73,13 +77,13 @@ def tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def tile_pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs that meet in a batch of `map_tiles`, some thousands at a time."""
+    """The row numbers of the pairs that meet in a batch of `map_tiles`, thousands at a time."""
     offsets = tile_offsets(rows)
     sizes, on_right = np.diff(offsets), np.asarray(rows["on_right"])
     numbers, ends = np.arange(rows.num_rows), np.repeat(offsets[1:], sizes)
     right_rows = np.repeat(np.add.reduceat(on_right, offsets[:-1]), sizes)
     one_block = rows["left_block"].to_numpy() == rows["right_block"].to_numpy()
-    partners = np.where(one_block, ends - numbers - 1, np.where(on_right, 0, right_rows))
+    partners = np.where(on_right, 0, np.where(one_block, ends - numbers - 1, right_rows))
     for some in even_slices(partners, PAIRS_PER_STEP):
         counts = partners[some]
         yield np.repeat(numbers[some], counts), ranges(ends[some] - counts, counts)
