@@ -38,10 +38,14 @@ def choose_bvns(bvns: DataFrame) -> DataFrame:
 def verified_accounts(bank: Bank) -> DataFrame:
     """The local accounts with the two numbers that `choose_bvns` gives their customers.
 
-    Spark drops this join from any plan that uses neither number. Rebalancing frees the join from
-    the aggregate's partitioning, so that a customer with very many accounts can be split.
+    Spark drops this join from a plan that uses neither number. As an array they are not pruned
+    apart, so senders and receivers share one aggregate. Rebalancing frees the join from that
+    aggregate's partitioning, so that a customer with very many accounts can be split.
     """
-    return bank.local_accounts.join(choose_bvns(bank.bvns).hint("rebalance"), "customer_id", "left")
+    both = choose_bvns(bank.bvns).selectExpr("customer_id", "array(strict_bvn, lenient_bvn) AS two")
+    return bank.local_accounts.join(both.hint("rebalance"), "customer_id", "left").selectExpr(
+        "* EXCEPT (two)", "two[0] AS strict_bvn", "two[1] AS lenient_bvn"
+    )
 
 
 def count_customer_records(bank: Bank) -> DataFrame:
