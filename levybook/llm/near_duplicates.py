@@ -217,8 +217,10 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that confirmed links within the buckets make of the members' labels."""
-    tiles = cut_into_tiles(members, BLOCK_SHINGLES).select(*TILE_COLUMNS, "band", "label")
-    schema = ", ".join(f"{name} {kind}" for name, kind in tiles.dtypes)
-    screened = map_tiles(tiles.join(suspects.drop("text"), "node"), similarity.screen, schema)
-    links = map_tiles(screened.join(suspects, "node"), similarity.verify, "src long, dst long")
-    return connected_components(links)
+    with WorkingTable() as working:
+        tiles = cut_into_tiles(working.store(members), BLOCK_SHINGLES)
+        tiles = tiles.select(*TILE_COLUMNS, "band", "label")
+        schema = ", ".join(f"{name} {kind}" for name, kind in tiles.dtypes)
+        screened = map_tiles(tiles.join(suspects.drop("text"), "node"), similarity.screen, schema)
+        links = map_tiles(screened.join(suspects, "node"), similarity.verify, "src long, dst long")
+        return connected_components(links)
