@@ -14,13 +14,21 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from levybook.llm.arrays import binary_to_matrix, matrix_to_binary, mix
+from levybook.llm.arrays import (
+    Ragged,
+    binary_to_matrix,
+    least_connected,
+    matrix_to_binary,
+    mix,
+    offsets_of,
+)
 from levybook.llm.classes import merge_labels, name_classes
 from levybook.llm.setsketch import REGISTER_TYPE, JointEvidence, sketch_sets
 from levybook.llm.text import shingle_sets, small_batches, text_slices
@@ -36,14 +44,17 @@ NODE_SHINGLES = 1 << 10
 # The band of a tile whose pairs are compared whichever bands they share.
 ANY_BAND = -1
 
+# In screening, the one class of all members that are known to have a plausible partner.
+WANTED = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are linked, and how surely the search finds such a pair.
 
-    Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is at
-    least ``threshold``. A pair right at the threshold escapes the bands, and the estimate, each with
-    a probability of about ``miss_rate``. Wider bands make chance collisions rarer, but take more.
+    Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is
+    at least ``threshold``. A pair right at the threshold escapes the bands, and the estimate, each
+    about as often as ``miss_rate``. Wider bands make chance collisions rarer, but more are needed.
     """
 
     shingle_words: int = 5
@@ -76,26 +87,31 @@ class Similarity:
                 .append_column("registers", matrix_to_binary(registers))
             )
 
-    def plausible_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs across classes that the sketches do not rule out, each in its first band."""
-        registers = binary_to_matrix(tiles["registers"], REGISTER_TYPE)
-        sizes, labels, bands = (tiles[name].to_numpy() for name in ("n_shingles", "label", "band"))
+    def plausible_pairs(
+        self, tiles: pa.RecordBatch, classes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs across ``classes`` that the sketches do not rule out, each in its first band.
+
+        The caller may merge classes in place between two steps, which spares the later ones work.
+        """
+        sketches = binary_to_matrix(tiles["registers"], REGISTER_TYPE)
+        sizes, bands = tiles["n_shingles"].to_numpy(), tiles["band"].to_numpy()
         for left, right in tile_pairs(tiles):
-            apart = labels[left] != labels[right]
+            apart = classes[left] != classes[right]
             left, right = left[apart], right[apart]
-            evidence = JointEvidence.of(registers[left], registers[right], sizes[left], sizes[right])
+            evidence = JointEvidence.of(sketches[left], sketches[right], sizes[left], sizes[right])
             allowed = evidence.allows(self.threshold, self.miss_rate)
             left, right = left[allowed], right[allowed]
-            equal = (registers[left] == registers[right]).reshape(-1, self.bands, self.band_width)
+            equal = (sketches[left] == sketches[right]).reshape(-1, self.bands, self.band_width)
             due = (bands[left] == ANY_BAND) | (bands[left] == equal.all(axis=2).argmax(axis=1))
             yield left[due], right[due]
 
     def screen(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """The members of tiles that have a plausible partner there."""
-        wanted = np.zeros(tiles.num_rows, bool)
-        for left, right in self.plausible_pairs(tiles):
-            wanted[left] = wanted[right] = True
-        return tiles.select([*TILE_COLUMNS, "band", "label"]).filter(wanted)
+        classes = np.unique(tiles["label"].to_numpy(), return_inverse=True)[1]
+        for left, right in self.plausible_pairs(tiles, classes):
+            classes[left] = classes[right] = WANTED
+        return tiles.select([*TILE_COLUMNS, "band", "label"]).filter(classes == WANTED)
 
     def verify(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """Confirm plausible pairs on their full sets; return a link for each merger of classes."""
@@ -103,30 +119,32 @@ class Similarity:
         for rows in text_slices(tiles["text"]):
             some = shingle_sets(tiles["text"][rows], self.shingle_words)
             sets.extend(map(some.row, range(len(some))))
-        labels, bar = tiles["label"].to_pylist(), Fraction(str(self.threshold))
-        parents: dict[int, int] = {}
-
-        def root(label: int) -> int:
-            while (parent := parents.get(label, label)) != label:
-                parents[label] = label = parents.get(parent, parent)
-            return label
-
-        for lefts, rights in self.plausible_pairs(tiles):
-            for left, right in zip(lefts.tolist(), rights.tolist(), strict=True):
-                low, high = sorted((root(labels[left]), root(labels[right])))
-                if low != high:
-                    shared = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
-                    union = len(sets[left]) + len(sets[right]) - shared
-                    if shared * bar.denominator >= union * bar.numerator:
-                        parents[high] = low
-        ends = np.array([(label, root(label)) for label in parents], np.int64).reshape(-1, 2)
-        return pa.record_batch({"src": ends[:, 0], "dst": ends[:, 1]})
+        labels, classes = np.unique(tiles["label"].to_numpy(), return_inverse=True)
+        roots = np.arange(len(labels))
+        for lefts, rights in self.plausible_pairs(tiles, classes):
+            linked = np.zeros(len(lefts), bool)
+            for start, stop in pairwise(np.flatnonzero(np.diff(lefts, prepend=-1, append=-1))):
+                others = [sets[right] for right in rights[start:stop].tolist()]
+                linked[start:stop] = self._are_similar(sets[lefts[start]], others)
+            merged = least_connected(len(labels), classes[lefts[linked]], classes[rights[linked]])
+            roots, classes[:] = merged[roots], merged[classes]
+        links = pa.record_batch({"src": labels, "dst": labels[roots]})
+        return links.filter(labels != labels[roots])
+
+    def _are_similar(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        """Which of some sorted sets reach the threshold with another, in exact arithmetic."""
+        sets = Ragged(np.concatenate(others), offsets_of(np.array(list(map(len, others)))))
+        shared = sets.sums(own.take(np.searchsorted(own, sets.values), mode="clip") == sets.values)
+        bar = Fraction(self.threshold).limit_denominator(10**6)
+        return shared * bar.denominator >= (len(own) + sets.lengths() - shared) * bar.numerator
 
 
 DEFAULT_SIMILARITY = Similarity()
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
 
     Words are the runs of the whole ``text`` between ASCII white space, with A-Z lower-cased, and
@@ -198,7 +216,9 @@ def _with_texts(rows: DataFrame, members: DataFrame, texts: DataFrame) -> DataFr
 def _stars(members: DataFrame) -> DataFrame:
     """Each pivot as a bucket of its own, in which the nodes that follow it meet only the pivot."""
     stars = members.select(F.col("pivot").alias("bucket"), "node", "weight").distinct()
-    return stars.selectExpr("*", "node != bucket AS settled", "node AS label", f"{ANY_BAND} AS band")
+    return stars.selectExpr(
+        "*", "node != bucket AS settled", "node AS label", f"{ANY_BAND} AS band"
+    )
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
