@@ -22,6 +22,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which an idle Python worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

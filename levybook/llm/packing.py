@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from levybook.llm.arrays import release_memory
 from levybook.llm.text import small_batches
 from levybook.llm.token_ids import ID_TYPE, TokenEncoder, default_vocabulary
 
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 SEQUENCES_PER_BATCH = 512
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -160,6 +161,7 @@ def pack_documents(
         windows = pack_stream(documents(batches), capacity, max_open, cut_to_fill)
         while some := list(islice(windows, SEQUENCES_PER_BATCH)):
             yield _sequence_batch(some)
+        release_memory()
 
     piece = ", ".join(f"`{name}` long" for name in PIECE_FIELDS)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from levybook.llm.arrays import Ragged, byte_rows, mix, offsets_of, ranges
+from levybook.llm.arrays import Ragged, byte_rows, mix, offsets_of, ranges, release_memory
 from levybook.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from levybook.llm.text import WORDS_AND_PUNCTUATION, hash_tokens, small_batches, text_slices
 
@@ -116,7 +116,9 @@ def train_quality_model(
     offsets = offsets_of(numbers.value_lengths().to_numpy())
     listed = Ragged(numbers.flatten().to_numpy(), offsets)
     features = SparseRows(listed, amounts.flatten().to_numpy())
-    return fit_ordinal(features, table["grade"].to_numpy(), 1 << FEATURE_BITS, lasso, ridge)
+    model = fit_ordinal(features, table["grade"].to_numpy(), 1 << FEATURE_BITS, lasso, ridge)
+    release_memory()
+    return model
 
 
 def quality_of(text: Column | str, model: OrdinalModel, min_grade: float = CLEAN) -> Column:

@@ -15,6 +15,7 @@ from levybook.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    release_memory,
 )
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -45,6 +46,7 @@ def small_batches(
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+        release_memory()
 
 
 def hash_tokens(texts: pa.Array, kinds: bytes = WORDS) -> Ragged:
