@@ -30,10 +30,11 @@ from levybook.llm.warc_records import (
     labelled_digest,
     parse_digest,
     salvage,
+    split_block,
 )
 from levybook.operators.joins import lookup_table
 from levybook.storage.files import drafts_in
-from levybook.storage.scratch import WorkingTable
+from levybook.storage.scratch import WorkingTable, materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_DELIMITERS = ":/?#[]@!$&'()*+,;=%"
@@ -197,12 +198,26 @@ def quarantine_log(entries: DataFrame) -> DataFrame:
     return entries.where("damage IS NOT NULL").select("archive", "offset", "length", "damage")
 
 
+def orphaned_revisits(entries: DataFrame) -> DataFrame:
+    """The revisits whose payload no intact record holds: the pages that a gap took with it.
+
+    A revisit that states no SHA-1 digest cannot be matched, and is listed too. Each listed record
+    has its ``archive``, ``offset``, ``page_id``, ``url``, ``refers_to`` and ``payload_digest``.
+    The archives are read once, and no payload is shuffled.
+    """
+    listed = ["archive", "offset", "page_id", "url", "refers_to", "payload_digest"]
+    records = materialize(intact_records(entries).select("record_type", *listed))
+    holders = records.where("record_type != 'revisit'")
+    held = lookup_table(holders, ["payload_digest"], F.count("*").alias("holders"))
+    revisits = records.where("record_type = 'revisit'")
+    return revisits.join(held, "payload_digest", "left_anti").select(listed)
+
+
 def _describe(item: Record | Gap) -> dict[str, object]:
     if isinstance(item, Gap):
         return {"damage": item.reason}
-    headers, http_head, payload = item.headers, b"", item.block
-    if headers.get("content-type", "").lower().startswith("application/http"):
-        http_head, _, payload = item.block.partition(BLANK_LINE)
+    headers = item.headers
+    http_head, payload = split_block(headers, item.block)
     entry = {
         "record_type": headers["warc-type"],
         "page_id": _as_long(headers.get("page-id", "")),

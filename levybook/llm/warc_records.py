@@ -19,6 +19,7 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _HEADER_LINE = re.compile(r"([!-9;-~]+):(.*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
+_TRANSFER_CODING = re.compile(rb"(?im)^transfer-encoding:")
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,14 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
+def split_block(headers: Mapping[str, str], block: bytes) -> tuple[bytes, bytes]:
+    """The HTTP headers of a record's block, if it has any, and its payload."""
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        return b"", block
+    http_head, _, payload = block.partition(BLANK_LINE)
+    return http_head, payload
+
+
 def salvage(data: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
     """Every intact record of an archive, plain or gzipped, and the gaps between them, in order.
 
@@ -140,12 +149,29 @@ def _parse_record(data: bytes, start: int) -> Record:
     if not data.startswith(BLANK_LINE, block_end):
         raise Damage("wrong content length")
     block = data[block_start:block_end]
-    digest = parse_digest(headers.get("warc-block-digest", ""))
-    if digest and hashlib.new(digest[0], block).digest() != digest[1]:
-        raise Damage("wrong block digest")
+    _check_digest(headers, block)
     return Record(start, block_end + len(BLANK_LINE) - start, headers, block)
 
 
+def _check_digest(headers: Mapping[str, str], block: bytes) -> None:
+    """Check the digest of the block or, failing that, the digest of a payload that it holds whole.
+
+    The payload digest of a revisit, or of a truncated, segmented or chunked record, may describe
+    other bytes than those stored, and so proves nothing.
+    """
+    if digest := parse_digest(headers.get("warc-block-digest", "")):
+        if hashlib.new(digest[0], block).digest() != digest[1]:
+            raise Damage("wrong block digest")
+        return
+    http_head, payload = split_block(headers, block)
+    partial = headers.keys() & {"warc-truncated", "warc-segment-number"}
+    if headers["warc-type"] == "revisit" or partial or _TRANSFER_CODING.search(http_head):
+        return
+    digest = parse_digest(headers.get("warc-payload-digest", ""))
+    if digest and hashlib.new(digest[0], payload).digest() != digest[1]:
+        raise Damage("wrong payload digest")
+
+
 def _parse_headers(head: bytes) -> dict[str, str]:
     """Headers by their lower-case names. Of a repeated name, the last value counts."""
     lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")

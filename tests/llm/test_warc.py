@@ -9,7 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from levybook.llm.warc import intact_records, quarantine_log, read_archives, write_archives
+from levybook.llm.warc import (
+    intact_records,
+    orphaned_revisits,
+    quarantine_log,
+    read_archives,
+    write_archives,
+)
 from levybook.llm.warc_records import Gap, Record, format_record, salvage
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 from tests.support.compare import keyed, listed
@@ -86,6 +92,34 @@ def test_headers_may_be_folded_in_any_case_with_digests_in_hexadecimal():
     assert (found.headers["warc-type"], found.block) == ("metadata", b"abc")
 
 
+def with_payload_digest_only(body, kind=b"response", warc_header=b"", http_header=b""):
+    """A record that states the digest of the payload ``abc``, whatever its body is."""
+    block = b"HTTP/1.1 200 OK\r\n%s\r\n%s" % (http_header, body)
+    head = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <a>\r\nWARC-Date: 2024\r\n" % kind
+    digest = b"WARC-Payload-Digest: sha1:%s\r\n" % hashlib.sha1(b"abc").hexdigest().encode()
+    content = b"Content-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(block)
+    return head + warc_header + digest + content + block + b"\r\n\r\n"
+
+
+def test_the_payload_digest_stands_in_for_a_missing_block_digest():
+    intact, changed = map(with_payload_digest_only, (b"abc", b"abd"))
+    assert outcomes(changed, intact) == ["wrong payload digest", b"HTTP/1.1 200 OK\r\n\r\nabc"]
+
+
+@pytest.mark.parametrize(
+    "body, form",
+    [
+        (b"", {"kind": b"revisit"}),
+        (b"ab", {"warc_header": b"WARC-Truncated: length\r\n"}),
+        (b"ab", {"warc_header": b"WARC-Segment-Number: 1\r\n"}),
+        (b"3\r\nabc\r\n0\r\n\r\n", {"http_header": b"Transfer-Encoding: chunked\r\n"}),
+    ],
+)
+def test_a_payload_that_is_not_stored_as_it_is_counts_as_intact(body, form):
+    (found,) = salvage(with_payload_digest_only(body, **form), LIMIT)
+    assert isinstance(found, Record)
+
+
 def round_trip(spark, tmp_path, rows, **options):
     pages = frame(spark, PAGES, rows).withColumns(dict.fromkeys(["payload", "digest"], F.lit(0)))
     write_archives(pages, str(tmp_path / "archives"), **options)
@@ -136,3 +170,17 @@ def test_the_quarantine_log_names_file_and_bytes(spark, tmp_path):
     assert listed(quarantine_log(entries)) == [
         (f"file:{tmp_path}/a.warc.gz", len(ZIPPED[0]), len(ZIPPED[1]) - 9, "no version line")
     ]
+
+
+def test_a_lost_response_orphans_its_own_revisits(spark, tmp_path):
+    rows = [(number, "ab"[number // 3] * 1000) for number in range(6)]
+    (lost,) = round_trip(spark, tmp_path, rows).where("page_id = 2").collect()
+    assert not listed(orphaned_revisits(read_archives(spark, str(tmp_path / "archives"))))
+    (tmp_path / "damaged").mkdir()
+    for file in tmp_path.glob("archives/*.warc.gz"):
+        content = bytearray(file.read_bytes())
+        if lost.archive.endswith(file.name):
+            content[lost.offset + lost.length - 5] ^= 1
+        (tmp_path / "damaged" / file.name).write_bytes(content)
+    orphans = orphaned_revisits(read_archives(spark, str(tmp_path / "damaged")))
+    assert listed(orphans, "page_id", "refers_to") == [(0, 2), (1, 2)]
