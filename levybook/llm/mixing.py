@@ -51,6 +51,8 @@ def plan_mix(
         F.xxhash64("text").alias("text_hash"),
         size.alias("size"),
         given.cast("double").alias("preference"),
+        # Orders only rows that are otherwise alike, so that a mass of them can span tasks.
+        F.monotonically_increasing_id().alias("turn"),
     )
     # Sums of decimals do not depend on the order of their terms.
     exact = F.coalesce("preference", F.log1p("size")).cast("decimal(18, 6)")
@@ -64,20 +66,30 @@ def plan_mix(
 
 
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as their `plan_mix` says.
+    """The rows of ``docs``, each as often as their `plan_mix` says, with all their own columns.
 
-    Of rows that are equal in id, source and text, one stands for all their copies.
+    Rows that are equal in id, source and text are each copied where they lie, so no task gathers
+    them. If the draw took only some of them, just that many get the extra copy.
     """
     key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key")
-    planned = plan.select(F.struct("doc_id", "source", "text_hash").alias("key"), "copies")
-    copies = lookup_table(planned.where("copies > 0"), ["key"], F.sum("copies").alias("copies"))
-    return (
-        docs.select(key, F.struct("*").alias("row"))
-        .dropDuplicates(["key"])
-        .join(copies, "key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    planned = lookup_table(
+        plan.select(F.struct("doc_id", "source", "text_hash").alias("key"), "copies"),
+        ["key"],
+        F.min("copies").alias("each"),
+        F.expr("sum(copies) - min(copies) * count(*) AS extra"),
     )
+    wanted = rows.join(planned.where("each > 0"), "key")
+    taken = wanted.select("row", F.explode(F.sequence(F.lit(1), "each"))).select("row.*")
+    divided = materialize(planned.where("extra > 0"))
+    return taken if divided.isEmpty() else taken.union(_extra_copies(rows.join(divided, "key")))
+
+
+def _extra_copies(repeats: DataFrame) -> DataFrame:
+    """Of the rows with each ``key``, as many as ``extra`` says."""
+    stored = materialize(repeats.withColumn("turn", F.monotonically_increasing_id()))
+    numbered = running(stored.withColumn("one", F.lit(1)), ["key"], ["turn"], {"number": "one"})
+    return numbered.where("number <= extra").select("row.*")
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -128,8 +140,10 @@ def _draw(rows: DataFrame, seed: int) -> DataFrame:
     inclusion = F.try_divide(remainder * F.col("preference"), F.col("preferred_size"))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 11) / 2.0**53
     kept = ["doc_id", "text_hash", "size", "source_size", "target"]
-    ranked = rows.select("stratum", *kept, (_odds(uniform) / _odds(inclusion)).alias("rank"))
-    summed = running(ranked, ["stratum"], ["rank", "doc_id", "text_hash"], {"words": "size"})
+    rank = _odds(uniform) / _odds(inclusion)
+    ranked = rows.select("stratum", *kept, "turn", rank.alias("rank"))
+    order = ["rank", "doc_id", "text_hash", "turn"]
+    summed = running(ranked, ["stratum"], order, {"words": "size"})
     drawn = F.col("words") - F.col("size") / 2 < remainder
     copies = F.when(F.col("size") > 0, certain + drawn.cast("long")).otherwise(0)
     return summed.select("stratum.source", *kept, copies.alias("copies"))

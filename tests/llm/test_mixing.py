@@ -81,6 +81,21 @@ def test_odd_and_repeated_rows_are_taken_as_planned_with_all_their_columns(spark
     assert bag(taken, "doc_id") == {(3,): 2, (4,): 2, (5,): 2, (6,): 2, (None,): 2, (50,): 4}
 
 
+@pytest.mark.parametrize("share, copies", [(0.25, {1: 500}), (1.25, {1: 1500, 2: 500})])
+def test_a_draw_may_end_among_repeats_which_keep_their_own_columns(spark, share, copies):
+    docs = spark.range(2000).selectExpr("7L AS doc_id", "'a b' AS text", "'s' AS source", "id turn")
+    taken = take_mix(docs, plan_mix(docs, {"s": 1}, budget_share=share))
+    assert taken.dtypes == docs.dtypes
+    assert Counter(bag(taken, "turn").values()) == copies
+
+
+def test_a_mass_of_repeats_is_ranked_in_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(2000).selectExpr("7L AS doc_id", "'a b' AS text", "'s' AS source")
+    plan = plan_mix(docs, {"s": 1}, budget_share=0.5)
+    assert len(bag(plan, F.spark_partition_id())) > 1
+
+
 def test_a_corpus_without_words_takes_nothing(spark):
     plan = plan_mix(documents(spark, [(1, None, "a"), (2, " ", "b")]), (1,))
     assert listed(plan, "doc_id", "size", "target", "copies") == [(1, 0, 0, 0), (2, 0, 0, 0)]
