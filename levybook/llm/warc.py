@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from levybook.llm.byte_streams import file_pieces, rejoin_files
 from levybook.llm.text import text_slices
 from levybook.llm.warc_records import (
-    BLANK_LINE,
     GZIP_FRAMING,
     Damage,
     Gap,
@@ -166,26 +166,27 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 512 <<
 
     Damage never fails the job: see `salvage`. A gap has only ``archive``, ``offset``, ``length``
     and its reason as ``damage``. ``payload_bytes`` and ``payload_digest`` (SHA-1 in hexadecimal)
-    describe the full payload; a revisit has none, and states them in its headers. A task holds one
-    archive at a time, of at most the 2 GiB that Spark allows.
+    describe the full payload; a revisit has none, and states them in its headers. Offsets do not
+    count a byte order mark at the start of a file.
+
+    Each archive, of any size, is streamed through one task. That holds a batch of its bytes and the
+    member or record on trial; one of more than ``max_member_bytes`` is logged as a gap.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries, held = [], 0
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for item in salvage(content.as_py(), max_member_bytes):
-                    place = {"archive": archive, "offset": item.offset, "length": item.length}
-                    entries.append(place | _describe(item))
-                    held += len(entries[-1].get("payload", b"")) + 1024
-                    if held >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(entries, ENTRY_SCHEMA)
-                        entries, held = [], 0
+        for archive, chunks in rejoin_files(batches):
+            for item in salvage(chunks, max_member_bytes):
+                place = {"archive": archive, "offset": item.offset, "length": item.length}
+                entries.append(place | _describe(item))
+                held += len(entries[-1].get("payload", b"")) + 1024
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(entries, ENTRY_SCHEMA)
+                    entries, held = [], 0
         yield pa.RecordBatch.from_pylist(entries, ENTRY_SCHEMA)
 
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    files = reader.option("recursiveFileLookup", True).load(path).select("path", "content")
-    return files.mapInArrow(scan, from_arrow_schema(ENTRY_SCHEMA))
+    pieces = file_pieces(spark, path, (".warc", ".warc.gz"))
+    return pieces.mapInArrow(scan, from_arrow_schema(ENTRY_SCHEMA))
 
 
 def intact_records(entries: DataFrame) -> DataFrame:

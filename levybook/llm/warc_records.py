@@ -4,15 +4,18 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
+from levybook.llm.byte_streams import ByteWindow
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FRAMING = 16 + zlib.MAX_WBITS
 BLANK_LINE = b"\r\n\r\n"
 REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 CHECKED_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 MAX_HEADER_BYTES = 1 << 20
+VERSION_LINE_BYTES = len(b"WARC/1.1\r\n")
 INFLATE_STEP = 1 << 14
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
@@ -82,48 +85,52 @@ def split_block(headers: Mapping[str, str], block: bytes) -> tuple[bytes, bytes]
     return http_head, payload
 
 
-def salvage(data: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    chunks: Iterable[bytes], max_bytes: int, open_members: bool = True
+) -> Iterator[Record | Gap]:
     """Every intact record of an archive, plain or gzipped, and the gaps between them, in order.
 
     After a failed check the search goes on from the next byte, not from the end that the damaged
     record claims, to the next gzip member or version line that passes all checks. With one record
     per member, records and gaps cover each byte once. Several records or gaps within one member all
-    have that member's offset and length. A member that inflates beyond ``max_member_bytes`` is a
-    gap.
+    have that member's offset and length. A member that inflates beyond ``max_bytes`` is a gap, and
+    so is a record that claims a longer block.
+
+    The archive may come in ``chunks`` of any size. Only the member or record on trial is held.
     """
-    position, open_gap = 0, None
-    while position < len(data):
+    data, position, open_gap = ByteWindow(chunks), 0, None
+    while data.advance(position):
         try:
-            found = _read_at(data, position, max_member_bytes)
+            found = _read_at(data, position, max_bytes, open_members)
         except Damage as damage:
             open_gap = open_gap or Gap(position, 0, str(damage))
-            start = _RECORD_START.search(data, position + 1)
-            position = start.start() if start else len(data)
+            position = data.skip_to(_RECORD_START, position + 1, VERSION_LINE_BYTES)
             continue
         if open_gap:
             yield replace(open_gap, length=position - open_gap.offset)
         items, position, open_gap = *found, None
         yield from items
     if open_gap:
-        yield replace(open_gap, length=len(data) - open_gap.offset)
+        yield replace(open_gap, length=position - open_gap.offset)
 
 
-def _read_at(data: bytes, start: int, max_member_bytes: int) -> tuple[list[Record | Gap], int]:
+def _read_at(
+    data: ByteWindow, start: int, max_bytes: int, open_members: bool
+) -> tuple[Iterable[Record | Gap], int]:
     """What the member or the plain record at ``start`` holds, and where it ends."""
-    if not data.startswith(GZIP_MAGIC, start):
-        record = _parse_record(data, start)
+    if not open_members or data.read(start, len(GZIP_MAGIC)) != GZIP_MAGIC:
+        record = _parse_record(data, start, max_bytes)
         return [record], start + record.length
-    content, end = _inflate(data, start, max_member_bytes)
-    # No member is opened within a member.
-    inside = salvage(content, max_member_bytes=0)
-    return [replace(item, offset=start, length=end - start) for item in inside], end
+    content, end = _inflate(data, start, max_bytes)
+    inside = salvage(content, max_bytes, open_members=False)
+    return (replace(item, offset=start, length=end - start) for item in inside), end
 
 
-def _inflate(data: bytes, start: int, limit: int) -> tuple[bytes, int]:
+def _inflate(data: ByteWindow, start: int, limit: int) -> tuple[list[bytes], int]:
     """The content and the end of a gzip member whose checksum and length are right."""
     inflater, parts, position = zlib.decompressobj(GZIP_FRAMING), [], start
     while not inflater.eof:
-        step = data[position : position + INFLATE_STEP]
+        step = data.read(position, INFLATE_STEP)
         if not step:
             raise Damage("truncated gzip member")
         try:
@@ -133,22 +140,23 @@ def _inflate(data: bytes, start: int, limit: int) -> tuple[bytes, int]:
         position, limit = position + len(step), limit - len(parts[-1])
         if limit < 0:
             raise Damage("oversized gzip member")
-    return b"".join(parts), position - len(inflater.unused_data)
+    return parts, position - len(inflater.unused_data)
 
 
-def _parse_record(data: bytes, start: int) -> Record:
-    version = _VERSION_LINE.match(data, start)
-    if not version:
+def _parse_record(data: ByteWindow, start: int, max_bytes: int) -> Record:
+    if not _VERSION_LINE.match(data.read(start, VERSION_LINE_BYTES)):
         raise Damage("no version line")
-    head_end = data.find(BLANK_LINE, start, start + MAX_HEADER_BYTES)
-    if head_end < 0:
+    head_end = data.find(BLANK_LINE, start, MAX_HEADER_BYTES)
+    if head_end is None:
         raise Damage("unterminated headers")
-    headers = _parse_headers(data[version.end() : head_end])
-    block_start = head_end + len(BLANK_LINE)
-    block_end = block_start + int(headers["content-length"])
-    if not data.startswith(BLANK_LINE, block_end):
+    headers = _parse_headers(data.read(start, head_end - start)[VERSION_LINE_BYTES:])
+    block_start, length = head_end + len(BLANK_LINE), int(headers["content-length"])
+    if length > max_bytes:
+        raise Damage("oversized record")
+    block_end = block_start + length
+    if data.read(block_end, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong content length")
-    block = data[block_start:block_end]
+    block = data.read(block_start, length)
     _check_digest(headers, block)
     return Record(start, block_end + len(BLANK_LINE) - start, headers, block)
 

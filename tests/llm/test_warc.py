@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import random
-from itertools import accumulate
+import tracemalloc
+from collections import Counter
+from itertools import accumulate, chain, repeat
 
 import pyarrow as pa
 import pytest
@@ -35,7 +37,7 @@ ZIPPED = [gzip.compress(each, mtime=0) for each in PLAIN]
 
 
 def outcomes(*parts, limit=LIMIT):
-    found = salvage(b"".join(parts), limit)
+    found = salvage(parts, limit)
     return [item.reason if isinstance(item, Gap) else item.block for item in found]
 
 
@@ -52,6 +54,7 @@ def outcomes(*parts, limit=LIMIT):
         (PLAIN[1][:-30], "wrong content length"),
         (ZIPPED[1][:-8] + bytes(8), "corrupt gzip member"),
         (gzip.compress(bytes(2 * LIMIT)), "oversized gzip member"),
+        (PLAIN[1].replace(b"Content-Length: ", b"Content-Length: 99999"), "oversized record"),
     ],
 )
 def test_each_check_quarantines_one_gap_and_saves_what_follows(damaged, reason):
@@ -67,13 +70,30 @@ def test_random_damage_costs_only_the_records_it_touches(units, seed):
         start = chance.randrange(len(parts[number]))
         stop = start + chance.randrange(1, 99)
         parts[number] = parts[number][:start] + chance.randbytes(seed) + parts[number][stop:]
-    found = list(salvage(b"".join(parts), LIMIT))
+    whole = b"".join(parts)
+    found = list(salvage([whole], LIMIT))
+    for size in (1, 7, 500):
+        chunks = (whole[start : start + size] for start in range(0, len(whole), size))
+        assert list(salvage(chunks, LIMIT)) == found
     saved = {item.block for item in found if isinstance(item, Record)}
     assert set(BLOCKS) - {BLOCKS[number] for number in touched} <= saved <= set(BLOCKS)
     ends = list(accumulate((item.length for item in found), initial=0))
     assert ends == [*(item.offset for item in found), sum(map(len, parts))]
 
 
+def test_memory_grows_neither_with_the_archive_nor_with_a_gap():
+    large = record(bytes(100_000))
+    chunks = chain(repeat(large, 300), repeat(bytes(100_000), 300), [large])
+    tracemalloc.start()
+    try:
+        kinds = Counter(map(type, salvage(chunks, LIMIT)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert kinds == {Record: 301, Gap: 1}
+    assert peak < 5 * LIMIT
+
+
 def test_an_archive_cut_short_and_one_zipped_as_a_whole():
     assert outcomes(ZIPPED[0], ZIPPED[1][:-1]) == [BLOCKS[0], "truncated gzip member"]
     whole = gzip.compress(PLAIN[0] + b"noise" + PLAIN[1])
@@ -88,7 +108,7 @@ def test_headers_may_be_folded_in_any_case_with_digests_in_hexadecimal():
     digest = hashlib.sha256(b"abc").hexdigest().encode()
     head = b"WARC/1.0\r\nwarc-type:\r\n  metadata\r\nWARC-RECORD-ID: <a>\r\nWARC-Date: 2024\r\n"
     tail = b"WARC-Block-Digest: SHA256:%s\r\ncontent-length: 3\r\n\r\nabc\r\n\r\n" % digest
-    (found,) = salvage(head + tail, LIMIT)
+    (found,) = salvage([head + tail], LIMIT)
     assert (found.headers["warc-type"], found.block) == ("metadata", b"abc")
 
 
@@ -116,7 +136,7 @@ def test_the_payload_digest_stands_in_for_a_missing_block_digest():
     ],
 )
 def test_a_payload_that_is_not_stored_as_it_is_counts_as_intact(body, form):
-    (found,) = salvage(with_payload_digest_only(body, **form), LIMIT)
+    (found,) = salvage([with_payload_digest_only(body, **form)], LIMIT)
     assert isinstance(found, Record)
 
 
