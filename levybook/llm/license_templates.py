@@ -42,15 +42,22 @@ _WORDINGS = {
     ),
     ("ISC", PERMISSIVE): (
         "under the ISC License",
+        "SPDX-License-Identifier: ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted",
     ),
     ("MPL-2.0", COPYLEFT): (
         "Mozilla Public License Version 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
-    ("CC0-1.0", PUBLIC_DOMAIN): ("CC0 1.0 Universal", "under CC0 1.0"),
+    ("CC0-1.0", PUBLIC_DOMAIN): (
+        "CC0 1.0 Universal",
+        "under CC0 1.0",
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
     ("Unlicense", PUBLIC_DOMAIN): (
+        "SPDX-License-Identifier: Unlicense",
         "This is free and unencumbered software released into the public domain",
     ),
     ("LicenseRef-All-Rights-Reserved", RESTRICTED): ("All rights reserved",),

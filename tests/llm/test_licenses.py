@@ -22,6 +22,12 @@ def test_every_template_is_found_at_every_alignment_and_taken_for_no_other(spark
     ]
 
 
+def test_every_listed_license_is_found_by_its_spdx_tag_alone(spark):
+    names = sorted({each.license for each in TEMPLATES if "LicenseRef" not in each.license})
+    texts = [f"// SPDX-License-Identifier: {name}" for name in [*names, "Zlib", "EPL-2.0"]]
+    assert found(spark, texts) == list(enumerate(names))
+
+
 def test_case_line_breaks_and_comment_marks_do_not_matter(spark):
     text = "/* Licensed UNDER the\n * Apache  License,\r\n * Version 2.0 */ x # all rights reserved"
     assert found(spark, [text], "family", "first_word", "end_word") == [
