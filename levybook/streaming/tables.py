@@ -53,11 +53,11 @@ class Journal(PartitionedTable):
         nearby = self.read(days).where(f"bucket IN ({listed})").drop("bucket")
         return with_matches(nearby, keys.values.toDF(self.key), [self.key])
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return super()._laid_out(rows).sortWithinPartitions(self.partition, "bucket")
+    def _laid_out(self, rows: DataFrame, grouped: bool) -> DataFrame:
+        return super()._laid_out(rows, grouped).sortWithinPartitions(self.partition, "bucket")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).option("parquet.page.row.count.limit", 1000)
+    def _writer(self, rows: DataFrame, grouped: bool = False) -> DataFrameWriter:
+        return super()._writer(rows, grouped).option("parquet.page.row.count.limit", 1000)
 
 
 class ChangeLog(Journal):

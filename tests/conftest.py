@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from levybook import build_session, examples
 from levybook.catalog import QUERIES
@@ -49,6 +50,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def writes(configure, monkeypatch):
+    """The path and plan of each Parquet write, planned as if no table were small."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    seen, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        seen.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def finished_queries():
     return {}
