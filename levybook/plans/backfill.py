@@ -17,5 +17,5 @@ def run_backfill(bank: Bank, warehouse: Warehouse, run_dates: Sequence[date] | N
     loads = Loads(bank, warehouse, run_dates)
     loads.supersede_daily_runs()
     receipts = loads.stage_receipts(loads.receipts_from_sources())
-    loads.load_detail(receipts)
+    loads.load_detail(receipts, staged=True)
     loads.load_all_summaries(receipts)

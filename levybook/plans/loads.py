@@ -72,7 +72,7 @@ class Loads:
         return receipts_charged_on(self.bank, self.run_dates)
 
     def stage_receipts(self, receipts: DataFrame) -> DataFrame:
-        """Store receipts and return them as stored, for several loads to share."""
+        """Store what is filed of receipts and return it as stored, for several loads to share."""
         self.warehouse.receipts.replace(receipts, self._dates())
         return self.staged_receipts()
 
@@ -80,9 +80,9 @@ class Loads:
         """The receipts as they were last stored."""
         return self.warehouse.receipts.read(self._dates())
 
-    def load_detail(self, receipts: DataFrame) -> None:
-        """Load the detail table."""
-        self.warehouse.detail.replace(detail_rows(self.bank, receipts), self._dates())
+    def load_detail(self, receipts: DataFrame, staged: bool = False) -> None:
+        """Load the detail table. Receipts that are ``staged`` lie by date and need no shuffle."""
+        self.warehouse.detail.replace(detail_rows(self.bank, receipts), self._dates(), staged)
 
     def export_state_report(self, day: date, path: str | None = None) -> str:
         """Write the state report of a date's stored detail, even if empty; return its path."""

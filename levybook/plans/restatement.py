@@ -15,7 +15,9 @@ from levybook.storage.files import Files
 LINE_KEY = ["week_date", "report", "line"]
 
 STEPS: dict[str, Callable[[Loads], object]] = {
-    "detail": lambda loads: loads.load_detail(loads.stage_receipts(loads.receipts_from_sources())),
+    "detail": lambda loads: loads.load_detail(
+        loads.stage_receipts(loads.receipts_from_sources()), staged=True
+    ),
     "state_reports": lambda loads: loads.export_state_reports(loads.staged_receipts()),
     "summary_by_date": lambda loads: loads.load_summary_by_date(loads.staged_receipts()),
     "summary_total": lambda loads: loads.load_summary_total(loads.staged_receipts()),

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from levybook.functions.money import TOTAL, total
 from levybook.stages.charges import PAIRS_SCHEMA
 from levybook.stages.links import LINKS_SCHEMA
-from levybook.stages.receipts import DETAIL_SCHEMA, RECEIPTS_SCHEMA
+from levybook.stages.receipts import DETAIL_SCHEMA, STAGED_RECEIPTS_SCHEMA
 from levybook.stages.summaries import (
     STATE_REPORT_SCHEMA,
     SUMMARY_BY_DATE_SCHEMA,
@@ -43,7 +43,7 @@ class Warehouse:
         self.report_folder = f"{root}/state_reports"
         self.pairs = self._table("stage/pairs", PAIRS_SCHEMA, "cr_tran_date")
         self.links = self._table("stage/links", LINKS_SCHEMA, "run_date")
-        self.receipts = self._table("stage/receipts", RECEIPTS_SCHEMA, "week_date")
+        self.receipts = self._table("stage/receipts", STAGED_RECEIPTS_SCHEMA, "week_date")
         self.detail = self._table("detail", DETAIL_SCHEMA, "week_date")
         self.summary_by_date = self._table("summary_by_date", SUMMARY_BY_DATE_SCHEMA, "week_date")
         self.summary_total = self._table("summary_total", SUMMARY_TOTAL_SCHEMA, "week_date")

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.money import AMOUNT, CREDIT, DEBIT
-from levybook.operators.joins import SaltedSide, lookup_table, restrict_to, with_matches
+from levybook.operators.joins import (
+    SaltedSide,
+    distinct_values,
+    lookup_table,
+    restrict_to,
+    with_matches,
+)
 from levybook.sources.bank import LIVE, Bank
 from levybook.sources.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 
@@ -16,6 +22,8 @@ CHARGE_LEG = [*BATCH_KEY, "part_tran_srl_num", "acid", "pstd_date"]
 
 CREDITS_PER_LANE = 256
 
+AMOUNT_BUCKETS = 4096
+
 PAIRS_SCHEMA = columns(
     cr_tran_id=TEXT,
     cr_part_tran_srl_num=LONG,
@@ -134,10 +142,17 @@ def charges_among(bank: Bank, debits: DataFrame, credits: DataFrame) -> DataFram
     return as_charges(bank, mark_paired(debits, credits).where("paired"))
 
 
-def charged_debits(bank: Bank) -> DataFrame:
-    """Each debit of `pair_charges` once, with its ``run_date``, at a cost linear in the ledger."""
-    debits = bank.posted_legs.where(DEBIT).select(CHARGE_LEG).distinct()
-    return charges_among(bank, debits, levy_credits(bank))
+def charged_debits(bank: Bank, once: bool = True) -> DataFrame:
+    """Each debit of `pair_charges` ``once``, with its ``run_date``, at a cost linear in the ledger.
+
+    Without ``once``, a debit comes as often as the ledger repeats it, which saves a shuffle.
+    Levies have few different amounts, so a hash of the amount rules out most other debits at the
+    scan. However many there are, no charge is lost.
+    """
+    credits, bucket = levy_credits(bank), F.pmod(F.hash("tran_amt"), F.lit(AMOUNT_BUCKETS))
+    possible = bucket.isin(distinct_values(credits, bucket))
+    debits = bank.posted_legs.where(DEBIT).where(possible).select(CHARGE_LEG)
+    return charges_among(bank, debits.distinct() if once else debits, credits)
 
 
 def live_charges(bank: Bank) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.accounts import fits_patterns
 from levybook.functions.money import DEBIT
-from levybook.operators.joins import lookup_table, restrict_to, with_matches
+from levybook.operators.joins import lookup_table, restrict_to
 from levybook.rules import AccountPatterns
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import (
@@ -24,9 +24,10 @@ def transactions_debiting(bank: Bank, patterns: AccountPatterns) -> DataFrame:
     return lookup_table(debits, SAME_TRANSACTION)
 
 
-def debited_accounts(bank: Bank) -> DataFrame:
-    """Each ``acid`` that a local transaction debits, once, though a payroll debits it per payee."""
-    return bank.local_legs.where(DEBIT).select(*SAME_LOCAL_TRANSACTION, "acid").distinct()
+def debited_accounts(bank: Bank, once: bool = True) -> DataFrame:
+    """Each ``acid`` that a local transaction debits: ``once``, or for every leg and repeat."""
+    debits = bank.local_legs.where(DEBIT).select(*SAME_LOCAL_TRANSACTION, "acid")
+    return debits.distinct() if once else debits
 
 
 def linked_transactions(links: DataFrame) -> DataFrame:
@@ -71,9 +72,9 @@ def pick_senders(bank: Bank, links: DataFrame) -> DataFrame:
     accounts = verified_accounts(bank).withColumns(
         {"acid": F.col("internal_acid"), "interbank": clearing}
     )
-    debits = with_matches(debited_accounts(bank), links, SAME_LOCAL_TRANSACTION)
+    debits = debited_accounts(bank, once=False).join(links, SAME_LOCAL_TRANSACTION, "left_semi")
     debited = debits.join(lookup_table(accounts, ["acid"], *greatest_account), "acid")
-    return lookup_table(debited, SAME_LOCAL_TRANSACTION, *greatest_account)
+    return debited.groupBy(*SAME_LOCAL_TRANSACTION).agg(*greatest_account)
 
 
 def _senders_by_run_date(bank: Bank, links: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Links from a charge, through the collection log, to the receipt that caused it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from levybook.operators.joins import lookup_table, stack_rows
 from levybook.sources.schemas import DATE, LONG, TEXT, columns
@@ -74,6 +75,12 @@ def receipt_links(origins: DataFrame) -> DataFrame:
 
 
 def charged_receipts(charges: DataFrame, collections: DataFrame) -> DataFrame:
-    """`receipt_links` of `link_origins`, skipping the work for the charges without a link."""
-    keyed = with_charge_key(charges).selectExpr("run_date", *CHARGE_KEY).distinct()
-    return receipt_links(keyed.join(_logged_links(collections), CHARGE_KEY))
+    """`receipt_links` of `link_origins`, skipping the work for the charges without a link.
+
+    The charges shrink to one row per key, so repeats on either side never multiply, and each side
+    is shuffled once.
+    """
+    run_dates = F.collect_set("run_date").alias("run_dates")
+    keyed = with_charge_key(charges).groupBy(*CHARGE_KEY).agg(run_dates)
+    charged = by_day(collections).join(keyed, CHARGE_KEY)
+    return receipt_links(charged.withColumn("run_date", F.explode("run_dates")))

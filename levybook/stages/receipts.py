@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from levybook.functions import codes
 from levybook.functions.dates import day_of
@@ -79,6 +79,11 @@ RECEIPTS_SCHEMA = columns(
     sender_branch=TEXT,
 )
 
+# What the detail, the state reports and the summaries take from a receipt.
+STAGED_RECEIPTS_SCHEMA = StructType(
+    [field for field in RECEIPTS_SCHEMA if field.name in (*DETAIL_SCHEMA.names, "category")]
+)
+
 
 def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
     """One row of `RECEIPTS_SCHEMA` for each of the distinct ``links`` that can be reported.
@@ -126,6 +131,13 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
         credits.dropDuplicates(SAME_LOCAL_LEG)
         .join(links, SAME_LOCAL_LEG)
         .join(senders, SAME_LOCAL_TRANSACTION)
+        .withColumns(
+            {
+                "category": codes.category("cash", "payment_type", "pos", "interbank", rules),
+                "sender_account_number": F.when(from_customer, F.col("debited_account")),
+                "sender_bvn": F.when(from_customer, F.col("strict_bvn")),
+            }
+        )
         .join(receivers, ["foracid", "acid"])
         .withColumnsRenamed(
             {
@@ -136,13 +148,6 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
                 "rcre_time": "entered_at",
             }
         )
-        .withColumns(
-            {
-                "category": codes.category("cash", "payment_type", "pos", "interbank", rules),
-                "sender_account_number": F.when(from_customer, F.col("debited_account")),
-                "sender_bvn": F.when(from_customer, F.col("strict_bvn")),
-            }
-        )
         .selectExpr(*RECEIPTS_SCHEMA.names)
     )
 
@@ -150,7 +155,7 @@ def build_receipts(bank: Bank, links: DataFrame) -> DataFrame:
 def all_links(bank: Bank) -> DataFrame:
     """The links of every business date, stored because each later stage reads them twice."""
     bank.check_schemas(*RECEIPT_SOURCES)
-    return materialize(charged_receipts(charged_debits(bank), bank.collections))
+    return materialize(charged_receipts(charged_debits(bank, once=False), bank.collections))
 
 
 def levied_receipts(bank: Bank) -> DataFrame:
@@ -172,7 +177,8 @@ def receipts_charged_on(bank: Bank, run_dates: Sequence[date]) -> DataFrame:
     bank.check_schemas(*RECEIPT_SOURCES)
     charged = bank.on_dates(run_dates)
     posting_days = distinct_values(charged.posted_legs.where(DEBIT), day_of("pstd_date"))
-    links = charged_receipts(charged_debits(charged), bank.logged_on(posting_days).collections)
+    log = bank.logged_on(posting_days).collections
+    links = charged_receipts(charged_debits(charged, once=False), log)
     return receipts_of_stored_links(bank, materialize(links))
 
 
