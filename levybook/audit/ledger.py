@@ -20,12 +20,20 @@ from levybook.sources.schemas import LEG_KEY, TRANSACTION_KEY
 from levybook.stages.customers import count_customer_records
 from levybook.stages.summaries import state_report
 
+LEGS_PER_TASK = 400_000
 
-def find_unbalanced_transactions(bank: Bank) -> DataFrame:
-    """The transactions whose live debits and credits add up to different amounts."""
+
+def find_unbalanced_transactions(bank: Bank, legs_per_task: int = LEGS_PER_TASK) -> DataFrame:
+    """The transactions whose live debits and credits add up to different amounts.
+
+    Spark sizes tasks by compressed bytes, and these narrow legs take many times as much in memory.
+    So whole transactions are dealt out by the number of legs, in the only shuffle.
+    """
     legs = bank.live_legs.where(DEBIT_OR_CREDIT).select(*LEG_KEY, "part_tran_type", "tran_amt")
+    tasks = max(bank.spark.sparkContext.defaultParallelism, bank.ledger.count() // legs_per_task)
     return (
-        legs.distinct()
+        legs.repartition(tasks, *TRANSACTION_KEY)
+        .distinct()
         .groupBy(*TRANSACTION_KEY)
         .agg(
             side_count(DEBIT).alias("debit_legs"),
