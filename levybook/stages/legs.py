@@ -39,6 +39,7 @@ def expand_legs(bank: Bank, links: DataFrame, *facts: str) -> DataFrame:
     """Each live leg of the linked transactions, once per run date and local account.
 
     If ``facts`` names some ledger columns, a leg brings only these besides its key and ``acid``.
+    The join brings the repeats of a leg together, so removing them after it needs no shuffle.
     """
     wanted = [*LOCAL_LEG_KEY, "acid", *facts] if facts else SOURCE_SCHEMAS["htd"].names
     accounts = bank.local_accounts.selectExpr(
@@ -46,8 +47,8 @@ def expand_legs(bank: Bank, links: DataFrame, *facts: str) -> DataFrame:
     )
     return (
         bank.local_legs.selectExpr(*wanted)
-        .distinct()
         .join(linked_transactions(links), SAME_LOCAL_TRANSACTION)
+        .distinct()
         .join(accounts, "acid")
         .selectExpr("run_date", *wanted, "foracid", "cif_id")
     )
