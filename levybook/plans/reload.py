@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.dates import dated_on
 from levybook.functions.money import DEBIT
+from levybook.operators.changes import compare_versions
 from levybook.operators.joins import distinct_values, with_matches
 from levybook.plans.loads import Loads
 from levybook.plans.warehouse import Warehouse
@@ -24,7 +25,7 @@ def affected_run_dates(bank: Bank, late: Bank) -> list[date]:
 
     A late leg may be part of a charge, which affects its own date. It may be part of a receipt,
     which affects the dates of the charges that the log names for that receipt. A late log row
-    affects the date of the charge it names. Log and ledger are narrowed to those ids first.
+    affects the date of the charge it names. A few such ids narrow log and ledger first.
     """
     charge = ["chrg_tran_id", "coll_day"]
     with WorkingTable() as transactions, WorkingTable() as charges:
@@ -42,17 +43,8 @@ def affected_run_dates(bank: Bank, late: Bank) -> list[date]:
 
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per ``week_date``, how many detail rows are only in ``after`` and only in ``before``."""
-    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    return (
-        signed.groupBy(*DETAIL_SCHEMA.names)
-        .agg(F.sum("sign").alias("net"))
-        .where("net != 0")
-        .groupBy("week_date")
-        .agg(
-            F.expr("sum(greatest(net, 0)) AS rows_added"),
-            F.expr("sum(greatest(-net, 0)) AS rows_removed"),
-        )
-    )
+    counts = compare_versions(before.select(DETAIL_SCHEMA.names), after, "week_date")
+    return counts.where("rows_added + rows_removed > 0").drop("rows_before", "rows_after")
 
 
 def apply_changes(detail: PartitionedTable, rebuilt: DataFrame, dates: Sequence[date]) -> DataFrame:
