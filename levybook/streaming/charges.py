@@ -172,8 +172,8 @@ class OriginLinks(StreamJob):
 class DetailLoad(StreamJob):
     """The detail table, growing as the log names receipts of a ledger that is already complete.
 
-    A log row can only add detail rows, so the table itself is all the state there is. A batch
-    narrows the ledger to the charges that it names, and then to their receipts.
+    A log row can only add detail rows, so the table itself is all the state there is. A small
+    batch narrows the ledger to the charges that it names, and then to their receipts.
     """
 
     sources = ("stamp_duty",)
@@ -196,7 +196,7 @@ class DetailLoad(StreamJob):
         if not run_dates:
             return
         named = batch.selectExpr("chrg_tran_id AS tran_id").distinct()
-        charges = charged_debits(self.bank.on_dates(run_dates).with_ids("htd", named))
+        charges = charged_debits(self.bank.on_dates(run_dates).with_ids("htd", named), once=False)
         with WorkingTable() as working:
             links = working.store(charged_receipts(charges, batch))
             receipts = receipts_of_stored_links(self.bank.with_ids("htd", links), links)
