@@ -8,7 +8,6 @@ from pyspark.sql.types import IntegerType
 
 from levybook.functions.accounts import is_valid_bvn
 from levybook.functions.money import AMOUNT
-from levybook.operators.joins import lookup_table
 from levybook.sources.bank import Bank
 from levybook.sources.schemas import DATE, TEXT, columns
 from levybook.stages.customers import with_state
@@ -62,21 +61,27 @@ def export_pseudonymised(
 
     Verification numbers that are only placeholders get no token, so that they link nobody. A state
     is withheld on a date on which fewer than ``least_accounts`` of its accounts received anything.
+    Tokens are long and do not compress, so they are made last, after every shuffle.
     """
     pseudonyms = Pseudonyms(bank.spark, secret)
+    receiver = F.col("receiving_bank_account_number")
     identifiers = {
-        "receiver_token": F.col("receiving_bank_account_number"),
+        "receiver_token": receiver,
         "receiver_bvn_token": F.when(is_valid_bvn("receiving_bvn"), F.col("receiving_bvn")),
         "sender_token": F.col("sender_account_number"),
         "sender_bvn_token": F.when(is_valid_bvn("sender_bvn"), F.col("sender_bvn")),
     }
     tokens = {name: pseudonyms.token(identifier) for name, identifier in identifiers.items()}
-    located = with_state(receipts, bank, "receiver_branch").withColumns(tokens)
+    numbers = ["receiving_bvn", "sender_account_number", "sender_bvn"]
+    copied = [name for name in EXPORT_SCHEMA.names if name not in tokens]
+    located = with_state(receipts, bank, "receiver_branch")
     table = PartitionedTable(bank.spark, path, EXPORT_SCHEMA, "week_date")
     cell = ["week_date", "state"]
     with WorkingTable() as working:
-        rows = working.store(located.select(EXPORT_SCHEMA.names))
-        crowds = lookup_table(rows, cell, F.count_distinct("receiver_token").alias("accounts"))
+        rows = working.store(located.select(*copied, receiver, *numbers))
+        crowds = rows.groupBy(*cell).agg(F.count_distinct(receiver).alias("accounts"))
         shown = F.when(F.col("accounts") >= least_accounts, F.col("state"))
-        table.replace(rows.join(crowds, cell).withColumn("state", shown), table.partitions())
+        masked = rows.join(F.broadcast(crowds), cell).withColumn("state", shown)
+        by_date = masked.hint("rebalance", "week_date").sortWithinPartitions("week_date")
+        table.replace(by_date.withColumns(tokens), table.partitions(), grouped=True)
     return table.read()

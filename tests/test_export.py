@@ -46,3 +46,13 @@ def test_parties_stay_linkable_and_small_states_are_withheld(spark, tmp_path):
     }
     again = pseudonymised_detail_export(spark, first, b"another", output)
     assert set(bag(again, "receiver_token")) == {(token(payee, b"another"),) for payee in "12345"}
+
+
+def test_tokens_are_written_once_and_never_shuffled(spark, tmp_path, writes):
+    books = Books.opened("1", "2")
+    books.levied("T", "2", "1")
+    rows = pseudonymised_detail_export(spark, books.write(tmp_path), SECRET)
+    assert listed(rows, "receiver_token", "sender_token") == [(token("1"), token("2"))]
+    ((path, plan),) = (write for write in writes if "sha2" in write[1])
+    assert "scratch" not in path
+    assert "sha2" not in plan.partition("Exchange")[2]
